@@ -1,0 +1,55 @@
+"""Joins and merges that stay balanced when one key holds a large part of the rows."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickloom.functions.columns import aggregate
+from clickloom.sources.scratch import materialize_counted
+
+BROADCAST_SETTING = "spark.clickloom.maxBroadcastValues"
+DEFAULT_BROADCAST_VALUES = 20_000_000
+
+
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `rows`, in which a key may be very frequent, to a `lookup` with one row per key. Null keys match.
+
+    Adaptive execution splits an oversized join partition only if both sides come straight from a shuffle. A lookup
+    that was just aggregated by the same keys would skip its shuffle and so pin each hot key to a single task.
+    Null-safe equality hashes differently from the aggregate, which gives the lookup a shuffle of its own. It also
+    adds no `IS NOT NULL` filters, so branches that start from one aggregate keep sharing its exchange.
+    """
+    aliases = {key: f"lookup_{key}" for key in keys}
+    condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
+    return rows.join(lookup.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+
+
+def fits_broadcast(spark: SparkSession, row_count: int, width: int) -> bool:
+    """Whether `row_count` rows of `width` eight-byte values may be sent to every executor."""
+    return row_count * width <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_VALUES)))
+
+
+def broadcast_if_small(lookup: DataFrame, width: int) -> DataFrame:
+    """Compute and count a lookup now, and mark it for broadcast if it fits; otherwise joins with it shuffle.
+
+    Left alone, Spark learns a derived table's size only after it has begun to shuffle the other side of the join.
+    """
+    stored, row_count = materialize_counted(lookup)
+    return F.broadcast(stored) if fits_broadcast(lookup.sparkSession, row_count, width) else stored
+
+
+def append_by_name(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of tables that have the same columns in any order. Repeated rows stay."""
+    return reduce(DataFrame.unionByName, tables)
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row with the greatest `order` columns, without those columns.
+
+    This is an aggregate rather than a ranking, so a key's versions are reduced before the shuffle.
+    """
+    values = [column for column in rows.columns if column not in (*keys, *order)]
+    latest = f"max_by(struct({', '.join(values)}), struct({', '.join(order)}))"
+    return aggregate(rows, keys, {"latest": latest}).selectExpr(*keys, "latest.*")

@@ -1,0 +1,47 @@
+"""Rankings and running totals that never send all rows, or all rows of a key, through one task."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickloom.functions.columns import Expressions, aggregate, project
+from clickloom.sources.scratch import materialize
+
+
+def running_totals(rows: DataFrame, order: Sequence[str], amounts: Expressions) -> tuple[DataFrame, dict[str, int]]:
+    """Add to each row the sums of integer `amounts` up to and including it; also return the grand totals.
+
+    `order` lists columns, each optionally followed by ` DESC`, and must not tie. The rows are cut into balanced
+    ranges. Each range sums its own rows and starts from the total of the ranges before it; only those subtotals,
+    one row per shuffle partition, leave the executors.
+    """
+    sort_keys = [F.desc(key.removesuffix(" DESC")) if key.endswith(" DESC") else F.asc(key) for key in order]
+    ranged = materialize(rows.repartitionByRange(*sort_keys).selectExpr("*", "spark_partition_id() AS range_id"))
+    sums = aggregate(ranged, ["range_id"], {name: f"sum({amount})" for name, amount in amounts.items()})
+    subtotals = {row.range_id: row for row in sums.collect()}
+    range_ids = range(max(subtotals, default=0) + 1)
+
+    within_range = f"OVER (PARTITION BY range_id ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
+    running, totals = {}, {}
+    for name, amount in amounts.items():
+        *offsets, totals[name] = accumulate((subtotals[i][name] if i in subtotals else 0 for i in range_ids), initial=0)
+        running[name] = f"array({', '.join(map(str, offsets))})[range_id] + sum({amount}) {within_range}"
+    return project(ranged, rows.columns, running), totals
+
+
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
+    """Add each row's position in `order`, from 1, as the column `name`; also return the number of rows."""
+    positioned, totals = running_totals(rows, order, {name: "1"})
+    return positioned, totals[name]
+
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], top: int, name: str) -> DataFrame:
+    """Each key's first `top` rows in `order`, numbered from 1 in the column `name`.
+
+    Spark applies such a limit, of up to a thousand, in every input partition before it shuffles. So a hot key sends
+    at most `top` rows per partition to its final task.
+    """
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return project(rows, ["*"], {name: place}).where(f"{name} <= {top}")

@@ -1,0 +1,64 @@
+"""Small metadata operations on any file system that Spark can reach (HDFS, object stores, local disks)."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds `location`."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match `pattern`, sorted."""
+        return sorted(status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or ())
+
+    def is_folder(self, path: str) -> bool:
+        return self._hadoop.getFileStatus(self._path(path)).isDirectory()
+
+    def fingerprint(self, path: str) -> str:
+        """Text that changes when a file or folder is replaced, or gains or loses files or bytes."""
+        status = self._hadoop.getFileStatus(self._path(path))
+        content = self._hadoop.getContentSummary(status.getPath())
+        return (
+            f"{status.getPath().toString()} modified {status.getModificationTime()}, "
+            f"{content.getFileCount()} files, {content.getLength()} bytes"
+        )
+
+    def read_text(self, path: str) -> str:
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a file that readers see either whole or not at all."""
+        draft = self._path(f"{path}.draft")
+        stream = self._hadoop.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if not self._hadoop.rename(draft, self._path(path)):
+            raise OSError(f"could not publish {path}")
+
+
+class ScratchFolder(FileSystem):
+    """A folder under a new random name in `parent`. It is removed on `discard` or when the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, parent)
+        self._own_folder = f"{parent}/clickloom-scratch-{uuid4().hex}"
+        self._hadoop.mkdirs(self._path(self._own_folder))
+        self._hadoop.deleteOnExit(self._path(self._own_folder))
+
+    def new_path(self) -> str:
+        return f"{self._own_folder}/{uuid4().hex}"
+
+    def discard(self) -> None:
+        self._hadoop.delete(self._path(self._own_folder), True)
+        self._hadoop.cancelDeleteOnExit(self._path(self._own_folder))

@@ -1,0 +1,72 @@
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from clickloom.functions.columns import Expressions
+from clickloom.sources.files import ScratchFolder
+
+_application_folders: dict[tuple[str, str], ScratchFolder] = {}
+_block_folder: ContextVar[ScratchFolder | None] = ContextVar("block_folder", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="clickloom-"))
+    return context.getCheckpointDir()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and return them without lineage.
+
+    A written table is used rather than `checkpoint()` because it is computed once, can be read by column and
+    tells the planner its size.
+    """
+    spark = rows.sparkSession
+    path = (_block_folder.get() or _application_folder(spark)).new_path()
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with(rows: DataFrame, metrics: Expressions) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and also return global aggregates that are gathered during the write."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items())))
+    return stored, observation.get
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also return the number of rows."""
+    stored, metrics = materialize_with(rows, {"row_count": "count(*)"})
+    return stored, metrics["row_count"]
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Discard what is materialized within a block when it ends, rather than when the application does."""
+    folder = ScratchFolder(spark, shared_folder(spark))
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.discard()
+
+
+def _application_folder(spark: SparkSession) -> ScratchFolder:
+    parent = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, parent)
+    if key not in _application_folders:
+        _application_folders[key] = ScratchFolder(spark, parent)
+    return _application_folders[key]

@@ -1,0 +1,52 @@
+"""A keyed table in the store that micro-batches update."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from clickloom.functions.columns import project
+from clickloom.operators.joins import latest_per_key
+from clickloom.sources.store import TableStore, numbered_part
+
+
+class UpsertTable:
+    """A table to which each batch adds one part with just the rows that it changed; a key's latest row counts.
+
+    Every `compact_every` batches a part is written in full, so a reader never merges more parts than that. A batch
+    that is run again replaces its own part, which makes the table exactly-once.
+    """
+
+    def __init__(self, store: TableStore, name: str, keys: Sequence[str], compact_every: int = 16) -> None:
+        self._store = store
+        self._name = name
+        self._keys = keys
+        self._compact_every = compact_every
+
+    def upsert(self, batch_id: int, rows: DataFrame, retired: DataFrame | None = None) -> None:
+        """Insert or replace `rows`, and take out the other keys that `retired` lists."""
+        changes = project(rows, ["*"], {"is_retired": "false"})
+        if retired is not None:
+            changes = changes.unionByName(project(retired, self._keys, {"is_retired": "true"}), allowMissingColumns=True)
+        part = numbered_part(batch_id)
+        first_batch = self._first_batch(batch_id - 1) if batch_id else 0
+        if batch_id - first_batch >= self._compact_every:
+            history = self._parts(batch_id - 1).unionByName(project(changes, ["*"], {"part": f"'{part}'"}))
+            changes, first_batch = latest_per_key(history, self._keys, ["part"]).where("NOT is_retired"), batch_id
+        self._store.save(self._name, changes, part, stamp={"first_batch": first_batch})
+
+    def read(self) -> DataFrame:
+        """The table after the latest batch."""
+        return self.after(int(max(self._store.parts(self._name), default=0)))
+
+    def after(self, batch_id: int) -> DataFrame:
+        """The table as one batch left it."""
+        parts = self._parts(batch_id)
+        if self._first_batch(batch_id) < batch_id:
+            parts = latest_per_key(parts, self._keys, ["part"])
+        return parts.where("NOT is_retired").drop("part", "is_retired")
+
+    def _first_batch(self, batch_id: int) -> int:
+        return self._store.stamp(self._name, numbered_part(batch_id))["first_batch"]
+
+    def _parts(self, batch_id: int) -> DataFrame:
+        return self._store.read_parts(self._name, map(numbered_part, range(self._first_batch(batch_id), batch_id + 1)))
