@@ -5,6 +5,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Output column name to Spark SQL expression, in column order. Combine groups with `|`.
 Expressions = dict[str, str]
@@ -37,8 +38,8 @@ def computed_once(expression: str) -> str:
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows from the application, such as one per feature. Going through Arrow starts no Python workers."""
-    columns = [pa.array(column) for column in zip(*rows)]
-    return spark.createDataFrame(pa.table(columns, names=list(map(str, range(len(columns))))), schema)
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table([pa.array(column) for column in zip(*rows)], names=fields.names), fields)
 
 
 def _aliased(expressions: Expressions) -> list[str]:

@@ -1,6 +1,6 @@
 """All features of a grain in one wide table: 118 per user, 54 per product and 131 per pair.
 
-Most of them derive from the measures of `all_pair_features`, which take one pass over the actions. A family that
+Most of them derive from `pair_measures`, which takes one pass over the actions. A family that
 has no row for a key, such as purchase times for a user who bought nothing, contributes nulls.
 """
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from clickloom.functions.actions import PAIR, SKU, USER
 from clickloom.functions.columns import aggregate, only_if, project, unchanged
 from clickloom.operators import counts, decay, gaps, products, recency, relative, rhythm
+from clickloom.operators.joins import attach
 from clickloom.operators.pairs import PairFeatures
 from clickloom.operators.profiles import profile_columns, user_profile
 from clickloom.settings import DEFAULTS, Settings
@@ -19,7 +20,7 @@ _TARGET_COUNT = "sum(target_{t})"
 
 
 def all_pair_features(window: DateWindow, settings: Settings = DEFAULTS) -> PairFeatures:
-    """Every family of pair features. Its `measure` yields the `measures` that the three tables below take."""
+    """Every family of pair features."""
     return (
         relative.ATTENTION_FEATURES
         | counts.click_mix_features(settings)
@@ -35,12 +36,21 @@ def all_pair_features(window: DateWindow, settings: Settings = DEFAULTS) -> Pair
     )
 
 
+def pair_measures(actions: DataFrame, window: DateWindow, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per active pair, with all that the three tables need to know about it."""
+    measures = all_pair_features(window, settings).measure(actions)
+    return measures.join(counts.repeat_purchases(actions, settings), list(PAIR), "left")
+
+
 def pair_features(
-    actions: DataFrame, measures: DataFrame, window: DateWindow, settings: Settings = DEFAULTS
+    measures: DataFrame, window: DateWindow, settings: Settings = DEFAULTS, catalog: DataFrame | None = None
 ) -> DataFrame:
-    """One row per active pair. `measures` is read several times and should be a stored table."""
-    rows = relative.with_attention_rank(measures).join(counts.repeat_purchases(actions, settings), list(PAIR), "left")
-    return all_pair_features(window, settings).finish(measures, rows)
+    """One row per active pair, or per active pair in `catalog`. `measures` is read four times and should be stored."""
+    features = all_pair_features(window, settings)
+    skus = aggregate(measures, SKU, features.per_sku)
+    rows = attach(measures, skus if catalog is None else products.in_catalog(skus, catalog), SKU, "inner")
+    rows = attach(relative.with_attention(rows, measures), aggregate(measures, USER, features.per_user), USER)
+    return project(rows, PAIR, features.columns)
 
 
 def user_features(

@@ -23,10 +23,9 @@ def _count_statistics(prefix: str) -> Expressions:
 AUDIENCE_STATISTICS = _count_statistics("product") | {"user_count": "count(*)"}
 BREADTH_STATISTICS = _count_statistics("user")
 
-# A pair's counts, their shares of its user's counts, and the `ui_rank` that `with_attention_rank` supplies.
+# A pair's counts, their shares of its user's counts and its rank, for rows that went through `with_attention`.
 ATTENTION_FEATURES = PairFeatures(
-    per_pair=ACTION_COUNTS | {"ui_action_all": all_types(type_count())},
-    per_user=per_type("user_total_{t}", "sum(action_{t})"),
+    per_pair=ACTION_COUNTS,
     columns=per_type("ui_action_{t}_ratio", share("action_{t}", "user_total_{t}"))
     | per_type("ui_action_{t}", "action_{t}")
     | unchanged("ui_action_all", "ui_rank"),
@@ -51,16 +50,20 @@ def user_breadth_stats(actions: DataFrame) -> DataFrame:
     return aggregate(pair_counts(actions), USER, BREADTH_STATISTICS).join(brand_breadth(actions), "user_id")
 
 
-def with_attention_rank(measures: DataFrame) -> DataFrame:
-    """Add `ui_rank`: how many of the user's pairs have at most this pair's `ui_action_all`.
+def with_attention(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add to some `rows` of pair `counts` their total, their user's counts and `ui_rank`.
 
-    Only a histogram of each user's totals is ranked. A user with n actions has fewer than sqrt(2n) + 1 different
-    totals, however many products they touched.
+    The rank is the number of the user's pairs with at most this pair's total. Only a histogram of each user's totals
+    is ranked: a user with n actions has at most sqrt(2n) + 1 different totals, however many products they touched.
     """
-    level = [*USER, "ui_action_all"]
-    histogram = aggregate(measures, level, {"pairs": "count(*)"})
-    rank = "sum(pairs) OVER (PARTITION BY user_id ORDER BY ui_action_all ROWS UNBOUNDED PRECEDING)"
-    return attach(measures, project(histogram, level, {"ui_rank": rank}), level)
+    total = {"ui_action_all": all_types("action_{t}")}
+    level = [*USER, *total]
+    sums = {"pairs": "count(*)"} | per_type("action_{t}", "sum(action_{t})")
+    histogram = aggregate(project(counts, ["*"], total), level, sums)
+    ranked = "PARTITION BY user_id ORDER BY ui_action_all ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    standing = {"ui_rank": f"sum(pairs) OVER ({ranked} CURRENT ROW)"}
+    standing |= per_type("user_total_{t}", f"sum(action_{{t}}) OVER ({ranked} UNBOUNDED FOLLOWING)")
+    return attach(project(rows, ["*"], total), project(histogram, level, standing), level)
 
 
 def pair_share_and_rank(actions: DataFrame) -> DataFrame:
@@ -70,8 +73,7 @@ def pair_share_and_rank(actions: DataFrame) -> DataFrame:
 
 def shares_and_ranks(counts: DataFrame) -> DataFrame:
     """`pair_share_and_rank` from a table of `pair_counts`."""
-    measures = project(counts, ["*"], {"ui_action_all": all_types("action_{t}")})
-    return ATTENTION_FEATURES.finish(measures, with_attention_rank(measures))
+    return project(with_attention(counts, counts), PAIR, ATTENTION_FEATURES.columns)
 
 
 def sku_deviation_features(settings: Settings = DEFAULTS) -> PairFeatures:

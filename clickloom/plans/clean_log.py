@@ -9,6 +9,7 @@ from dataclasses import asdict
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickloom.functions.columns import aggregate, project
 from clickloom.operators.cleaning import ENTITY, MERGED_TALLY, Outliers, clean_log, entity_tallies
@@ -77,6 +78,13 @@ class RunningCleanLog:
         state = self._state() if after is None else self._state(numbered_part(self.deliveries().index(after)))
         return self._weeks(state["weeks"]).where("NOT withheld").drop(*_WEEK, "withheld")
 
+    def merge_months(self, log: DataFrame) -> list[str]:
+        """Merge each `log_month` of a log as one delivery, in order, and return the months."""
+        months = sorted(row.log_month for row in log.selectExpr("log_month").distinct().collect())
+        for month in months:
+            self.merge(month, log.where(F.col("log_month") == month))
+        return months
+
     def merge(self, delivery: str, rows: DataFrame) -> None:
         """Take in the rows of a delivery, unless one of that name was merged before."""
         state = self._state()

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import asdict
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +25,7 @@ PAIR_SCORING_SET = "pair_scoring_set"
 _INPUTS = {
     "pair_measures": ("action_log",),
     "pair_features": ("action_log",),
+    "candidate_pair_features": ("action_log", "product_catalog"),
     "user_features": ("action_log", "user_accounts"),
     "sku_features": ("action_log", "product_catalog", "review_snapshots"),
 }
@@ -50,13 +51,15 @@ class WindowFeatures:
         self._window = window
         self._settings = settings
         self._as_of = window.end if point_in_time else None
+        self._cleaning = Lock()
+        self._cleaned: DataFrame | None = None
 
     def users(self) -> DataFrame:
         """`user_features`: one row per active user."""
         return self._stored(
             "user_features",
             lambda: feature_tables.user_features(
-                self._actions, self._measures(), self._shop.accounts, self._window, self._settings
+                self._actions(), self._measures(), self._shop.accounts, self._window, self._settings
             ),
         )
 
@@ -67,35 +70,43 @@ class WindowFeatures:
         return self._stored(
             "sku_features",
             lambda: feature_tables.sku_features(
-                self._actions, self._measures(), history, shop.catalog, shop.reviews, self._window, self._settings
+                self._actions(), self._measures(), history, shop.catalog, shop.reviews, self._window, self._settings
             ),
         )
 
     def pairs(self) -> DataFrame:
         """`pair_features`: one row per active pair."""
-        return self._stored(
-            "pair_features",
-            lambda: feature_tables.pair_features(self._actions, self._stored_measures(), self._window, self._settings),
-        )
+        return self._pairs("pair_features", None)
+
+    def candidate_pairs(self) -> DataFrame:
+        """`candidate_pair_features`: the same for just the pairs whose product is in the catalogue."""
+        return self._pairs("candidate_pair_features", self._shop.catalog)
 
     def candidates(self, positives: DataFrame | None = None) -> DataFrame:
-        """All features of the active pairs whose product is in the catalogue, and a `label` if given `positives`."""
+        """The user, product and pair features of every candidate pair, and its `label` if given the `positives`."""
         self._stored_measures()
-        users, skus, pairs = side_by_side(self._store.spark, [self.users, self.skus, self.pairs])
+        users, skus, pairs = side_by_side(self._store.spark, [self.users, self.skus, self.candidate_pairs])
         if positives is not None:
             pairs = with_labels(pairs, positives)
-        table = attach(attach(pairs, skus, SKU, "inner"), users, USER)
+        table = attach(attach(pairs, skus, SKU), users, USER)
         return table.selectExpr(*PAIR, *users.columns[1:], *skus.columns[1:], *pairs.columns[2:])
 
-    @cached_property
+    def _pairs(self, name: str, catalog: DataFrame | None) -> DataFrame:
+        return self._stored(
+            name, lambda: feature_tables.pair_features(self._stored_measures(), self._window, self._settings, catalog)
+        )
+
     def _actions(self) -> DataFrame:
-        return clean_window(self._shop.log, self._window, self._settings, self._as_of)
+        with self._cleaning:
+            if self._cleaned is None:
+                self._cleaned = clean_window(self._shop.log, self._window, self._settings, self._as_of)
+        return self._cleaned
 
     def _measures(self) -> DataFrame:
         """The stored measures if there are any. A table built alone computes just those that it needs."""
         if self._store.is_current("pair_measures", self._window.label, self._stamp("pair_measures")):
             return self._store.read("pair_measures", self._window.label)
-        return feature_tables.all_pair_features(self._window, self._settings).measure(self._actions)
+        return feature_tables.pair_measures(self._actions(), self._window, self._settings)
 
     def _stored_measures(self) -> DataFrame:
         return self._stored("pair_measures", self._measures)
@@ -118,7 +129,7 @@ def pair_training_set(
     """
     _check_order(window, label_window)
     shop.check(*FEATURE_INPUTS)
-    positives = purchase_labels(shop.log, shop.catalog, label_window)
+    positives = store.save("purchase_labels", purchase_labels(shop.log, shop.catalog, label_window), label_window.label)
     table = WindowFeatures(shop, store, window, settings).candidates(positives)
     return store.save(PAIR_TRAINING_SET, table, window.label, stamp={"label_window": label_window.label})
 

@@ -20,8 +20,3 @@ DECAY_SPAN = DateWindow.parse("2016-03-31", "2016-04-09")
 def observed_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean actions of the feature window."""
     return clean_window(Shop(spark, data_dir).log, FEATURE_WINDOW)
-
-
-def successive_windows(count: int) -> list[DateWindow]:
-    """`count` windows, one label length apart, of which the feature window is the last."""
-    return [FEATURE_WINDOW.shifted(step * LABEL_WINDOW.days) for step in range(1 - count, 1)]

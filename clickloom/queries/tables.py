@@ -11,7 +11,7 @@ from clickloom.operators.joins import append_by_name
 from clickloom.operators.reports import daily_reach
 from clickloom.plans import backfill, features
 from clickloom.plans.clean_log import CleanLog, RunningCleanLog
-from clickloom.queries.standard import FEATURE_WINDOW, LABEL_WINDOW, SCORING_WINDOW, successive_windows
+from clickloom.queries.standard import FEATURE_WINDOW, LABEL_WINDOW, SCORING_WINDOW
 from clickloom.sources.shop import Shop
 from clickloom.sources.store import TableStore
 
@@ -63,17 +63,14 @@ def monthly_clean_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log into a stored clean log month by month, and report that table's days after each merge."""
     log = Shop(spark, data_dir).log
     running = RunningCleanLog(TableStore.of_session(spark))
-    months = sorted(row.log_month for row in log.selectExpr("log_month").distinct().collect())
-    for month in months:
-        running.merge(month, log.where(F.col("log_month") == month))
-    states = [running.rows(after=month).withColumn("log_month", F.lit(month)) for month in months]
+    states = [running.rows(after=month).withColumn("log_month", F.lit(month)) for month in running.merge_months(log)]
     return daily_reach(append_by_name(states or [log]), by=["log_month"])
 
 
 def feature_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the pair counts of two windows, save the later one again, and read back all that the table then holds."""
     store = TableStore.of_session(spark)
-    earlier, later = successive_windows(2)
+    earlier, later = FEATURE_WINDOW.series(2, LABEL_WINDOW.days)
     actions = clean_window(Shop(spark, data_dir).log, earlier.through(later))
     for window in (earlier, later, later):
         store.save("pair_counts", pair_counts(actions.where(window.holds())), window.label)
@@ -83,7 +80,7 @@ def feature_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill users' decayed counts for five windows in two runs, of which the first stops after two windows."""
     shop, store = Shop(spark, data_dir), TableStore.of_session(spark)
-    windows = successive_windows(5)
+    windows = FEATURE_WINDOW.series(5, LABEL_WINDOW.days)
     for wanted in (windows[:2], windows):
         backfill.backfill(
             shop,
@@ -98,7 +95,8 @@ def feature_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled pair counts and recency for eight cutoffs, each from what was known at that cutoff."""
     shop, store = Shop(spark, data_dir), TableStore.of_session(spark)
-    return backfill.rolling_training_windows(shop, store, successive_windows(8), LABEL_WINDOW.days)
+    windows = FEATURE_WINDOW.series(8, LABEL_WINDOW.days)
+    return backfill.rolling_training_windows(shop, store, windows, LABEL_WINDOW.days)
 
 
 def user_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

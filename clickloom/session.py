@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_configuring = RLock()
+
 
 def build_session(name: str = "clickloom", conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by `conf`. Results are the same in any session."""
@@ -25,15 +28,16 @@ def build_session(name: str = "clickloom", conf: Mapping[str, str] | None = None
 
 @contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then restore the caller's."""
-    before = {key: spark.conf.get(key, None) for key in conf}
-    try:
-        for key, value in conf.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply SQL settings for the length of a block, then restore the caller's. Threads take turns."""
+    with _configuring:
+        before = {key: spark.conf.get(key, None) for key in conf}
+        try:
+            for key, value in conf.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -1,7 +1,9 @@
 """The business parameters that features depend on."""
 
+import json
 from dataclasses import dataclass
 from datetime import date, timedelta
+from pathlib import Path
 
 # The page modules that get a click-share column of their own, most clicked first.
 MAIN_CLICK_MODULES = (0, 216, 217, 27, 26, 218, 211, 24, 29, 21, 111, 17, 210, 219, 222, 23, 19, 31, 220, 13)
@@ -44,5 +46,16 @@ class Settings:
         if not self.click_modules or not self.review_calendar:
             raise ValueError("click_modules and review_calendar must not be empty")
 
+    @classmethod
+    def load(cls, path: str) -> "Settings":
+        """Settings from a JSON file. Dates are ISO text, and fields that are left out keep their defaults."""
+        fields = json.loads(Path(path).read_text())
+        readers = {
+            "new_user_since": date.fromisoformat,
+            "click_modules": tuple,
+            "review_calendar": lambda days: tuple(map(date.fromisoformat, days)),
+        }
+        return cls(**fields | {name: read(fields[name]) for name, read in readers.items() if name in fields})
+
 
 DEFAULTS = Settings()

@@ -46,6 +46,10 @@ class DateWindow:
         """A window of the same length, `days` days later."""
         return DateWindow(self.start + timedelta(days), self.end + timedelta(days))
 
+    def series(self, count: int, step_days: int) -> list[DateWindow]:
+        """`count` windows of this length, `step_days` apart, of which this one is the last."""
+        return [self.shifted(step * step_days) for step in range(1 - count, 1)]
+
     def following(self, days: int) -> DateWindow:
         """The `days` days right after this window."""
         return DateWindow(self.end, self.end + timedelta(days))

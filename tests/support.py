@@ -38,7 +38,7 @@ def local_session(checkpoints: Path) -> SparkSession:
     session = build_session(
         "clickloom-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": _SHORT_LIVED_JVM,
             "spark.sql.shuffle.partitions": "3",
