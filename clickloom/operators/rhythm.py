@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from clickloom.functions.actions import PAIR, SKU, USER, count_where, in_target
-from clickloom.functions.columns import aggregate, only_if, project, unchanged
+from clickloom.functions.columns import Expressions, aggregate, only_if, project, unchanged
 from clickloom.operators.pairs import PairFeatures
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.windows import DateWindow
@@ -37,34 +37,40 @@ def user_weekday_profile(actions: DataFrame) -> DataFrame:
     return aggregate(actions, USER, WEEKDAY_SHARES)
 
 
+def _day_set(window: DateWindow, condition: str = "true") -> Expressions:
+    """Aggregates that hold one bit per day of the window, set if an action on that day meets `condition`."""
+    day = f"({window.calendar_age()} - 1)"
+    bit = f"shiftleft(1L, {day} % {_DAYS_PER_WORD})"
+    return {
+        f"days_{word}": f"bit_or(IF({day} div {_DAYS_PER_WORD} = {word} AND {condition}, {bit}, 0L))"
+        for word in range((window.days - 1) // _DAYS_PER_WORD + 1)
+    }
+
+
 def active_day_features(window: DateWindow, settings: Settings = DEFAULTS) -> PairFeatures:
     """Distinct active days of the pair, its user, and its user in the target category; all null without the last.
 
-    A set of days is kept as one bit per day of the window. Such sets are united by a plain aggregate, so three
-    exact distinct counts need no shuffle of their own.
+    Sets of days are kept as bits and united by a plain aggregate, so three exact distinct counts need no shuffle
+    of their own.
     """
-    day = f"({window.calendar_age()} - 1)"
-    bit = f"shiftleft(1L, {day} % {_DAYS_PER_WORD})"
-    words = range((window.days - 1) // _DAYS_PER_WORD + 1)
-    day_sets = {}
-    for word in words:
-        in_word = f"{day} div {_DAYS_PER_WORD} = {word}"
-        day_sets[f"days_{word}"] = f"bit_or(IF({in_word}, {bit}, 0L))"
-        day_sets[f"target_days_{word}"] = f"bit_or(IF({in_word} AND {in_target(settings)}, {bit}, 0L))"
+    days = _day_set(window)
+    target_days = {f"target_{word}": bits for word, bits in _day_set(window, in_target(settings)).items()}
 
-    def size(day_set: str) -> str:
-        return " + ".join(f"bigint(bit_count({day_set.format(word)}))" for word in words)
+    def size(template: str) -> str:
+        return " + ".join(f"bigint(bit_count({template.format(word)}))" for word in days)
 
-    per_user = {"user_active_days": size("bit_or(days_{})"), "user_cate_active_days": size("bit_or(target_days_{})")}
-    columns = {"ui_active_days": size("days_{}")} | unchanged(*per_user)
-    return PairFeatures(day_sets, per_user, columns=only_if("user_cate_active_days > 0", columns))
+    per_user = {"user_active_days": size("bit_or({})"), "user_cate_active_days": size("bit_or(target_{})")}
+    columns = {"ui_active_days": size("{}")} | unchanged(*per_user)
+    return PairFeatures(days | target_days, per_user, columns=only_if("user_cate_active_days > 0", columns))
 
 
 def active_days(actions: DataFrame, window: DateWindow, settings: Settings = DEFAULTS) -> DataFrame:
     """Active days for users of the target category: one row per pair and per category it was logged under."""
-    features = active_day_features(window, settings)
-    measures = aggregate(actions, [*PAIR, "cate"], features.per_pair)
-    return features.finish(measures).where("user_cate_active_days > 0")
+    days = _day_set(window)
+    # With the category as a key the target days follow from the others, so rows and totals share one aggregate.
+    target_days = {f"target_{word}": f"IF({in_target(settings)}, {word}, 0L)" for word in days}
+    measures = project(aggregate(actions, [*PAIR, "cate"], days), ["*"], target_days)
+    return active_day_features(window, settings).finish(measures).where("user_cate_active_days > 0")
 
 
 def _peak_days(

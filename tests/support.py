@@ -1,7 +1,8 @@
 """Helpers for building small shops and for comparing tables."""
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -10,9 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.session import build_session
+from clickloom.sources.files import FileSystem
 from clickloom.sources.shop import SCHEMAS
 
 _SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+ExitOnOutOfMemoryError"
@@ -87,6 +90,22 @@ def write_shop(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+@contextmanager
+def failing_once(monkeypatch: pytest.MonkeyPatch, table: str, published: bool = False) -> Iterator[None]:
+    """Expect the block to die when it saves `table`: after writing the rows, and before or after publishing them."""
+    publish = FileSystem.publish_text
+
+    def publish_or_die(files: FileSystem, path: str, text: str) -> None:
+        if published or f"/{table}/" not in path:
+            publish(files, path, text)
+        if f"/{table}/" in path:
+            raise OSError("simulated crash")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(FileSystem, "publish_text", publish_or_die)
+        yield
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over a shop's tables."""
     with duckdb.connect() as database:
