@@ -48,13 +48,15 @@ class _StoreWindow(argparse.Action):
             parser.error(str(error))
 
 
-_WINDOW = {"nargs": 2, "type": date.fromisoformat, "action": _StoreWindow, "metavar": ("START", "END"), "required": True}
+_DATE = {"type": date.fromisoformat, "required": True}
+_WINDOW = _DATE | {"nargs": 2, "action": _StoreWindow, "metavar": ("START", "END")}
 _OPTIONS = {
     "--store": {"required": True, "help": "folder of the stored tables, reachable from every executor"},
     "--settings": {"type": Settings.load, "default": DEFAULTS, "help": "JSON file with fields of clickloom.Settings"},
     "--data": {"required": True, "help": "folder of the shop's Parquet tables"},
     "--window": _WINDOW | {"help": "observation window; END is the first day outside it"},
     "--labels": _WINDOW | {"help": "label window; END is the first day outside it"},
+    "--as-of": _DATE | {"help": "first day to predict"},
     "--files": {"nargs": "+", "required": True, "help": "CSV files, folders or globs"},
     "--products": {"nargs": "+", "required": True, "help": "product CSV files, folders or globs"},
     "--folder": {"required": True, "help": "folder into which whole action CSV files are moved"},
@@ -112,6 +114,12 @@ def _tune(args: argparse.Namespace, store: TableStore) -> DataFrame:
     return selection.tune(Shop(store.spark, args.data), store, args.labels, settings=args.settings)
 
 
+@_job("score-tuned", "--data", "--as-of")
+def _score_tuned(args: argparse.Namespace, store: TableStore) -> DataFrame:
+    """Score the candidate pairs of a day with the winner of the latest search."""
+    return selection.score_with_winner(Shop(store.spark, args.data), store, args.as_of, args.settings)
+
+
 @_job("extract", "--data", "--window")
 def _extract(args: argparse.Namespace, store: TableStore) -> DataFrame:
     """Store the clean log, unless it is current, and a window's extract of it."""
@@ -186,7 +194,7 @@ def _follow(job: StreamJob, stream: DataFrame, every: str | None) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="clickloom", description="Features, labels and predictions from a clickstream.")
+    parser = argparse.ArgumentParser(prog="clickloom", description="Features and predictions from a clickstream.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, (job, options) in _JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)

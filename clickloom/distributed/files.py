@@ -19,6 +19,10 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._hadoop.getFileStatus(self._path(path)).isDirectory()
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def fingerprint(self, path: str) -> str:
         """Text that changes when a file or folder is replaced, or gains or loses files or bytes."""
         status = self._hadoop.getFileStatus(self._path(path))

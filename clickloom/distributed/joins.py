@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.distributed.scratch import materialize_sized
 from clickloom.functions.columns import aggregate
-from clickloom.sources.scratch import materialize_counted
 
-BROADCAST_SETTING = "spark.clickloom.maxBroadcastValues"
-DEFAULT_BROADCAST_VALUES = 20_000_000
+BROADCAST_SETTING = "spark.clickloom.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 1024**2
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -26,18 +26,18 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
-def fits_broadcast(spark: SparkSession, row_count: int, width: int) -> bool:
-    """Whether `row_count` rows of `width` eight-byte values may be sent to every executor."""
-    return row_count * width <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_VALUES)))
+def fits_broadcast(spark: SparkSession, stored_bytes: int) -> bool:
+    """Whether a written table of this size may be sent to every executor."""
+    return stored_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def broadcast_if_small(lookup: DataFrame, width: int) -> DataFrame:
-    """Compute and count a lookup now, and mark it for broadcast if it fits; otherwise joins with it shuffle.
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute and measure a lookup now, and mark it for broadcast if it fits; otherwise joins with it shuffle.
 
     Left alone, Spark learns a derived table's size only after it has begun to shuffle the other side of the join.
     """
-    stored, row_count = materialize_counted(lookup)
-    return F.broadcast(stored) if fits_broadcast(lookup.sparkSession, row_count, width) else stored
+    stored, size = materialize_sized(lookup)
+    return F.broadcast(stored) if fits_broadcast(lookup.sparkSession, size) else stored
 
 
 def append_by_name(tables: Iterable[DataFrame]) -> DataFrame:

@@ -6,8 +6,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.distributed.scratch import materialize
 from clickloom.functions.columns import Expressions, aggregate, project
-from clickloom.sources.scratch import materialize
 
 
 def running_totals(rows: DataFrame, order: Sequence[str], amounts: Expressions) -> tuple[DataFrame, dict[str, int]]:

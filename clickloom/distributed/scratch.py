@@ -5,11 +5,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.functions.columns import Expressions
-from clickloom.sources.files import ScratchFolder
+from clickloom.distributed.files import ScratchFolder
 
 _application_folders: dict[tuple[str, str], ScratchFolder] = {}
 _block_folder: ContextVar[ScratchFolder | None] = ContextVar("block_folder", default=None)
@@ -33,23 +31,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table is used rather than `checkpoint()` because it is computed once, can be read by column and
     tells the planner its size.
     """
-    spark = rows.sparkSession
-    path = (_block_folder.get() or _application_folder(spark)).new_path()
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
+    return materialize_sized(rows)[0]
 
-def materialize_with(rows: DataFrame, metrics: Expressions) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and also return global aggregates that are gathered during the write."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items())))
-    return stored, observation.get
 
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, and also return the number of rows."""
-    stored, metrics = materialize_with(rows, {"row_count": "count(*)"})
-    return stored, metrics["row_count"]
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also return the bytes that were written."""
+    spark = rows.sparkSession
+    folder = _block_folder.get() or _application_folder(spark)
+    path = folder.new_path()
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), folder.size(path)
 
 
 @contextmanager

@@ -5,10 +5,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.distributed.scratch import materialize
 from clickloom.functions.actions import USER
 from clickloom.functions.columns import aggregate, project
 from clickloom.operators.rhythm import HOUR_SHARES
-from clickloom.sources.scratch import materialize_counted
 from clickloom.sources.store import TableStore
 from clickloom.windows import DateWindow
 
@@ -21,8 +21,8 @@ def user_rhythm_clusters(
     The mean profiles and sizes of the clusters are stored as `rhythm_clusters`.
     """
     profile = f"array({', '.join(HOUR_SHARES)})"
-    users, population = materialize_counted(aggregate(actions, USER, {"row_count": "count(*)"} | HOUR_SHARES))
-    if population:
+    users = materialize(aggregate(actions, USER, {"row_count": "count(*)"} | HOUR_SHARES))
+    if not users.isEmpty():
         vectors = users.withColumn("features", array_to_vector(F.expr(profile)))
         model = KMeans(k=clusters, seed=seed, tol=5e-3, predictionCol="cluster_id").fit(vectors)
         assigned = model.transform(vectors)

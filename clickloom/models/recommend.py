@@ -7,16 +7,16 @@ factor model it never has to score every product for every user, and its top pic
 
 from pyspark.sql import DataFrame
 
+from clickloom.distributed.joins import append_by_name, attach
+from clickloom.distributed.ordering import running_totals, top_per_key
+from clickloom.distributed.parallel import side_by_side
+from clickloom.distributed.scratch import materialize
 from clickloom.functions.actions import BROWSE, PAIR, SKU, USER
 from clickloom.functions.columns import aggregate, project
 from clickloom.functions.times import decay_weight
 from clickloom.operators.browsing import browse_moves, count_comparers
-from clickloom.operators.joins import append_by_name, attach
-from clickloom.operators.ordering import running_totals, top_per_key
 from clickloom.operators.products import in_catalog
-from clickloom.plans.parallel import side_by_side
 from clickloom.settings import DEFAULTS, Settings
-from clickloom.sources.scratch import materialize
 from clickloom.windows import DateWindow
 
 # Imagined comparisons with no product in particular, which shrink the similarities of a rarely compared product.
@@ -60,7 +60,8 @@ def recommend(
             project(interests, PAIR, {"affinity": "0D", "touched": "true"}),
         ]
     )
-    candidates = aggregate(evidence, PAIR, {"affinity": "sum(affinity)", "touched": "max(touched)"})
+    # Rounding keeps the order of additions from deciding between products with equal scores.
+    candidates = aggregate(evidence, PAIR, {"affinity": "rint(sum(affinity) * 1e9) / 1e9", "touched": "max(touched)"})
     score = f"affinity + {_PRIOR_INTEREST} * visitors / {max(totals['visits'], 1)}"
     scored = project(attach(candidates.where("NOT touched"), visits, SKU), PAIR, {"score": score})
     best = top_per_key(scored, USER, ["score DESC", "sku_id"], picks, "pick_rank")

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from clickloom.distributed.joins import attach
+from clickloom.distributed.ordering import top_per_key
+from clickloom.distributed.scratch import materialize
 from clickloom.functions.actions import BROWSE, PAIR, SKU, USER
 from clickloom.functions.columns import aggregate, project
 from clickloom.functions.times import time_slot
 from clickloom.operators.graph import connected_components, page_rank
-from clickloom.operators.joins import attach
-from clickloom.operators.ordering import top_per_key
-from clickloom.sources.scratch import materialize
 
 MOVE_MINUTES = 30
 MOVE = ("sku_id", "next_sku_id")

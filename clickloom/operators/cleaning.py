@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.distributed.bloom import BloomFilter
+from clickloom.distributed.joins import append_by_name, fits_broadcast
+from clickloom.distributed.scratch import materialize, materialize_sized
 from clickloom.functions.actions import IS_PURCHASE, count_where
 from clickloom.functions.columns import aggregate, project, unchanged
 from clickloom.functions.times import midnight
-from clickloom.operators.joins import append_by_name, fits_broadcast
 from clickloom.settings import DEFAULTS, Settings
-from clickloom.sources.scratch import materialize, materialize_counted
 from clickloom.windows import DateWindow
 
 ENTITY_KEYS = {"user": "user_id", "sku": "sku_id"}
@@ -26,7 +27,11 @@ MERGED_TALLY = {"row_count": "sum(row_count)", "purchases": "sum(purchases)", "f
 def entity_tallies(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The volume, purchases and first action of every user and every product, optionally split `by` more columns."""
     return append_by_name(
-        aggregate(log, [key, *by], TALLY).selectExpr(f"'{entity}' AS entity", f"{key} AS entity_id", *by, *TALLY)
+        project(
+            aggregate(log, [key, *by], TALLY),
+            [],
+            {"entity": f"'{entity}'", "entity_id": f"bigint({key})"} | unchanged(*by, *TALLY),
+        )
         for entity, key in ENTITY_KEYS.items()
     )
 
@@ -49,8 +54,9 @@ def dropped(tallies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 class Outliers:
     """The computed list of users and products to drop.
 
-    It is counted before it is used. A list that fits is broadcast, which makes cleaning a filter on the scan of
-    the log; a longer one is joined by shuffle, with hot keys split by adaptive execution.
+    Its size is measured before it is used. A list that fits is broadcast, which makes cleaning a filter on the scan
+    of the log. For a longer one, a Bloom filter of fixed size clears nearly all rows during the scan, and only the
+    rest are shuffled and checked exactly.
     """
 
     entities: DataFrame
@@ -58,25 +64,39 @@ class Outliers:
 
     @classmethod
     def among(cls, tallies: DataFrame, settings: Settings = DEFAULTS) -> "Outliers":
-        entities, row_count = materialize_counted(dropped(tallies, settings).selectExpr(*ENTITY))
-        return cls(entities, fits_broadcast(tallies.sparkSession, row_count, width=1))
+        entities, size = materialize_sized(dropped(tallies, settings).selectExpr(*ENTITY))
+        return cls(entities, fits_broadcast(tallies.sparkSession, size))
 
     def removed_from(self, rows: DataFrame) -> DataFrame:
         """The rows whose user and product are both off the list."""
-        for entity, key in ENTITY_KEYS.items():
-            rows = rows.join(self._ids(entity), F.expr(f"{key} = dropped_{entity}"), "left_anti")
-        return rows
+        if self.broadcast:
+            return self._joined(rows, "left_anti")
+        cleared, suspects = self._screened(rows)
+        return cleared.union(self._joined(suspects, "left_anti"))
 
     def flagged_in(self, rows: DataFrame, flag: str) -> DataFrame:
         """All rows, with a boolean column `flag` that says whether their user or product is on the list."""
-        columns = rows.columns
+        listed = {flag: "dropped_user IS NOT NULL OR dropped_sku IS NOT NULL"}
+        if self.broadcast:
+            return project(self._joined(rows, "left"), rows.columns, listed)
+        cleared, suspects = self._screened(rows)
+        checked = project(self._joined(suspects, "left"), rows.columns, listed)
+        return project(cleared, ["*"], {flag: "false"}).union(checked)
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         for entity, key in ENTITY_KEYS.items():
-            rows = rows.join(self._ids(entity), F.expr(f"{key} = dropped_{entity}"), "left")
-        return project(rows, columns, {flag: "dropped_user IS NOT NULL OR dropped_sku IS NOT NULL"})
+            ids = self.entities.where(f"entity = '{entity}'").selectExpr(f"entity_id AS dropped_{entity}")
+            rows = rows.join(F.broadcast(ids) if self.broadcast else ids, F.expr(f"{key} = dropped_{entity}"), how)
+        return rows
 
-    def _ids(self, entity: str) -> DataFrame:
-        ids = self.entities.where(f"entity = '{entity}'").selectExpr(f"entity_id AS dropped_{entity}")
-        return F.broadcast(ids) if self.broadcast else ids
+    def _screened(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that are certainly clean, and the others."""
+        bloom = BloomFilter(self.entities, ", ".join(ENTITY))
+        tested = rows
+        for entity, key in ENTITY_KEYS.items():
+            tested = bloom.test(tested, f"'{entity}', bigint({key})", f"suspect_{entity}")
+        suspect = "(suspect_user OR suspect_sku)"
+        return tested.where(f"NOT {suspect}").selectExpr(*rows.columns), tested.where(suspect).selectExpr(*rows.columns)
 
 
 def outliers_by_cutoff(log: DataFrame, cutoffs: Iterable[date], settings: Settings = DEFAULTS) -> dict[date, Outliers]:
@@ -87,8 +107,8 @@ def outliers_by_cutoff(log: DataFrame, cutoffs: Iterable[date], settings: Settin
     dated = project(known_before(log, cutoffs[-1]), ["*"], {"known_from": f"CASE {first_cutoff} END"})
     repeated = project(entity_tallies(dated, ["known_from"]), ["*"], {"cutoff": f"explode(array({every_cutoff}))"})
     tallies = aggregate(repeated.where("cutoff >= known_from"), [*ENTITY, "cutoff"], MERGED_TALLY)
-    entities, row_count = materialize_counted(dropped(tallies, settings).selectExpr(*ENTITY, "cutoff"))
-    broadcast = fits_broadcast(log.sparkSession, row_count, width=1)
+    entities, size = materialize_sized(dropped(tallies, settings).selectExpr(*ENTITY, "cutoff"))
+    broadcast = fits_broadcast(log.sparkSession, size)
     return {day: Outliers(entities.where(f"cutoff = DATE '{day}'"), broadcast) for day in cutoffs}
 
 

@@ -85,7 +85,7 @@ def click_model_mix(actions: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 
 def distinct_target_purchases(actions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Target-category purchases, each once however often it was logged. Works on streams too."""
+    """Target-category purchases, each once however often it was logged."""
     return actions.where(f"{IS_PURCHASE} AND {in_target(settings)}").selectExpr(*ACTION_COLUMNS).distinct()
 
 

@@ -1,17 +1,21 @@
 """All features of a grain in one wide table: 118 per user, 54 per product and 131 per pair.
 
-Most of them derive from `pair_measures`, which takes one pass over the actions. A family that
-has no row for a key, such as purchase times for a user who bought nothing, contributes nulls.
+Most of them derive from `pair_measures`, which takes one pass over the actions. A family that has no row for a
+key, such as purchase times for a user who bought nothing, contributes nulls.
 """
 
+from datetime import date
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
+from clickloom.distributed.joins import attach
 from clickloom.functions.actions import PAIR, SKU, USER
-from clickloom.functions.columns import aggregate, only_if, project, unchanged
-from clickloom.operators import counts, decay, gaps, products, recency, relative, rhythm
-from clickloom.operators.joins import attach
+from clickloom.functions.columns import Expressions, aggregate, only_if, project, unchanged
+from clickloom.operators import counts, decay, gaps, products, profiles, recency, relative, rhythm
 from clickloom.operators.pairs import PairFeatures
-from clickloom.operators.profiles import profile_columns, user_profile
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.windows import DateWindow
 
@@ -19,26 +23,33 @@ _COUNT = "sum(action_{t})"
 _TARGET_COUNT = "sum(target_{t})"
 
 
-def all_pair_features(window: DateWindow, settings: Settings = DEFAULTS) -> PairFeatures:
-    """Every family of pair features."""
-    return (
-        relative.ATTENTION_FEATURES
-        | counts.click_mix_features(settings)
-        | PairFeatures(columns=unchanged("repeat_buynum"))
-        | rhythm.active_day_features(window, settings)
-        | decay.decayed_features(window, settings)
-        | recency.recency_features(window)
-        | recency.newcomer_features(window, settings)
-        | relative.sku_deviation_features(settings)
-        | relative.user_deviation_features(settings)
-        | gaps.purchase_gap_features(settings)
-        | gaps.cart_gap_features(settings)
-    )
+class Feature(NamedTuple):
+    """A column of the training set: whether it describes a `user`, `sku` or `pair`, and the family it comes from."""
+
+    name: str
+    grain: str
+    family: str
+
+
+def feature_catalog(settings: Settings = DEFAULTS) -> list[Feature]:
+    """Every feature, in the column order of training and scoring sets. The names are the same for any window."""
+    window = DateWindow.ending(date.max, 1)
+    grains = {
+        "user": _user_families(window, settings),
+        "sku": _sku_families(settings),
+        "pair": {family: features.columns for family, features in _pair_families(window, settings).items()},
+    }
+    return [
+        Feature(name, grain, family)
+        for grain, families in grains.items()
+        for family, columns in families.items()
+        for name in columns
+    ]
 
 
 def pair_measures(actions: DataFrame, window: DateWindow, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per active pair, with all that the three tables need to know about it."""
-    measures = all_pair_features(window, settings).measure(actions)
+    measures = reduce(or_, _pair_families(window, settings).values()).measure(actions)
     return measures.join(counts.repeat_purchases(actions, settings), list(PAIR), "left")
 
 
@@ -46,7 +57,7 @@ def pair_features(
     measures: DataFrame, window: DateWindow, settings: Settings = DEFAULTS, catalog: DataFrame | None = None
 ) -> DataFrame:
     """One row per active pair, or per active pair in `catalog`. `measures` is read four times and should be stored."""
-    features = all_pair_features(window, settings)
+    features = reduce(or_, _pair_families(window, settings).values())
     skus = aggregate(measures, SKU, features.per_sku)
     rows = attach(measures, skus if catalog is None else products.in_catalog(skus, catalog), SKU, "inner")
     rows = attach(relative.with_attention(rows, measures), aggregate(measures, USER, features.per_user), USER)
@@ -57,24 +68,18 @@ def user_features(
     actions: DataFrame, measures: DataFrame, accounts: DataFrame, window: DateWindow, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One row per active user, with or without an account."""
-    funnels = counts.user_funnel_columns(_COUNT)
-    funnels |= only_if("max(in_target)", counts.user_funnel_columns(_TARGET_COUNT, "_cate"))
-    decayed = decay.decayed_total_columns(USER)
-    clock = rhythm.HOUR_SHARES | rhythm.WEEKDAY_SHARES
-    purchase_times = recency.purchase_time_columns(window)
-    brands = relative.brand_breadth(actions)
-    peaks = rhythm.user_peak_days(actions, window, settings)
-
+    family = _user_families(window, settings)
+    over_pairs = family["funnel"] | family["category_funnel"] | family["decay"] | family["breadth"]
+    table = aggregate(measures, USER, over_pairs)
     # Every side has one row per user, and all but the profiles are already partitioned by user.
-    table = aggregate(measures, USER, funnels | decayed | relative.BREADTH_STATISTICS)
-    for side in (aggregate(actions, USER, clock | purchase_times), brands, peaks, user_profile(accounts, window.end)):
+    for side in (
+        aggregate(actions, USER, family["hours"] | family["weekdays"] | family["purchase_times"]),
+        relative.brand_breadth(actions),
+        rhythm.user_peak_days(actions, window, settings),
+        profiles.user_profile(accounts, window.end),
+    ):
         table = table.join(side, "user_id", "left")
-    return project(
-        table,
-        [*USER, *profile_columns(window.end), *funnels, *clock, *decayed, *purchase_times],
-        only_if("brand_count IS NOT NULL", unchanged(*relative.BREADTH_STATISTICS))
-        | unchanged(*brands.columns[1:], *peaks.columns[1:]),
-    )
+    return table.selectExpr(*USER, *reduce(or_, family.values()))
 
 
 def sku_features(
@@ -87,14 +92,55 @@ def sku_features(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """One row per catalogue product, active or not. Brand sales are counted in `history`, a raw log."""
-    activity = (
-        counts.sku_mix_columns(_COUNT)
-        | counts.sku_conversion_columns(_TARGET_COUNT)
-        | decay.decayed_total_columns(SKU)
-        | relative.AUDIENCE_STATISTICS
-    )
-    peaks = rhythm.sku_peak_day(actions, window, settings)
+    family = _sku_families(settings)
     table = products.sku_brand_sales(history, catalog.distinct(), settings)
-    for side in (aggregate(measures, SKU, activity), peaks, products.latest_reviews(reviews, window.end, settings)):
+    for side in (
+        aggregate(measures, SKU, family["action_mix"] | family["conversion"] | family["decay"] | family["audience"]),
+        rhythm.sku_peak_day(actions, window, settings),
+        products.latest_reviews(reviews, window.end, settings),
+    ):
         table = table.join(side, "sku_id", "left")
-    return table.selectExpr(*SKU, *activity, *peaks.columns[1:], "brand_sales", *products.REVIEW_MEASURES)
+    return table.selectExpr(*SKU, *reduce(or_, family.values()))
+
+
+def _user_families(window: DateWindow, settings: Settings) -> dict[str, Expressions]:
+    return {
+        "profile": profiles.profile_columns(window.end),
+        "funnel": counts.user_funnel_columns(_COUNT),
+        "category_funnel": only_if("max(in_target)", counts.user_funnel_columns(_TARGET_COUNT, "_cate")),
+        "hours": rhythm.HOUR_SHARES,
+        "weekdays": rhythm.WEEKDAY_SHARES,
+        "decay": decay.decayed_total_columns(USER),
+        "purchase_times": recency.purchase_time_columns(window),
+        "breadth": only_if("max(branded)", relative.BREADTH_STATISTICS),
+        "brands": relative.BRAND_STATISTICS,
+        "peaks": rhythm.peak_columns(USER, settings),
+    }
+
+
+def _sku_families(settings: Settings) -> dict[str, Expressions]:
+    return {
+        "action_mix": counts.sku_mix_columns(_COUNT),
+        "conversion": counts.sku_conversion_columns(_TARGET_COUNT),
+        "decay": decay.decayed_total_columns(SKU),
+        "audience": relative.AUDIENCE_STATISTICS,
+        "peaks": rhythm.peak_columns(SKU, settings),
+        "brand_sales": unchanged("brand_sales"),
+        "reviews": unchanged(*products.REVIEW_MEASURES),
+    }
+
+
+def _pair_families(window: DateWindow, settings: Settings) -> dict[str, PairFeatures]:
+    return {
+        "attention": relative.ATTENTION_FEATURES,
+        "click_mix": counts.click_mix_features(settings),
+        "repeats": PairFeatures(columns=unchanged("repeat_buynum")),
+        "active_days": rhythm.active_day_features(window, settings),
+        "decay": decay.decayed_features(window, settings),
+        "recency": recency.recency_features(window),
+        "newcomers": recency.newcomer_features(window, settings),
+        "sku_deviation": relative.sku_deviation_features(settings),
+        "user_deviation": relative.user_deviation_features(settings),
+        "purchase_gaps": gaps.purchase_gap_features(settings),
+        "cart_gaps": gaps.cart_gap_features(settings),
+    }

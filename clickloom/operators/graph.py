@@ -4,13 +4,11 @@ No node's neighbours are ever gathered in one place, so a hub is just a hot join
 to the shared checkpoint folder, so losing an executor costs at most the current pass.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 
+from clickloom.distributed.joins import attach
+from clickloom.distributed.scratch import materialize
 from clickloom.functions.columns import aggregate, project
-from clickloom.operators.joins import attach
-from clickloom.sources.scratch import materialize, materialize_counted, materialize_with
 
 STEPS_PER_CHECK = 8
 
@@ -23,44 +21,48 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     more than e, every mass is within a factor e of its limit; the walk stops once that, plus the like error of the
     total, proves each score to be within the relative `tolerance`.
     """
+    steps = materialize(_walk_steps(links, damping))
+    masses = steps.where("passed_on IS NOT NULL").selectExpr("target", "1D AS mass", "0D AS last_mass", "passed_on")
+    summary = {
+        "nodes": "count(*)",
+        "total": "coalesce(sum(mass), 1)",
+        "lost": "sum(mass * (1 - passed_on))",
+        "error": f"max(abs(mass - last_mass)) + sum(abs(mass - last_mass)) / sum(mass) / {1 - damping}D",
+    }
+    state = aggregate(masses, [], summary).first()
+    while state.nodes and state.error > tolerance / (1 + tolerance):
+        # In the limit as much mass is lost per step as is added. Scaling to that balance saves many steps.
+        masses = project(masses, ["target"], {"mass": f"mass * {state.nodes / state.lost}D"})
+        for _ in range(STEPS_PER_CHECK):
+            masses = _walk(steps, masses)
+        masses = materialize(masses)
+        state = aggregate(masses, [], summary).first()
+    return masses.selectExpr("target AS node", f"mass / {state.total}D AS score")
+
+
+def _walk_steps(links: DataFrame, damping: float) -> DataFrame:
+    """The links with the `flow`, or part of their source's mass, that they carry.
+
+    Every node also gets a link to itself without flow. It keeps the node in the walk and knows the part of its mass
+    that is `passed_on` at all.
+    """
     out_weights = aggregate(links, ["source"], {"out_weight": "sum(weight)"})
     flows = attach(links, out_weights, ["source"]).selectExpr(
         "source", "target", f"{damping}D * weight / out_weight AS flow", "double(NULL) AS passed_on"
     )
-    # Every node also gets a link to itself without flow, which carries it and its last mass from step to step.
     ends = links.selectExpr(f"stack(2, source, {damping}D, target, 0D) AS (node, passed_on)")
     nodes = aggregate(ends, ["node"], {"passed_on": "max(passed_on)"})
-    stays = nodes.selectExpr("node AS source", "node AS target", "0D AS flow", "passed_on")
-    steps, graph = materialize_with(flows.union(stays), {"nodes": "count(passed_on)", "lost": "sum(1 - passed_on)"})
+    return flows.union(nodes.selectExpr("node AS source", "node AS target", "0D AS flow", "passed_on"))
 
-    masses = steps.where("passed_on IS NOT NULL").selectExpr("target", "1D AS mass")
-    state = {"lost": graph["lost"], "total": 1}
-    error = math.inf if graph["nodes"] else 0
-    while error > tolerance / (1 + tolerance):
-        # In the limit as much mass is lost per step as is added. Scaling to that balance saves many steps.
-        masses = project(masses, ["target"], {"mass": f"mass * {graph['nodes'] / state['lost']}D"})
-        for _ in range(STEPS_PER_CHECK):
-            arrivals = attach(steps, masses.selectExpr("target AS source", "mass AS sent"), ["source"], "inner")
-            masses = aggregate(
-                arrivals,
-                ["target"],
-                {
-                    "mass": "1 + sum(flow * sent)",
-                    "last_mass": "max(IF(source = target, sent, NULL))",
-                    "passed_on": "max(passed_on)",
-                },
-            )
-        masses, state = materialize_with(
-            masses,
-            {
-                "total": "sum(mass)",
-                "lost": "sum(mass * (1 - passed_on))",
-                "largest_move": "max(abs(mass - last_mass))",
-                "total_move": "sum(abs(mass - last_mass))",
-            },
-        )
-        error = state["largest_move"] + state["total_move"] / (1 - damping) / state["total"]
-    return masses.selectExpr("target AS node", f"mass / {state['total']}D AS score")
+
+def _walk(steps: DataFrame, masses: DataFrame) -> DataFrame:
+    arrivals = attach(steps, masses.selectExpr("target AS source", "mass AS sent"), ["source"], "inner")
+    moved = {
+        "mass": "1 + sum(flow * sent)",
+        "last_mass": "max(IF(source = target, sent, NULL))",
+        "passed_on": "max(passed_on)",
+    }
+    return aggregate(arrivals, ["target"], moved)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -70,10 +72,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its neighbourhood in a fresh pseudo-random order, which shrinks the graph by a constant factor whatever its
     shape. A chain of a million nodes thus takes some twenty passes, on ever fewer edges.
     """
-    edges, remaining = materialize_counted(edges)
-    components = edges.selectExpr("source AS node", "source AS component").limit(0)
+    edges = materialize(edges)
+    components = edges.selectExpr("source AS node", "source AS component").where("false")
     renamings = []
-    while remaining:
+    while not edges.isEmpty():
         neighbourhoods = edges.selectExpr("explode(array(source, target)) AS node", "source", "target")
         order = f"xxhash64({len(renamings)}, {{}})".format
         first_end = f"IF({order('source')} < {order('target')}, source, target)"
@@ -84,7 +86,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contracted = edges.where("source_name <> target_name").selectExpr(
             "least(source_name, target_name) AS source", "greatest(source_name, target_name) AS target"
         )
-        edges, remaining = materialize_counted(contracted.distinct())
+        edges = materialize(contracted.distinct())
 
     for names in reversed(renamings):
         resolved = attach(names, components.withColumnRenamed("node", "name"), ["name"])

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from clickloom.distributed.joins import attach
 from clickloom.functions.actions import IS_PURCHASE, PAIR, SKU, USER, count_where
 from clickloom.functions.columns import aggregate, project
 from clickloom.functions.ratios import share
 from clickloom.operators.cleaning import clean_window
-from clickloom.operators.joins import attach
 from clickloom.operators.products import in_catalog
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.windows import DateWindow

@@ -6,9 +6,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from clickloom.distributed.joins import attach
 from clickloom.functions.actions import PAIR, SKU, USER
 from clickloom.functions.columns import Expressions, aggregate, project
-from clickloom.operators.joins import attach
 
 
 @dataclass(frozen=True)

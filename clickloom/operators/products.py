@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from clickloom.distributed.joins import attach
 from clickloom.functions.actions import IS_PURCHASE, SKU, in_target
 from clickloom.functions.columns import aggregate, project
-from clickloom.operators.joins import attach
 from clickloom.settings import DEFAULTS, Settings
 
 REVIEW_MEASURES = ("has_bad_comment", "bad_comment_rate", "comment_num")

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from clickloom.functions.actions import ACTION_COUNTS, PAIR, SKU, USER, all_types, per_type, type_count
+from clickloom.distributed.joins import attach
+from clickloom.distributed.scratch import materialize
+from clickloom.functions.actions import ACTION_COUNTS, PAIR, SKU, USER, all_types, per_type
 from clickloom.functions.columns import Expressions, aggregate, only_if, project, unchanged
 from clickloom.functions.ratios import share, statistics
 from clickloom.operators.counts import pair_counts, target_count_columns
-from clickloom.operators.joins import attach
 from clickloom.operators.pairs import PairFeatures
 from clickloom.settings import DEFAULTS, Settings
-from clickloom.sources.scratch import materialize
 
 
 def _count_statistics(prefix: str) -> Expressions:
@@ -23,6 +23,13 @@ def _count_statistics(prefix: str) -> Expressions:
 AUDIENCE_STATISTICS = _count_statistics("product") | {"user_count": "count(*)"}
 BREADTH_STATISTICS = _count_statistics("user")
 
+# Aggregates over a user's brands, each with its number of distinct `skus`.
+BRAND_STATISTICS = {
+    "product_count": "sum(skus)",
+    "brand_count": "count(*)",
+    **statistics("sku_brand", "skus", ("mean", "max", "min", "std")),
+}
+
 # A pair's counts, their shares of its user's counts and its rank, for rows that went through `with_attention`.
 ATTENTION_FEATURES = PairFeatures(
     per_pair=ACTION_COUNTS,
@@ -41,8 +48,7 @@ def brand_breadth(actions: DataFrame) -> DataFrame:
     """Per user who touched a known brand: how many brands, and how many distinct products per brand."""
     branded = actions.where("brand IS NOT NULL").selectExpr(*PAIR, "brand").distinct()
     per_brand = aggregate(branded, [*USER, "brand"], {"skus": "count(*)"})
-    counts = {"product_count": "sum(skus)", "brand_count": "count(*)"}
-    return aggregate(per_brand, USER, counts | statistics("sku_brand", "skus", ("mean", "max", "min", "std")))
+    return aggregate(per_brand, USER, BRAND_STATISTICS)
 
 
 def user_breadth_stats(actions: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from clickloom.distributed.joins import append_by_name
+from clickloom.distributed.ordering import running_totals
 from clickloom.functions.actions import (
     ACTION_COUNTS,
     ACTION_TYPES,
@@ -21,8 +23,6 @@ from clickloom.functions.actions import (
 )
 from clickloom.functions.columns import Expressions, aggregate, project
 from clickloom.functions.ratios import conversion, conversions
-from clickloom.operators.joins import append_by_name
-from clickloom.operators.ordering import running_totals
 from clickloom.operators.profiles import AGE_BAND
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.shop import ACTION_COLUMNS
@@ -83,7 +83,8 @@ def brand_funnel_rollup(actions: DataFrame) -> DataFrame:
     finest = aggregate(actions, ["cate", "brand", *USER], ACTION_COUNTS)
     per_user = aggregate(finest.selectExpr(grains, *USER, *sums), [*group, *USER], sums | {"visitor": "1"})
     # A row of zeros keeps the grand total in the report of a window without actions.
-    nobody = project(actions.sparkSession.range(1), [], {"grain": "'total'", "visitor": "0"} | dict.fromkeys(sums, "0L"))
+    zeros = {"grain": "'total'", "visitor": "0"} | dict.fromkeys(sums, "0L")
+    nobody = project(actions.sparkSession.range(1), [], zeros)
     people = {"visitors": "sum(visitor)", "buyers": count_where(f"action_{PURCHASE} > 0")}
     rates = conversions("o2{step}", "sum(action_{t})", (BROWSE, CART_ADD))
     return aggregate(per_user.unionByName(nobody, allowMissingColumns=True), group, sums | people | rates)

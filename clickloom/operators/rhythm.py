@@ -12,6 +12,7 @@ from clickloom.windows import DateWindow
 
 _WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 _DAYS_PER_WORD = 64
+_PEAKS = {USER: ("user_first_peak", "user_second_peak"), SKU: ("sku_peak",)}
 
 
 def _share_where(condition: str) -> str:
@@ -73,29 +74,28 @@ def active_days(actions: DataFrame, window: DateWindow, settings: Settings = DEF
     return active_day_features(window, settings).finish(measures).where("user_cate_active_days > 0")
 
 
-def _peak_days(
-    actions: DataFrame, keys: Sequence[str], window: DateWindow, peaks: Sequence[str], settings: Settings
-) -> DataFrame:
-    """The age and volume of each key's busiest days, named by `peaks`. Of tied days the earlier is the busier.
-
-    Days are counted before they are ranked, so a key brings at most one row per day of the window.
-    """
-    days = project(actions, keys, {"age": window.calendar_age()})
-    daily = aggregate(days, [*keys, "age"], {"volume": "count(*)"})
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY volume DESC, age DESC)"
-    columns = {
-        f"{peak}_{suffix}": f"coalesce(max(IF(place = {number}, {value}, NULL)), {settings.missing})"
-        for number, peak in enumerate(peaks, start=1)
+def peak_columns(keys: Sequence[str], settings: Settings = DEFAULTS) -> Expressions:
+    """Aggregates over a user's or product's ranked days: the age and the volume of each of its peaks."""
+    return {
+        f"{peak}_{suffix}": f"coalesce(max(IF(place = {place}, {value}, NULL)), {settings.missing})"
+        for place, peak in enumerate(_PEAKS[tuple(keys)], start=1)
         for suffix, value in (("time", "age"), ("action", "volume"))
     }
-    return aggregate(project(daily, ["*"], {"place": place}), keys, columns)
 
 
 def user_peak_days(actions: DataFrame, window: DateWindow, settings: Settings = DEFAULTS) -> DataFrame:
     """Per user: how long ago their two busiest days were, and how busy; `settings.missing` without a second day."""
-    return _peak_days(actions, USER, window, ("user_first_peak", "user_second_peak"), settings)
+    return _peak_days(actions, USER, window, settings)
 
 
 def sku_peak_day(actions: DataFrame, window: DateWindow, settings: Settings = DEFAULTS) -> DataFrame:
     """Per product: how long ago its busiest day was, and how busy."""
-    return _peak_days(actions, SKU, window, ("sku_peak",), settings)
+    return _peak_days(actions, SKU, window, settings)
+
+
+def _peak_days(actions: DataFrame, keys: Sequence[str], window: DateWindow, settings: Settings) -> DataFrame:
+    """Days are counted before they are ranked, so a key brings at most one row per day. Of ties the earlier wins."""
+    days = project(actions, keys, {"age": window.calendar_age()})
+    daily = aggregate(days, [*keys, "age"], {"volume": "count(*)"})
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY volume DESC, age DESC)"
+    return aggregate(project(daily, ["*"], {"place": place}), keys, peak_columns(keys, settings))

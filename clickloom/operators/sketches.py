@@ -45,7 +45,7 @@ def approx_rolling_active_users(actions: DataFrame, spans: Sequence[int] = (1, 7
 def approx_activity_quantiles(log: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999)) -> DataFrame:
     """Quantiles of the actions per user and per product, with and without a purchase, for setting cleaning limits."""
     tallies = project(entity_tallies(log), ["entity", "row_count"], {"has_purchase": "purchases > 0"})
-    return _quantiles(tallies, ["entity", "has_purchase"], "row_count", permilles, accuracy=20_000)
+    return _quantiles(tallies, ["entity", "has_purchase"], "row_count", permilles, accuracy=5_000)
 
 
 def approx_purchase_gap_quantiles(
@@ -56,7 +56,7 @@ def approx_purchase_gap_quantiles(
     for interest in INTEREST_TYPES:
         lead_times |= lead_time(interest, PURCHASE)
     gaps = aggregate(actions, PAIR, lead_times).unpivot([], list(lead_times), "gap_name", "gap_days")
-    return _quantiles(gaps.where("gap_days IS NOT NULL"), ["gap_name"], "gap_days", permilles, accuracy=2_000)
+    return _quantiles(gaps.where("gap_days IS NOT NULL"), ["gap_name"], "gap_days", permilles, accuracy=1_000)
 
 
 def _quantiles(rows: DataFrame, keys: Sequence[str], value: str, permilles: Sequence[int], accuracy: int) -> DataFrame:
@@ -64,7 +64,8 @@ def _quantiles(rows: DataFrame, keys: Sequence[str], value: str, permilles: Sequ
     fractions = ", ".join(f"{permille / 1000}D" for permille in permilles)
     summary = {"population": "count(*)", "quantiles": f"approx_percentile({value}, array({fractions}), {accuracy})"}
     by_permille = f"explode(map_from_arrays(array({', '.join(map(str, permilles))}), quantiles)) AS (permille, {value})"
-    return aggregate(rows, keys, summary).selectExpr("*", by_permille).selectExpr(*keys, "permille", "population", value)
+    quantiles = aggregate(rows, keys, summary).selectExpr("*", by_permille)
+    return quantiles.selectExpr(*keys, "permille", "population", value)
 
 
 def approx_heavy_hitters(log: DataFrame, min_share: float = 0.001) -> DataFrame:

@@ -43,7 +43,7 @@ def user_sessions(actions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
 
 
 def cart_steps(actions: DataFrame) -> DataFrame:
-    """The distinct times at which a pair was added to the cart or bought. Works on streams too."""
+    """The distinct times at which a pair was added to the cart or bought."""
     steps = actions.where(f"action_type IN ({CART_ADD}, {PURCHASE})")
     return steps.selectExpr(*PAIR, "action_time", "action_type").distinct()
 

@@ -7,14 +7,14 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from clickloom.distributed.parallel import side_by_side
+from clickloom.distributed.scratch import materialize
 from clickloom.functions.actions import ACTION_COUNTS, PAIR, PURCHASE, per_type
 from clickloom.functions.columns import aggregate, project
 from clickloom.functions.times import midnight
 from clickloom.operators.cleaning import clean_window, outliers_by_cutoff
 from clickloom.operators.products import in_catalog
-from clickloom.plans.parallel import side_by_side
 from clickloom.settings import DEFAULTS, Settings
-from clickloom.sources.scratch import materialize
 from clickloom.sources.shop import Shop
 from clickloom.sources.store import TableStore
 from clickloom.windows import DateWindow

@@ -123,6 +123,6 @@ class RunningCleanLog:
 
     def _weeks(self, holders: Mapping[str, str]) -> DataFrame:
         """All rows, withheld or not, of some weeks, each read from the merge that `holders` names for it."""
-        wanted = " OR ".join(f"(action_week = DATE '{week}' AND part = '{part}')" for week, part in holders.items())
-        parts = sorted(set(holders.values())) or None
-        return self._store.read_parts(self.TABLE, parts).where(wanted or "false").drop("part")
+        parts = self._store.read_parts(self.TABLE, sorted(set(holders.values())) or None)
+        wanted = F.expr("part || ' ' || action_week").isin([f"{part} {week}" for week, part in holders.items()])
+        return parts.where(wanted).drop("part")

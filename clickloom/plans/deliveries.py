@@ -4,12 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from clickloom.distributed.joins import attach, broadcast_if_small, latest_per_key
 from clickloom.functions.actions import USER
 from clickloom.functions.columns import project, unchanged
-from clickloom.operators.joins import attach, broadcast_if_small, latest_per_key
 from clickloom.operators.profiles import profile_columns
 from clickloom.sources.csv import LINE, REVIEW_FILES, USER_FILES, VALID, CsvLayout, parse_lines, valid_rows
-from clickloom.sources.lines import FILE_NAME_WIDTH
 from clickloom.sources.store import TableStore, numbered_part
 
 
@@ -23,7 +22,7 @@ def load_files(store: TableStore, lines: DataFrame, layout: CsvLayout) -> DataFr
     if loads:
         # Every loaded file has a header line among these, so the valid lines need not be read.
         known = store.read_parts(layout.table).where(f"status <> '{VALID}'").selectExpr("file_name").distinct()
-        lines = attach(lines, broadcast_if_small(known, FILE_NAME_WIDTH), ["file_name"], "left_anti")
+        lines = attach(lines, broadcast_if_small(known), ["file_name"], "left_anti")
     if not loads or not lines.isEmpty():
         store.save(layout.table, parse_lines(lines, layout), numbered_part(len(loads)), partition_by=["status"])
     return store.read_parts(layout.table).drop("part")

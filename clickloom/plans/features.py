@@ -6,12 +6,12 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from clickloom.distributed.joins import attach
+from clickloom.distributed.parallel import side_by_side
 from clickloom.functions.actions import PAIR, SKU, USER
 from clickloom.operators import feature_tables
 from clickloom.operators.cleaning import clean_window, known_before
-from clickloom.operators.joins import attach
 from clickloom.operators.labels import purchase_labels, with_labels
-from clickloom.plans.parallel import side_by_side
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.shop import FEATURE_INPUTS, SchemaMismatch, Shop
 from clickloom.sources.store import TableStore
@@ -131,6 +131,7 @@ def pair_training_set(
     shop.check(*FEATURE_INPUTS)
     positives = store.save("purchase_labels", purchase_labels(shop.log, shop.catalog, label_window), label_window.label)
     table = WindowFeatures(shop, store, window, settings).candidates(positives)
+    _check_columns(table.columns, [*_candidate_columns(settings), "label"])
     return store.save(PAIR_TRAINING_SET, table, window.label, stamp={"label_window": label_window.label})
 
 
@@ -149,23 +150,26 @@ def pair_scoring_set(shop: Shop, store: TableStore, window: DateWindow, settings
     """Store and return the features of a window's candidate pairs, for predicting the days after it.
 
     Raises:
-        SchemaMismatch: If the columns differ from those of the latest training set in the store, since a model
-            trained on that set could not score this one.
+        SchemaMismatch: If the columns are not those of a training set with these settings, or differ from those
+            of the latest training set in the store. A model trained on that set could not score this one.
     """
     shop.check(*FEATURE_INPUTS)
     table = WindowFeatures(shop, store, window, settings).candidates()
+    _check_columns(table.columns, _candidate_columns(settings))
     trained_on = store.parts(PAIR_TRAINING_SET)
     if trained_on:
-        check_same_features(store.read(PAIR_TRAINING_SET, trained_on[-1]), table)
+        _check_columns(table.dtypes, store.read(PAIR_TRAINING_SET, trained_on[-1]).drop("label").dtypes)
     return store.save(PAIR_SCORING_SET, table, window.label)
 
 
-def check_same_features(training_set: DataFrame, scoring_set: DataFrame) -> None:
-    """Raise `SchemaMismatch` unless the two have the same columns, types and order, apart from the label."""
-    expected = [column for column in training_set.dtypes if column[0] != "label"]
-    if scoring_set.dtypes != expected:
-        differing = sorted({name for name, _ in set(expected) ^ set(scoring_set.dtypes)})
-        raise SchemaMismatch(f"scoring and training sets differ in {', '.join(differing) or 'column order'}")
+def _candidate_columns(settings: Settings) -> list[str]:
+    return [*PAIR, *(feature.name for feature in feature_tables.feature_catalog(settings))]
+
+
+def _check_columns(found: list, expected: list) -> None:
+    if found != expected:
+        differing = sorted(set(found) ^ set(expected))
+        raise SchemaMismatch(f"the features differ from the training set's in {differing or 'their order'}")
 
 
 def _check_order(window: DateWindow, label_window: DateWindow) -> None:

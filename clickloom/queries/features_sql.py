@@ -40,8 +40,9 @@ def _gap_rows(anchor: str, anchor_type: int, statistics: dict[str, str]) -> str:
         if action_type != anchor_type:
             gaps[f"{step}_to_{anchor}"] = days(time("min", action_type), time("min", anchor_type))
             gaps[f"{anchor}_to_{step}"] = days(time("max", anchor_type), time("max", action_type))
+    valid = "CASE WHEN g.# >= 0 THEN g.# END"
     per_user = ", ".join(
-        each(f"coalesce({function}(CASE WHEN g.# >= 0 THEN g.# END) OVER (PARTITION BY user_id), 9999) AS #_{name}", gaps)
+        each(f"coalesce({function}({valid}) OVER (PARTITION BY user_id), 9999) AS #_{name}", gaps)
         for name, function in statistics.items()
     )
     return f"""
@@ -154,7 +155,8 @@ BREADTH_ROWS = f"""
     SELECT * FROM (SELECT user_id, {_count_statistics("user")} FROM ({PAIR_COUNT_ROWS}) GROUP BY user_id)
     JOIN (SELECT user_id, sum(skus)::BIGINT AS product_count, count(*) AS brand_count, avg(skus) AS sku_brand_mean,
                  max(skus) AS sku_brand_max, min(skus) AS sku_brand_min, stddev_samp(skus) AS sku_brand_std
-          FROM (SELECT user_id, count(DISTINCT sku_id) AS skus FROM used WHERE brand IS NOT NULL GROUP BY user_id, brand)
+          FROM (SELECT user_id, count(DISTINCT sku_id) AS skus FROM used
+                WHERE brand IS NOT NULL GROUP BY user_id, brand)
           GROUP BY user_id) USING (user_id)"""
 
 SKU_DEVIATION_ROWS = f"""
@@ -177,7 +179,8 @@ PURCHASE_GAP_ROWS = _gap_rows("buy", 4, {"mean": "avg"})
 CART_GAP_ROWS = _gap_rows("addcart", 2, {"mean": "avg", "std": "stddev_samp", "min": "min", "max": "max"})
 
 _DECAY_SPAN = "(SELECT * FROM used WHERE action_time >= DATE '2016-03-31' AND action_time < DATE '2016-04-09')"
-_HORIZONS = "(SELECT * FROM (SELECT *, unnest([1, 3, 7, 15, 32]) AS horizon_days FROM used) WHERE days_ago <= horizon_days)"
+_HORIZONS = """(
+    SELECT * FROM (SELECT *, unnest([1, 3, 7, 15, 32]) AS horizon_days FROM used) WHERE days_ago <= horizon_days)"""
 
 PAIR_COUNTS = over_window(PAIR_COUNT_ROWS)
 USER_FUNNEL = over_window(USER_FUNNEL_ROWS)

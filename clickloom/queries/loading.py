@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.operators.joins import append_by_name
+from clickloom.distributed.joins import append_by_name
 from clickloom.plans import deliveries, from_files
 from clickloom.queries.standard import FEATURE_WINDOW, LABEL_WINDOW
 from clickloom.sources import csv

@@ -47,7 +47,9 @@ def over_window(statement: str, start: str = START, end: str = END, log: str = "
         SELECT * FROM ({statement})"""
 
 
-def purchased_pairs(start: str = END, end: str = LABEL_END, log: str = "action_log", catalog: str = "product_catalog") -> str:
+def purchased_pairs(
+    start: str = END, end: str = LABEL_END, log: str = "action_log", catalog: str = "product_catalog"
+) -> str:
     return f"""
         SELECT DISTINCT user_id, sku_id, 1 AS label FROM {log}
         WHERE action_type = 4 AND action_time >= DATE '{start}' AND action_time < DATE '{end}'

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.distributed.joins import append_by_name
 from clickloom.functions.actions import PAIR, USER
 from clickloom.operators.cleaning import clean_window
 from clickloom.operators.counts import pair_counts
 from clickloom.operators.decay import decayed_counts, decayed_events
-from clickloom.operators.joins import append_by_name
 from clickloom.operators.reports import daily_reach
 from clickloom.plans import backfill, features
 from clickloom.plans.clean_log import CleanLog, RunningCleanLog
@@ -50,7 +50,7 @@ CANDIDATE_HIGHLIGHTS = """
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored log without crawlers and dead listings. A store that already holds it is not rebuilt."""
+    """The stored log without crawlers and dead listings. It is built once and reused until the log changes."""
     return _clean_log(spark, data_dir).rows()
 
 
@@ -136,7 +136,7 @@ def pair_scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clean_log(spark: SparkSession, data_dir: str) -> CleanLog:
     shop = Shop(spark, data_dir)
-    return CleanLog(TableStore.of_session(spark), shop.log, shop.fingerprint("action_log"))
+    return CleanLog(TableStore.of_session(spark, key=shop.folder), shop.log, shop.fingerprint("action_log"))
 
 
 def _window_features(spark: SparkSession, data_dir: str) -> features.WindowFeatures:

@@ -85,7 +85,8 @@ def _showing(statement: str, *columns: str) -> str:
 def _by_window(statement: str, ends: list[date]) -> str:
     windows = [(str(end - timedelta(32)), str(end)) for end in ends]
     return " UNION ALL ".join(
-        f"SELECT DATE '{start}' AS window_start, DATE '{end}' AS window_end, * FROM ({over_window(statement, start, end)})"
+        f"""SELECT DATE '{start}' AS window_start, DATE '{end}' AS window_end, *
+            FROM ({over_window(statement, start, end)})"""
         for start, end in windows
     )
 

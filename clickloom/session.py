@@ -11,6 +11,10 @@ RECOMMENDED_CONF = {
     # Best sellers and resellers make single join keys huge; adaptive execution splits their partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose lookup partitions turn out small hashes them instead of sorting the wide rows on the other side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # An action takes only a few bytes of Parquet, so even a megabyte is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
     # A feature job runs a few hundred distinct code fragments, most of them more than once.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # No job adds jars to a session, so all sessions can share one class loader and its compiled code.

@@ -11,10 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.distributed.joins import attach, broadcast_if_small
 from clickloom.functions.actions import count_where
 from clickloom.functions.columns import aggregate, computed_once, only_if, project, unchanged
-from clickloom.operators.joins import attach, broadcast_if_small
-from clickloom.sources.lines import FILE_NAME_WIDTH
 
 LINE = ("file_name", "line_no")
 VALID, SKIPPED, QUARANTINED = "valid", "skipped", "quarantined"
@@ -113,7 +112,7 @@ def parse_lines(lines: DataFrame, layout: CsvLayout, headers_from: DataFrame | N
     """
     width = len(layout.fields)
     headers = _column_positions(lines if headers_from is None else headers_from, layout)
-    located = attach(_decoded(lines, layout), broadcast_if_small(headers, FILE_NAME_WIDTH + width), ["file_name"])
+    located = attach(_decoded(lines, layout), broadcast_if_small(headers), ["file_name"])
     split = project(located, ["*"], {"cells": computed_once(f"split(text, ',', {width + 1})")})
     cells = {f"{name}_cell": _trimmed(f"get(cells, positions[{i}])") for i, name in enumerate(layout.names)}
     values = {field.name: field.converted(f"nullif({field.name}_cell, '')") for field in layout.fields}

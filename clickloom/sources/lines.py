@@ -4,12 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.distributed.joins import attach, broadcast_if_small
+from clickloom.distributed.scratch import materialize
 from clickloom.functions.columns import aggregate, project
-from clickloom.operators.joins import attach, broadcast_if_small
-from clickloom.sources.scratch import materialize
-
-# A file's name or path, counted in the eight-byte values by which broadcasts are limited.
-FILE_NAME_WIDTH = 32
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -41,5 +38,5 @@ def number_lines(located: DataFrame) -> DataFrame:
     sizes = aggregate(counted, split, {"first_serial": "min(serial)", "size": "count(*)"})
     lines_before = "sum(size) OVER (PARTITION BY file_path ORDER BY split_start) - size"
     shifts = project(sizes, split, {"shift": f"{lines_before} - first_serial + 1"})
-    shifted = attach(counted, broadcast_if_small(shifts, FILE_NAME_WIDTH + 2), split)
+    shifted = attach(counted, broadcast_if_small(shifts), split)
     return shifted.selectExpr("file_name", "serial + shift AS line_no", "line_bytes")

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.sources.files import FileSystem
+from clickloom.distributed.files import FileSystem
 
 _TEXT_LINES = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 

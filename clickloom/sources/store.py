@@ -15,13 +15,13 @@ import json
 import logging
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickloom.sources.files import FileSystem
-from clickloom.sources.scratch import shared_folder
+from clickloom.distributed.files import FileSystem
+from clickloom.distributed.scratch import shared_folder
 
 STORE_SETTING = "spark.clickloom.store"
 WHOLE = "all"
@@ -45,9 +45,13 @@ class TableStore:
         self._files = FileSystem(spark, self.root)
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> TableStore:
-        """The store that `spark.clickloom.store` names, or else a new one in the shared checkpoint folder."""
-        return cls(spark, spark.conf.get(STORE_SETTING, None) or f"{shared_folder(spark)}/clickloom-{uuid4().hex}")
+    def of_session(cls, spark: SparkSession, key: str | None = None) -> TableStore:
+        """The store that `spark.clickloom.store` names, or else one in the shared checkpoint folder.
+
+        The latter is new for every call, except that an application's calls with the same `key` share theirs.
+        """
+        name = uuid4() if key is None else uuid5(NAMESPACE_URL, f"{spark.sparkContext.applicationId}/{key}")
+        return cls(spark, spark.conf.get(STORE_SETTING, None) or f"{shared_folder(spark)}/clickloom-{name.hex}")
 
     def save(
         self,

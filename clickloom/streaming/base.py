@@ -2,15 +2,17 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from clickloom.distributed.joins import attach
+from clickloom.distributed.scratch import materialize, short_lived_scratch
 from clickloom.functions.actions import USER
-from clickloom.operators.joins import attach
+from clickloom.functions.columns import aggregate
 from clickloom.session import configured
 from clickloom.settings import DEFAULTS, Settings
-from clickloom.sources.scratch import materialize, short_lived_scratch
 from clickloom.sources.store import TableStore, numbered_part
 from clickloom.streaming.upserts import UpsertTable
 
@@ -82,6 +84,33 @@ class AppendJob(StreamJob):
         return self.store.read_parts(self.name).drop("part")
 
 
+class AppendOnceJob(AppendJob):
+    """An `AppendJob` that writes each distinct row once, however far apart its copies arrive.
+
+    Spark's streaming de-duplication shuffles all copies of a row to one task, and would hold the whole table a
+    second time as state. Here a batch's copies collapse before the shuffle, and what is left is compared with the
+    stored rows from its earliest `time_column` on.
+    """
+
+    time_column: str
+
+    @abstractmethod
+    def distinct_rows(self, actions: DataFrame) -> DataFrame:
+        """The table's rows for some actions, without repeats."""
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        rows = self.distinct_rows(batch)
+        if batch_id == 0:
+            super().write_batch(rows, batch_id)
+            return
+        with short_lived_scratch(self.store.spark):
+            rows = materialize(rows)
+            first_day = aggregate(rows, [], {"day": f"to_date(min({self.time_column}))"}).first().day
+            since = f"{self.time_column} >= DATE '{first_day or date.max}'"
+            known = self.store.read_parts(self.name).where(f"part < '{numbered_part(batch_id)}' AND {since}")
+            super().write_batch(attach(rows, known, rows.columns, "left_anti"), batch_id)
+
+
 class UserMergeJob(StreamJob):
     """A job that folds each batch into the stored rows of the users it touches, so the table is its only state.
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from clickloom.distributed.scratch import short_lived_scratch
 from clickloom.operators.reports import daily_volumes
 from clickloom.sources.csv import ACTION_FILES, parse_lines, quarantined_lines, valid_rows
 from clickloom.sources.lines import number_lines
-from clickloom.sources.scratch import short_lived_scratch
 from clickloom.sources.shop import Shop
 from clickloom.sources.store import TableStore
 from clickloom.streaming.base import AppendJob

@@ -2,24 +2,25 @@
 
 from pyspark.sql import DataFrame
 
+from clickloom.distributed.joins import attach
 from clickloom.functions.actions import IS_PURCHASE, PAIR
 from clickloom.functions.columns import aggregate, project
 from clickloom.operators.counts import count_repeats, distinct_target_purchases
-from clickloom.operators.joins import attach
 from clickloom.operators.products import in_catalog
 from clickloom.operators.timelines import CART_DAYS, cart_steps, cart_to_purchase
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.store import TableStore, numbered_part
-from clickloom.streaming.base import AppendJob, StreamJob
+from clickloom.streaming.base import AppendOnceJob, StreamJob
 from clickloom.streaming.upserts import UpsertTable
 from clickloom.windows import DateWindow
 
 
-class PurchaseLabels(AppendJob):
+class PurchaseLabels(AppendOnceJob):
     """Positive labels for consecutive windows that cover all time, one of which is `label_window`."""
 
     name = "live_purchase_labels"
     partition_by = ("window_start",)
+    time_column = "window_start"
 
     def __init__(
         self, store: TableStore, catalog: DataFrame, label_window: DateWindow, settings: Settings = DEFAULTS
@@ -28,27 +29,26 @@ class PurchaseLabels(AppendJob):
         self._catalog = catalog
         self._window = label_window
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def distinct_rows(self, actions: DataFrame) -> DataFrame:
         days_in = f"pmod(datediff(action_time, DATE '{self._window.start}'), {self._window.days})"
         window_start = f"date_sub(to_date(action_time), {days_in})"
-        return project(stream.where(IS_PURCHASE), PAIR, {"window_start": window_start}).distinct()
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        bought = project(actions.where(IS_PURCHASE), PAIR, {"window_start": window_start}).distinct()
         columns = {"window_end": f"date_add(window_start, {self._window.days})", "label": "1"}
-        labels = project(in_catalog(batch, self._catalog), ["window_start", *PAIR], columns)
-        super().write_batch(labels, batch_id)
+        return project(in_catalog(bought, self._catalog), ["window_start", *PAIR], columns)
 
 
-class RepeatPurchases(AppendJob):
+class RepeatPurchases(AppendOnceJob):
     """Repeat purchases per pair. The table holds each target-category purchase once, however often it is delivered."""
 
     name = "live_distinct_purchases"
+    time_column = "action_time"
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return distinct_target_purchases(stream, self.settings)
+    def distinct_rows(self, actions: DataFrame) -> DataFrame:
+        return distinct_target_purchases(actions, self.settings)
 
     def result(self) -> DataFrame:
-        return count_repeats(super().result(), {"first_buy_time": "min(action_time)", "last_buy_time": "max(action_time)"})
+        span = {"first_buy_time": "min(action_time)", "last_buy_time": "max(action_time)"}
+        return count_repeats(super().result(), span)
 
 
 class CartToPurchase(StreamJob):

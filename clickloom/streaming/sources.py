@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from clickloom.sources.files import FileSystem
+from clickloom.distributed.files import FileSystem
 from clickloom.sources.lines import locate_lines
 from clickloom.sources.shop import Shop, schema_of
 

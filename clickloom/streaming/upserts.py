@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from clickloom.distributed.joins import latest_per_key
 from clickloom.functions.columns import project
-from clickloom.operators.joins import latest_per_key
 from clickloom.sources.store import TableStore, numbered_part
 
 
@@ -26,7 +26,8 @@ class UpsertTable:
         """Insert or replace `rows`, and take out the other keys that `retired` lists."""
         changes = project(rows, ["*"], {"is_retired": "false"})
         if retired is not None:
-            changes = changes.unionByName(project(retired, self._keys, {"is_retired": "true"}), allowMissingColumns=True)
+            tombstones = project(retired, self._keys, {"is_retired": "true"})
+            changes = changes.unionByName(tombstones, allowMissingColumns=True)
         part = numbered_part(batch_id)
         first_batch = self._first_batch(batch_id - 1) if batch_id else 0
         if batch_id - first_batch >= self._compact_every:

@@ -34,7 +34,7 @@ ACTION_FILES = {
         "7,2016-04-12 00:00:00,+1,2,,4,8",
         "7,2016-04-12 00:00:00,1.00,2,,4,8",
         "7,2016-04-12 00:00:00,\t1,2,,4,8",
-        "7,2016-04-12 00:00:00,1,2,,4,8 ",
+        "7,2016-04-12 00:00:00,1,2,,4,8\u2028",
         '7,2016-04-12 00:00:00,"1",2,,4,8',
         "7,2016-04-12 00:00:00,１,2,,4,8",
         "7,2016-04-12 00:00:00,,2,,4,8",
@@ -118,15 +118,14 @@ def write_awkward_shop(folder: Path) -> str:
     ages = [None, "", "-1", "-1.0", "15岁以下", " 16-25岁", "５６岁以上", "56岁以上"]
     registrations = [None, date(2010, 1, 1), date(2016, 3, 20), date(2017, 1, 1)]
     snapshots = [
-        (date(2016, month, day), sku, chance.choice([None, 0, 4]), chance.choice([None, 0, 1]), chance.choice([None, 0.5]))
+        (date(2016, month, day), sku, *map(chance.choice, ([None, 0, 4], [None, 0, 1], [None, 0.5])))
         for month, day in [(1, 1), (3, 14), (4, 3), (4, 4), (4, 10), (4, 11), (4, 15), (4, 16)]
         for sku in chance.sample(_SKUS, 8)
     ]
     added = {
         "action_log": awkward_actions() + _traffic_on_the_limits(),
         "user_accounts": [
-            (user, chance.choice(ages), chance.choice([None, 0, 2, 9]), chance.randrange(3), chance.choice(registrations))
-            for user in _USERS[::2]
+            (user, *map(chance.choice, (ages, [None, 0, 2, 9], range(3), registrations))) for user in _USERS[::2]
         ],
         "product_catalog": [(sku, chance.choice([None, 0, 1, 77])) for sku in [*_SKUS[:9], 101, 102, 999]] * 2,
         "review_snapshots": snapshots + snapshots[::3],

@@ -14,11 +14,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.distributed.files import FileSystem
 from clickloom.session import build_session
-from clickloom.sources.files import FileSystem
 from clickloom.sources.shop import SCHEMAS
 
-_SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+ExitOnOutOfMemoryError"
+_SHORT_LIVED_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+ExitOnOutOfMemoryError"
+)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

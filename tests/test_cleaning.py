@@ -4,9 +4,11 @@ from datetime import date
 import pytest
 
 from clickloom import DEFAULTS, DateWindow
+from clickloom.distributed import bloom
+from clickloom.distributed.joins import BROADCAST_SETTING
 from clickloom.operators import cleaning
-from clickloom.operators.joins import BROADCAST_SETTING
 from clickloom.plans.clean_log import CleanLog, RunningCleanLog
+from clickloom.queries import tables
 from clickloom.session import configured
 from clickloom.sources.shop import Shop
 from tests.support import action, assert_same_table, by_key, failing_once, frame, rows_of, write_shop
@@ -27,15 +29,34 @@ def users_of(rows) -> list[int]:
     return sorted({row.user_id for row in rows.collect()})
 
 
-@pytest.mark.parametrize("broadcast_limit", ["1000", "0"], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("broadcast_limit", ["100000", "0"], ids=["broadcast", "screened"])
 def test_users_and_products_are_judged_independently_on_the_raw_log(spark, broadcast_limit):
     log = frame(spark, "action_log", LOG)
     with configured(spark, {BROADCAST_SETTING: broadcast_limit}):
-        assert cleaning.Outliers.among(cleaning.entity_tallies(log), STRICT).broadcast == (broadcast_limit != "0")
+        outliers = cleaning.Outliers.among(cleaning.entity_tallies(log), STRICT)
+        assert outliers.broadcast == (broadcast_limit != "0")
+        assert [row[-1] for row in rows_of(outliers.flagged_in(log, "dropped"))] == [True] * 5 + [False] * 9
         assert rows_of(cleaning.clean_log(log, STRICT)) == LOG[5:]
         assert cleaning.clean_window(log, APRIL, STRICT).count() == 8
 
 
+def test_rows_that_pass_the_bloom_filter_by_chance_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "WORDS", 8)
+    rows = spark.range(2000).selectExpr("int(id) AS user_id", "id AS sku_id")
+    listed = spark.range(0, 2000, 10).selectExpr("IF(id < 1000, 'user', 'sku') AS entity", "id AS entity_id")
+    passing = bloom.BloomFilter(listed, "entity_id").test(rows, "sku_id", "passes").where("passes").count()
+    assert 200 < passing < 2000
+    assert users_of(cleaning.Outliers(listed, broadcast=False).removed_from(rows)) == [i for i in range(2000) if i % 10]
+
+
+def test_the_window_query_reuses_the_table_of_the_cleaning_query(spark, tmp_path, caplog):
+    shop = write_shop(tmp_path / "shop", action_log=LOG)
+    assert tables.clean_events(spark, shop).inputFiles() == tables.clean_events(spark, shop).inputFiles()
+    with caplog.at_level("INFO", "clickloom"):
+        tables.window_events(spark, shop)
+    assert "reusing clean_log" in caplog.text
+
+
 def test_the_audit_explains_each_verdict(spark):
     audit = by_key(cleaning.outlier_audit(frame(spark, "action_log", LOG), STRICT), 2)
     assert {key: row.verdict for key, row in audit.items() if row.verdict != "below_limit"} == {

@@ -9,7 +9,8 @@ from tests.support import action, rows_of, write_shop
 
 
 def test_labels_run_from_csv_files_to_the_store(store, tmp_path, capsys):
-    (tmp_path / "actions.csv").write_text("user_id,sku_id,time,model_id,type,cate,brand\n1,2,2016-04-12 10:00:00,,4,8,\n")
+    header = "user_id,sku_id,time,model_id,type,cate,brand"
+    (tmp_path / "actions.csv").write_text(f"{header}\n1,2,2016-04-12 10:00:00,,4,8,\n")
     (tmp_path / "products.csv").write_text("brand,sku_id\n7,2\n")
     files = ["--files", str(tmp_path / "actions.csv"), "--products", str(tmp_path / "products.csv")]
     main(["labels", "--store", store.root, *files, "--labels", "2016-04-11", "2016-04-16"])
@@ -31,7 +32,9 @@ def test_a_backward_window_is_a_usage_error(capsys):
     assert "must start before it ends" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("fields", [{"daily_decay": 0}, {"daily_decay": 1.5}, {"newcomer_days": 0}, {"click_modules": ()}])
+@pytest.mark.parametrize(
+    "fields", [{"daily_decay": 0}, {"daily_decay": 1.5}, {"newcomer_days": 0}, {"click_modules": ()}]
+)
 def test_impossible_settings_are_refused(fields):
     with pytest.raises(ValueError):
         Settings(**fields)

@@ -160,7 +160,11 @@ def test_labels_need_the_catalogue_and_ignore_its_repeats(log, catalog):
 
 
 def test_profiles_of_odd_accounts(spark):
-    accounts = [(1, "26-35岁", 2, 4, date(2016, 2, 11)), (2, " 26-35岁", None, 0, date(2016, 5, 11)), (3, "-1", 7, 1, None)]
+    accounts = [
+        (1, "26-35岁", 2, 4, date(2016, 2, 11)),
+        (2, " 26-35岁", None, 0, date(2016, 5, 11)),
+        (3, "-1", 7, 1, None),
+    ]
     assert rows_of(profiles.user_profile(frame(spark, "user_accounts", accounts), WINDOW.end)) == [
         (1, 3, 2, 4, 0, 0, 1, 0.5),
         (2, -1, -1, 0, 0, 0, 0, None),

@@ -22,8 +22,8 @@ def solve_page_rank(links: list[tuple]) -> dict[int, float]:
 
 
 def test_moves_cross_slot_boundaries_once_and_end_after_half_an_hour(spark):
-    browses = [(1, "01:35"), (2, "01:59:59"), (2, "01:59:59"), (4, "02:00"), (3, "02:00"), (5, "02:30"), (6, "03:00:01")]
-    browses += [(7, "23:30")]
+    browses = [(1, "01:35"), (2, "01:59:59"), (2, "01:59:59"), (4, "02:00"), (3, "02:00"), (5, "02:30")]
+    browses += [(6, "03:00:01"), (7, "23:30")]
     log = [action(1, sku, f"04-01 {time}") for sku, time in browses]
     log += [action(1, 8, "04-02"), action(1, 9, "04-01 02:10", 6), action(2, 9, "04-01 02:10")]
     moves = browsing.browse_moves(frame(spark, "action_log", log))

@@ -41,8 +41,8 @@ def parse_users_by_brute_force(folder: str) -> list[tuple]:
             values = dict(zip(header, cells(line), strict=True))
             if sorted(header) == sorted(USER_COLUMNS):
                 user, age, sex, level, registered = map(values.get, USER_COLUMNS)
-                optional = (integer(sex, 32) if sex else None, integer(level, 32), day(registered) if registered else None)
-                rows.append((name, number, integer(user, 64), age or None, *optional))
+                sex, registered = integer(sex, 32) if sex else None, day(registered) if registered else None
+                rows.append((name, number, integer(user, 64), age or None, sex, integer(level, 32), registered))
         except ValueError:
             continue
     return rows

@@ -132,7 +132,7 @@ def test_the_shortlist_names_one_likely_product_per_user(shop, store, labels):
 def test_the_informative_feature_is_the_most_important(spark):
     ranking = rows_of(selection.feature_importance(noisy_examples(spark)))
     assert [row[:2] for row in ranking] == [(1, "signal"), (2, "noise"), (3, "constant")]
-    assert sum(row[2] for row in ranking) == pytest.approx(1)
+    assert sum(row[-1] for row in ranking) == pytest.approx(1)
 
 
 def test_tuning_keeps_the_best_trial(shop, store):
@@ -141,6 +141,7 @@ def test_tuning_keeps_the_best_trial(shop, store):
     assert len(trials) == 2 and winner.f1 == max(trial.f1 for trial in trials) > 0.1
     assert store.read_document("tuned_settings", LABEL_WINDOW.label) | {"is_best": True} == winner.asDict()
     assert PurchaseModel.load(store, "tuned_model", LABEL_WINDOW.label).weights["ui_decayed_2"] > 0
+    assert area_under_roc(selection.score_with_winner(shop, store, LABEL_WINDOW.shifted(-5).start).toPandas()) > 0.6
 
 
 def test_rhythm_clusters_are_tighter_than_the_whole(spark, shop, store):

@@ -4,12 +4,12 @@ import re
 
 import pytest
 
+from clickloom.distributed.scratch import materialize
 from clickloom.operators import gaps, recency, relative, rhythm
 from clickloom.plans.clean_log import CleanLog
 from clickloom.queries import browsing, features
 from clickloom.queries.standard import FEATURE_WINDOW
 from clickloom.session import configured
-from clickloom.sources.scratch import materialize
 from clickloom.sources.shop import Shop
 from tests.support import data_dir
 
@@ -94,4 +94,5 @@ def test_an_extract_prunes_the_clean_logs_weeks(spark, store, monkeypatch):
     clean = CleanLog(store, Shop(spark, data_dir("sf0.001")).log, source={})
     clean.rows()
     monkeypatch.setattr(store, "save", lambda name, rows, *args, **kwargs: rows)
-    assert re.search(r"PartitionFilters: \[[^\]]*action_week#\d+ > 2016-03-03", executed_plan(clean.extract(FEATURE_WINDOW)))
+    plan = executed_plan(clean.extract(FEATURE_WINDOW))
+    assert re.search(r"PartitionFilters: \[[^\]]*action_week#\d+ > 2016-03-03", plan)

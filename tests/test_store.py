@@ -5,8 +5,8 @@ from urllib.parse import urlparse
 import pytest
 
 from clickloom import DateWindow
+from clickloom.distributed.scratch import materialize, shared_folder, short_lived_scratch
 from clickloom.session import configured
-from clickloom.sources.scratch import materialize, shared_folder, short_lived_scratch
 from clickloom.sources.store import STORE_SETTING, TableStore
 from tests.support import failing_once, rows_of
 

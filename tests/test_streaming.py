@@ -37,7 +37,7 @@ def deliver(shop: Shop, table: str, rows) -> None:
 
 
 @pytest.mark.parametrize("kind", JOBS, ids=lambda kind: kind.__name__)
-def test_shuffled_deliveries_and_crashes_do_not_change_the_result(kind, spark, store, awkward_shop, tmp_path, monkeypatch):
+def test_shuffled_deliveries_and_crashes_change_nothing(kind, spark, store, awkward_shop, tmp_path, monkeypatch):
     landing = Shop(spark, tmp_path / "landing")
     table = "action_export" if kind is ExportIngest else "action_log"
     extra = {purchases.PurchaseLabels: (Shop(spark, awkward_shop).catalog, LABEL_WINDOW), ExportIngest: (landing,)}

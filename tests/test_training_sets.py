@@ -14,7 +14,7 @@ from clickloom.queries import tables_sql
 from clickloom.queries.standard import FEATURE_WINDOW, LABEL_WINDOW
 from clickloom.sources.shop import SchemaMismatch, Shop
 from clickloom.sources.store import TableStore
-from tests.support import action, arrow_table, assert_same_table, failing_once, run_sql, write_shop
+from tests.support import action, arrow_table, assert_same_table, failing_once, rows_of, run_sql, write_shop
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +46,9 @@ def test_finished_feature_tables_are_reused_after_a_stop(built):
     assert not rewritten & {"pair_measures", "user_features", "candidate_pair_features"}
 
 
-@pytest.mark.parametrize(("examples", "table"), [(pair_examples, "pair_training_set"), (user_examples, "user_training_set")])
+@pytest.mark.parametrize(
+    ("examples", "table"), [(pair_examples, "pair_training_set"), (user_examples, "user_training_set")]
+)
 def test_model_inputs_are_columns_of_the_training_sets(spark, built, awkward_shop, examples, table):
     inputs = examples(Shop(spark, awkward_shop), FEATURE_WINDOW)
     assert_same_table(inputs, built.read(table, FEATURE_WINDOW.label).select(inputs.columns))
@@ -54,24 +56,27 @@ def test_model_inputs_are_columns_of_the_training_sets(spark, built, awkward_sho
 
 def test_nothing_after_the_window_reaches_a_feature(spark, built, store, awkward_shop, tmp_path):
     past = shutil.copytree(awkward_shop, tmp_path / "past")
-    for table, column, end in (("action_log", "action_time", datetime(2016, 4, 11)), ("review_snapshots", "dt", FEATURE_WINDOW.end)):
+    ends = [("action_log", "action_time", datetime(2016, 4, 11)), ("review_snapshots", "dt", FEATURE_WINDOW.end)]
+    for table, column, end in ends:
         path = past / f"{table}.parquet"
         pq.write_table(pq.read_table(path).filter(pc.field(column) < end), path)
     scoring_set = features.pair_scoring_set(Shop(spark, past), store, FEATURE_WINDOW)
     assert_same_table(scoring_set, built.read("pair_training_set", FEATURE_WINDOW.label).drop("label"))
 
 
-def test_a_scoring_set_must_have_the_training_sets_columns(built):
+def test_a_scoring_set_must_have_the_latest_training_sets_columns(spark, built, awkward_shop):
+    shop = Shop(spark, awkward_shop)
     training_set = built.read("pair_training_set", FEATURE_WINDOW.label)
-    features.check_same_features(training_set, training_set.drop("label"))
+    assert features.pair_scoring_set(shop, built, FEATURE_WINDOW).dtypes == training_set.drop("label").dtypes
+    built.save("pair_training_set", training_set.drop("modelid_13").where("false"), FEATURE_WINDOW.shifted(1).label)
     with pytest.raises(SchemaMismatch, match="modelid_13"):
-        features.check_same_features(training_set, training_set.drop("label", "modelid_13"))
+        features.pair_scoring_set(shop, built, FEATURE_WINDOW)
 
 
 def test_inputs_are_checked_before_any_work(spark, store, tmp_path):
     shop = Shop(spark, write_shop(tmp_path / "shop"))
     pq.write_table(arrow_table({"sku_id": "string"}, [("1",)]), shop.path("product_catalog"))
-    with pytest.raises(SchemaMismatch, match="sku_id should be bigint but is string.*brand should be bigint but is missing"):
+    with pytest.raises(SchemaMismatch, match="sku_id should be bigint but is string.*brand .* is missing"):
         features.pair_training_set(shop, store, FEATURE_WINDOW, LABEL_WINDOW)
     with pytest.raises(ValueError, match="leak"):
         features.user_training_set(shop, store, FEATURE_WINDOW, LABEL_WINDOW.shifted(-1))
@@ -92,4 +97,5 @@ def test_a_backfill_computes_only_missing_and_half_written_windows(spark, store,
     assert fill(days) == days[1:]
     assert fill(days) == []
     assert store.location("counts", days[0].label) == untouched
-    assert sorted((row.window_start.day, row.action_1) for row in store.read_windows("counts").collect()) == [(1, 1), (2, 2), (3, 3)]
+    counts = store.read_windows("counts").selectExpr("day(window_start)", "action_1")
+    assert rows_of(counts) == [(1, 1), (2, 2), (3, 3)]
