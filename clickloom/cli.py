@@ -17,7 +17,7 @@ from clickloom.sources.lines import read_lines
 from clickloom.sources.shop import Shop
 from clickloom.sources.store import TableStore
 from clickloom.streaming import activity, purchases
-from clickloom.streaming.base import StreamJob
+from clickloom.streaming.base import StreamJob, UpsertJob
 from clickloom.streaming.ingest import FileIngest
 from clickloom.streaming.sources import line_stream, table_stream
 from clickloom.windows import DateWindow
@@ -181,8 +181,9 @@ def _ingest(args: argparse.Namespace, store: TableStore) -> DataFrame:
 
 @_job("obsolete")
 def _obsolete(args: argparse.Namespace, store: TableStore) -> None:
-    """List the store's replaced versions, which a retention job may remove."""
-    for folder in store.obsolete():
+    """List the store's replaced and compacted folders, which a retention job may remove."""
+    tables = [job(store).table for job in _STREAM_JOBS.values() if issubclass(job, UpsertJob)]
+    for folder in sorted(folder for holder in (store, *tables) for folder in holder.obsolete()):
         print(folder)
 
 

@@ -1,6 +1,6 @@
 """Clusters of users who shop at the same hours."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from clickloom.operators.rhythm import HOUR_SHARES
 from clickloom.sources.store import TableStore
 from clickloom.windows import DateWindow
 
+_ATTEMPTS = 3
+
 
 def user_rhythm_clusters(
     actions: DataFrame, store: TableStore, window: DateWindow, clusters: int = 5, seed: int = 0
@@ -24,8 +26,7 @@ def user_rhythm_clusters(
     users = materialize(aggregate(actions, USER, {"row_count": "count(*)"} | HOUR_SHARES))
     if not users.isEmpty():
         vectors = users.withColumn("features", array_to_vector(F.expr(profile)))
-        model = KMeans(k=clusters, seed=seed, tol=5e-3, predictionCol="cluster_id").fit(vectors)
-        assigned = model.transform(vectors)
+        assigned = _k_means(vectors, clusters, seed).transform(vectors)
     else:
         assigned = project(users, ["*"], {"cluster_id": "0"})
 
@@ -35,3 +36,13 @@ def user_rhythm_clusters(
     squares = " + ".join(f"pow({share} - centre[{hour}], 2)" for hour, share in enumerate(HOUR_SHARES))
     located = assigned.join(centres, "cluster_id")
     return project(located, [*USER, "row_count", "cluster_id"], {"distance": f"sqrt({squares})"})
+
+
+def _k_means(vectors: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """Starting centres are sampled, so where a few profiles dominate there can be too few; then sample again."""
+    for attempt in range(_ATTEMPTS):
+        k_means = KMeans(k=clusters, seed=seed + attempt, initSteps=2 + 3 * attempt, tol=5e-3)
+        model = k_means.setPredictionCol("cluster_id").fit(vectors)
+        if len(model.clusterCenters()) == clusters:
+            break
+    return model

@@ -130,9 +130,20 @@ def clean_window(
     Outliers are judged on the whole log. Pass `as_of` to judge them on earlier actions only, as a training set
     must: otherwise a purchase in the label window would reveal itself by saving its user from being dropped.
     """
-    outliers = Outliers.among(entity_tallies(known_before(log, as_of)), settings)
+    return _window_without(Outliers.among(entity_tallies(known_before(log, as_of)), settings), log, window)
+
+
+def point_in_time_windows(
+    log: DataFrame, windows: Sequence[DateWindow], settings: Settings = DEFAULTS
+) -> dict[DateWindow, DataFrame]:
+    """`clean_window` for several windows, each as of its own end, from a single tally of the log."""
+    outliers = outliers_by_cutoff(log, [window.end for window in windows], settings)
+    return {window: _window_without(outliers[window.end], log, window) for window in windows}
+
+
+def _window_without(outliers: Outliers, log: DataFrame, window: DateWindow) -> DataFrame:
     actions = outliers.removed_from(log.where(window.holds()))
-    # Features scan these rows several times, which must not repeat two shuffles each time.
+    # Features scan these rows several times, which is only cheap while cleaning is a mere filter.
     return actions if outliers.broadcast else materialize(actions)
 
 

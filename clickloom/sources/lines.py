@@ -35,8 +35,10 @@ def number_lines(located: DataFrame) -> DataFrame:
     """
     split = ["file_path", "split_start"]
     counted = materialize(project(located, ["*"], {"serial": "monotonically_increasing_id()"}))
-    sizes = aggregate(counted, split, {"first_serial": "min(serial)", "size": "count(*)"})
-    lines_before = "sum(size) OVER (PARTITION BY file_path ORDER BY split_start) - size"
-    shifts = project(sizes, split, {"shift": f"{lines_before} - first_serial + 1"})
+    sizes = aggregate(counted, ["file_name", *split], {"first_serial": "min(serial)", "size": "count(*)"})
+    so_far = "OVER (PARTITION BY file_name ORDER BY split_start)"
+    shift = f"""IF(file_path = min(file_path) {so_far}, sum(size) {so_far} - size - first_serial + 1,
+                   raise_error('several files are named ' || file_name))"""
+    shifts = project(sizes, split, {"shift": shift})
     shifted = attach(counted, broadcast_if_small(shifts), split)
     return shifted.selectExpr("file_name", "serial + shift AS line_no", "line_bytes")

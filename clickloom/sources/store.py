@@ -20,6 +20,7 @@ from uuid import NAMESPACE_URL, uuid4, uuid5
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clickloom import __version__
 from clickloom.distributed.files import FileSystem
 from clickloom.distributed.scratch import shared_folder
 
@@ -129,9 +130,12 @@ class TableStore:
         return self._marker(self.location(name, part))["stamp"]
 
     def is_current(self, name: str, part: str, stamp: Mapping) -> bool:
-        """Whether a part is finished and was saved with this `stamp`."""
+        """Whether a part is finished, and was saved with this `stamp` by this version of the library."""
         folder = self._current(name, part).get(part)
-        return folder is not None and self._marker(folder)["stamp"] == json.loads(json.dumps(stamp, default=str))
+        if folder is None:
+            return False
+        marker = self._marker(folder)
+        return marker["library"] == __version__ and marker["stamp"] == json.loads(json.dumps(stamp, default=str))
 
     def obsolete(self) -> list[str]:
         """The folders, finished or not, that a newer finished version of the same part has replaced."""
@@ -147,7 +151,7 @@ class TableStore:
         return f"{prefix}{max(taken, default=0) + 1:06d}-{uuid4().hex[:8]}"
 
     def _finish(self, folder: str, marker: Mapping) -> None:
-        self._files.publish_text(f"{folder}/{_MARKER}", json.dumps(marker, default=str))
+        self._files.publish_text(f"{folder}/{_MARKER}", json.dumps({"library": __version__, **marker}, default=str))
         _log.info("stored %s", folder)
 
     def _finished(self, name: str, part: str) -> list[str]:

@@ -16,7 +16,8 @@ from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.store import TableStore, numbered_part
 from clickloom.streaming.upserts import UpsertTable
 
-# Without a watermark state grows with the number of keys, so it is kept on disk and checkpointed by its changes.
+# Without a watermark state grows with the number of keys, so unless the session says otherwise it is kept on
+# disk and checkpointed by its changes.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,7 +51,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job with the arguments of `DataStreamWriter.trigger`, such as `processingTime="1 minute"`."""
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
-        with configured(stream.sparkSession, _STATE_ON_DISK):
+        spark = stream.sparkSession
+        with configured(spark, {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.store.root}/_checkpoints/{self.name}")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -59,17 +61,26 @@ class StreamJob(ABC):
         return self.result()
 
 
-class AggregateJob(StreamJob):
-    """A job whose `transform` aggregates by `keys`; the groups that a batch changes are upserted."""
+class UpsertJob(StreamJob):
+    """A job that revises the rows of a table with unique `keys`."""
 
     keys: Sequence[str]
-    output_mode = "update"
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        UpsertTable(self.store, self.name, self.keys).upsert(batch_id, batch)
+    @property
+    def table(self) -> UpsertTable:
+        return UpsertTable(self.store, self.name, self.keys)
 
     def result(self) -> DataFrame:
-        return UpsertTable(self.store, self.name, self.keys).read()
+        return self.table.read()
+
+
+class AggregateJob(UpsertJob):
+    """A job whose `transform` aggregates by its keys; the groups that a batch changes are upserted."""
+
+    output_mode = "update"
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch_id, batch)
 
 
 class AppendJob(StreamJob):
@@ -105,21 +116,18 @@ class AppendOnceJob(AppendJob):
             return
         with short_lived_scratch(self.store.spark):
             rows = materialize(rows)
-            first_day = aggregate(rows, [], {"day": f"to_date(min({self.time_column}))"}).first().day
-            since = f"{self.time_column} >= DATE '{first_day or date.max}'"
-            known = self.store.read_parts(self.name).where(f"part < '{numbered_part(batch_id)}' AND {since}")
+            earlier = self.store.read_parts(self.name).where(f"part < '{numbered_part(batch_id)}'")
+            known = earlier.where(f"{self.time_column} >= {first_day(rows, self.time_column)}")
             super().write_batch(attach(rows, known, rows.columns, "left_anti"), batch_id)
 
 
-class UserMergeJob(StreamJob):
+class UserMergeJob(UpsertJob):
     """A job that folds each batch into the stored rows of the users it touches, so the table is its only state.
 
     A stateful function per user would receive all of a busy user's actions in one task. Here they are summarised
     by an ordinary aggregate first, and only summaries meet.
     """
 
-    keys: Sequence[str]
-
     @abstractmethod
     def summarise(self, actions: DataFrame) -> DataFrame:
         """Reduce actions to a few rows per user, with the table's columns."""
@@ -129,18 +137,19 @@ class UserMergeJob(StreamJob):
         """Combine summaries and stored rows into the table's rows."""
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        table = UpsertTable(self.store, self.name, self.keys)
         fresh = self.summarise(batch)
         if batch_id == 0:
-            table.upsert(batch_id, self.merge(fresh))
+            self.table.upsert(batch_id, self.merge(fresh))
             return
         with short_lived_scratch(self.store.spark):
             fresh = materialize(fresh)
-            users = fresh.selectExpr(*USER).distinct()
-            before = materialize(attach(table.after(batch_id - 1), users, USER, "left_semi"))
+            before = materialize(self.table.after(batch_id - 1, among=fresh.selectExpr(*USER).distinct()))
             after = materialize(self.merge(before.unionByName(fresh)))
             changed = after.join(before, after.columns, "left_anti")
-            table.upsert(batch_id, changed, retired=before.join(after, list(self.keys), "left_anti"))
+            self.table.upsert(batch_id, changed, retired=before.join(after, list(self.keys), "left_anti"))
 
-    def result(self) -> DataFrame:
-        return UpsertTable(self.store, self.name, self.keys).read()
+
+def first_day(rows: DataFrame, time: str) -> str:
+    """The day of the earliest `time` as a literal, by which a scan of stored history can skip older files."""
+    day = aggregate(rows, [], {"day": f"to_date(min({time}))"}).first().day
+    return f"DATE '{day or date.max}'"

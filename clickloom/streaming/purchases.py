@@ -10,8 +10,7 @@ from clickloom.operators.products import in_catalog
 from clickloom.operators.timelines import CART_DAYS, cart_steps, cart_to_purchase
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.store import TableStore, numbered_part
-from clickloom.streaming.base import AppendOnceJob, StreamJob
-from clickloom.streaming.upserts import UpsertTable
+from clickloom.streaming.base import AppendOnceJob, UpsertJob, first_day
 from clickloom.windows import DateWindow
 
 
@@ -51,7 +50,7 @@ class RepeatPurchases(AppendOnceJob):
         return count_repeats(super().result(), span)
 
 
-class CartToPurchase(StreamJob):
+class CartToPurchase(UpsertJob):
     """Every purchase with the pair's latest cart add of the five days before it, if there is one.
 
     A stream-to-stream join would need a watermark to report unmatched purchases, and could not take a match back.
@@ -64,16 +63,14 @@ class CartToPurchase(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.store.save(self.steps_table, cart_steps(batch), numbered_part(batch_id))
-        matches = self._rematched(fresh) if batch_id else cart_to_purchase(fresh)
-        UpsertTable(self.store, self.name, self.keys).upsert(batch_id, matches)
-
-    def result(self) -> DataFrame:
-        return UpsertTable(self.store, self.name, self.keys).read()
+        self.table.upsert(batch_id, self._rematched(fresh) if batch_id else cart_to_purchase(fresh))
 
     def _rematched(self, fresh: DataFrame) -> DataFrame:
-        spans = aggregate(fresh, PAIR, {"first_fresh": "min(action_time)", "last_fresh": "max(action_time)"})
         reach = f"INTERVAL '{CART_DAYS}' DAY"
-        nearby = attach(self.store.read_parts(self.steps_table), spans, PAIR, "inner").where(
+        since = f"{first_day(fresh, 'action_time')} - {reach}"
+        steps = self.store.read_parts(self.steps_table).where(f"action_time >= {since}")
+        spans = aggregate(fresh, PAIR, {"first_fresh": "min(action_time)", "last_fresh": "max(action_time)"})
+        nearby = attach(steps, spans, PAIR, "inner").where(
             f"action_time BETWEEN first_fresh - {reach} AND last_fresh + {reach}"
         )
         matches = attach(cart_to_purchase(cart_steps(nearby)), spans, PAIR, "inner")

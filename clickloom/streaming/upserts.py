@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from clickloom.distributed.joins import latest_per_key
+from clickloom.distributed.joins import attach, latest_per_key
 from clickloom.functions.columns import project
 from clickloom.sources.store import TableStore, numbered_part
 
@@ -39,13 +39,21 @@ class UpsertTable:
         """The table after the latest batch."""
         return self.after(int(max(self._store.parts(self._name), default=0)))
 
-    def after(self, batch_id: int) -> DataFrame:
-        """The table as one batch left it."""
+    def after(self, batch_id: int, among: DataFrame | None = None) -> DataFrame:
+        """The table as one batch left it, or just its rows that match `among`, a table of some key columns."""
         parts = self._parts(batch_id)
+        if among is not None:
+            parts = attach(parts, among, among.columns, "left_semi")
         if self._first_batch(batch_id) < batch_id:
             parts = latest_per_key(parts, self._keys, ["part"])
         return parts.where("NOT is_retired").drop("part", "is_retired")
 
+    def obsolete(self) -> list[str]:
+        """The folders of the parts that neither a reader nor a repeat of the latest batch needs any more."""
+        parts = self._store.parts(self._name)
+        needed_from = self._first_batch(int(parts[-2])) if len(parts) > 1 else 0
+        return [self._store.location(self._name, part) for part in parts if int(part) < needed_from]
+
     def _first_batch(self, batch_id: int) -> int:
         return self._store.stamp(self._name, numbered_part(batch_id))["first_batch"]
 

@@ -1,10 +1,12 @@
 """Helpers for building small shops and for comparing tables."""
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -14,9 +16,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.distributed.files import FileSystem
 from clickloom.session import build_session
 from clickloom.sources.shop import SCHEMAS
+from clickloom.sources.store import TableStore
 
 _SHORT_LIVED_JVM = (
     "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+ExitOnOutOfMemoryError"
@@ -93,21 +95,31 @@ def write_shop(folder: Path, **tables: Iterable[tuple]) -> str:
 
 
 @contextmanager
-def failing_once(monkeypatch: pytest.MonkeyPatch, table: str, published: bool = False) -> Iterator[None]:
+def failing_once(store: TableStore, table: str, published: bool = False) -> Iterator[None]:
     """Expect the block to die when it saves `table`: after writing the rows, and before or after publishing them."""
-    publish = FileSystem.publish_text
+    finish = store._finish
 
-    def publish_or_die(files: FileSystem, path: str, text: str) -> None:
-        if published or f"/{table}/" not in path:
-            publish(files, path, text)
-        if f"/{table}/" in path:
+    def finish_or_die(folder: str, marker: dict) -> None:
+        if published or f"/{table}/" not in folder:
+            finish(folder, marker)
+        if f"/{table}/" in folder:
             raise OSError("simulated crash")
 
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-        patch.setattr(FileSystem, "publish_text", publish_or_die)
+    with patch.object(store, "_finish", finish_or_die), pytest.raises(Exception, match="simulated crash"):
         yield
 
 
+def run_together(jobs: dict[Hashable, Callable]) -> dict[Hashable, Future]:
+    """Run jobs a few at a time, since one small Spark job leaves most cores idle."""
+    with ThreadPoolExecutor(5) as pool:
+        return {key: pool.submit(job) for key, job in jobs.items()}
+
+
+def selected_cases(request: pytest.FixtureRequest, test: Callable, parameter: str) -> list:
+    """The values of a test's parameter that this run of pytest includes."""
+    return [item.callspec.params[parameter] for item in request.session.items if item.function is test]
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over a shop's tables."""
     with duckdb.connect() as database:
@@ -140,7 +152,7 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             assert left.is_null().equals(right.is_null()), f"nulls differ in {name}"
             np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-12, err_msg=name)
         else:
-            assert left.to_pylist() == right.to_pylist(), f"values differ in {name}"
+            assert left.equals(right), f"values differ in {name}"
 
 
 def _sorted(table: pa.Table) -> pa.Table:

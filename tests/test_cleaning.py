@@ -95,7 +95,7 @@ def test_extracts_of_adjoining_windows_share_one_clean_log_and_no_row(spark, sto
     assert store.obsolete() == []
 
 
-def test_merges_remove_and_restore_history_and_rewrite_only_the_weeks_concerned(spark, store, monkeypatch):
+def test_merges_remove_and_restore_history_and_rewrite_only_the_weeks_concerned(spark, store):
     deliveries = {
         "february": [action(1, 1, "02-02"), action(1, 2, "02-03"), action(2, 3, "02-10"), action(2, 3, "02-25")],
         "march": [action(1, 1, "03-10"), action(3, 3, "02-26")],
@@ -107,7 +107,7 @@ def test_merges_remove_and_restore_history_and_rewrite_only_the_weeks_concerned(
     rewritten = store.read(running.TABLE, store.parts(running.TABLE)[-1]).select("action_week").distinct()
     assert rows_of(rewritten) == [(date(2016, 2, 1),), (date(2016, 2, 22),), (date(2016, 3, 7),)]
 
-    with failing_once(monkeypatch, running.TABLE):
+    with failing_once(store, running.TABLE):
         running.merge("april", frame(spark, "action_log", deliveries["april"]))
     assert running.deliveries() == ["february", "march"]
     for name in ("april", "march", "april"):

@@ -5,6 +5,7 @@ import re
 from datetime import date
 
 import pyarrow.parquet as pq
+import pytest
 
 from clickloom import DateWindow
 from clickloom.operators.profiles import user_profile
@@ -100,14 +101,22 @@ def test_files_read_in_many_splits_keep_their_line_numbers_and_bytes(spark, tmp_
         assert rows_of(read_lines(spark, str(tmp_path))) == sorted(lines_of(files))
 
 
-def test_loading_appends_only_new_files_also_after_a_crash(spark, store, monkeypatch):
+def test_two_files_of_one_name_are_refused(spark, tmp_path):
+    for month in ("march", "april"):
+        (tmp_path / month).mkdir()
+        (tmp_path / month / "products.csv").write_text("sku_id,brand\n")
+    with pytest.raises(Exception, match="several files are named products.csv"):
+        read_lines(spark, f"{tmp_path}/*/products.csv")
+
+
+def test_loading_appends_only_new_files_also_after_a_crash(spark, store):
     def load(files: dict):
         return deliveries.load_files(store, frame(spark, "product_export", lines_of(files)), csv.PRODUCT_FILES)
 
     first = {"1.csv": ["sku_id,brand", "1,5", "1,5", "x,5"]}
     both = first | {"2.csv": ["brand,sku_id", "6.0,2"]}
     load(first)
-    with failing_once(monkeypatch, csv.PRODUCT_FILES.table):
+    with failing_once(store, csv.PRODUCT_FILES.table):
         load(both)
     load(both)
     table = load(both)
@@ -129,7 +138,7 @@ def test_the_latest_review_file_wins_in_whatever_order_files_are_merged(spark, s
     assert merge("1.csv", "2016-04-04,1,2,0,0") == expected
 
 
-def test_the_rank_job_resumes_after_its_last_finished_stage(spark, store, monkeypatch):
+def test_the_rank_job_resumes_after_its_last_finished_stage(spark, store):
     def run(files: dict) -> dict:
         lines = frame(spark, "action_export", lines_of(files))
         ranks = from_files.pair_ranks_from_files(store, lines, DateWindow.parse("2016-04-01", "2016-04-11"))
@@ -137,7 +146,7 @@ def test_the_rank_job_resumes_after_its_last_finished_stage(spark, store, monkey
 
     files = {"1.csv": [ACTION_HEADER, *(f"1,{sku},2016-04-02 10:00:00,,1,8," for sku in (5, 5, 6))]}
     for stage in ("delivered_actions", "clean_log", "window_events", "pair_counts", "pair_share_and_rank"):
-        with failing_once(monkeypatch, stage):
+        with failing_once(store, stage):
             run(files)
     assert run(files) == {(1, 5): 2, (1, 6): 1}
     assert len(store.obsolete()) == 5, "only the five interrupted writes were repeated"

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import pandas as pd
 import pytest
@@ -15,7 +16,8 @@ from clickloom.queries.learning_sql import LABELLED_CANDIDATES
 from clickloom.queries.standard import FEATURE_WINDOW, LABEL_WINDOW, observed_actions
 from clickloom.session import configured
 from clickloom.sources.shop import Shop
-from tests.support import action, data_dir, frame, rows_of, run_sql
+from clickloom.sources.store import TableStore
+from tests.support import action, data_dir, frame, rows_of, run_sql, run_together
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"}
 
@@ -31,6 +33,19 @@ def labels(shop):
     return {(row["user_id"], row["sku_id"]): row["label"] for row in candidates}
 
 
+@pytest.fixture(scope="module")
+def kept(spark, tmp_path_factory):
+    return TableStore(spark, tmp_path_factory.mktemp("models"))
+
+
+@pytest.fixture(scope="module")
+def trained(shop, kept):
+    """The results of the training jobs on the sample shop, which store their tables in `kept`."""
+    jobs = (prediction.cross_validate, prediction.score_pairs, prediction.score_users, prediction.shortlist)
+    search = partial(selection.tune, shop, kept, LABEL_WINDOW, [1, 32], [0.9], [10.0], folds=2)
+    return run_together({selection.tune: search} | {job: partial(job, shop, kept, FEATURE_WINDOW) for job in jobs})
+
+
 def area_under_roc(scored: pd.DataFrame) -> float:
     positives = scored.label.sum()
     rank_sum = scored.score.rank()[scored.label == 1].sum()
@@ -101,20 +116,20 @@ def test_a_folds_own_labels_do_not_reach_its_scores(spark):
     assert first_fold_scores("label") == pytest.approx(first_fold_scores("IF(fold = 0, 1 - label, label)"))
 
 
-def test_the_pair_model_ranks_a_later_windows_purchases(shop, store, labels):
-    assert_scores_every_candidate(prediction.score_pairs(shop, store, FEATURE_WINDOW).toPandas(), labels)
-    assert store.parts("pair_model") == ["2016-03-05_2016-04-06"]
+def test_the_pair_model_ranks_a_later_windows_purchases(trained, kept, labels):
+    assert_scores_every_candidate(trained[prediction.score_pairs].result().toPandas(), labels)
+    assert kept.parts("pair_model") == ["2016-03-05_2016-04-06"]
 
 
-def test_the_user_model_ranks_a_later_windows_buyers(shop, store):
-    scored = prediction.score_users(shop, store, FEATURE_WINDOW).toPandas()
+def test_the_user_model_ranks_a_later_windows_buyers(trained):
+    scored = trained[prediction.score_users].result().toPandas()
     assert scored.user_id.is_unique and area_under_roc(scored) > 0.72
 
 
-def test_cross_validation_scores_every_candidate_and_reports_each_fold(shop, store, labels):
-    scored = prediction.cross_validate(shop, store, FEATURE_WINDOW).toPandas()
+def test_cross_validation_scores_every_candidate_and_reports_each_fold(trained, kept, labels):
+    scored = trained[prediction.cross_validate].result().toPandas()
     assert_scores_every_candidate(scored, labels)
-    report = store.read("fold_report", FEATURE_WINDOW.label).collect()
+    report = kept.read("fold_report", FEATURE_WINDOW.label).collect()
     assert sorted(row.fold for row in report) == [0, 1, 2, 3, 4]
     for row in report:
         fold = scored[scored.fold == row.fold]
@@ -122,8 +137,8 @@ def test_cross_validation_scores_every_candidate_and_reports_each_fold(shop, sto
         assert (row.precision, row.recall) == pytest.approx((chosen.mean(), chosen.sum() / fold.label.sum()))
 
 
-def test_the_shortlist_names_one_likely_product_per_user(shop, store, labels):
-    listed = prediction.shortlist(shop, store, FEATURE_WINDOW).toPandas()
+def test_the_shortlist_names_one_likely_product_per_user(trained, labels):
+    listed = trained[prediction.shortlist].result().toPandas()
     assert listed.user_id.is_unique and listed.threshold.nunique() == 1 and (listed.score >= listed.threshold).all()
     assert listed.label.tolist() == [labels[pair] for pair in zip(listed.user_id, listed.sku_id)]
     assert 2 * listed.label.sum() / (len(listed) + sum(labels.values())) > 0.18
@@ -135,13 +150,13 @@ def test_the_informative_feature_is_the_most_important(spark):
     assert sum(row[-1] for row in ranking) == pytest.approx(1)
 
 
-def test_tuning_keeps_the_best_trial(shop, store):
-    trials = selection.tune(shop, store, LABEL_WINDOW, [1, 32], [0.9], [10.0], folds=2).collect()
+def test_tuning_keeps_the_best_trial(trained, shop, kept):
+    trials = trained[selection.tune].result().collect()
     [winner] = [trial for trial in trials if trial.is_best]
     assert len(trials) == 2 and winner.f1 == max(trial.f1 for trial in trials) > 0.1
-    assert store.read_document("tuned_settings", LABEL_WINDOW.label) | {"is_best": True} == winner.asDict()
-    assert PurchaseModel.load(store, "tuned_model", LABEL_WINDOW.label).weights["ui_decayed_2"] > 0
-    assert area_under_roc(selection.score_with_winner(shop, store, LABEL_WINDOW.shifted(-5).start).toPandas()) > 0.6
+    assert kept.read_document("tuned_settings", LABEL_WINDOW.label) | {"is_best": True} == winner.asDict()
+    assert PurchaseModel.load(kept, "tuned_model", LABEL_WINDOW.label).weights["ui_decayed_2"] > 0
+    assert area_under_roc(selection.score_with_winner(shop, kept, LABEL_WINDOW.shifted(-5).start).toPandas()) > 0.6
 
 
 def test_rhythm_clusters_are_tighter_than_the_whole(spark, shop, store):

@@ -1,14 +1,14 @@
 """Every ready-made query against its plain SQL statement, on an awkward shop and on an empty one."""
 
 import inspect
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from clickloom.queries import browsing, estimates, features, learning, loading, reports, streams, tables
-from tests.support import assert_same_table, run_sql, write_shop
+from tests.support import assert_same_table, run_sql, run_together, selected_cases, write_shop
 
 QUERIES = {
     name: function
@@ -23,16 +23,16 @@ def statement_of(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-def run_selected(request, spark, folder: str, test: str) -> dict:
-    """Run the queries of a test's selected cases a few at a time, since one small query leaves most cores idle."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.originalname == test]
-    with ThreadPoolExecutor(5) as pool:
-        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+def run_selected(request, spark, folder: str, test) -> dict:
+    def run(name: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    return run_together({name: partial(run, name) for name in selected_cases(request, test, "name")})
 
 
 @pytest.fixture(scope="module")
 def awkward_results(request, spark, awkward_shop):
-    return run_selected(request, spark, awkward_shop, "test_query_matches_its_sql")
+    return run_selected(request, spark, awkward_shop, test_query_matches_its_sql)
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +42,7 @@ def empty_shop(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def empty_results(request, spark, empty_shop):
-    return run_selected(request, spark, empty_shop, "test_query_takes_an_empty_shop")
+    return run_selected(request, spark, empty_shop, test_query_takes_an_empty_shop)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])

@@ -31,15 +31,15 @@ def test_an_empty_result_replaces_a_window_too(spark, store):
     assert store.read_windows("numbers").count() == 0
 
 
-def test_a_half_written_part_is_neither_read_nor_reused(spark, store, monkeypatch):
-    with failing_once(monkeypatch, "numbers"):
+def test_a_half_written_part_is_neither_read_nor_reused(spark, store):
+    with failing_once(store, "numbers"):
         store.ensure("numbers", lambda: spark.range(5), stamp={"edition": 1})
     assert store.parts("numbers") == []
     with pytest.raises(FileNotFoundError):
         store.read("numbers")
     assert store.ensure("numbers", lambda: spark.range(2), stamp={"edition": 1}).count() == 2
 
-    with failing_once(monkeypatch, "numbers"):
+    with failing_once(store, "numbers"):
         store.ensure("numbers", lambda: spark.range(5), stamp={"edition": 2})
     assert store.ensure("numbers", pytest.fail, stamp={"edition": 1}).count() == 2
 

@@ -1,6 +1,7 @@
 """Streaming jobs give their SQL's result however the log is delivered, and wherever they are stopped."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,11 +11,23 @@ from clickloom.operators.timelines import user_sessions
 from clickloom.queries import streams_sql
 from clickloom.queries.standard import LABEL_WINDOW
 from clickloom.sources.shop import SCHEMAS, Shop
+from clickloom.sources.store import TableStore
 from clickloom.streaming import activity, purchases
 from clickloom.streaming.ingest import ExportIngest, FileIngest
 from clickloom.streaming.sources import line_stream, table_stream
 from clickloom.streaming.upserts import UpsertTable
-from tests.support import action, arrow_table, assert_same_table, at, failing_once, frame, rows_of, run_sql
+from tests.support import (
+    action,
+    arrow_table,
+    assert_same_table,
+    at,
+    failing_once,
+    frame,
+    rows_of,
+    run_sql,
+    run_together,
+    selected_cases,
+)
 
 JOBS = {
     activity.PairCounts: streams_sql.STREAM_PAIR_COUNTS,
@@ -36,9 +49,9 @@ def deliver(shop: Shop, table: str, rows) -> None:
     pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
-@pytest.mark.parametrize("kind", JOBS, ids=lambda kind: kind.__name__)
-def test_shuffled_deliveries_and_crashes_change_nothing(kind, spark, store, awkward_shop, tmp_path, monkeypatch):
-    landing = Shop(spark, tmp_path / "landing")
+def run_with_crashes(kind, spark, awkward_shop: str, folder: Path):
+    """Deliver a table's rows shuffled in three files, and crash once after and once before a batch is published."""
+    landing, store = Shop(spark, folder / "landing"), TableStore(spark, folder / "store")
     table = "action_export" if kind is ExportIngest else "action_log"
     extra = {purchases.PurchaseLabels: (Shop(spark, awkward_shop).catalog, LABEL_WINDOW), ExportIngest: (landing,)}
 
@@ -50,11 +63,24 @@ def test_shuffled_deliveries_and_crashes_change_nothing(kind, spark, store, awkw
     for start in range(3):
         deliver(landing, table, rows.take(order[start::3]))
 
-    with failing_once(monkeypatch, f"{kind.name}/part=0000000001", published=True):
+    with failing_once(store, f"{kind.name}/part=0000000001", published=True):
         catch_up()
-    with failing_once(monkeypatch, f"{kind.name}/part=0000000002"):
+    with failing_once(store, f"{kind.name}/part=0000000002"):
         catch_up()
-    assert_same_table(catch_up(), run_sql(JOBS[kind], awkward_shop))
+    return catch_up()
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, awkward_shop, tmp_path_factory):
+    kinds = selected_cases(request, test_shuffled_deliveries_and_crashes_change_nothing, "kind")
+    return run_together(
+        {kind: partial(run_with_crashes, kind, spark, awkward_shop, tmp_path_factory.mktemp("job")) for kind in kinds}
+    )
+
+
+@pytest.mark.parametrize("kind", JOBS, ids=lambda kind: kind.__name__)
+def test_shuffled_deliveries_and_crashes_change_nothing(kind, outcomes, awkward_shop):
+    assert_same_table(outcomes[kind].result(), run_sql(JOBS[kind], awkward_shop))
 
 
 def test_a_late_action_unites_two_sessions_and_only_changes_are_written(spark, store, tmp_path):
@@ -98,3 +124,4 @@ def test_compaction_bounds_the_parts_that_a_reader_merges(spark, store):
     assert rows_of(table.after(2)) == [(1, None), (3, "c")]
     assert rows_of(table.read()) == [(1, None), (2, "d")]
     assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"part=0000000002", "part=0000000003"}
+    assert [folder.split("/")[-2] for folder in table.obsolete()] == ["part=0000000000", "part=0000000001"]

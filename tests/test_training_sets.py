@@ -7,6 +7,7 @@ import pytest
 
 from clickloom import DateWindow
 from clickloom.models.inputs import pair_examples, user_examples
+from clickloom.operators.cleaning import point_in_time_windows
 from clickloom.operators.counts import pair_counts
 from clickloom.plans import features
 from clickloom.plans.backfill import backfill
@@ -21,7 +22,7 @@ from tests.support import action, arrow_table, assert_same_table, failing_once,
 def built(spark, awkward_shop, tmp_path_factory):
     """A store with both training sets, from a run that was interrupted once."""
     shop, store = Shop(spark, awkward_shop), TableStore(spark, tmp_path_factory.mktemp("training"))
-    with failing_once(pytest.MonkeyPatch(), "sku_features"):
+    with failing_once(store, "sku_features"):
         features.pair_training_set(shop, store, FEATURE_WINDOW, LABEL_WINDOW)
     features.pair_training_set(shop, store, FEATURE_WINDOW, LABEL_WINDOW)
     features.user_training_set(shop, store, FEATURE_WINDOW, LABEL_WINDOW)
@@ -50,7 +51,9 @@ def test_finished_feature_tables_are_reused_after_a_stop(built):
     ("examples", "table"), [(pair_examples, "pair_training_set"), (user_examples, "user_training_set")]
 )
 def test_model_inputs_are_columns_of_the_training_sets(spark, built, awkward_shop, examples, table):
-    inputs = examples(Shop(spark, awkward_shop), FEATURE_WINDOW)
+    shop = Shop(spark, awkward_shop)
+    actions = point_in_time_windows(shop.log, FEATURE_WINDOW.shifted(5).series(3, 5))
+    inputs = examples(shop, actions[FEATURE_WINDOW], FEATURE_WINDOW)
     assert_same_table(inputs, built.read(table, FEATURE_WINDOW.label).select(inputs.columns))
 
 
@@ -82,7 +85,7 @@ def test_inputs_are_checked_before_any_work(spark, store, tmp_path):
         features.user_training_set(shop, store, FEATURE_WINDOW, LABEL_WINDOW.shifted(-1))
 
 
-def test_a_backfill_computes_only_missing_and_half_written_windows(spark, store, tmp_path, monkeypatch):
+def test_a_backfill_computes_only_missing_and_half_written_windows(spark, store, tmp_path):
     def fill(windows: list[DateWindow]) -> list[DateWindow]:
         return backfill(shop, store, "counts", lambda actions, _: pair_counts(actions), windows)
 
@@ -91,7 +94,7 @@ def test_a_backfill_computes_only_missing_and_half_written_windows(spark, store,
     days = DateWindow.parse("2016-04-03", "2016-04-04").series(3, 1)
     assert fill(days[:1]) == days[:1]
     untouched = store.location("counts", days[0].label)
-    with failing_once(monkeypatch, "counts"):
+    with failing_once(store, "counts"):
         fill(days[:2])
 
     assert fill(days) == days[1:]
