@@ -3,18 +3,21 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from clickloom.models import prediction, selection
+from clickloom.operators.families import FAMILIES
 from clickloom.plans import backfill, deliveries, features, from_files
 from clickloom.plans.clean_log import CleanLog, RunningCleanLog
 from clickloom.session import build_session
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources import csv
+from clickloom.sources.delivered import DeliveredShop
 from clickloom.sources.lines import read_lines
-from clickloom.sources.shop import Shop
+from clickloom.sources.shop import Shop, ShopTables
 from clickloom.sources.store import TableStore
 from clickloom.streaming import activity, purchases
 from clickloom.streaming.base import StreamJob, UpsertJob
@@ -53,16 +56,19 @@ _WINDOW = _DATE | {"nargs": 2, "action": _StoreWindow, "metavar": ("START", "END
 _OPTIONS = {
     "--store": {"required": True, "help": "folder of the stored tables, reachable from every executor"},
     "--settings": {"type": Settings.load, "default": DEFAULTS, "help": "JSON file with fields of clickloom.Settings"},
-    "--data": {"required": True, "help": "folder of the shop's Parquet tables"},
+    "--data": {"help": "folder of the shop's Parquet tables; default: the CSV files loaded into the store"},
+    "--data (required)": {"required": True, "help": "folder of the shop's Parquet tables"},
     "--window": _WINDOW | {"help": "observation window; END is the first day outside it"},
     "--labels": _WINDOW | {"help": "label window; END is the first day outside it"},
-    "--as-of": _DATE | {"help": "first day to predict"},
+    "--as-of": _DATE | {"help": "the day that counts as now"},
     "--files": {"nargs": "+", "required": True, "help": "CSV files, folders or globs"},
     "--products": {"nargs": "+", "required": True, "help": "product CSV files, folders or globs"},
     "--folder": {"required": True, "help": "folder into which whole action CSV files are moved"},
     "--kind": {"choices": _LAYOUTS, "required": True},
+    "--extra-columns": {"action": "store_true", "help": "ignore columns beyond the declared ones"},
+    "--family": {"choices": FAMILIES, "required": True},
     "--job": {"choices": _STREAM_JOBS, "required": True},
-    "--count": {"type": int, "default": 8, "help": "number of windows, one label length apart"},
+    "--count": {"type": int, "default": 1, "help": "number of windows, one label length apart"},
     "--label-days": {"type": int, "default": prediction.LABEL_DAYS, "help": "days after a window that label it"},
     "--every": {"help": 'keep running, with a batch at this interval, such as "1 minute"; default: catch up and stop'},
 }
@@ -82,7 +88,7 @@ def _job(name: str, *options: str) -> Callable[[Job], Job]:
 @_job("training-set", "--data", "--window", "--labels")
 def _training_set(args: argparse.Namespace, store: TableStore) -> DataFrame:
     """Build the pair and user training sets of a window."""
-    shop = Shop(store.spark, args.data)
+    shop = _shop(args, store)
     pairs = features.pair_training_set(shop, store, args.window, args.labels, args.settings)
     features.user_training_set(shop, store, args.window, args.labels, args.settings)
     return pairs
@@ -91,39 +97,47 @@ def _training_set(args: argparse.Namespace, store: TableStore) -> DataFrame:
 @_job("scoring-set", "--data", "--window")
 def _scoring_set(args: argparse.Namespace, store: TableStore) -> DataFrame:
     """Build the unlabelled features of a window's candidate pairs."""
-    return features.pair_scoring_set(Shop(store.spark, args.data), store, args.window, args.settings)
+    return features.pair_scoring_set(_shop(args, store), store, args.window, args.settings)
+
+
+@_job("features", "--family", "--data", "--window", "--count", "--label-days")
+def _features(args: argparse.Namespace, store: TableStore) -> DataFrame:
+    """Store one family of features for a window and those before it, unless they are current."""
+    windows = args.window.series(args.count, args.label_days)
+    backfill.backfill(_shop(args, store), store, args.family, windows, args.settings)
+    return store.read_windows(args.family)
 
 
 @_job("rolling-windows", "--data", "--window", "--count", "--label-days")
 def _rolling_windows(args: argparse.Namespace, store: TableStore) -> DataFrame:
     """Stack labelled pair counts for a window and those before it."""
     windows = args.window.series(args.count, args.label_days)
-    shop = Shop(store.spark, args.data)
+    shop = _shop(args, store)
     return backfill.rolling_training_windows(shop, store, windows, args.label_days, args.settings)
 
 
 @_job("shortlist", "--data", "--window", "--label-days")
 def _shortlist(args: argparse.Namespace, store: TableStore) -> DataFrame:
     """Predict who buys which product in the days after a window."""
-    return prediction.shortlist(Shop(store.spark, args.data), store, args.window, args.label_days, args.settings)
+    return prediction.shortlist(_shop(args, store), store, args.window, args.label_days, args.settings)
 
 
 @_job("tune", "--data", "--labels")
 def _tune(args: argparse.Namespace, store: TableStore) -> DataFrame:
     """Search window length, decay and penalty for the best cross-validated F1."""
-    return selection.tune(Shop(store.spark, args.data), store, args.labels, settings=args.settings)
+    return selection.tune(_shop(args, store), store, args.labels, settings=args.settings)
 
 
 @_job("score-tuned", "--data", "--as-of")
 def _score_tuned(args: argparse.Namespace, store: TableStore) -> DataFrame:
     """Score the candidate pairs of a day with the winner of the latest search."""
-    return selection.score_with_winner(Shop(store.spark, args.data), store, args.as_of, args.settings)
+    return selection.score_with_winner(_shop(args, store), store, args.as_of, args.settings)
 
 
 @_job("extract", "--data", "--window")
 def _extract(args: argparse.Namespace, store: TableStore) -> DataFrame:
     """Store the clean log, unless it is current, and a window's extract of it."""
-    shop = Shop(store.spark, args.data)
+    shop = _shop(args, store)
     return CleanLog(store, shop.log, shop.fingerprint("action_log"), args.settings).extract(args.window)
 
 
@@ -131,18 +145,33 @@ def _extract(args: argparse.Namespace, store: TableStore) -> DataFrame:
 def _merge_months(args: argparse.Namespace, store: TableStore) -> DataFrame:
     """Merge the log's new months into the running clean log."""
     running = RunningCleanLog(store, args.settings)
-    running.merge_months(Shop(store.spark, args.data).log)
+    running.merge_months(_shop(args, store).log)
     return running.rows()
 
 
-@_job("load", "--kind", "--files")
+@_job("load", "--kind", "--files", "--extra-columns")
 def _load(args: argparse.Namespace, store: TableStore) -> DataFrame:
     """Append new CSV files to their typed table, quarantining invalid lines."""
-    parsed = deliveries.load_files(store, read_lines(store.spark, args.files), _LAYOUTS[args.kind])
+    layout = replace(_LAYOUTS[args.kind], extra_columns=args.extra_columns)
+    parsed = deliveries.load_files(store, read_lines(store.spark, args.files), layout)
     print(f"quarantine: {csv.quarantined_lines(parsed).count()} lines")
     return csv.valid_rows(parsed)
 
 
+@_job("merge-users", "--data (required)", "--files", "--as-of")
+def _merge_users(args: argparse.Namespace, store: TableStore) -> DataFrame:
+    """Apply user CSV files to the shop's accounts and refresh their profiles."""
+    accounts = Shop(store.spark, args.data).accounts
+    return deliveries.merge_user_files(store, accounts, read_lines(store.spark, args.files), args.as_of)
+
+
+@_job("merge-reviews", "--data (required)", "--files")
+def _merge_reviews(args: argparse.Namespace, store: TableStore) -> DataFrame:
+    """Apply review CSV files to the shop's review snapshots."""
+    reviews = Shop(store.spark, args.data).reviews
+    return deliveries.merge_review_files(store, reviews, read_lines(store.spark, args.files))
+
+
 @_job("labels", "--files", "--products", "--labels")
 def _labels(args: argparse.Namespace, store: TableStore) -> DataFrame:
     """Compute purchase labels from action and product CSV files."""
@@ -156,14 +185,14 @@ def _ranks(args: argparse.Namespace, store: TableStore) -> DataFrame:
     return from_files.pair_ranks_from_files(store, read_lines(store.spark, args.files), args.window, args.settings)
 
 
-@_job("stream", "--job", "--data", "--every")
+@_job("stream", "--job", "--data (required)", "--every")
 def _stream(args: argparse.Namespace, store: TableStore) -> DataFrame:
     """Keep a table current from the files that arrive in the action log."""
     job = _STREAM_JOBS[args.job](store, args.settings)
     return _follow(job, table_stream(Shop(store.spark, args.data), "action_log"), args.every)
 
 
-@_job("stream-labels", "--data", "--labels", "--every")
+@_job("stream-labels", "--data (required)", "--labels", "--every")
 def _stream_labels(args: argparse.Namespace, store: TableStore) -> DataFrame:
     """Emit labels for a label window and all others in step with it, as purchases arrive."""
     shop = Shop(store.spark, args.data)
@@ -187,6 +216,10 @@ def _obsolete(args: argparse.Namespace, store: TableStore) -> None:
         print(folder)
 
 
+def _shop(args: argparse.Namespace, store: TableStore) -> ShopTables:
+    return DeliveredShop(store) if args.data is None else Shop(store.spark, args.data)
+
+
 def _follow(job: StreamJob, stream: DataFrame, every: str | None) -> DataFrame:
     if every is None:
         return job.catch_up(stream)
@@ -200,7 +233,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name, (job, options) in _JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+            command.add_argument(option.split()[0], **_OPTIONS[option])
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -46,8 +46,8 @@ def verdict(settings: Settings = DEFAULTS) -> str:
 
 
 def dropped(tallies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The tallies of the users and products that cleaning removes."""
-    return tallies.where(f"{verdict(settings)} = 'dropped'")
+    """The users and products that cleaning removes, without their tallies."""
+    return tallies.where(f"{verdict(settings)} = 'dropped'").drop(*TALLY)
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ class Outliers:
 
     @classmethod
     def among(cls, tallies: DataFrame, settings: Settings = DEFAULTS) -> "Outliers":
-        entities, size = materialize_sized(dropped(tallies, settings).selectExpr(*ENTITY))
+        entities, size = materialize_sized(dropped(tallies, settings))
         return cls(entities, fits_broadcast(tallies.sparkSession, size))
 
     def removed_from(self, rows: DataFrame) -> DataFrame:
@@ -74,6 +74,11 @@ class Outliers:
         cleared, suspects = self._screened(rows)
         return cleared.union(self._joined(suspects, "left_anti"))
 
+    def clean(self, log: DataFrame, window: DateWindow) -> DataFrame:
+        """A window of the log without outliers, in a form that is cheap to scan several times."""
+        actions = self.removed_from(log.where(window.holds()))
+        return actions if self.broadcast else materialize(actions)
+
     def flagged_in(self, rows: DataFrame, flag: str) -> DataFrame:
         """All rows, with a boolean column `flag` that says whether their user or product is on the list."""
         listed = {flag: "dropped_user IS NOT NULL OR dropped_sku IS NOT NULL"}
@@ -107,7 +112,7 @@ def outliers_by_cutoff(log: DataFrame, cutoffs: Iterable[date], settings: Settin
     dated = project(known_before(log, cutoffs[-1]), ["*"], {"known_from": f"CASE {first_cutoff} END"})
     repeated = project(entity_tallies(dated, ["known_from"]), ["*"], {"cutoff": f"explode(array({every_cutoff}))"})
     tallies = aggregate(repeated.where("cutoff >= known_from"), [*ENTITY, "cutoff"], MERGED_TALLY)
-    entities, size = materialize_sized(dropped(tallies, settings).selectExpr(*ENTITY, "cutoff"))
+    entities, size = materialize_sized(dropped(tallies, settings))
     broadcast = fits_broadcast(log.sparkSession, size)
     return {day: Outliers(entities.where(f"cutoff = DATE '{day}'"), broadcast) for day in cutoffs}
 
@@ -130,7 +135,7 @@ def clean_window(
     Outliers are judged on the whole log. Pass `as_of` to judge them on earlier actions only, as a training set
     must: otherwise a purchase in the label window would reveal itself by saving its user from being dropped.
     """
-    return _window_without(Outliers.among(entity_tallies(known_before(log, as_of)), settings), log, window)
+    return Outliers.among(entity_tallies(known_before(log, as_of)), settings).clean(log, window)
 
 
 def point_in_time_windows(
@@ -138,13 +143,7 @@ def point_in_time_windows(
 ) -> dict[DateWindow, DataFrame]:
     """`clean_window` for several windows, each as of its own end, from a single tally of the log."""
     outliers = outliers_by_cutoff(log, [window.end for window in windows], settings)
-    return {window: _window_without(outliers[window.end], log, window) for window in windows}
-
-
-def _window_without(outliers: Outliers, log: DataFrame, window: DateWindow) -> DataFrame:
-    actions = outliers.removed_from(log.where(window.holds()))
-    # Features scan these rows several times, which is only cheap while cleaning is a mere filter.
-    return actions if outliers.broadcast else materialize(actions)
+    return {window: outliers[window.end].clean(log, window) for window in windows}
 
 
 def outlier_audit(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

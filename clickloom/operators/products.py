@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickloom.distributed.joins import attach
 from clickloom.functions.actions import IS_PURCHASE, SKU, in_target
@@ -40,5 +41,8 @@ def latest_reviews(reviews: DataFrame, as_of: date, settings: Settings = DEFAULT
 
 def _in_force(reviews: DataFrame, as_of: date, settings: Settings) -> DataFrame:
     calendar = settings.review_calendar
+    earlier = reviews.where(f"dt < DATE '{as_of}'")
+    if not calendar:
+        return earlier.where(F.col("dt") == aggregate(earlier, [], {"snapshot_day": "max(dt)"}).scalar())
     snapshot_day = max((day for day in calendar if day < as_of), default=min(calendar))
-    return reviews.where(f"dt >= DATE '{snapshot_day}' AND dt < DATE '{as_of}'")
+    return earlier.where(f"dt >= DATE '{snapshot_day}'")

@@ -162,13 +162,14 @@ def input_integrity_report(
     }
 
     calendar = ", ".join(f"DATE '{day}'" for day in settings.review_calendar)
+    off_calendar = f"dt NOT IN ({calendar})" if calendar else "false"
     return append_by_name(
         [
             _violations(actions, action_checks),
             _violations(users, user_checks),
             _violations(skus, sku_checks),
             _violations(listings, {"repeated_catalog_rows": "sum(listings - 1)"}),
-            _violations(reviews, {"off_calendar_reviews": count_where(f"dt NOT IN ({calendar})")}),
+            _violations(reviews, {"off_calendar_reviews": count_where(off_calendar)}),
         ]
     )
 

@@ -1,6 +1,6 @@
 """Jobs that fill a table for a series of windows."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from datetime import date
 from functools import partial, reduce
@@ -12,10 +12,12 @@ from clickloom.distributed.scratch import materialize
 from clickloom.functions.actions import ACTION_COUNTS, PAIR, PURCHASE, per_type
 from clickloom.functions.columns import aggregate, project
 from clickloom.functions.times import midnight
-from clickloom.operators.cleaning import clean_window, outliers_by_cutoff
+from clickloom.operators.cleaning import outliers_by_cutoff
+from clickloom.operators.families import FAMILIES
 from clickloom.operators.products import in_catalog
+from clickloom.plans.clean_log import stored_outliers
 from clickloom.settings import DEFAULTS, Settings
-from clickloom.sources.shop import Shop
+from clickloom.sources.shop import ShopTables
 from clickloom.sources.store import TableStore
 from clickloom.windows import DateWindow
 
@@ -23,32 +25,28 @@ ROLLING_TABLE = "rolling_training_windows"
 
 
 def backfill(
-    shop: Shop,
-    store: TableStore,
-    name: str,
-    feature: Callable[[DataFrame, DateWindow], DataFrame],
-    windows: Sequence[DateWindow],
-    settings: Settings = DEFAULTS,
+    shop: ShopTables, store: TableStore, name: str, windows: Sequence[DateWindow], settings: Settings = DEFAULTS
 ) -> list[DateWindow]:
-    """Store `feature(actions, window)` as the table `name` for each window that is missing or out of date.
+    """Store one of the feature `FAMILIES`, under its name, for each window that is missing or out of date.
 
     The log is judged once for all windows. Returns the windows that had to be computed.
     """
+    family = FAMILIES[name]
     stamp = {"source": shop.fingerprint("action_log"), "settings": asdict(settings)}
     missing = _missing(store, name, windows, stamp)
     if not missing:
         return []
-    actions = clean_window(shop.log, reduce(DateWindow.through, missing), settings)
+    actions = stored_outliers(shop, store, settings).clean(shop.log, reduce(DateWindow.through, missing))
 
     def fill(window: DateWindow) -> None:
-        store.save(name, feature(actions.where(window.holds()), window), window.label, stamp=stamp)
+        store.save(name, family(actions.where(window.holds()), window, settings), window.label, stamp=stamp)
 
     side_by_side(store.spark, [partial(fill, window) for window in missing])
     return missing
 
 
 def rolling_training_windows(
-    shop: Shop, store: TableStore, windows: Sequence[DateWindow], label_days: int, settings: Settings = DEFAULTS
+    shop: ShopTables, store: TableStore, windows: Sequence[DateWindow], label_days: int, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store and return labelled counts and recency of catalogue pairs, with each window's end as a `cutoff`.
 

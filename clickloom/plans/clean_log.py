@@ -6,21 +6,45 @@ roughly in order of time, a task writes to a few partitions without the log bein
 
 from collections.abc import Mapping
 from dataclasses import asdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.distributed.joins import fits_broadcast
 from clickloom.functions.columns import aggregate, project
-from clickloom.operators.cleaning import ENTITY, MERGED_TALLY, Outliers, clean_log, entity_tallies
+from clickloom.operators.cleaning import (
+    ENTITY,
+    MERGED_TALLY,
+    Outliers,
+    clean_log,
+    dropped,
+    entity_tallies,
+    known_before,
+)
 from clickloom.settings import DEFAULTS, Settings
-from clickloom.sources.shop import ACTION_COLUMNS
-from clickloom.sources.store import TableStore, numbered_part
+from clickloom.sources.shop import ACTION_COLUMNS, ShopTables
+from clickloom.sources.store import WHOLE, TableStore, numbered_part
 from clickloom.windows import DateWindow
 
 _WEEK = {"action_week": "trunc(to_date(action_time), 'week')"}
 
 
+def stored_outliers(
+    shop: ShopTables, store: TableStore, settings: Settings = DEFAULTS, as_of: date | None = None
+) -> Outliers:
+    """The outliers of the log, or of the log before `as_of`.
+
+    Finding them takes a pass over all history, so they are stored as `outliers` and shared by the jobs of a store.
+    """
+    part = WHOLE if as_of is None else as_of.isoformat()
+    stamp = {"source": shop.fingerprint("action_log"), "settings": asdict(settings)}
+    entities = store.ensure(
+        "outliers", lambda: dropped(entity_tallies(known_before(shop.log, as_of)), settings), part, stamp=stamp
+    )
+    return Outliers(entities, fits_broadcast(store.spark, store.size("outliers", part)))
+
+
 class CleanLog:
     """The stored clean form of `log`, built when first needed.
 

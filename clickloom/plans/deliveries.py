@@ -1,14 +1,18 @@
 """Loading delivered CSV files into the store, and merging them into the shop's tables."""
 
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from clickloom.distributed.joins import attach, broadcast_if_small, latest_per_key
+from clickloom.distributed.parallel import side_by_side
 from clickloom.functions.actions import USER
 from clickloom.functions.columns import project, unchanged
 from clickloom.operators.profiles import profile_columns
 from clickloom.sources.csv import LINE, REVIEW_FILES, USER_FILES, VALID, CsvLayout, parse_lines, valid_rows
+from clickloom.sources.delivered import LAYOUTS, DeliveredShop
 from clickloom.sources.store import TableStore, numbered_part
 
 
@@ -28,6 +32,12 @@ def load_files(store: TableStore, lines: DataFrame, layout: CsvLayout) -> DataFr
     return store.read_parts(layout.table).drop("part")
 
 
+def load_shop(store: TableStore, lines: Mapping[str, DataFrame]) -> DeliveredShop:
+    """Load the files of some input tables, given as lines by table name, and return the shop that they make."""
+    side_by_side(store.spark, [partial(load_files, store, lines[table], LAYOUTS[table]) for table in lines])
+    return DeliveredShop(store)
+
+
 def upsert(stored: DataFrame, delivered: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key: its last delivered line, by file name and line number, or else its stored row.
 

@@ -10,10 +10,11 @@ from clickloom.distributed.joins import attach
 from clickloom.distributed.parallel import side_by_side
 from clickloom.functions.actions import PAIR, SKU, USER
 from clickloom.operators import feature_tables
-from clickloom.operators.cleaning import clean_window, known_before
+from clickloom.operators.cleaning import known_before
 from clickloom.operators.labels import purchase_labels, with_labels
+from clickloom.plans.clean_log import stored_outliers
 from clickloom.settings import DEFAULTS, Settings
-from clickloom.sources.shop import FEATURE_INPUTS, SchemaMismatch, Shop
+from clickloom.sources.shop import FEATURE_INPUTS, SchemaMismatch, ShopTables
 from clickloom.sources.store import TableStore
 from clickloom.windows import DateWindow
 
@@ -40,7 +41,7 @@ class WindowFeatures:
 
     def __init__(
         self,
-        shop: Shop,
+        shop: ShopTables,
         store: TableStore,
         window: DateWindow,
         settings: Settings = DEFAULTS,
@@ -99,7 +100,8 @@ class WindowFeatures:
     def _actions(self) -> DataFrame:
         with self._cleaning:
             if self._cleaned is None:
-                self._cleaned = clean_window(self._shop.log, self._window, self._settings, self._as_of)
+                outliers = stored_outliers(self._shop, self._store, self._settings, self._as_of)
+                self._cleaned = outliers.clean(self._shop.log, self._window)
         return self._cleaned
 
     def _measures(self) -> DataFrame:
@@ -120,7 +122,7 @@ class WindowFeatures:
 
 
 def pair_training_set(
-    shop: Shop, store: TableStore, window: DateWindow, label_window: DateWindow, settings: Settings = DEFAULTS
+    shop: ShopTables, store: TableStore, window: DateWindow, label_window: DateWindow, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store and return all 303 features of each candidate pair, labelled by a purchase in `label_window`.
 
@@ -136,7 +138,7 @@ def pair_training_set(
 
 
 def user_training_set(
-    shop: Shop, store: TableStore, window: DateWindow, label_window: DateWindow, settings: Settings = DEFAULTS
+    shop: ShopTables, store: TableStore, window: DateWindow, label_window: DateWindow, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store and return all 118 features of each active user, labelled by a purchase of any catalogue product."""
     _check_order(window, label_window)
@@ -146,7 +148,9 @@ def user_training_set(
     return store.save(USER_TRAINING_SET, table, window.label, stamp={"label_window": label_window.label})
 
 
-def pair_scoring_set(shop: Shop, store: TableStore, window: DateWindow, settings: Settings = DEFAULTS) -> DataFrame:
+def pair_scoring_set(
+    shop: ShopTables, store: TableStore, window: DateWindow, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store and return the features of a window's candidate pairs, for predicting the days after it.
 
     Raises:

@@ -8,9 +8,8 @@ from clickloom.operators.counts import pair_counts
 from clickloom.operators.labels import purchase_labels
 from clickloom.operators.relative import shares_and_ranks
 from clickloom.plans.clean_log import CleanLog
-from clickloom.plans.deliveries import load_files
+from clickloom.plans.deliveries import load_shop
 from clickloom.settings import DEFAULTS, Settings
-from clickloom.sources.csv import ACTION_FILES, LINE, PRODUCT_FILES, valid_rows
 from clickloom.sources.store import TableStore
 from clickloom.windows import DateWindow
 
@@ -19,9 +18,8 @@ def labels_from_files(
     store: TableStore, action_lines: DataFrame, product_lines: DataFrame, label_window: DateWindow
 ) -> DataFrame:
     """Load action and product files, and store the positive labels of `label_window` as `purchase_labels`."""
-    log = valid_rows(load_files(store, action_lines, ACTION_FILES))
-    catalog = valid_rows(load_files(store, product_lines, PRODUCT_FILES))
-    return store.save("purchase_labels", purchase_labels(log, catalog, label_window), label_window.label)
+    shop = load_shop(store, {"action_log": action_lines, "product_catalog": product_lines})
+    return store.save("purchase_labels", purchase_labels(shop.log, shop.catalog, label_window), label_window.label)
 
 
 def pair_ranks_from_files(
@@ -32,12 +30,12 @@ def pair_ranks_from_files(
     The typed log, clean log, window rows and pair counts are stored on the way. A restarted run begins after the
     last stage that was finished; new files or settings make all stages after the load run again.
     """
-    log = valid_rows(load_files(store, action_lines, ACTION_FILES)).drop(*LINE)
-    source = {ACTION_FILES.table: store.parts(ACTION_FILES.table)}
+    shop = load_shop(store, {"action_log": action_lines})
+    source = shop.fingerprint("action_log")
     stamp = {"source": source, "settings": asdict(settings)}
 
     def counts() -> DataFrame:
-        return pair_counts(CleanLog(store, log, source, settings).extract(window))
+        return pair_counts(CleanLog(store, shop.log, source, settings).extract(window))
 
     def ranks() -> DataFrame:
         return shares_and_ranks(store.ensure("pair_counts", counts, window.label, stamp=stamp))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.distributed.joins import append_by_name
-from clickloom.plans import deliveries, from_files
+from clickloom.plans import deliveries, features, from_files
 from clickloom.queries.standard import FEATURE_WINDOW, LABEL_WINDOW
 from clickloom.sources import csv
 from clickloom.sources.shop import Shop
@@ -67,3 +67,15 @@ def pair_ranks_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shopper's product shares and ranks from the action files, with every stage stored."""
     lines = Shop(spark, data_dir).read("action_export")
     return from_files.pair_ranks_from_files(TableStore.of_session(spark), lines, FEATURE_WINDOW)
+
+
+def training_set_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 303 features and the label of each candidate pair, from the four kinds of files alone."""
+    shop, store = Shop(spark, data_dir), TableStore.of_session(spark)
+    lines = {
+        "action_log": shop.read("action_export"),
+        "user_accounts": shop.read("user_export"),
+        "product_catalog": shop.read("product_export"),
+        "review_snapshots": shop.read("review_export"),
+    }
+    return features.pair_training_set(deliveries.load_shop(store, lines), store, FEATURE_WINDOW, LABEL_WINDOW)

@@ -7,7 +7,6 @@ from clickloom.distributed.joins import append_by_name
 from clickloom.functions.actions import PAIR, USER
 from clickloom.operators.cleaning import clean_window
 from clickloom.operators.counts import pair_counts
-from clickloom.operators.decay import decayed_counts, decayed_events
 from clickloom.operators.reports import daily_reach
 from clickloom.plans import backfill, features
 from clickloom.plans.clean_log import CleanLog, RunningCleanLog
@@ -82,13 +81,7 @@ def feature_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, store = Shop(spark, data_dir), TableStore.of_session(spark)
     windows = FEATURE_WINDOW.series(5, LABEL_WINDOW.days)
     for wanted in (windows[:2], windows):
-        backfill.backfill(
-            shop,
-            store,
-            "user_decayed_counts",
-            lambda actions, window: decayed_counts(decayed_events(actions, window), USER, window),
-            wanted,
-        )
+        backfill.backfill(shop, store, "user_decayed_counts", wanted)
     return store.read_windows("user_decayed_counts")
 
 

@@ -25,7 +25,7 @@ class Settings:
         missing: The stand-in for a gap or a second peak that does not exist.
         click_modules: The page modules that get a click-share column.
         newcomer_days: The longest horizon, in days, of the newcomer flags.
-        review_calendar: The days on which review totals are snapshotted.
+        review_calendar: The days on which review totals are snapshotted. If empty, every day that has rows.
     """
 
     target_category: int = 8
@@ -43,8 +43,8 @@ class Settings:
             raise ValueError(f"daily_decay must lie in (0, 1], not {self.daily_decay}")
         if self.newcomer_days < 1:
             raise ValueError(f"newcomer_days must be at least 1, not {self.newcomer_days}")
-        if not self.click_modules or not self.review_calendar:
-            raise ValueError("click_modules and review_calendar must not be empty")
+        if not self.click_modules:
+            raise ValueError("click_modules must not be empty")
 
     @classmethod
     def load(cls, path: str) -> "Settings":

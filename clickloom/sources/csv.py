@@ -50,11 +50,15 @@ class Field:
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The declared schema and encoding of one kind of delivery, and the table that it is loaded into."""
+    """The declared schema and encoding of one kind of delivery, and the table that it is loaded into.
+
+    A header must name exactly the fields, unless `extra_columns` allows further ones, which are then ignored.
+    """
 
     table: str
     fields: tuple[Field, ...]
     encoding: str = "utf-8"
+    extra_columns: bool = False
 
     @property
     def names(self) -> list[str]:
@@ -110,10 +114,9 @@ def parse_lines(lines: DataFrame, layout: CsvLayout, headers_from: DataFrame | N
         for a line that is not valid, the `line_bytes` of a quarantined line, and its `status`. Headers and blank
         lines are `skipped`. Every other line is `valid` or `quarantined`; in a file with a wrong header none is valid.
     """
-    width = len(layout.fields)
     headers = _column_positions(lines if headers_from is None else headers_from, layout)
     located = attach(_decoded(lines, layout), broadcast_if_small(headers), ["file_name"])
-    split = project(located, ["*"], {"cells": computed_once(f"split(text, ',', {width + 1})")})
+    split = project(located, ["*"], {"cells": computed_once("split(text, ',')")})
     cells = {f"{name}_cell": _trimmed(f"get(cells, positions[{i}])") for i, name in enumerate(layout.names)}
     values = {field.name: field.converted(f"nullif({field.name}_cell, '')") for field in layout.fields}
     typed = project(project(split, ["*"], cells), ["*"], values)
@@ -122,7 +125,7 @@ def parse_lines(lines: DataFrame, layout: CsvLayout, headers_from: DataFrame | N
         "undecodable": "text IS NULL",
         "blank": f"{_trimmed('text')} = ''",
         "header": "line_no = 1 AND positions IS NOT NULL",
-        "wrong_width": f"line_no <> 1 AND size(cells) <> {width}",
+        "wrong_width": f"line_no <> 1 AND size(cells) <> coalesce(width, {len(layout.fields)})",
         "invalid_header": "positions IS NULL",
     }
     for field in layout.fields:
@@ -169,15 +172,13 @@ def _trimmed(text: str) -> str:
 
 
 def _column_positions(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Per file whose line 1 names exactly the layout's columns: the `positions` of the layout's fields, from 0."""
+    """Per file with a valid line 1: its `width`, and the `positions` of the layout's fields in it, from 0."""
     names = f"transform(split(text, ','), name -> {_trimmed('name')})"
     headers = project(_decoded(lines.where("line_no = 1"), layout), ["file_name"], {"names": names})
     positions = ", ".join(f"int(array_position(names, '{field.header or field.name}')) - 1" for field in layout.fields)
-    return (
-        project(headers, ["*"], {"positions": f"array({positions})"})
-        .where(f"size(names) = {len(layout.fields)} AND array_min(positions) = 0")
-        .drop("names")
-    )
+    located = project(headers, ["*"], {"width": "size(names)", "positions": f"array({positions})"})
+    allowed_width = "size(array_distinct(names))" if layout.extra_columns else len(layout.fields)
+    return located.where(f"width = {allowed_width} AND array_min(positions) >= 0").drop("names")
 
 
 def _decoded(lines: DataFrame, layout: CsvLayout) -> DataFrame:

@@ -1,5 +1,6 @@
 """The shop's input tables and their declared schemas."""
 
+from abc import ABC, abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,19 +49,20 @@ class SchemaMismatch(ValueError):
     """An input table lacks a declared column or holds it under another type."""
 
 
-class Shop:
-    """A folder with the shop's tables, each a Parquet file or folder named `<table>.parquet`."""
+class ShopTables(ABC):
+    """The four tables that features are computed from, wherever they are kept."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
+    @abstractmethod
+    def read(self, table: str) -> DataFrame:
+        """A table with the columns that `SCHEMAS` declares."""
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    @abstractmethod
+    def check(self, *tables: str) -> None:
+        """Raise an error, before any work is done, if one of the tables cannot be read as declared."""
 
-    def read(self, table: str) -> DataFrame:
-        """A table under its declared schema; further columns are ignored."""
-        return self.spark.read.schema(schema_of(table)).parquet(self.path(table))
+    @abstractmethod
+    def fingerprint(self, *tables: str) -> dict[str, str]:
+        """The state of some tables, for noticing that a stored result is out of date."""
 
     @cached_property
     def log(self) -> DataFrame:
@@ -82,6 +84,21 @@ class Shop:
         """Review totals per product and snapshot day. A snapshot may be listed more than once."""
         return self.read("review_snapshots")
 
+
+class Shop(ShopTables):
+    """A folder with the shop's tables, each a Parquet file or folder named `<table>.parquet`."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
+    def read(self, table: str) -> DataFrame:
+        """A table under its declared schema; further columns are ignored."""
+        return self.spark.read.schema(schema_of(table)).parquet(self.path(table))
+
     def check(self, *tables: str) -> None:
         """Raise `SchemaMismatch` unless the files match their declared schemas; a lost column would read as null."""
         problems = []
@@ -96,6 +113,5 @@ class Shop:
             raise SchemaMismatch("; ".join(problems))
 
     def fingerprint(self, *tables: str) -> dict[str, str]:
-        """The state of some tables' files, for noticing that a stored result is out of date."""
         files = FileSystem(self.spark, self.folder)
         return {table: files.fingerprint(self.path(table)) for table in tables}

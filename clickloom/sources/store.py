@@ -125,6 +125,10 @@ class TableStore:
             raise FileNotFoundError(f"{self.root} holds no finished part {part} of {name}")
         return current[part]
 
+    def size(self, name: str, part: str = WHOLE) -> int:
+        """The bytes of a finished part."""
+        return self._files.size(self.location(name, part))
+
     def stamp(self, name: str, part: str = WHOLE) -> dict | None:
         """The stamp, if any, that a finished part was saved with."""
         return self._marker(self.location(name, part))["stamp"]

@@ -18,6 +18,17 @@ def test_labels_run_from_csv_files_to_the_store(store, tmp_path, capsys):
     assert rows_of(store.read("purchase_labels", "2016-04-11_2016-04-16")) == [(1, 2, 1)]
 
 
+def test_features_come_from_loaded_files_when_no_shop_is_given(store, tmp_path):
+    features = ["features", "--family", "pair_counts", "--store", store.root, "--window", "2016-04-01", "2016-04-03"]
+    with pytest.raises(FileNotFoundError):
+        main(features)
+    header = "user_id,sku_id,time,model_id,type,cate,brand,device"
+    (tmp_path / "actions.csv").write_text(f"{header}\n1,2,2016-04-02 10:00:00,,4,8,,phone\n")
+    main(["load", "--kind", "actions", "--files", f"{tmp_path}/actions.csv", "--extra-columns", "--store", store.root])
+    main(features)
+    assert rows_of(store.read("pair_counts", "2016-04-01_2016-04-03")) == [(1, 2, 0, 0, 0, 1, 0, 0)]
+
+
 def test_a_settings_file_changes_the_cleaning(store, tmp_path):
     shop = write_shop(tmp_path / "shop", action_log=[action(1, 1, "04-01")] * 2 + [action(2, 1, "04-02")] * 2)
     (tmp_path / "settings.json").write_text(json.dumps({"user_row_limit": 2, "new_user_since": "2016-04-02"}))

@@ -10,8 +10,10 @@ from clickloom import DEFAULTS, DateWindow
 from clickloom.functions.actions import PAIR
 from clickloom.operators import counts, decay, gaps, labels, products, profiles, recency, relative, rhythm
 from clickloom.operators.cleaning import known_before
+from clickloom.operators.families import FAMILIES
 from clickloom.operators.pairs import PairFeatures
-from tests.support import action, by_key, frame, rows_of
+from clickloom.queries import features_sql
+from tests.support import action, by_key, frame, rows_of, run_sql
 
 WINDOW = DateWindow.parse("2016-04-01", "2016-04-11")
 LOG = [
@@ -179,6 +181,17 @@ def test_the_review_snapshot_lies_strictly_before_the_end(spark, as_of, skus):
     assert sorted(by_key(products.review_snapshot(reviews, date.fromisoformat(as_of)))) == skus
 
 
+def test_without_a_calendar_the_latest_earlier_day_is_the_snapshot(spark):
+    reviews = frame(spark, "review_snapshots", [(date(2016, 4, day), day, 1, 0, 0.0) for day in (4, 10, 11)])
+    assert list(by_key(products.review_snapshot(reviews, WINDOW.end, replace(DEFAULTS, review_calendar=())))) == [10]
+
+
+@pytest.mark.parametrize("name", FAMILIES)
+def test_a_named_family_has_the_columns_of_its_query(name, actions, awkward_shop):
+    expected = run_sql(getattr(features_sql, name.upper()), awkward_shop)
+    assert FAMILIES[name](actions, WINDOW, DEFAULTS).columns == expected.column_names
+
+
 def test_families_that_disagree_about_a_column_do_not_combine():
     with pytest.raises(ValueError, match="total"):
         PairFeatures({"total": "count(*)"}) | PairFeatures({"total": "sum(cate)"})

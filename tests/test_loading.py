@@ -2,6 +2,7 @@
 
 import gzip
 import re
+from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -10,11 +11,11 @@ import pytest
 from clickloom import DateWindow
 from clickloom.operators.profiles import user_profile
 from clickloom.plans import deliveries, from_files
-from clickloom.queries import loading
+from clickloom.queries import loading, loading_sql, tables_sql
 from clickloom.session import configured
 from clickloom.sources import csv
 from clickloom.sources.lines import read_lines
-from tests.support import by_key, failing_once, frame, lines_of, rows_of
+from tests.support import assert_same_table, by_key, failing_once, frame, lines_of, rows_of, run_sql, write_shop
 
 ACTION_HEADER = "user_id,sku_id,time,model_id,type,cate,brand"
 USER_COLUMNS = ["user_id", "age", "sex", "user_lv_cd", "user_reg_tm"]
@@ -70,6 +71,31 @@ def test_merged_profiles_match_a_brute_force_merge(spark, awkward_shop):
     assert rows_of(loading.merge_user_profiles(spark, awkward_shop)) == expected
 
 
+def test_the_training_set_of_the_files_is_that_of_a_shop_holding_their_latest_lines(spark, awkward_shop, tmp_path):
+    def sql_rows(statement: str, folder: str = awkward_shop) -> list[tuple]:
+        return sorted((tuple(row.values()) for row in run_sql(statement, folder).to_pylist()), key=lambda row: row[:2])
+
+    only_reviews = write_shop(tmp_path / "reviews", review_export=table_rows(awkward_shop, "review_export"))
+    equivalent = write_shop(
+        tmp_path / "shop",
+        action_log=[(*row[2:], row[0]) for row in sql_rows(loading_sql.LOAD_ACTION_FILES)],
+        user_accounts={row[2]: row[2:] for row in parse_users_by_brute_force(awkward_shop)}.values(),
+        product_catalog={row[2]: row[2:] for row in sql_rows(loading_sql.CSV_SCAN)}.values(),
+        review_snapshots=sql_rows(loading_sql.MERGE_REVIEW_FILES, only_reviews),
+    )
+    expected = run_sql(tables_sql.FULL_PAIR_TRAINING_SET, equivalent)
+    assert expected.num_rows > 0
+    assert_same_table(loading.training_set_from_files(spark, awkward_shop), expected)
+
+
+def test_extra_columns_are_ignored_only_on_request(spark):
+    files = {"a.csv": ["size,brand,colour,sku_id", "XL,7,red,1", "7,2"], "b.csv": ["sku_id,brand,brand", "3,7,8"]}
+    lines = frame(spark, "product_export", lines_of(files))
+    assert rows_of(csv.valid_rows(csv.parse_lines(lines, csv.PRODUCT_FILES))) == []
+    lenient = replace(csv.PRODUCT_FILES, extra_columns=True)
+    assert rows_of(csv.valid_rows(csv.parse_lines(lines, lenient))) == [("a.csv", 2, 1, 7)]
+
+
 def test_the_quarantine_says_where_why_and_what(spark):
     header = ",".join(USER_COLUMNS).encode()
     files = {

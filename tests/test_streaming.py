@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from clickloom import Settings
 from clickloom.operators.timelines import user_sessions
 from clickloom.queries import streams_sql
 from clickloom.queries.standard import LABEL_WINDOW
@@ -46,7 +47,8 @@ JOBS = {
 def deliver(shop: Shop, table: str, rows) -> None:
     folder = Path(shop.path(table))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(rows, folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def run_with_crashes(kind, spark, awkward_shop: str, folder: Path):
@@ -98,6 +100,24 @@ def test_a_late_action_unites_two_sessions_and_only_changes_are_written(spark, s
     assert store.read(activity.UserSessions.name, "0000000001").count() == 2
 
 
+def test_a_running_job_revises_its_verdict_when_a_purchase_arrives(spark, store, tmp_path):
+    def verdicts_after(*rows) -> list[str]:
+        deliver(landing, "action_log", arrow_table(SCHEMAS["action_log"], rows))
+        query.processAllAvailable()
+        return [row.verdict for row in job.result().collect()]
+
+    landing = Shop(spark, tmp_path / "landing")
+    Path(landing.path("action_log")).mkdir(parents=True)
+    job = activity.OutlierWatch(store, Settings(user_row_limit=2))
+    query = job.start(table_stream(landing, "action_log"), processingTime="100 milliseconds")
+    try:
+        assert verdicts_after(action(1, 1, "04-08"), action(1, 1, "04-08")) == ["spared_new"]
+        assert verdicts_after(action(1, 1, "04-01")) == ["dropped"]
+        assert verdicts_after(action(1, 1, "04-09", 4)) == ["cleared"]
+    finally:
+        query.stop()
+
+
 def test_csv_files_are_ingested_once_as_they_arrive(spark, store, tmp_path):
     def arrive(name: str, content: bytes) -> FileIngest:
         (tmp_path / "inbox").mkdir(exist_ok=True)

@@ -8,7 +8,6 @@ import pytest
 from clickloom import DateWindow
 from clickloom.models.inputs import pair_examples, user_examples
 from clickloom.operators.cleaning import point_in_time_windows
-from clickloom.operators.counts import pair_counts
 from clickloom.plans import features
 from clickloom.plans.backfill import backfill
 from clickloom.queries import tables_sql
@@ -44,7 +43,7 @@ def test_all_118_stored_user_features_match_their_sql(built, awkward_shop):
 def test_finished_feature_tables_are_reused_after_a_stop(built):
     rewritten = {folder.split("/")[-3] for folder in built.obsolete()}
     assert "sku_features" in rewritten
-    assert not rewritten & {"pair_measures", "user_features", "candidate_pair_features"}
+    assert not rewritten & {"outliers", "pair_measures", "user_features", "candidate_pair_features"}
 
 
 @pytest.mark.parametrize(
@@ -87,18 +86,18 @@ def test_inputs_are_checked_before_any_work(spark, store, tmp_path):
 
 def test_a_backfill_computes_only_missing_and_half_written_windows(spark, store, tmp_path):
     def fill(windows: list[DateWindow]) -> list[DateWindow]:
-        return backfill(shop, store, "counts", lambda actions, _: pair_counts(actions), windows)
+        return backfill(shop, store, "pair_counts", windows)
 
     log = [action(1, 1, f"04-0{day}") for day in (1, 2, 2, 3, 3, 3)]
     shop = Shop(spark, write_shop(tmp_path / "shop", action_log=log))
     days = DateWindow.parse("2016-04-03", "2016-04-04").series(3, 1)
     assert fill(days[:1]) == days[:1]
-    untouched = store.location("counts", days[0].label)
-    with failing_once(store, "counts"):
+    untouched = store.location("pair_counts", days[0].label)
+    with failing_once(store, "pair_counts"):
         fill(days[:2])
 
     assert fill(days) == days[1:]
     assert fill(days) == []
-    assert store.location("counts", days[0].label) == untouched
-    counts = store.read_windows("counts").selectExpr("day(window_start)", "action_1")
+    assert store.location("pair_counts", days[0].label) == untouched
+    counts = store.read_windows("pair_counts").selectExpr("day(window_start)", "action_1")
     assert rows_of(counts) == [(1, 1), (2, 2), (3, 3)]
