@@ -20,6 +20,9 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     that was just aggregated by the same keys would skip its shuffle and so pin each hot key to a single task.
     Null-safe equality hashes differently from the aggregate, which gives the lookup a shuffle of its own. It also
     adds no `IS NOT NULL` filters, so branches that start from one aggregate keep sharing its exchange.
+
+    Two such joins on the same keys would again share their partitioning. So combine the lookups of one key with
+    plain joins, and attach them once.
     """
     aliases = {key: f"lookup_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())

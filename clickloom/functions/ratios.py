@@ -11,7 +11,7 @@ STATISTICS = {"avg": "avg", "mean": "avg", "min": "min", "max": "max", "std": "s
 
 def share(part: str, whole: str) -> str:
     """`part` over `whole`, null if the whole is zero."""
-    return f"IF({whole} = 0, NULL, ({part}) / ({whole}))"
+    return f"try_divide({part}, {whole})"
 
 
 def conversion(purchases: str, steps: str) -> str:

@@ -59,7 +59,9 @@ def pair_features(
     """One row per active pair, or per active pair in `catalog`. `measures` is read four times and should be stored."""
     features = reduce(or_, _pair_families(window, settings).values())
     skus = aggregate(measures, SKU, features.per_sku)
-    rows = attach(measures, skus if catalog is None else products.in_catalog(skus, catalog), SKU, "inner")
+    if catalog is not None:
+        skus = skus.join(products.catalog_skus(catalog), "sku_id")
+    rows = attach(measures, skus, SKU, "inner")
     rows = attach(relative.with_attention(rows, measures), aggregate(measures, USER, features.per_user), USER)
     return project(rows, PAIR, features.columns)
 

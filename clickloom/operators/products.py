@@ -13,9 +13,14 @@ from clickloom.settings import DEFAULTS, Settings
 REVIEW_MEASURES = ("has_bad_comment", "bad_comment_rate", "comment_num")
 
 
+def catalog_skus(catalog: DataFrame) -> DataFrame:
+    """Each catalogue product once, for a plain join with another table of one row per product."""
+    return catalog.selectExpr(*SKU).distinct()
+
+
 def in_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows whose product is in the catalogue, each once however often the product is listed."""
-    return attach(rows, catalog.selectExpr(*SKU).distinct(), SKU, "left_semi")
+    return attach(rows, catalog_skus(catalog), SKU, "left_semi")
 
 
 def sku_brand_sales(log: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,6 +11,7 @@ RECOMMENDED_CONF = {
     # Best sellers and resellers make single join keys huge; adaptive execution splits their partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A join whose lookup partitions turn out small hashes them instead of sorting the wide rows on the other side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # An action takes only a few bytes of Parquet, so even a megabyte is worth a task.

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from clickloom.distributed.scratch import materialize
-from clickloom.operators import gaps, recency, relative, rhythm
+from clickloom.operators import feature_tables, gaps, recency, relative, rhythm
 from clickloom.plans.clean_log import CleanLog
 from clickloom.queries import browsing, features
 from clickloom.queries.standard import FEATURE_WINDOW
@@ -16,6 +16,7 @@ from tests.support import data_dir
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 KILOBYTES_ARE_LARGE = NOTHING_IS_SMALL | {
     "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
@@ -38,6 +39,7 @@ def skewed_actions(spark):
             "1 AS action_type",
             "8 AS cate",
             "1L AS brand",
+            "0 AS model_id",
         )
     )
 
@@ -60,6 +62,14 @@ def test_every_join_splits_its_hot_key(spark, skewed_actions, operator, joins):
     assert plan.count("Join") == plan.count("Join(skew=true)") == joins
 
 
+def test_the_wide_pair_table_splits_the_hot_keys_of_its_three_lookups(spark, skewed_actions):
+    with configured(spark, KILOBYTES_ARE_LARGE):
+        measures = materialize(feature_tables.pair_measures(skewed_actions, FEATURE_WINDOW))
+        catalog = skewed_actions.select("sku_id", "brand")
+        plan = executed_plan(feature_tables.pair_features(measures, FEATURE_WINDOW, catalog=catalog))
+    assert plan.count("Join(skew=true)") == 3
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
