@@ -137,8 +137,7 @@ def _score_tuned(args: argparse.Namespace, store: TableStore) -> DataFrame:
 @_job("extract", "--data", "--window")
 def _extract(args: argparse.Namespace, store: TableStore) -> DataFrame:
     """Store the clean log, unless it is current, and a window's extract of it."""
-    shop = _shop(args, store)
-    return CleanLog(store, shop.log, shop.fingerprint("action_log"), args.settings).extract(args.window)
+    return CleanLog(_shop(args, store), store, args.settings).extract(args.window)
 
 
 @_job("merge-months", "--data")

@@ -12,15 +12,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from clickloom.distributed.joins import attach
-from clickloom.functions.actions import PAIR, SKU, USER
+from clickloom.functions.actions import PAIR, SKU, USER, per_type
 from clickloom.functions.columns import Expressions, aggregate, only_if, project, unchanged
 from clickloom.operators import counts, decay, gaps, products, profiles, recency, relative, rhythm
 from clickloom.operators.pairs import PairFeatures
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.windows import DateWindow
 
-_COUNT = "sum(action_{t})"
-_TARGET_COUNT = "sum(target_{t})"
+# Shares and rates are projected from these totals. Inside the aggregate, they would make its generated code too
+# long for the JVM to compile.
+_COUNT, _TARGET_COUNT = "action_{t}", "target_{t}"
+_TOTALS = per_type(_COUNT, f"sum({_COUNT})") | per_type(_TARGET_COUNT, f"sum(IF(in_target, {_TARGET_COUNT}, NULL))")
 
 
 class Feature(NamedTuple):
@@ -60,7 +62,7 @@ def pair_features(
     features = reduce(or_, _pair_families(window, settings).values())
     skus = aggregate(measures, SKU, features.per_sku)
     if catalog is not None:
-        skus = skus.join(products.catalog_skus(catalog), "sku_id")
+        skus = skus.join(products.catalog_skus(catalog), "sku_id", "left_semi")
     rows = attach(measures, skus, SKU, "inner")
     rows = attach(relative.with_attention(rows, measures), aggregate(measures, USER, features.per_user), USER)
     return project(rows, PAIR, features.columns)
@@ -71,8 +73,7 @@ def user_features(
 ) -> DataFrame:
     """One row per active user, with or without an account."""
     family = _user_families(window, settings)
-    over_pairs = family["funnel"] | family["category_funnel"] | family["decay"] | family["breadth"]
-    table = aggregate(measures, USER, over_pairs)
+    table = aggregate(measures, USER, _TOTALS | family["decay"] | family["breadth"])
     # Every side has one row per user, and all but the profiles are already partitioned by user.
     for side in (
         aggregate(actions, USER, family["hours"] | family["weekdays"] | family["purchase_times"]),
@@ -81,7 +82,8 @@ def user_features(
         profiles.user_profile(accounts, window.end),
     ):
         table = table.join(side, "user_id", "left")
-    return table.selectExpr(*USER, *reduce(or_, family.values()))
+    breadth = only_if("brand_count IS NOT NULL", unchanged(*family["breadth"]))
+    return project(table, USER, _in_order(family) | family["funnel"] | family["category_funnel"] | breadth)
 
 
 def sku_features(
@@ -97,24 +99,28 @@ def sku_features(
     family = _sku_families(settings)
     table = products.sku_brand_sales(history, catalog.distinct(), settings)
     for side in (
-        aggregate(measures, SKU, family["action_mix"] | family["conversion"] | family["decay"] | family["audience"]),
+        aggregate(measures, SKU, _TOTALS | family["decay"] | family["audience"]),
         rhythm.sku_peak_day(actions, window, settings),
         products.latest_reviews(reviews, window.end, settings),
     ):
         table = table.join(side, "sku_id", "left")
-    return table.selectExpr(*SKU, *reduce(or_, family.values()))
+    return project(table, SKU, _in_order(family) | family["action_mix"] | family["conversion"])
+
+
+def _in_order(families: dict[str, Expressions]) -> Expressions:
+    return unchanged(*reduce(or_, families.values()))
 
 
 def _user_families(window: DateWindow, settings: Settings) -> dict[str, Expressions]:
     return {
         "profile": profiles.profile_columns(window.end),
         "funnel": counts.user_funnel_columns(_COUNT),
-        "category_funnel": only_if("max(in_target)", counts.user_funnel_columns(_TARGET_COUNT, "_cate")),
+        "category_funnel": counts.user_funnel_columns(_TARGET_COUNT, "_cate"),
         "hours": rhythm.HOUR_SHARES,
         "weekdays": rhythm.WEEKDAY_SHARES,
         "decay": decay.decayed_total_columns(USER),
         "purchase_times": recency.purchase_time_columns(window),
-        "breadth": only_if("max(branded)", relative.BREADTH_STATISTICS),
+        "breadth": relative.BREADTH_STATISTICS,
         "brands": relative.BRAND_STATISTICS,
         "peaks": rhythm.peak_columns(USER, settings),
     }

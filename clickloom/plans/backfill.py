@@ -1,7 +1,6 @@
 """Jobs that fill a table for a series of windows."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
 from datetime import date
 from functools import partial, reduce
 
@@ -16,6 +15,7 @@ from clickloom.operators.cleaning import outliers_by_cutoff
 from clickloom.operators.families import FAMILIES
 from clickloom.operators.products import in_catalog
 from clickloom.plans.clean_log import stored_outliers
+from clickloom.plans.stamps import stamp_of
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.shop import ShopTables
 from clickloom.sources.store import TableStore
@@ -32,7 +32,7 @@ def backfill(
     The log is judged once for all windows. Returns the windows that had to be computed.
     """
     family = FAMILIES[name]
-    stamp = {"source": shop.fingerprint("action_log"), "settings": asdict(settings)}
+    stamp = stamp_of(shop, settings)
     missing = _missing(store, name, windows, stamp)
     if not missing:
         return []
@@ -54,8 +54,7 @@ def rolling_training_windows(
     windows overlap, so the log is first reduced to one row per pair and stretch between two window boundaries;
     each window then adds up its stretches.
     """
-    source = shop.fingerprint("action_log", "product_catalog")
-    stamp = {"source": source, "settings": asdict(settings), "label_days": label_days}
+    stamp = stamp_of(shop, settings, ("action_log", "product_catalog"), label_days=label_days)
     missing = _missing(store, ROLLING_TABLE, windows, stamp)
     if missing:
         boundaries = {day for w in missing for day in (w.start, w.end, w.following(label_days).end)}

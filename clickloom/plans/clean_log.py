@@ -5,7 +5,6 @@ roughly in order of time, a task writes to a few partitions without the log bein
 """
 
 from collections.abc import Mapping
-from dataclasses import asdict
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,15 +12,8 @@ from pyspark.sql import functions as F
 
 from clickloom.distributed.joins import fits_broadcast
 from clickloom.functions.columns import aggregate, project
-from clickloom.operators.cleaning import (
-    ENTITY,
-    MERGED_TALLY,
-    Outliers,
-    clean_log,
-    dropped,
-    entity_tallies,
-    known_before,
-)
+from clickloom.operators.cleaning import ENTITY, MERGED_TALLY, Outliers, dropped, entity_tallies, known_before
+from clickloom.plans.stamps import stamp_of
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.shop import ACTION_COLUMNS, ShopTables
 from clickloom.sources.store import WHOLE, TableStore, numbered_part
@@ -38,7 +30,7 @@ def stored_outliers(
     Finding them takes a pass over all history, so they are stored as `outliers` and shared by the jobs of a store.
     """
     part = WHOLE if as_of is None else as_of.isoformat()
-    stamp = {"source": shop.fingerprint("action_log"), "settings": asdict(settings)}
+    stamp = stamp_of(shop, settings)
     entities = store.ensure(
         "outliers", lambda: dropped(entity_tallies(known_before(shop.log, as_of)), settings), part, stamp=stamp
     )
@@ -46,17 +38,13 @@ def stored_outliers(
 
 
 class CleanLog:
-    """The stored clean form of `log`, built when first needed.
+    """A shop's stored clean log, built when first needed and reused while the log and the settings stay the same."""
 
-    `source` describes the state of the log, for instance as `Shop.fingerprint` does. Stored tables are reused for
-    as long as it and the settings stay the same.
-    """
-
-    def __init__(self, store: TableStore, log: DataFrame, source: Mapping, settings: Settings = DEFAULTS) -> None:
+    def __init__(self, shop: ShopTables, store: TableStore, settings: Settings = DEFAULTS) -> None:
+        self._shop = shop
         self._store = store
-        self._log = log
         self._settings = settings
-        self._stamp = {"source": source, "settings": asdict(settings)}
+        self._stamp = stamp_of(shop, settings)
 
     def rows(self) -> DataFrame:
         """Every clean row, with the log's columns."""
@@ -73,7 +61,8 @@ class CleanLog:
 
     def _table(self) -> DataFrame:
         def build() -> DataFrame:
-            return project(clean_log(self._log, self._settings), ["*"], _WEEK)
+            outliers = stored_outliers(self._shop, self._store, self._settings)
+            return project(outliers.removed_from(self._shop.log), ["*"], _WEEK)
 
         return self._store.ensure("clean_log", build, stamp=self._stamp, partition_by=list(_WEEK))
 

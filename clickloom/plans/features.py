@@ -1,7 +1,7 @@
 """The stored feature tables of one observation window, and the training and scoring sets made from them."""
 
 from collections.abc import Callable
-from dataclasses import asdict
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from clickloom.operators import feature_tables
 from clickloom.operators.cleaning import known_before
 from clickloom.operators.labels import purchase_labels, with_labels
 from clickloom.plans.clean_log import stored_outliers
+from clickloom.plans.stamps import stamp_of
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.shop import FEATURE_INPUTS, SchemaMismatch, ShopTables
 from clickloom.sources.store import TableStore
@@ -66,14 +67,14 @@ class WindowFeatures:
 
     def skus(self) -> DataFrame:
         """`sku_features`: one row per catalogue product."""
-        shop = self._shop
-        history = known_before(shop.log, self._as_of)
-        return self._stored(
-            "sku_features",
-            lambda: feature_tables.sku_features(
+
+        def build() -> DataFrame:
+            shop, history = self._shop, known_before(self._shop.log, self._as_of)
+            return feature_tables.sku_features(
                 self._actions(), self._measures(), history, shop.catalog, shop.reviews, self._window, self._settings
-            ),
-        )
+            )
+
+        return self._stored("sku_features", build)
 
     def pairs(self) -> DataFrame:
         """`pair_features`: one row per active pair."""
@@ -117,8 +118,14 @@ class WindowFeatures:
         return self._store.ensure(name, build, self._window.label, stamp=self._stamp(name))
 
     def _stamp(self, name: str) -> dict:
-        source = self._shop.fingerprint(*_INPUTS[name])
-        return {"source": source, "settings": asdict(self._settings), "as_of": self._as_of}
+        return stamp_of(self._shop, self._settings, _INPUTS[name], as_of=self._as_of)
+
+
+def stored_labels(shop: ShopTables, store: TableStore, label_window: DateWindow) -> DataFrame:
+    """The positive labels of a window, stored as `purchase_labels`."""
+    stamp = shop.fingerprint("action_log", "product_catalog")
+    build = partial(purchase_labels, shop.log, shop.catalog, label_window)
+    return store.ensure("purchase_labels", build, label_window.label, stamp=stamp)
 
 
 def pair_training_set(
@@ -131,7 +138,7 @@ def pair_training_set(
     """
     _check_order(window, label_window)
     shop.check(*FEATURE_INPUTS)
-    positives = store.save("purchase_labels", purchase_labels(shop.log, shop.catalog, label_window), label_window.label)
+    positives = stored_labels(shop, store, label_window)
     table = WindowFeatures(shop, store, window, settings).candidates(positives)
     _check_columns(table.columns, [*_candidate_columns(settings), "label"])
     return store.save(PAIR_TRAINING_SET, table, window.label, stamp={"label_window": label_window.label})
@@ -143,7 +150,7 @@ def user_training_set(
     """Store and return all 118 features of each active user, labelled by a purchase of any catalogue product."""
     _check_order(window, label_window)
     shop.check("action_log", "user_accounts", "product_catalog")
-    positives = purchase_labels(shop.log, shop.catalog, label_window)
+    positives = stored_labels(shop, store, label_window)
     table = with_labels(WindowFeatures(shop, store, window, settings).users(), positives, USER)
     return store.save(USER_TRAINING_SET, table, window.label, stamp={"label_window": label_window.label})
 

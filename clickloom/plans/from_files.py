@@ -1,14 +1,13 @@
 """Jobs that run all the way from delivered CSV files to a stored result."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame
 
 from clickloom.operators.counts import pair_counts
-from clickloom.operators.labels import purchase_labels
 from clickloom.operators.relative import shares_and_ranks
 from clickloom.plans.clean_log import CleanLog
 from clickloom.plans.deliveries import load_shop
+from clickloom.plans.features import stored_labels
+from clickloom.plans.stamps import stamp_of
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.store import TableStore
 from clickloom.windows import DateWindow
@@ -19,7 +18,7 @@ def labels_from_files(
 ) -> DataFrame:
     """Load action and product files, and store the positive labels of `label_window` as `purchase_labels`."""
     shop = load_shop(store, {"action_log": action_lines, "product_catalog": product_lines})
-    return store.save("purchase_labels", purchase_labels(shop.log, shop.catalog, label_window), label_window.label)
+    return stored_labels(shop, store, label_window)
 
 
 def pair_ranks_from_files(
@@ -31,11 +30,10 @@ def pair_ranks_from_files(
     last stage that was finished; new files or settings make all stages after the load run again.
     """
     shop = load_shop(store, {"action_log": action_lines})
-    source = shop.fingerprint("action_log")
-    stamp = {"source": source, "settings": asdict(settings)}
+    stamp = stamp_of(shop, settings)
 
     def counts() -> DataFrame:
-        return pair_counts(CleanLog(store, shop.log, source, settings).extract(window))
+        return pair_counts(CleanLog(shop, store, settings).extract(window))
 
     def ranks() -> DataFrame:
         return shares_and_ranks(store.ensure("pair_counts", counts, window.label, stamp=stamp))

@@ -129,7 +129,7 @@ def pair_scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clean_log(spark: SparkSession, data_dir: str) -> CleanLog:
     shop = Shop(spark, data_dir)
-    return CleanLog(TableStore.of_session(spark, key=shop.folder), shop.log, shop.fingerprint("action_log"))
+    return CleanLog(shop, TableStore.of_session(spark, key=shop.folder))
 
 
 def _window_features(spark: SparkSession, data_dir: str) -> features.WindowFeatures:

@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.files.openCostInBytes": "1m",
     # A feature job runs a few hundred distinct code fragments, most of them more than once.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM does not compile longer methods, so stages with very wide rows are better off without fusing.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # No job adds jars to a session, so all sessions can share one class loader and its compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -24,6 +24,7 @@ class DeliveredShop(ShopTables):
     """
 
     def __init__(self, store: TableStore) -> None:
+        super().__init__()
         self._store = store
 
     def read(self, table: str) -> DataFrame:
@@ -34,10 +35,10 @@ class DeliveredShop(ShopTables):
 
     def check(self, *tables: str) -> None:
         """Loading has checked every line, so what can still be wrong is that a kind of file was never loaded."""
-        missing = [table for table, loads in self.fingerprint(*tables).items() if not loads]
+        missing = [table for table in tables if not self.state(table)]
         if missing:
             raise FileNotFoundError(f"no files have been loaded into {self._store.root} for {', '.join(missing)}")
 
-    def fingerprint(self, *tables: str) -> dict[str, str]:
-        """The latest load of each table; loads are only ever appended."""
-        return {table: max(self._store.parts(LAYOUTS[table].table), default="") for table in tables}
+    def state(self, table: str) -> str:
+        """The table's latest load; loads are only ever appended."""
+        return max(self._store.parts(LAYOUTS[table].table), default="")

@@ -1,7 +1,6 @@
 """The shop's input tables and their declared schemas."""
 
 from abc import ABC, abstractmethod
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +49,15 @@ class SchemaMismatch(ValueError):
 
 
 class ShopTables(ABC):
-    """The four tables that features are computed from, wherever they are kept."""
+    """The four tables that features are computed from, wherever they are kept.
+
+    An instance lists each table's files once, so that all stages of a job see the same rows. Make a new one to see
+    later changes.
+    """
+
+    def __init__(self) -> None:
+        self._listed: dict[str, DataFrame] = {}
+        self._states: dict[str, str] = {}
 
     @abstractmethod
     def read(self, table: str) -> DataFrame:
@@ -61,34 +68,48 @@ class ShopTables(ABC):
         """Raise an error, before any work is done, if one of the tables cannot be read as declared."""
 
     @abstractmethod
+    def state(self, table: str) -> str:
+        """Text that changes when the table does."""
+
     def fingerprint(self, *tables: str) -> dict[str, str]:
-        """The state of some tables, for noticing that a stored result is out of date."""
+        """The state of some tables, by which a stored result is known to be current. Ask for it before the rows."""
+        for table in tables:
+            if table not in self._states:
+                self._states[table] = self.state(table)
+                # Files listed earlier could lack rows that this state already covers.
+                self._listed.pop(table, None)
+        return {table: self._states[table] for table in tables}
 
-    @cached_property
+    @property
     def log(self) -> DataFrame:
         """The raw action log: repeated, late and crawler rows included."""
-        return self.read("action_log")
+        return self._rows("action_log")
 
-    @cached_property
+    @property
     def accounts(self) -> DataFrame:
         """One row per user account."""
-        return self.read("user_accounts")
+        return self._rows("user_accounts")
 
-    @cached_property
+    @property
     def catalog(self) -> DataFrame:
         """The products whose purchases are predicted. A product may be listed more than once."""
-        return self.read("product_catalog")
+        return self._rows("product_catalog")
 
-    @cached_property
+    @property
     def reviews(self) -> DataFrame:
         """Review totals per product and snapshot day. A snapshot may be listed more than once."""
-        return self.read("review_snapshots")
+        return self._rows("review_snapshots")
+
+    def _rows(self, table: str) -> DataFrame:
+        rows = self._listed.get(table)
+        return self._listed.setdefault(table, self.read(table)) if rows is None else rows
 
 
 class Shop(ShopTables):
     """A folder with the shop's tables, each a Parquet file or folder named `<table>.parquet`."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__()
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
@@ -112,6 +133,5 @@ class Shop(ShopTables):
         if problems:
             raise SchemaMismatch("; ".join(problems))
 
-    def fingerprint(self, *tables: str) -> dict[str, str]:
-        files = FileSystem(self.spark, self.folder)
-        return {table: files.fingerprint(self.path(table)) for table in tables}
+    def state(self, table: str) -> str:
+        return FileSystem(self.spark, self.folder).fingerprint(self.path(table))

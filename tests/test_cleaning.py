@@ -76,8 +76,7 @@ def test_a_later_purchase_cannot_save_a_user_from_point_in_time_cleaning(spark):
 
 def test_the_stored_clean_log_is_reused_until_its_input_or_settings_change(spark, store, tmp_path):
     def run(settings) -> tuple[str, list[int]]:
-        shop = Shop(spark, tmp_path / "shop")
-        rows = CleanLog(store, shop.log, shop.fingerprint("action_log"), settings).rows()
+        rows = CleanLog(Shop(spark, tmp_path / "shop"), store, settings).rows()
         return store.location("clean_log"), users_of(rows)
 
     write_shop(tmp_path / "shop", action_log=LOG)
@@ -87,9 +86,17 @@ def test_the_stored_clean_log_is_reused_until_its_input_or_settings_change(spark
     assert run(DEFAULTS)[1] == [1]
 
 
-def test_extracts_of_adjoining_windows_share_one_clean_log_and_no_row(spark, store):
+def test_rows_listed_before_a_delivery_are_not_stored_as_current(spark, store, tmp_path):
+    shop = Shop(spark, tmp_path / "shop")
+    frame(spark, "action_log", LOG[:1]).write.parquet(shop.path("action_log"))
+    assert shop.log.count() == 1
+    frame(spark, "action_log", LOG[1:]).write.parquet(shop.path("action_log"), mode="append")
+    assert CleanLog(shop, store).rows().count() == len(LOG)
+
+
+def test_extracts_of_adjoining_windows_share_one_clean_log_and_no_row(spark, store, tmp_path):
     log = [action(1, 1, time) for time in ("04-02 23:59:59", "04-03", "04-03 23:59:59", "04-04", "04-11", "04-12")]
-    clean = CleanLog(store, frame(spark, "action_log", log), source={"log": 1})
+    clean = CleanLog(Shop(spark, write_shop(tmp_path / "shop", action_log=log)), store)
     assert rows_of(clean.extract(DateWindow.parse("2016-04-03", "2016-04-04"))) == [row[:-1] for row in log[1:3]]
     assert rows_of(clean.extract(DateWindow.parse("2016-04-04", "2016-04-12"))) == [row[:-1] for row in log[3:5]]
     assert store.obsolete() == []

@@ -101,7 +101,7 @@ def test_top_moves_are_limited_before_their_shuffle(spark):
 
 
 def test_an_extract_prunes_the_clean_logs_weeks(spark, store, monkeypatch):
-    clean = CleanLog(store, Shop(spark, data_dir("sf0.001")).log, source={})
+    clean = CleanLog(Shop(spark, data_dir("sf0.001")), store)
     clean.rows()
     monkeypatch.setattr(store, "save", lambda name, rows, *args, **kwargs: rows)
     plan = executed_plan(clean.extract(FEATURE_WINDOW))
