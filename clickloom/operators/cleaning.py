@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickloom.distributed.bloom import BloomFilter
 from clickloom.distributed.joins import append_by_name, fits_broadcast
-from clickloom.distributed.scratch import materialize, materialize_sized
+from clickloom.distributed.scratch import materialize_sized
 from clickloom.functions.actions import IS_PURCHASE, count_where
 from clickloom.functions.columns import aggregate, project, unchanged
 from clickloom.functions.times import midnight
@@ -75,9 +75,8 @@ class Outliers:
         return cleared.union(self._joined(suspects, "left_anti"))
 
     def clean(self, log: DataFrame, window: DateWindow) -> DataFrame:
-        """A window of the log without outliers, in a form that is cheap to scan several times."""
-        actions = self.removed_from(log.where(window.holds()))
-        return actions if self.broadcast else materialize(actions)
+        """A window of the log without outliers."""
+        return self.removed_from(log.where(window.holds()))
 
     def flagged_in(self, rows: DataFrame, flag: str) -> DataFrame:
         """All rows, with a boolean column `flag` that says whether their user or product is on the list."""

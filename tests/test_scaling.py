@@ -4,14 +4,18 @@ import re
 
 import pytest
 
+from clickloom import Settings
+from clickloom.distributed.joins import BROADCAST_SETTING
+from clickloom.distributed.ordering import numbered
 from clickloom.distributed.scratch import materialize
 from clickloom.operators import feature_tables, gaps, recency, relative, rhythm
+from clickloom.operators.cleaning import clean_log
 from clickloom.plans.clean_log import CleanLog
 from clickloom.queries import browsing, features
 from clickloom.queries.standard import FEATURE_WINDOW
 from clickloom.session import configured
 from clickloom.sources.shop import Shop
-from tests.support import data_dir
+from tests.support import data_dir, rows_of
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 KILOBYTES_ARE_LARGE = NOTHING_IS_SMALL | {
@@ -96,6 +100,23 @@ def test_a_feature_scans_its_window_once_and_cleans_it_without_a_shuffle(spark,
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_a_crawler_on_a_list_too_long_to_broadcast_is_split_too(spark, skewed_actions):
+    with configured(spark, KILOBYTES_ARE_LARGE | {BROADCAST_SETTING: "0"}):
+        clean = clean_log(skewed_actions, Settings(new_user_since=FEATURE_WINDOW.end))
+        assert executed_plan(clean).count("Join(skew=true)") == 2
+        assert clean.count() == 0
+
+
+def test_positions_survive_the_loss_of_all_shuffle_output(spark, skewed_actions):
+    with configured(spark, KILOBYTES_ARE_LARGE):
+        positioned, size = numbered(skewed_actions.select("action_time"), ["action_time"], "position")
+        before = rows_of(positioned)
+        environment = spark.sparkContext._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert rows_of(positioned) == before
+    assert [position for _, position in before] == list(range(1, size + 1))
+
+
 def test_top_moves_are_limited_before_their_shuffle(spark):
     assert re.search("WindowGroupLimit.*Partial", executed_plan(browsing.sku_next_browsed(spark, data_dir("sf0.001"))))
 
