@@ -32,6 +32,7 @@ def user_rhythm_clusters(
 
     summary = {"users": "count(*)"} | {share: f"avg({share})" for share in HOUR_SHARES}
     means = store.save("rhythm_clusters", aggregate(assigned, ["cluster_id"], summary), window.label)
+    # There are at most `clusters` of them, whatever the number of users.
     centres = F.broadcast(project(means, ["cluster_id"], {"centre": profile}))
     squares = " + ".join(f"pow({share} - centre[{hour}], 2)" for hour, share in enumerate(HOUR_SHARES))
     located = assigned.join(centres, "cluster_id")

@@ -84,7 +84,7 @@ def brand_funnel_rollup(actions: DataFrame) -> DataFrame:
     per_user = aggregate(finest.selectExpr(grains, *USER, *sums), [*group, *USER], sums | {"visitor": "1"})
     # A row of zeros keeps the grand total in the report of a window without actions.
     zeros = {"grain": "'total'", "visitor": "0"} | dict.fromkeys(sums, "0L")
-    nobody = project(actions.sparkSession.range(1), [], zeros)
+    nobody = project(actions.sparkSession.range(1, numPartitions=1), [], zeros)
     people = {"visitors": "sum(visitor)", "buyers": count_where(f"action_{PURCHASE} > 0")}
     rates = conversions("o2{step}", "sum(action_{t})", (BROWSE, CART_ADD))
     return aggregate(per_user.unionByName(nobody, allowMissingColumns=True), group, sums | people | rates)
