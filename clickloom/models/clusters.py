@@ -24,7 +24,8 @@ def user_rhythm_clusters(
     """
     profile = f"array({', '.join(HOUR_SHARES)})"
     users = materialize(aggregate(actions, USER, {"row_count": "count(*)"} | HOUR_SHARES))
-    if not users.isEmpty():
+    # Spark's k-means fails unless there are at least two different points.
+    if aggregate(users, [], {"varied": f"min({profile}) < max({profile})"}).first().varied:
         vectors = users.withColumn("features", array_to_vector(F.expr(profile)))
         assigned = _k_means(vectors, clusters, seed).transform(vectors)
     else:

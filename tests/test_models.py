@@ -172,6 +172,14 @@ def test_rhythm_clusters_are_tighter_than_the_whole(spark, shop, store):
     assert store.read("rhythm_clusters", FEATURE_WINDOW.label).count() == 5
 
 
+@pytest.mark.parametrize("hours", [["09", "09", "09"], ["09", "09", "21"]], ids=["one profile", "two profiles"])
+def test_fewer_profiles_than_clusters_get_a_cluster_each(spark, store, hours):
+    actions = frame(spark, "action_log", [action(user, 1, f"04-01 {hour}:00") for user, hour in enumerate(hours)])
+    users = user_rhythm_clusters(actions, store, FEATURE_WINDOW).collect()
+    assert [user.distance for user in users] == [0, 0, 0]
+    assert len({user.cluster_id for user in users}) == len(set(hours))
+
+
 def test_recommendations_are_untouched_complete_and_led_by_neighbours(spark):
     touched = {1: [1, 2, 3, 4, 5], 2: [1, 2, 3, 4], 3: [1, 2], 4: [1], 5: [4, 5], 6: [4, 5], 7: [5], 8: [99]}
     log = [action(user, sku, "04-10", 1 if user in (5, 6) else 6) for user, skus in touched.items() for sku in skus]
