@@ -24,8 +24,7 @@ def user_rhythm_clusters(
     """
     profile = f"array({', '.join(HOUR_SHARES)})"
     users = materialize(aggregate(actions, USER, {"row_count": "count(*)"} | HOUR_SHARES))
-    # Spark's k-means fails unless there are at least two different points.
-    if aggregate(users, [], {"varied": f"min({profile}) < max({profile})"}).first().varied:
+    if not users.isEmpty():
         vectors = users.withColumn("features", array_to_vector(F.expr(profile)))
         assigned = _k_means(vectors, clusters, seed).transform(vectors)
     else:
@@ -43,7 +42,8 @@ def user_rhythm_clusters(
 def _k_means(vectors: DataFrame, clusters: int, seed: int) -> KMeansModel:
     """Starting centres are sampled, so where a few profiles dominate there can be too few; then sample again."""
     for attempt in range(_ATTEMPTS):
-        k_means = KMeans(k=clusters, seed=seed + attempt, initSteps=2 + 3 * attempt, tol=5e-3)
+        # The default block solver fails when it starts from fewer than k centres.
+        k_means = KMeans(k=clusters, seed=seed + attempt, initSteps=2 + 3 * attempt, tol=5e-3, solver="row")
         model = k_means.setPredictionCol("cluster_id").fit(vectors)
         if len(model.clusterCenters()) == clusters:
             break
