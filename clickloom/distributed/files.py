@@ -16,6 +16,13 @@ class FileSystem:
         """The paths that match `pattern`, sorted."""
         return sorted(status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or ())
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
+
     def is_folder(self, path: str) -> bool:
         return self._hadoop.getFileStatus(self._path(path)).isDirectory()
 
@@ -39,12 +46,12 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
+    def publish(self, path: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all."""
         draft = self._path(f"{path}.draft")
         stream = self._hadoop.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not self._hadoop.rename(draft, self._path(path)):

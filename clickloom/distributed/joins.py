@@ -1,6 +1,6 @@
 """Joins and merges that stay balanced when one key holds a large part of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from clickloom.functions.columns import aggregate
 
 BROADCAST_SETTING = "spark.clickloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024**2
+SMALLEST_SLICE_BYTES = 4096
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,9 +30,14 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size of the largest written table that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(spark: SparkSession, stored_bytes: int) -> bool:
     """Whether a written table of this size may be sent to every executor."""
-    return stored_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return stored_bytes <= broadcast_limit(spark)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -43,6 +49,17 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(lookup.sparkSession, size) else stored
 
 
+def broadcast_in_slices(lookup: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Compute and measure a lookup with unique `keys`, and deal it into as many broadcasts as its size requires.
+
+    This suits a join whose other side is far cheaper to scan again than to shuffle.
+    """
+    stored, size = materialize_sized(lookup)
+    slices = size // max(broadcast_limit(lookup.sparkSession), SMALLEST_SLICE_BYTES) + 1
+    for number in range(slices):
+        yield F.broadcast(stored.where(F.pmod(F.xxhash64(*keys), F.lit(slices)) == number))
+
+
 def append_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns in any order. Repeated rows stay."""
     return reduce(DataFrame.unionByName, tables)

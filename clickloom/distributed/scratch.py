@@ -43,6 +43,11 @@ def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
     return spark.read.schema(rows.schema).parquet(path), folder.size(path)
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is written there lasts until the application exits."""
+    return _application_folder(spark).new_path()
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Discard what is materialized within a block when it ends, rather than when the application does."""

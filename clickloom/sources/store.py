@@ -155,7 +155,8 @@ class TableStore:
         return f"{prefix}{max(taken, default=0) + 1:06d}-{uuid4().hex[:8]}"
 
     def _finish(self, folder: str, marker: Mapping) -> None:
-        self._files.publish_text(f"{folder}/{_MARKER}", json.dumps({"library": __version__, **marker}, default=str))
+        content = json.dumps({"library": __version__, **marker}, default=str)
+        self._files.publish(f"{folder}/{_MARKER}", content.encode())
         _log.info("stored %s", folder)
 
     def _finished(self, name: str, part: str) -> list[str]:
