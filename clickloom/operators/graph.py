@@ -11,6 +11,7 @@ from clickloom.distributed.scratch import materialize
 from clickloom.functions.columns import aggregate, project
 
 STEPS_PER_CHECK = 8
+PASSES_IN_ID_ORDER = 3
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -70,14 +71,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass renames every node after the first of
     its neighbourhood in a fresh pseudo-random order, which shrinks the graph by a constant factor whatever its
-    shape. A chain of a million nodes thus takes some twenty passes, on ever fewer edges.
+    shape. A chain of a million nodes thus takes some twenty passes, on ever fewer edges. The first passes go by the ids
+    themselves, which collapses a star around its smallest node at once.
     """
     edges = materialize(edges)
     components = edges.selectExpr("source AS node", "source AS component").where("false")
     renamings = []
     while not edges.isEmpty():
         neighbourhoods = edges.selectExpr("explode(array(source, target)) AS node", "source", "target")
-        order = f"xxhash64({len(renamings)}, {{}})".format
+        order = ("{}" if len(renamings) < PASSES_IN_ID_ORDER else f"xxhash64({len(renamings)}, {{}})").format
         first_end = f"IF({order('source')} < {order('target')}, source, target)"
         names = materialize(aggregate(neighbourhoods, ["node"], {"name": f"min_by({first_end}, {order(first_end)})"}))
         renamings.append(names)
