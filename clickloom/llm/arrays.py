@@ -21,8 +21,8 @@ def owners(offsets: np.ndarray) -> np.ndarray:
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of several ranges, end to end."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    integers = (starts + lengths - lengths.cumsum()).repeat(lengths)
+    return integers + np.arange(len(integers))
 
 
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -44,7 +44,7 @@ def opens_run(*keys: np.ndarray) -> np.ndarray:
 
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """The offsets of the runs of equal keys."""
-    return np.append(np.flatnonzero(opens_run(*keys)), len(keys[0]))
+    return np.concatenate([opens_run(*keys), [True]]).nonzero()[0]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

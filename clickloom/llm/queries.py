@@ -6,7 +6,19 @@ Where an operator returns texts or ids, the query returns their digests, which a
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.distributed.scratch import scratch_path
-from clickloom.llm import chunked_bpe, decontamination, sharding, token_files
+from clickloom.llm import (
+    chunked_bpe,
+    decontamination,
+    html_extraction,
+    minhash,
+    quality,
+    secret_scan,
+    sharding,
+    suffix_dedup,
+    token_files,
+    toxicity,
+)
+from clickloom.llm.secret_examples import starter_findings
 from clickloom.llm.tables import read_table
 from clickloom.llm.vocabulary import tokenizer_file
 
@@ -14,6 +26,9 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
+# The quarter of the documents whose toxicity labels are not learnt from, so that they can measure the model.
+HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
+
 
 def seekable_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as token files and read them back: each document's place, length and checksum."""
@@ -31,6 +46,23 @@ def hash_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.selectExpr("doc_id", n_bytes, "shard", "shard_depth", "shard_bytes")
 
 
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes that came before, and a digest of what is left."""
+    deduplicated = suffix_dedup.remove_repeats(read_table(spark, sf_dir, "documents"))
+    return deduplicated.selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds credentials, and a digest of its redacted text. Its source serves as its path."""
+    model = secret_scan.train_secret_model(starter_findings(spark))
+    scanned = secret_scan.scan_secrets(read_table(spark, sf_dir, "documents"), model, path_column="source")
+    return scanned.selectExpr(
+        "doc_id", "n_candidates", "size(secrets) AS n_secrets", "secrets", "sha2(redacted, 256) AS redacted_sha256"
+    )
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of each document's words lie in passages of benchmark items, and of which items."""
     documents, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
@@ -44,6 +76,26 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that stays."""
+    return minhash.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences, by a model that has not seen the `held_out` labels."""
+    documents, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    model = toxicity.train_toxicity_model(documents, labels.where(f"NOT ({HELD_OUT})"))
+    report = toxicity.toxicity_report(documents, model)
+    return report.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted", "sentences")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page, with weights learnt from the pages that mark their content."""
+    pages = read_table(spark, sf_dir, "pages")
+    extracted = html_extraction.extract_main_text(pages, html_extraction.learn_token_weights(pages))
+    return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document: the number of its ids, and digests of them and of the decoded text."""
     documents = read_table(spark, sf_dir, "documents")
@@ -51,3 +103,9 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encoded.selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's basic measures, its quality score, and whether it is kept."""
+    documents, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return quality.quality_report(documents, quality.train_quality_model(documents, labels))

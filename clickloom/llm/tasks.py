@@ -39,9 +39,9 @@ def map_partitions(rows: DataFrame, task: Task, schema: str | StructType) -> Dat
     return rows.mapInArrow(run, fields)
 
 
-def with_text_bytes(documents: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, the latter as UTF-8 bytes and never null."""
-    return documents.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")
+def with_text_bytes(documents: DataFrame, *more: str) -> DataFrame:
+    """Only `doc_id`, `text` as UTF-8 bytes that are never null, and any `more` expressions."""
+    return documents.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text", *more)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
