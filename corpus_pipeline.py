@@ -7,10 +7,11 @@ labels and the benchmark. All stages but the last return the columns that they w
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.distributed.scratch import scratch_path, short_lived_scratch
 from clickloom.llm import chunked_bpe, decontamination, minhash, quality, secret_scan
 from clickloom.llm.queries import WORD_TOKENIZER
 from clickloom.llm.secret_examples import starter_findings
-from clickloom.llm.tables import read_table, staged
+from clickloom.llm.tables import read_table
 from clickloom.llm.vocabulary import tokenizer_file
 
 
@@ -55,5 +56,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the corpus's documents. Each result is written as Parquet, and read by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        path = scratch_path(spark)
+        with short_lived_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
