@@ -19,7 +19,7 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integers of several ranges, end to end."""
     integers = (starts + lengths - lengths.cumsum()).repeat(lengths)
     return integers + np.arange(len(integers))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from clickloom.llm.arrays import mixed, owners, sums, window_hashes
 from clickloom.llm.fitting import Sample, SampleBound, labelled_sample, logistic_loss, minimize, sigmoid
 from clickloom.llm.ngrams import BUCKETS, buckets_of, dense_weights, word_features
+from clickloom.llm.tables import under_aliases
 from clickloom.llm.tasks import map_partitions, small_batches, with_text_bytes
 from clickloom.llm.texts import Texts, Words, opens_character
 
@@ -72,7 +73,7 @@ def fit_quality_model(sample: Sample) -> QualityModel:
         return QualityModel(np.zeros(0, np.int32), np.zeros(0), np.inf)
 
     halves = [judged[0::2], judged[1::2]]
-    texts = [Words.of(Texts.of(sample.texts.to_arrow().take(half))) for half in halves]
+    texts = [Words.of(sample.texts.take(half)) for half in halves]
     fits = [_fit_regression(half_words, sample.labels[half]) for half_words, half in zip(texts, halves)]
     unseen = np.concatenate([fit.logits(half_words) for fit, half_words in zip(reversed(fits), texts)])
     rows = np.concatenate(halves)
@@ -108,13 +109,14 @@ def quality_report(documents: DataFrame, model: QualityModel, threshold: float =
 
 def keep_good_documents(documents: DataFrame, model: QualityModel, threshold: float = KEEP_THRESHOLD) -> DataFrame:
     """The rows, with all their columns, that `quality_report` calls kept. Nothing is shuffled."""
+    rows, alias_of = under_aliases(documents)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in small_batches(batches, "text"):
-            _, _, kept, _ = _verdicts(Words.of(Texts.of(batch["text"])), model, threshold)
+        for batch in small_batches(batches, alias_of["text"]):
+            _, _, kept, _ = _verdicts(Words.of(Texts.of(batch[alias_of["text"]])), model, threshold)
             yield batch.filter(kept).columns
 
-    return map_partitions(documents, keep, documents.schema)
+    return map_partitions(rows, keep, rows.schema).toDF(*documents.columns)
 
 
 def _verdicts(words: Words, model: QualityModel, threshold: float) -> tuple[np.ndarray, ...]:
@@ -162,7 +164,7 @@ class _FeatureMatrix:
         within_text = text_of[:-1] == text_of[1:]
         self._pair_texts = text_of[:-1][within_text]
         # All pairs of a word with itself share a bucket, so that stuttering is recognised in any vocabulary.
-        pairs = window_hashes(words.vocabulary_hashes()[words.codes], 2) * (words.codes[:-1] != words.codes[1:])
+        pairs = window_hashes(words.vocabulary.hashes()[words.codes], 2) * (words.codes[:-1] != words.codes[1:])
         self._pair_buckets = buckets_of(pairs[within_text])
 
     def keep_frequent(self) -> np.ndarray:

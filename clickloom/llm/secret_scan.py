@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.columns import Expressions, computed_once
 from clickloom.llm.forest import fit_forest
-from clickloom.llm.tables import staged
+from clickloom.llm.tables import staged, under_aliases
 
 THRESHOLD = 0.5
 MASK = "[SECRET]"
@@ -43,6 +43,7 @@ _CANDIDATE = "|".join(
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
         r"""(?<=[=:] ?["'])[^\s"']{6,}+""",
         r"""(?<=[=:] ?)(?!//)[^\s"',;@&()]{6,}+""",
+        r"""(?<= is )(?=[A-Za-z]{0,20}+[0-9])[^\s"',;]{6,}+""",
         r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}(?:==?+(?![\w\"']))?",
     ]
 )
@@ -97,8 +98,9 @@ def scan_secrets(
     own_block = _sum(f"slice(widths, i - i % {_BLOCK} + 1, i % {_BLOCK} + 1)")
     start = f"{earlier_blocks} + {own_block} - length(c.value) + 1"
     finding = f"struct({start} AS start, length(c.value) AS length, scores[i] AS score)"
-    return _with_columns(_judged(documents, model, path_column), {"widths": widths, "blocks": blocks}).selectExpr(
-        "document.doc_id",
+    rows, alias_of = _judged(documents, model, path_column)
+    return _with_columns(rows, {"widths": widths, "blocks": blocks}).selectExpr(
+        f"{alias_of['doc_id']} AS doc_id",
         "size(candidates) AS n_candidates",
         f"filter(transform(candidates, (c, i) -> {finding}), found -> found.score >= {threshold}) AS secrets",
         f"{_redacted(threshold)} AS redacted",
@@ -113,25 +115,26 @@ def redact_secrets(
     threshold: float = THRESHOLD,
 ) -> DataFrame:
     """All rows and columns, with `text` redacted as by `scan_secrets`. Where it changes, so does `length_column`."""
-    rows = _with_columns(_judged(documents, model, path_column), {"redacted": _redacted(threshold)})
-    document = F.col("document").withField("text", F.col("redacted"))
+    rows, alias_of = _judged(documents, model, path_column)
+    changes = {alias_of["text"]: F.col("redacted")}
     if length_column:
-        length = F.when(F.expr("redacted <> text"), F.length("redacted"))
-        document = document.withField(length_column, length.otherwise(F.col("document")[length_column]))
-    return rows.select(document.alias("document")).select("document.*")
+        changes[alias_of[length_column]] = F.expr(f"IF(redacted <> text, length(redacted), {alias_of[length_column]})")
+    rows = _with_columns(rows, {"redacted": _redacted(threshold)}).withColumns(changes)
+    return rows.select(rows.columns[: len(documents.columns)]).toDF(*documents.columns)
 
 
-def _judged(documents: DataFrame, model: SecretModel, path_column: str | None) -> DataFrame:
-    """Each row's `text`, its `candidates`, their `scores` and the `gaps` around them. The rest is in `document`."""
-    path = F.coalesce(F.col(path_column).cast("string"), F.lit("")) if path_column else F.lit("")
-    rows = documents.select(F.struct("*").withField("text", F.lit("")).alias("document"), "text", path.alias("path"))
+def _judged(documents: DataFrame, model: SecretModel, path_column: str | None) -> tuple[DataFrame, dict[str, str]]:
+    """The rows `under_aliases`, each with its `text`, its `candidates`, their `scores` and the `gaps` around them."""
+    rows, alias_of = under_aliases(documents)
+    path = f"coalesce(string({alias_of[path_column]}), '')" if path_column else "''"
+    rows = rows.selectExpr("*", f"{alias_of['text']} AS text", f"{path} AS path")
     steps = {
         "matches": f"regexp_extract_all(coalesce(text, ''), {_quoted(_CANDIDATE)}, 0)",
         "gaps": f"IF(size(matches) > 0, split(text, {_quoted(_CANDIDATE)}), array())",
         "candidates": f"transform(matches, (value, i) -> {_candidate('value', 'gaps[i]', 'gaps[i + 1]')})",
         "scores": f"transform(transform(candidates, c -> {_feature_array(model.dictionary)}), x -> {model.forest})",
     }
-    return _with_columns(rows, steps)
+    return _with_columns(rows, steps), alias_of
 
 
 def _with_columns(rows: DataFrame, steps: Expressions) -> DataFrame:

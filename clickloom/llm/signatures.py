@@ -55,7 +55,7 @@ class ShingleSets(NamedTuple):
     def of(cls, texts: Texts, shingle_words: int) -> Self:
         """The sorted 64-bit hashes of each text's shingles. A text with fewer words, but some, is one shingle."""
         words = Words.of(texts.ascii_lower())
-        values = words.vocabulary_hashes()[words.codes]
+        values = words.vocabulary.hashes()[words.codes]
         hashes = window_hashes(values, shingle_words)
         pieces = [
             hashes[start : end - shingle_words + 1]

@@ -30,3 +30,9 @@ def staged(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared checkpoint folder, free the shuffle files that made them, and read them back."""
     with configured(rows.sparkSession, _STAGING_CONF):
         return materialize(rows)
+
+
+def under_aliases(rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The rows with column names that clash with nothing and need no quoting, and each column's new name."""
+    aliases = [f"given_{place}" for place in range(len(rows.columns))]
+    return rows.toDF(*aliases), dict(zip(rows.columns, aliases))

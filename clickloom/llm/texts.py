@@ -8,7 +8,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from clickloom.llm.arrays import offsets_of
+from clickloom.llm.arrays import mixed, offsets_of, ranges
+
+SHORT_BYTES = 64
+_VALUE_BY_PLACE_AND_BYTE = mixed(np.arange(SHORT_BYTES * 256))
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,18 @@ class Texts:
         content, bounds = self.data.tobytes(), self.offsets.tolist()
         return [content[start:end] for start, end in zip(bounds, bounds[1:])]
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each string. Short ones are hashed by tabulation, all at once."""
+        lengths, hashes = np.diff(self.offsets), np.zeros(len(self), np.uint64)
+        filled, places = np.flatnonzero(lengths), ranges(0, lengths) & (SHORT_BYTES - 1)
+        hashes[filled] = np.add.reduceat(_VALUE_BY_PLACE_AND_BYTE.take(places << 8 | self.data), self.offsets[filled])
+        for long in np.flatnonzero(lengths > SHORT_BYTES):
+            hashes[long] = xxhash.xxh3_64_intdigest(self.data[self.offsets[long] : self.offsets[long + 1]])
+        return hashes
+
+    def take(self, chosen: np.ndarray | pa.Array) -> Self:
+        return self.of(self.to_arrow().take(chosen))
+
     def ascii_lower(self) -> Self:
         """With A to Z in lower case, and everything else unchanged."""
         return type(self)(self.data + (self.data - np.uint8(ord("A")) < 26) * np.uint8(32), self.offsets)
@@ -76,7 +91,3 @@ class Words:
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.offsets)
-
-    def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each entry of the vocabulary, which is the same in every batch."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary.to_list()), np.uint64, len(self.vocabulary))
