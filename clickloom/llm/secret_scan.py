@@ -128,10 +128,12 @@ def _judged(documents: DataFrame, model: SecretModel, path_column: str | None) -
     rows, alias_of = under_aliases(documents)
     path = f"coalesce(string({alias_of[path_column]}), '')" if path_column else "''"
     rows = rows.selectExpr("*", f"{alias_of['text']} AS text", f"{path} AS path")
+    # The word before a candidate, such as "Bearer", may be a candidate itself.
+    before = "concat_ws('', get(matches, i - 1), gaps[i])"
     steps = {
         "matches": f"regexp_extract_all(coalesce(text, ''), {_quoted(_CANDIDATE)}, 0)",
         "gaps": f"IF(size(matches) > 0, split(text, {_quoted(_CANDIDATE)}), array())",
-        "candidates": f"transform(matches, (value, i) -> {_candidate('value', 'gaps[i]', 'gaps[i + 1]')})",
+        "candidates": f"transform(matches, (value, i) -> {_candidate('value', before, 'gaps[i + 1]')})",
         "scores": f"transform(transform(candidates, c -> {_feature_array(model.dictionary)}), x -> {model.forest})",
     }
     return _with_columns(rows, steps), alias_of

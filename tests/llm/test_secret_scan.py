@@ -32,6 +32,7 @@ def test_credentials_are_found_in_place_and_look_alikes_left_alone(spark, model)
         ('LOUD!! TOKEN = "{}"!! TEXT!!', hexadecimal(2).upper()),
         ("export SERVICE_API_KEY={}\nnext", random_letters(3)[:32]),
         ("pasted {} by mistake", "AKIA" + random_letters(4).upper()[:16]),
+        ("Authorization: Bearer {}", random_letters(8)[:48]),
         ("use {}.", "ghp_" + random_letters(5)[:36]),
         ("mysql://root:{}@db.example.com/shop", "Vikalu8351"),
         ("{}\n", key_block),
