@@ -2,6 +2,7 @@
 
 import json
 import os
+from array import array
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -12,15 +13,19 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from clickloom.llm.texts import Texts
+from clickloom.llm.arrays import offsets_of, ranges
+from clickloom.llm.texts import SHORT_BYTES, Texts
 
 # Packed ids are little-endian unsigned 32-bit integers, end to end.
 ID_TYPE = np.dtype("<u4")
 
-MAX_REMEMBERED_WORDS = 400_000
-_MAX_REMEMBERED_WORD_BYTES = 64
+_MEMO_SLOTS = 2**22
+_MEMO_IDS = 2**23
+_WORD_ENDS = b"!#$%&*,.:;?"
+_IS_WORD_END = np.isin(np.arange(256), list(_WORD_ENDS))
 
-# Steps of a tokenizer that never look across the gap between a visible character and white space.
+# Steps of a tokenizer that never look across the gap between a visible character and white space, nor
+# across that between a letter and punctuation.
 _WORD_LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -28,7 +33,6 @@ _WORD_LOCAL_NORMALIZERS = (
 )
 _WORD_LOCAL_SPLITTERS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {
         "type": "Split",
@@ -85,16 +89,17 @@ class Vocabulary:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_local = _is_word_local(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
+        self._memo = _WordMemo()
 
     def encode(self, texts: Texts) -> Texts:
         """The packed ids of each text."""
-        words, word_offsets = texts.cut(opens_word(texts.data) & self._word_local)
+        if not self._word_local:
+            return self._ask_library(texts)
+        cuts = opens_word(texts.data)
+        cuts[1:] |= _IS_WORD_END.take(texts.data[1:]) & ((texts.data[:-1] | 0x20) - np.uint8(ord("a")) < 26)
+        words, word_offsets = texts.cut(cuts)
         encoded = words.to_arrow().dictionary_encode()
-        distinct = Texts.of(encoded.dictionary).to_list()
-        known = list(map(self._remembered.get, distinct))
-        ids = [self._learn(word) if found is None else found for word, found in zip(distinct, known)]
-        packed = Texts.of(pa.array(ids, pa.large_binary()).take(encoded.indices))
+        packed = self._encode_distinct(Texts.of(encoded.dictionary)).take(encoded.indices)
         return Texts(packed.data, packed.offsets[word_offsets])
 
     def decode(self, packed: Texts) -> pa.Array:
@@ -113,14 +118,50 @@ class Vocabulary:
     def _tokens(self) -> pa.Array:
         return pa.array(map(self._tokenizer.id_to_token, range(self.largest_id + 1)), pa.string())
 
-    def _learn(self, word: bytes) -> bytes:
-        encoding = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        if len(self._remembered) >= MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        if len(word) <= _MAX_REMEMBERED_WORD_BYTES:
-            self._remembered[word] = ids
-        return ids
+    def _encode_distinct(self, words: Texts) -> Texts:
+        hashes = words.hashes()
+        known, recalled = self._memo.recall(hashes)
+        learnt = self._ask_library(words.take(np.flatnonzero(~known)))
+        self._memo.remember(hashes[~known], learnt)
+        places = np.where(known, np.cumsum(known), len(recalled) + np.cumsum(~known)) - 1
+        return Texts.of(pa.concat_arrays([recalled.to_arrow(), learnt.to_arrow()])).take(places)
+
+    def _ask_library(self, texts: Texts) -> Texts:
+        ids, offsets = array("I"), [0]
+        for text in texts.to_list():
+            ids.fromlist(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+            offsets.append(len(ids))
+        return Texts(np.array(ids, ID_TYPE).view(np.uint8), np.array(offsets) * ID_TYPE.itemsize)
+
+
+class _WordMemo:
+    """The ids of some millions of words in 90 MB: a table with one slot per hash, pointing into a store of ids."""
+
+    def __init__(self) -> None:
+        self._slots = np.zeros(_MEMO_SLOTS, [("hash", np.uint64), ("start", np.int32), ("length", np.uint8)])
+        self._ids = np.zeros(_MEMO_IDS, ID_TYPE)
+        self._used = 0
+
+    def recall(self, hashes: np.ndarray) -> tuple[np.ndarray, Texts]:
+        """Which of the words are known, and the packed ids of those."""
+        slots = self._slots.take(hashes.view(np.int64) & (_MEMO_SLOTS - 1))
+        known = slots["hash"] == hashes
+        starts, lengths = slots["start"][known], slots["length"][known].astype(np.int64)
+        return known, Texts(self._ids[ranges(starts, lengths)].view(np.uint8), offsets_of(lengths) * ID_TYPE.itemsize)
+
+    def remember(self, hashes: np.ndarray, packed: Texts) -> None:
+        """Store the words that are short, in place of any others in their slots. A full store starts afresh."""
+        sizes = np.diff(packed.offsets) // ID_TYPE.itemsize
+        short = np.flatnonzero((sizes <= SHORT_BYTES) & (np.cumsum(sizes) <= _MEMO_IDS))
+        ids = packed.take(short).data.view(ID_TYPE)
+        if self._used + len(ids) > _MEMO_IDS:
+            self._slots[:], self._used = 0, 0
+        entries = np.empty(len(short), self._slots.dtype)
+        entries["hash"], entries["length"] = hashes[short], sizes[short]
+        entries["start"] = self._used + offsets_of(sizes[short])[:-1]
+        self._slots[hashes[short].view(np.int64) & (_MEMO_SLOTS - 1)] = entries
+        self._ids[self._used : self._used + len(ids)] = ids
+        self._used += len(ids)
 
 
 def _is_word_local(definition: dict) -> bool:
@@ -132,8 +173,10 @@ def _is_word_local(definition: dict) -> bool:
         all(step in _WORD_LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
         and any(all(first.get(key) == value for key, value in known.items()) for known in _WORD_LOCAL_SPLITTERS)
         and all(step["type"] == "ByteLevel" for step in later)
-        and not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
-            for token in definition.get("added_tokens", ())
-        )
+        and not any(map(_spans_words, definition.get("added_tokens", ())))
     )
+
+
+def _spans_words(added_token: dict) -> bool:
+    breaks = (character.isspace() or character in _WORD_ENDS.decode() for character in added_token["content"])
+    return added_token["lstrip"] or added_token["rstrip"] or any(breaks)
