@@ -6,25 +6,34 @@ from pyspark.sql import functions as F
 from clickloom.distributed.scratch import materialize
 from clickloom.functions.columns import aggregate, project
 
-# A key sets four bits in one of this many 64-bit words. With ten million keys about 1% of other keys pass too.
-WORDS = 2**21
+# A key sets four bits in one 64-bit word. With four keys to a word, about 0.5% of other keys pass too.
+KEYS_PER_WORD = 4
+# The broadcast never exceeds 512 MiB, which is enough for 268 million keys. Beyond that, more other keys pass.
+MAX_WORDS = 2**26
+_WORDS_PER_ROW = 32
 
 
 class BloomFilter:
-    """The values of the expression `key` in `rows`, summarised in at most `WORDS` rows however many there are."""
+    """The values of the expression `key` in `rows`, summarised in two bytes each."""
 
     def __init__(self, rows: DataFrame, key: str) -> None:
-        placed = project(rows, [], {"bloom_word": _word(key), "bloom_bits": _bits(key)})
-        self._words = materialize(aggregate(placed, ["bloom_word"], {"bloom_bits": "bit_or(bloom_bits)"}))
+        self._size = min(rows.count() // KEYS_PER_WORD + 1, MAX_WORDS)
+        placed = project(rows, [], {"word": self._word(key), "bits": _bits(key)})
+        words = aggregate(placed, ["word"], {"bits": "bit_or(bits)"})
+        grouped = project(words, ["*"], {"bloom_row": f"word div {_WORDS_PER_ROW}"})
+        sparse = aggregate(grouped, ["bloom_row"], {"words": "map_from_entries(collect_list(struct(word, bits)))"})
+        dense = f"transform(sequence(0, {_WORDS_PER_ROW - 1}), i -> words[bloom_row * {_WORDS_PER_ROW} + i])"
+        self._table = materialize(project(sparse, ["bloom_row"], {"bloom_words": dense}))
 
     def test(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """Add the column `name`, which is false only where `key` is certainly not among the values."""
-        probed = rows.join(F.broadcast(self._words), F.expr(f"bloom_word = {_word(key)}"), "left")
-        return project(probed, rows.columns, {name: f"({_bits(key)} & ~coalesce(bloom_bits, 0L)) = 0"})
+        word = self._word(key)
+        probed = rows.join(F.broadcast(self._table), F.expr(f"bloom_row = {word} div {_WORDS_PER_ROW}"), "left")
+        stored_bits = f"coalesce(get(bloom_words, int({word} % {_WORDS_PER_ROW})), 0L)"
+        return project(probed, rows.columns, {name: f"({_bits(key)} & ~{stored_bits}) = 0"})
 
-
-def _word(key: str) -> str:
-    return f"pmod(xxhash64({key}), {WORDS})"
+    def _word(self, key: str) -> str:
+        return f"pmod(xxhash64({key}) & {2**40 - 1}, {self._size})"
 
 
 def _bits(key: str) -> str:

@@ -1,14 +1,19 @@
 """Small metadata operations on any file system that Spark can reach (HDFS, object stores, local disks)."""
 
+from hashlib import sha256
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The application lists this many files itself. More are worth a Spark job.
+FEW_FILES = 500
 
 
 class FileSystem:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -30,14 +35,25 @@ class FileSystem:
         """The bytes in a file or folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 
+    def listing(self, path: str) -> DataFrame:
+        """The `path`, `length` and `modified` time of a data file, or of all those in a folder."""
+        files = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        return files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+
     def fingerprint(self, path: str) -> str:
-        """Text that changes when a file or folder is replaced, or gains or loses files or bytes."""
-        status = self._hadoop.getFileStatus(self._path(path))
-        content = self._hadoop.getContentSummary(status.getPath())
-        return (
-            f"{status.getPath().toString()} modified {status.getModificationTime()}, "
-            f"{content.getFileCount()} files, {content.getLength()} bytes"
-        )
+        """Text that changes when a file, or any file in a folder, is added, removed, renamed or written again."""
+        if self._hadoop.getContentSummary(self._path(path)).getFileCount() > FEW_FILES:
+            digest = self.listing(path).selectExpr("hex(bit_xor(xxhash64(*)))").first()[0]
+        else:
+            files, pending = [], [self._hadoop.getFileStatus(self._path(path))]
+            while pending:
+                status = pending.pop()
+                if status.isDirectory():
+                    pending += self._hadoop.listStatus(status.getPath())
+                else:
+                    files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+            digest = sha256(repr(sorted(files)).encode()).hexdigest()
+        return f"{self.qualified(path)} {digest}"
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
@@ -64,11 +80,19 @@ class ScratchFolder(FileSystem):
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, parent)
         self._own_folder = f"{parent}/clickloom-scratch-{uuid4().hex}"
+        self._issued: set[str] = set()
         self._hadoop.mkdirs(self._path(self._own_folder))
         self._hadoop.deleteOnExit(self._path(self._own_folder))
 
     def new_path(self) -> str:
-        return f"{self._own_folder}/{uuid4().hex}"
+        path = f"{self._own_folder}/{uuid4().hex}"
+        self._issued.add(path)
+        return path
+
+    def discard_entry(self, path: str) -> None:
+        """Remove what was written at a `new_path` of this folder. Any other path is refused."""
+        self._issued.remove(path)
+        self._hadoop.delete(self._path(path), True)
 
     def discard(self) -> None:
         self._hadoop.delete(self._path(self._own_folder), True)

@@ -1,7 +1,7 @@
 """Rankings and running totals that never send all rows, or all rows of a key, through one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,7 @@ def running_totals(rows: DataFrame, order: Sequence[str], amounts: Expressions)
     ranges. Each range sums its own rows and starts from the total of the ranges before it; only those subtotals,
     one row per shuffle partition, leave the executors.
     """
-    sort_keys = [F.desc(key.removesuffix(" DESC")) if key.endswith(" DESC") else F.asc(key) for key in order]
-    ranged = materialize(rows.repartitionByRange(*sort_keys).selectExpr("*", "spark_partition_id() AS range_id"))
+    ranged = _in_ranges(rows, order)
     sums = aggregate(ranged, ["range_id"], {name: f"sum({amount})" for name, amount in amounts.items()})
     subtotals = {row.range_id: row for row in sums.collect()}
     range_ids = range(max(subtotals, default=0) + 1)
@@ -28,7 +27,24 @@ def running_totals(rows: DataFrame, order: Sequence[str], amounts: Expressions)
     for name, amount in amounts.items():
         *offsets, totals[name] = accumulate((subtotals[i][name] if i in subtotals else 0 for i in range_ids), initial=0)
         running[name] = f"array({', '.join(map(str, offsets))})[range_id] + sum({amount}) {within_range}"
-    return project(ranged, rows.columns, running), totals
+    return project(ranged.repartitionById(len(range_ids), "range_id"), rows.columns, running), totals
+
+
+def with_previous(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add to each row, as the struct `previous`, the ascending `order` columns of the row before it. They must not tie.
+
+    The rows are cut into balanced ranges, through the middle of a hot key if need be, and each range is handed the
+    last row of the one before it.
+    """
+    ranged, key = _in_ranges(rows, order), f"struct({', '.join(order)})"
+    range_ids = sorted(row.range_id for row in ranged.select("range_id").distinct().collect()) or [0]
+    successors = ", ".join(f"{before}, {after}" for before, after in pairwise([-1, *range_ids]))
+    handed_over = aggregate(ranged.where(f"range_id < {range_ids[-1]}"), ["range_id"], {"last": f"max({key})"})
+    handed_over = handed_over.selectExpr("last.*", f"map({successors})[range_id] AS range_id", "true AS handed_over")
+    together = ranged.unionByName(handed_over, allowMissingColumns=True).repartitionById(range_ids[-1] + 1, "range_id")
+    previous = f"lag({key}) OVER (PARTITION BY range_id ORDER BY {', '.join(order)})"
+    linked = project(together, ["*"], {"previous": previous})
+    return linked.where("handed_over IS NULL").selectExpr(*rows.columns, "previous")
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
@@ -45,3 +61,9 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], top:
     """
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
     return project(rows, ["*"], {name: place}).where(f"{name} <= {top}")
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows with a `range_id` that rises with `order`. It is written down, since a retry could cut other ranges."""
+    sort_keys = [F.desc(key.removesuffix(" DESC")) if key.endswith(" DESC") else F.asc(key) for key in order]
+    return materialize(rows.repartitionByRange(*sort_keys).selectExpr("*", "spark_partition_id() AS range_id"))

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from clickloom.distributed.files import ScratchFolder
 
 _application_folders: dict[tuple[str, str], ScratchFolder] = {}
 _block_folder: ContextVar[ScratchFolder | None] = ContextVar("block_folder", default=None)
+_written: WeakKeyDictionary[DataFrame, tuple[ScratchFolder, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,7 +42,16 @@ def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
     folder = _block_folder.get() or _application_folder(spark)
     path = folder.new_path()
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), folder.size(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _written[stored] = folder, path
+    return stored, folder.size(path)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that `materialize` returned, once nothing that is still to be computed reads them."""
+    for table in tables:
+        folder, path = _written.pop(table)
+        folder.discard_entry(path)
 
 
 def scratch_path(spark: SparkSession) -> str:

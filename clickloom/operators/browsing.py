@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 
 from clickloom.distributed.joins import attach
-from clickloom.distributed.ordering import top_per_key
+from clickloom.distributed.ordering import top_per_key, with_previous
 from clickloom.distributed.scratch import materialize
 from clickloom.functions.actions import BROWSE, PAIR, SKU, USER
 from clickloom.functions.columns import aggregate, project
-from clickloom.functions.times import time_slot
 from clickloom.operators.graph import connected_components, page_rank
 
 MOVE_MINUTES = 30
@@ -18,20 +17,14 @@ def browse_moves(actions: DataFrame, max_minutes: int = MOVE_MINUTES) -> DataFra
     """One row (`user_id`, `sku_id`, `next_sku_id`) per two consecutive browses of different products.
 
     A user's distinct browses are ordered by time, then product, and the two must be at most `max_minutes` apart.
-    The ordering is done per slot of four times that length, so that no task sorts a busy user's whole history. A
-    browse near the end of its slot is repeated in the next one, where it can only be the start of a move.
+    A busy user's browses are spread over many tasks, however short the time in which they were made.
     """
-    reach = f"INTERVAL '{max_minutes}' MINUTE"
-    own_slot, last_slot = (time_slot(time, 4 * max_minutes) for time in ("action_time", f"action_time + {reach}"))
     browses = actions.where(f"action_type = {BROWSE}").selectExpr(*PAIR, "action_time").distinct()
-    slotted = browses.selectExpr("*", f"posexplode(sequence({own_slot}, {last_slot})) AS (repetition, slot)")
-
-    in_order = "OVER (PARTITION BY user_id, slot ORDER BY action_time, sku_id)"
-    before = {"last_sku": f"lag(sku_id) {in_order}", "last_time": f"lag(action_time) {in_order}"}
+    soon_after = f"action_time <= previous.action_time + INTERVAL '{max_minutes}' MINUTE"
     return (
-        project(slotted, ["*"], before)
-        .where(f"repetition = 0 AND last_sku <> sku_id AND action_time <= last_time + {reach}")
-        .selectExpr(*USER, "last_sku AS sku_id", "sku_id AS next_sku_id")
+        with_previous(browses, ["user_id", "action_time", "sku_id"])
+        .where(f"previous.user_id = user_id AND previous.sku_id <> sku_id AND {soon_after}")
+        .selectExpr(*USER, "previous.sku_id AS sku_id", "sku_id AS next_sku_id")
     )
 
 

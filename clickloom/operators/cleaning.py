@@ -3,12 +3,13 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.distributed.bloom import BloomFilter
-from clickloom.distributed.joins import append_by_name, fits_broadcast
+from clickloom.distributed.joins import fits_broadcast
 from clickloom.distributed.scratch import materialize_sized
 from clickloom.functions.actions import IS_PURCHASE, count_where
 from clickloom.functions.columns import aggregate, project, unchanged
@@ -26,14 +27,9 @@ MERGED_TALLY = {"row_count": "sum(row_count)", "purchases": "sum(purchases)", "f
 
 def entity_tallies(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The volume, purchases and first action of every user and every product, optionally split `by` more columns."""
-    return append_by_name(
-        project(
-            aggregate(log, [key, *by], TALLY),
-            [],
-            {"entity": f"'{entity}'", "entity_id": f"bigint({key})"} | unchanged(*by, *TALLY),
-        )
-        for entity, key in ENTITY_KEYS.items()
-    )
+    both = log.selectExpr("*", "stack(2, true, bigint(user_id), false, bigint(sku_id)) AS (is_user, entity_id)")
+    tallies = aggregate(both, ["is_user", "entity_id", *by], TALLY)
+    return project(tallies, [], {"entity": "IF(is_user, 'user', 'sku')"} | unchanged("entity_id", *by, *TALLY))
 
 
 def verdict(settings: Settings = DEFAULTS) -> str:
@@ -55,8 +51,8 @@ class Outliers:
     """The computed list of users and products to drop.
 
     Its size is measured before it is used. A list that fits is broadcast, which makes cleaning a filter on the scan
-    of the log. For a longer one, a Bloom filter of fixed size clears nearly all rows during the scan, and only the
-    rest are shuffled and checked exactly.
+    of the log. For a longer one, a Bloom filter clears nearly all rows during the scan, and only the rest are
+    shuffled and checked exactly.
     """
 
     entities: DataFrame
@@ -93,12 +89,15 @@ class Outliers:
             rows = rows.join(F.broadcast(ids) if self.broadcast else ids, F.expr(f"{key} = dropped_{entity}"), how)
         return rows
 
+    @cached_property
+    def _bloom(self) -> BloomFilter:
+        return BloomFilter(self.entities, ", ".join(ENTITY))
+
     def _screened(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that are certainly clean, and the others."""
-        bloom = BloomFilter(self.entities, ", ".join(ENTITY))
         tested = rows
         for entity, key in ENTITY_KEYS.items():
-            tested = bloom.test(tested, f"'{entity}', bigint({key})", f"suspect_{entity}")
+            tested = self._bloom.test(tested, f"'{entity}', bigint({key})", f"suspect_{entity}")
         suspect = "(suspect_user OR suspect_sku)"
         return tested.where(f"NOT {suspect}").selectExpr(*rows.columns), tested.where(suspect).selectExpr(*rows.columns)
 

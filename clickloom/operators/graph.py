@@ -7,7 +7,7 @@ to the shared checkpoint folder, so losing an executor costs at most the current
 from pyspark.sql import DataFrame
 
 from clickloom.distributed.joins import attach
-from clickloom.distributed.scratch import materialize
+from clickloom.distributed.scratch import materialize, release
 from clickloom.functions.columns import aggregate, project
 
 STEPS_PER_CHECK = 8
@@ -30,14 +30,15 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         "lost": "sum(mass * (1 - passed_on))",
         "error": f"max(abs(mass - last_mass)) + sum(abs(mass - last_mass)) / sum(mass) / {1 - damping}D",
     }
-    state = aggregate(masses, [], summary).first()
+    state, stored = aggregate(masses, [], summary).first(), []
     while state.nodes and state.error > tolerance / (1 + tolerance):
         # In the limit as much mass is lost per step as is added. Scaling to that balance saves many steps.
         masses = project(masses, ["target"], {"mass": f"mass * {state.nodes / state.lost}D"})
         for _ in range(STEPS_PER_CHECK):
             masses = _walk(steps, masses)
         masses = materialize(masses)
-        state = aggregate(masses, [], summary).first()
+        release(*stored)
+        state, stored = aggregate(masses, [], summary).first(), [masses]
     return masses.selectExpr("target AS node", f"mass / {state.total}D AS score")
 
 
@@ -83,12 +84,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         first_end = f"IF({order('source')} < {order('target')}, source, target)"
         names = materialize(aggregate(neighbourhoods, ["node"], {"name": f"min_by({first_end}, {order(first_end)})"}))
         renamings.append(names)
+        renamed = edges
         for end in ("source", "target"):
-            edges = attach(edges, names.selectExpr(f"node AS {end}", f"name AS {end}_name"), [end])
-        contracted = edges.where("source_name <> target_name").selectExpr(
+            renamed = attach(renamed, names.selectExpr(f"node AS {end}", f"name AS {end}_name"), [end])
+        contracted = renamed.where("source_name <> target_name").selectExpr(
             "least(source_name, target_name) AS source", "greatest(source_name, target_name) AS target"
         )
-        edges = materialize(contracted.distinct())
+        finished, edges = edges, materialize(contracted.distinct())
+        release(finished)
 
     for names in reversed(renamings):
         resolved = attach(names, components.withColumnRenamed("node", "name"), ["name"])

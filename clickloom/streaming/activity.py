@@ -6,7 +6,7 @@ from clickloom.functions.actions import ACTION_COUNTS, BROWSE, PAIR, SKU, USER,
 from clickloom.functions.columns import aggregate, project
 from clickloom.functions.ratios import conversions
 from clickloom.functions.times import days_between, decay_weight
-from clickloom.operators.cleaning import ENTITY, ENTITY_KEYS, TALLY, verdict
+from clickloom.operators.cleaning import ENTITY, entity_tallies, verdict
 from clickloom.operators.timelines import merge_sessions, session_fragments
 from clickloom.streaming.base import AggregateJob, UserMergeJob
 
@@ -39,9 +39,7 @@ class OutlierWatch(AggregateJob):
     keys = ENTITY
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        ids = ", ".join(f"'{entity}', {key}" for entity, key in ENTITY_KEYS.items())
-        entities = stream.selectExpr("*", f"stack({len(ENTITY_KEYS)}, {ids}) AS ({', '.join(ENTITY)})")
-        judged = project(aggregate(entities, ENTITY, TALLY), ["*"], {"verdict": verdict(self.settings)})
+        judged = project(entity_tallies(stream), ["*"], {"verdict": verdict(self.settings)})
         # Volumes only grow, so an entry never has to be taken off the list again.
         return judged.where("verdict <> 'below_limit'")
 
