@@ -1,6 +1,6 @@
 """Clusters of users who shop at the same hours."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from clickloom.operators.rhythm import HOUR_SHARES
 from clickloom.sources.store import TableStore
 from clickloom.windows import DateWindow
 
-_ATTEMPTS = 3
+_PROFILE = f"array({', '.join(HOUR_SHARES)})"
 
 
 def user_rhythm_clusters(
@@ -22,29 +22,41 @@ def user_rhythm_clusters(
 
     The mean profiles and sizes of the clusters are stored as `rhythm_clusters`.
     """
-    profile = f"array({', '.join(HOUR_SHARES)})"
     users = materialize(aggregate(actions, USER, {"row_count": "count(*)"} | HOUR_SHARES))
-    if not users.isEmpty():
-        vectors = users.withColumn("features", array_to_vector(F.expr(profile)))
-        assigned = _k_means(vectors, clusters, seed).transform(vectors)
-    else:
-        assigned = project(users, ["*"], {"cluster_id": "0"})
+    assigned = project(users, ["*"], {"cluster_id": "0"}) if users.isEmpty() else _clustered(users, clusters, seed)
 
     summary = {"users": "count(*)"} | {share: f"avg({share})" for share in HOUR_SHARES}
     means = store.save("rhythm_clusters", aggregate(assigned, ["cluster_id"], summary), window.label)
     # There are at most `clusters` of them, whatever the number of users.
-    centres = F.broadcast(project(means, ["cluster_id"], {"centre": profile}))
+    centres = F.broadcast(project(means, ["cluster_id"], {"centre": _PROFILE}))
     squares = " + ".join(f"pow({share} - centre[{hour}], 2)" for hour, share in enumerate(HOUR_SHARES))
     located = assigned.join(centres, "cluster_id")
     return project(located, [*USER, "row_count", "cluster_id"], {"distance": f"sqrt({squares})"})
 
 
-def _k_means(vectors: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    """Starting centres are sampled, so where a few profiles dominate there can be too few; then sample again."""
-    for attempt in range(_ATTEMPTS):
-        # The default block solver fails when it starts from fewer than k centres.
-        k_means = KMeans(k=clusters, seed=seed + attempt, initSteps=2 + 3 * attempt, tol=5e-3, solver="row")
-        model = k_means.setPredictionCol("cluster_id").fit(vectors)
-        if len(model.clusterCenters()) == clusters:
-            break
-    return model
+def _clustered(users: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """The users with a `cluster_id`. All `clusters` are used, unless there are fewer different profiles.
+
+    Starting centres are sampled, so where a few profiles dominate, k-means can end with too few. Then the profile that
+    lies farthest from its centre becomes another one. Each such step lowers the sum of distances, so the loop ends.
+    """
+    # The default block solver fails when it starts from fewer than k centres.
+    k_means = KMeans(k=clusters, seed=seed, tol=5e-3, solver="row")
+    model = k_means.fit(users.select(array_to_vector(F.expr(_PROFILE)).alias("features")))
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    census = {"mixed": f"min({_PROFILE}) < max({_PROFILE})", "farthest": f"max(struct(gap, {_PROFILE} AS profile))"}
+    while True:
+        assigned = _with_nearest(users, centres)
+        used = sorted(aggregate(assigned, ["cluster_id"], census).collect())
+        outsiders = [cluster.farthest for cluster in used if cluster.mixed]
+        if len(used) == clusters or not outsiders:
+            return assigned
+        centres = [*(centres[cluster.cluster_id] for cluster in used), max(outsiders).profile]
+
+
+def _with_nearest(users: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Add the number of the nearest of the `centres` as `cluster_id`, and the squared distance from it as `gap`."""
+    gaps = (" + ".join(f"pow({share} - {value!r}D, 2)" for share, value in zip(HOUR_SHARES, at)) for at in centres)
+    measured = project(users, ["*"], {"gaps": f"array({', '.join(gaps)})"})
+    nearest = {"cluster_id": "int(array_position(gaps, array_min(gaps))) - 1", "gap": "array_min(gaps)"}
+    return project(measured, users.columns, nearest)

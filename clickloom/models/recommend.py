@@ -1,8 +1,11 @@
 """Catalogue products that a user has not touched yet but is likely to.
 
-The model is item-to-item nearest neighbours with a popularity prior. A product's score for a user is its share of
-all visits, plus its similarity to each product that the user showed interest in, weighted by that interest. Unlike a
-factor model it never has to score every product for every user, and its top picks are still exact.
+The model is item-to-item similarity with a popularity prior. A product's score for a user is its share of all visits,
+plus its similarity to each product that the user showed interest in, weighted by that interest.
+
+Every link between products counts. Yet a best seller's audience times its links is nearly all users times all
+products, so links are followed strongest first. What the unfollowed ones could add is bounded, and the search goes
+deeper only for the users whose picks that bound leaves in doubt.
 """
 
 from pyspark.sql import DataFrame
@@ -20,10 +23,14 @@ from clickloom.settings import DEFAULTS, Settings
 from clickloom.windows import DateWindow
 
 # Imagined comparisons with no product in particular, which shrink the similarities of a rarely compared product.
-_SHRINKAGE = 5
+SHRINKAGE = 5
 # The interest that every user is assumed to have in whatever is popular.
-_PRIOR_INTEREST = 5
+PRIOR_INTEREST = 5
+
+_DEEPENING = 8
 _POSITIONS_PER_BLOCK = 4096
+# Scores are rounded, so that the order of additions cannot decide between equals. Bounds allow for that.
+_ROUNDING = 1e-9
 
 
 def recommend(
@@ -31,28 +38,69 @@ def recommend(
     catalog: DataFrame,
     window: DateWindow,
     picks: int = 10,
-    neighbours: int = 20,
+    first_depth: int = 64,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Per user active on the catalogue: their `picks` best untouched products among its active ones, or all there are.
 
-    A product that neighbours none of a user's has only its prior. It can therefore be picked only if it is among
-    the most popular `picks` plus as many as the user has touched, and just those join the neighbours as candidates.
+    The search starts with at most `first_depth` links per product. The result does not depend on that.
     """
     interest = f"log1p(sum({decay_weight(window.age(), settings.daily_decay)}))"
-    interests, similar = side_by_side(
+    interests, links = side_by_side(
         actions.sparkSession,
         [
             lambda: materialize(in_catalog(aggregate(actions, PAIR, {"interest": interest}), catalog)),
-            lambda: materialize(similar_products(actions, catalog, neighbours)),
+            lambda: materialize(similar_products(actions, catalog)),
         ],
     )
     visits = aggregate(interests, SKU, {"visitors": "count(*)"})
-    by_popularity, totals = running_totals(visits, ["visitors DESC", "sku_id"], {"position": "1", "visits": "visitors"})
+    ranked, totals = running_totals(visits, ["visitors DESC", "sku_id"], {"position": "1", "visits": "visitors"})
+    prior = f"{PRIOR_INTEREST} * visitors / {max(totals['visits'], 1)}"
+    priors = materialize(project(ranked, [*SKU, "position"], {"prior": prior}))
+
+    contenders, depth = [], first_depth
+    while not contenders or not interests.isEmpty():
+        scored, doubtful = _search(interests, links, priors, totals["position"], picks, depth)
+        contenders.append(scored)
+        interests, depth = materialize(attach(interests, doubtful, USER, "left_semi")), depth * _DEEPENING
+    best = top_per_key(append_by_name(contenders), USER, ["score DESC", "sku_id"], picks, "pick_rank")
+    return best.selectExpr(*USER, "pick_rank", *SKU, "score")
+
+
+def similar_products(actions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each catalogue product's `similarity` to every `neighbour` browsed right before or after it; in sum below 1."""
+    links = count_comparers(browse_moves(in_catalog(actions.where(f"action_type = {BROWSE}"), catalog)))
+    both_ways = links.selectExpr("stack(2, sku_id, next_sku_id, next_sku_id, sku_id) AS (sku_id, neighbour)", "movers")
+    totalled = attach(both_ways, aggregate(both_ways, SKU, {"all_movers": "sum(movers)"}), SKU)
+    return project(totalled, [*SKU, "neighbour"], {"similarity": f"movers / ({SHRINKAGE} + all_movers)"})
 
-    positions = _popular_positions(interests, picks, totals["position"])
-    popular = attach(positions, by_popularity.selectExpr("position", *SKU), ["position"], "inner")
-    related = attach(interests, similar, SKU, "inner")
+
+def _search(
+    interests: DataFrame, links: DataFrame, priors: DataFrame, products: int, picks: int, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """The exact scores of all that could be picked, for the users whom `depth` settles; and the other users."""
+    is_strong = f"similarity * {depth} >= 1"
+    weak = links.where(f"NOT {is_strong}")
+    unfollowed = attach(interests, aggregate(weak, SKU, {"strongest": "max(similarity)"}), SKU, "inner")
+    popular = attach(_popular_positions(interests, picks + depth, products), priors, ["position"], "inner")
+    candidates = materialize(_partial_scores(interests, links.where(is_strong), popular, priors))
+
+    # A product that is no candidate has at most the least prior of the popular ones, plus the `slack` of weak links.
+    leading = top_per_key(candidates, USER, ["affinity + prior DESC"], picks, "place")
+    bounds = (
+        aggregate(popular, USER, {"outside": f"IF(max(position) = {products}, double('-Infinity'), min(prior))"})
+        .join(aggregate(unfollowed, USER, {"slack": f"sum(interest * strongest) + {_ROUNDING}"}), "user_id", "left")
+        .join(aggregate(leading, USER, {"entry": f"min(affinity + prior) - {2 * _ROUNDING}"}), "user_id")
+    )
+    bounds = materialize(project(bounds, ["*"], {"settled": "slack IS NULL OR outside + slack < entry"}))
+    contenders = attach(candidates, bounds.where("settled"), USER, "inner")
+    contenders = contenders.where("affinity + prior + coalesce(slack, 0) >= entry").select(candidates.columns)
+    return _exact_scores(contenders, unfollowed, weak), bounds.where("NOT settled").select(*USER)
+
+
+def _partial_scores(interests: DataFrame, links: DataFrame, popular: DataFrame, priors: DataFrame) -> DataFrame:
+    """The `prior`, and the `affinity` through `links`, of the untouched products that are linked or `popular`."""
+    related = attach(interests, links, SKU, "inner")
     evidence = append_by_name(
         [
             project(related, USER, {"sku_id": "neighbour", "affinity": "interest * similarity", "touched": "false"}),
@@ -60,26 +108,21 @@ def recommend(
             project(interests, PAIR, {"affinity": "0D", "touched": "true"}),
         ]
     )
-    # Rounding keeps the order of additions from deciding between products with equal scores.
-    candidates = aggregate(evidence, PAIR, {"affinity": "rint(sum(affinity) * 1e9) / 1e9", "touched": "max(touched)"})
-    score = f"affinity + {_PRIOR_INTEREST} * visitors / {max(totals['visits'], 1)}"
-    scored = project(attach(candidates.where("NOT touched"), visits, SKU), PAIR, {"score": score})
-    best = top_per_key(scored, USER, ["score DESC", "sku_id"], picks, "pick_rank")
-    return best.selectExpr(*USER, "pick_rank", *SKU, "score")
+    candidates = aggregate(evidence, PAIR, {"affinity": "sum(affinity)", "touched": "max(touched)"})
+    return attach(candidates.where("NOT touched"), priors, SKU).selectExpr(*PAIR, "affinity", "prior")
 
 
-def similar_products(actions: DataFrame, catalog: DataFrame, neighbours: int) -> DataFrame:
-    """Per catalogue product: the `neighbours` others that most users browsed right before or after it."""
-    links = count_comparers(browse_moves(in_catalog(actions.where(f"action_type = {BROWSE}"), catalog)))
-    both_ways = links.selectExpr("stack(2, sku_id, next_sku_id, next_sku_id, sku_id) AS (sku_id, neighbour)", "movers")
-    nearest = top_per_key(both_ways, SKU, ["movers DESC", "neighbour"], neighbours, "place")
-    similarity = f"movers / ({_SHRINKAGE} + sum(movers) OVER (PARTITION BY sku_id))"
-    return project(nearest, [*SKU, "neighbour"], {"similarity": similarity})
+def _exact_scores(contenders: DataFrame, interests: DataFrame, links: DataFrame) -> DataFrame:
+    """Complete the partial scores by looking up just those of the `links` that lead to a contender."""
+    wanted = contenders.selectExpr(*USER, "sku_id AS neighbour", "prior").join(interests, "user_id")
+    found = wanted.join(links, [*SKU, "neighbour"]).selectExpr(*USER, "neighbour", "interest * similarity", "prior")
+    score = f"rint(sum(affinity) / {_ROUNDING}) * {_ROUNDING} + max(prior)"
+    return aggregate(contenders.union(found), PAIR, {"score": score})
 
 
-def _popular_positions(interests: DataFrame, picks: int, products: int) -> DataFrame:
-    """Per user: each `position` in the order of popularity that could hold a pick. Long runs are spread over tasks."""
-    depths = aggregate(interests, USER, {"depth": f"least(count(*) + {picks}, {products})"})
+def _popular_positions(interests: DataFrame, spare: int, products: int) -> DataFrame:
+    """Per user: each `position` by popularity, up to `spare` more than they touched. Long runs are spread over tasks."""
+    depths = aggregate(interests, USER, {"depth": f"least(count(*) + {spare}, {products})"})
     blocks = project(depths, ["*"], {"block": f"explode(sequence(1L, depth, {_POSITIONS_PER_BLOCK}L))"})
     run = f"sequence(block, least(block + {_POSITIONS_PER_BLOCK - 1}, depth))"
     return project(blocks.repartition("user_id", "block"), USER, {"position": f"explode({run})"})

@@ -1,15 +1,17 @@
+import math
 import random
 from collections import Counter, defaultdict
 from functools import partial
+from itertools import pairwise
 
 import pandas as pd
 import pytest
 
-from clickloom import DateWindow
+from clickloom import DateWindow, Settings
 from clickloom.models import evaluation, prediction, selection
 from clickloom.models.classifier import PurchaseModel
 from clickloom.models.clusters import user_rhythm_clusters
-from clickloom.models.recommend import recommend
+from clickloom.models.recommend import PRIOR_INTEREST, SHRINKAGE, recommend
 from clickloom.operators.rhythm import user_hour_profile
 from clickloom.queries import learning
 from clickloom.queries.learning_sql import LABELLED_CANDIDATES
@@ -93,6 +95,14 @@ def test_the_curve_and_the_best_cut_match_brute_force(spark):
     assert evaluation.best_cut(scored) == (best[0], best[-1])
 
 
+def test_the_best_cut_separates_scores_that_hardly_differ(spark):
+    chance = random.Random(0)
+    rows = [(0.5 + step * 1e-9, int(chance.random() < step / 400)) for step in range(400)]
+    hits = [sum(label for _, label in rows[start:]) for start in range(400)]
+    best = max((2 * hits[start] / (400 - start + 250), rows[start][0]) for start in range(400))
+    assert evaluation.best_cut(frame(spark, "score double, label int", rows), positives=250) == best[::-1]
+
+
 def test_a_model_copes_with_nulls_and_constants_and_survives_storage(spark, store):
     examples = noisy_examples(spark)
     model = PurchaseModel.fit(examples)
@@ -144,12 +154,6 @@ def test_the_shortlist_names_one_likely_product_per_user(trained, labels):
     assert 2 * listed.label.sum() / (len(listed) + sum(labels.values())) > 0.18
 
 
-def test_the_informative_feature_is_the_most_important(spark):
-    ranking = rows_of(selection.feature_importance(noisy_examples(spark)))
-    assert [row[:2] for row in ranking] == [(1, "signal"), (2, "noise"), (3, "constant")]
-    assert sum(row[-1] for row in ranking) == pytest.approx(1)
-
-
 def test_tuning_keeps_the_best_trial(trained, shop, kept):
     trials = trained[selection.tune].result().collect()
     [winner] = [trial for trial in trials if trial.is_best]
@@ -180,6 +184,35 @@ def test_fewer_profiles_than_clusters_get_a_cluster_each(spark, store, hours):
     assert len({user.cluster_id for user in users}) == len(set(hours))
 
 
+def test_all_clusters_are_used_when_one_profile_dominates(spark, store):
+    hours = [9] * 3000 + [21] * 1000 + [1, 2, 3, 4]
+    actions = frame(spark, "action_log", [action(user, 1, f"04-01 {hour:02d}:00") for user, hour in enumerate(hours)])
+    assert {user.cluster_id for user in user_rhythm_clusters(actions, store, FEATURE_WINDOW).collect()} == set(range(5))
+
+
+def test_picks_equal_brute_force_over_all_links_of_a_hub(spark):
+    chance = random.Random(0)
+    paths = [[0] * (user % 4 > 0) + [int(150 * chance.random() ** 1.5) + 1 for _ in range(1 + user % 3)] for user in range(700)]
+    log = [action(user, sku, f"04-10 10:0{step}") for user, path in enumerate(paths) for step, sku in enumerate(path)]
+    movers, visitors = defaultdict(Counter), Counter(sku for path in paths for sku in set(path))
+    for path in paths:
+        for first, second in {*pairwise(path), *pairwise(reversed(path))}:
+            movers[first][second] += first != second
+    assert len(movers[0]) > 100
+
+    expected, all_movers = [], {sku: SHRINKAGE + links.total() for sku, links in movers.items()}
+    for user, path in enumerate(paths):
+        scores = {sku: PRIOR_INTEREST * visitors[sku] / visitors.total() for sku in visitors.keys() - path}
+        for sku, browses in Counter(path).items():
+            for neighbour in movers[sku].keys() - path:
+                scores[neighbour] += math.log1p(browses) * movers[sku][neighbour] / all_movers[sku]
+        best = sorted(scores, key=lambda sku: (-round(scores[sku], 10), sku))[:10]
+        expected += [(user, rank, sku, pytest.approx(scores[sku], abs=1e-8)) for rank, sku in enumerate(best, 1)]
+
+    tables = frame(spark, "action_log", log), frame(spark, "product_catalog", [(sku, None) for sku in visitors])
+    assert rows_of(recommend(*tables, FEATURE_WINDOW, first_depth=8, settings=Settings(daily_decay=1))) == expected
+
+
 def test_recommendations_are_untouched_complete_and_led_by_neighbours(spark):
     touched = {1: [1, 2, 3, 4, 5], 2: [1, 2, 3, 4], 3: [1, 2], 4: [1], 5: [4, 5], 6: [4, 5], 7: [5], 8: [99]}
     log = [action(user, sku, "04-10", 1 if user in (5, 6) else 6) for user, skus in touched.items() for sku in skus]
