@@ -3,11 +3,11 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from clickloom.distributed.files import FileSystem
 from clickloom.models import prediction, selection
 from clickloom.operators.families import FAMILIES
 from clickloom.plans import backfill, deliveries, features, from_files
@@ -16,13 +16,14 @@ from clickloom.session import build_session
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources import csv
 from clickloom.sources.delivered import DeliveredShop
+from clickloom.sources.dialects import Dialect
 from clickloom.sources.lines import read_lines
 from clickloom.sources.shop import Shop, ShopTables
 from clickloom.sources.store import TableStore
 from clickloom.streaming import activity, purchases
-from clickloom.streaming.base import StreamJob, UpsertJob
 from clickloom.streaming.ingest import FileIngest
-from clickloom.streaming.sources import line_stream, table_stream
+from clickloom.streaming.sources import line_stream
+from clickloom.streaming.tables import AppendTable
 from clickloom.windows import DateWindow
 
 _LAYOUTS = {
@@ -66,12 +67,15 @@ _OPTIONS = {
     "--folder": {"required": True, "help": "folder into which whole action CSV files are moved"},
     "--kind": {"choices": _LAYOUTS, "required": True},
     "--extra-columns": {"action": "store_true", "help": "ignore columns beyond the declared ones"},
+    "--separators": {"default": ",", "help": "the characters of which a file may use one as its separator"},
+    "--quoted": {"action": "store_true", "help": "let double quotes around a cell protect separators"},
     "--family": {"choices": FAMILIES, "required": True},
     "--job": {"choices": _STREAM_JOBS, "required": True},
     "--count": {"type": int, "default": 1, "help": "number of windows, one label length apart"},
     "--label-days": {"type": int, "default": prediction.LABEL_DAYS, "help": "days after a window that label it"},
     "--every": {"help": 'keep running, with a batch at this interval, such as "1 minute"; default: catch up and stop'},
 }
+_DIALECT = ("--separators", "--quoted", "--extra-columns")
 
 Job = Callable[[argparse.Namespace, TableStore], DataFrame | None]
 _JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
@@ -148,10 +152,10 @@ def _merge_months(args: argparse.Namespace, store: TableStore) -> DataFrame:
     return running.rows()
 
 
-@_job("load", "--kind", "--files", "--extra-columns")
+@_job("load", "--kind", "--files", *_DIALECT)
 def _load(args: argparse.Namespace, store: TableStore) -> DataFrame:
     """Append new CSV files to their typed table, quarantining invalid lines."""
-    layout = replace(_LAYOUTS[args.kind], extra_columns=args.extra_columns)
+    layout = _LAYOUTS[args.kind].written_in(_dialect(args))
     parsed = deliveries.load_files(store, read_lines(store.spark, args.files), layout)
     print(f"quarantine: {csv.quarantined_lines(parsed).count()} lines")
     return csv.valid_rows(parsed)
@@ -171,11 +175,18 @@ def _merge_reviews(args: argparse.Namespace, store: TableStore) -> DataFrame:
     return deliveries.merge_review_files(store, reviews, read_lines(store.spark, args.files))
 
 
-@_job("labels", "--files", "--products", "--labels")
+@_job("merge-products", "--data (required)", "--files", "--labels")
+def _merge_products(args: argparse.Namespace, store: TableStore) -> DataFrame:
+    """Apply product CSV files to the shop's catalogue, and refresh brand sales and labels."""
+    shop, lines = Shop(store.spark, args.data), read_lines(store.spark, args.files)
+    return deliveries.merge_product_files(store, shop, lines, args.labels, args.settings)
+
+
+@_job("labels", "--files", "--products", "--labels", *_DIALECT)
 def _labels(args: argparse.Namespace, store: TableStore) -> DataFrame:
     """Compute purchase labels from action and product CSV files."""
     actions, products = (read_lines(store.spark, paths) for paths in (args.files, args.products))
-    return from_files.labels_from_files(store, actions, products, args.labels)
+    return from_files.labels_from_files(store, actions, products, args.labels, _dialect(args))
 
 
 @_job("ranks", "--files", "--window")
@@ -187,43 +198,45 @@ def _ranks(args: argparse.Namespace, store: TableStore) -> DataFrame:
 @_job("stream", "--job", "--data (required)", "--every")
 def _stream(args: argparse.Namespace, store: TableStore) -> DataFrame:
     """Keep a table current from the files that arrive in the action log."""
-    job = _STREAM_JOBS[args.job](store, args.settings)
-    return _follow(job, table_stream(Shop(store.spark, args.data), "action_log"), args.every)
+    return _STREAM_JOBS[args.job](store, args.settings).follow(Shop(store.spark, args.data), every=args.every)
 
 
 @_job("stream-labels", "--data (required)", "--labels", "--every")
 def _stream_labels(args: argparse.Namespace, store: TableStore) -> DataFrame:
     """Emit labels for a label window and all others in step with it, as purchases arrive."""
     shop = Shop(store.spark, args.data)
-    job = purchases.PurchaseLabels(store, shop.catalog, args.labels)
-    return _follow(job, table_stream(shop, "action_log"), args.every)
+    return purchases.PurchaseLabels(store, shop.catalog, args.labels).follow(shop, every=args.every)
 
 
 @_job("ingest", "--folder", "--every")
 def _ingest(args: argparse.Namespace, store: TableStore) -> DataFrame:
     """Load action CSV files as they arrive."""
     job = FileIngest(store)
-    _follow(job, line_stream(store.spark, args.folder), args.every)
+    store.claim_files(job.name, args.folder)
+    job.catch_up(line_stream(store.spark, args.folder), args.every)
     return job.log()
 
 
 @_job("obsolete")
 def _obsolete(args: argparse.Namespace, store: TableStore) -> None:
     """List the store's replaced and compacted folders, which a retention job may remove."""
-    tables = [job(store).table for job in _STREAM_JOBS.values() if issubclass(job, UpsertJob)]
+    tables = [table for job in (*_STREAM_JOBS.values(), FileIngest) for table in job(store).tables()]
+    tables.append(AppendTable(store, purchases.PurchaseLabels.name))
     for folder in sorted(folder for holder in (store, *tables) for folder in holder.obsolete()):
         print(folder)
 
 
 def _shop(args: argparse.Namespace, store: TableStore) -> ShopTables:
-    return DeliveredShop(store) if args.data is None else Shop(store.spark, args.data)
+    """The tables that features come from. In one store that is always the same folder, or always the loaded files."""
+    folder = args.data and FileSystem(store.spark, args.data).qualified(args.data)
+    shop = Shop(store.spark, args.data) if folder else DeliveredShop(store)
+    shop.check("action_log")
+    store.claim("source", {"folder": folder})
+    return shop
 
 
-def _follow(job: StreamJob, stream: DataFrame, every: str | None) -> DataFrame:
-    if every is None:
-        return job.catch_up(stream)
-    job.start(stream, processingTime=every).awaitTermination()
-    return job.result()
+def _dialect(args: argparse.Namespace) -> Dialect:
+    return Dialect(args.separators, args.quoted, args.extra_columns)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -1,6 +1,7 @@
 """The feature families that need nothing but a window's clean actions, by name and with one signature."""
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +15,9 @@ Family = Callable[[DataFrame, DateWindow, Settings], DataFrame]
 
 def _decayed(keys: Sequence[str]) -> Family:
     def sums(actions: DataFrame, window: DateWindow, settings: Settings) -> DataFrame:
-        return decay.decayed_counts(decay.decayed_events(actions, window, settings), keys, window)
+        bounds = [window.end - timedelta(days) for days in settings.decay_span]
+        span = DateWindow(*bounds) if bounds else window
+        return decay.decayed_counts(decay.decayed_events(actions, window, settings), keys, span)
 
     return sums
 

@@ -1,7 +1,7 @@
 """All features of a grain in one wide table: 118 per user, 54 per product and 131 per pair.
 
-Most of them derive from `pair_measures`, which takes one pass over the actions. A family that has no row for a
-key, such as purchase times for a user who bought nothing, contributes nulls.
+They derive from three reductions of the log: `pair_measures`, `rhythm.hourly_activity`, and the purchases. A family
+that has no row for a key, such as purchase times for a user who bought nothing, contributes nulls.
 """
 
 from datetime import date
@@ -49,36 +49,52 @@ def feature_catalog(settings: Settings = DEFAULTS) -> list[Feature]:
     ]
 
 
-def pair_measures(actions: DataFrame, window: DateWindow, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per active pair, with all that the three tables need to know about it."""
-    measures = reduce(or_, _pair_families(window, settings).values()).measure(actions)
-    return measures.join(counts.repeat_purchases(actions, settings), list(PAIR), "left")
+def pair_measures(
+    actions: DataFrame, purchases: DataFrame, window: DateWindow, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """One row per pair in a window's `actions`, with all that the three tables need to know about it."""
+    measures = _all_pair_families(window, settings).measure(actions)
+    return measures.join(counts.repeat_purchases(purchases.where(window.holds()), settings), list(PAIR), "left")
+
+
+def pair_features(measures: DataFrame, window: DateWindow, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per active pair. `measures` is read four times and should be stored."""
+    return _all_pair_families(window, settings).finish(measures, relative.with_attention(measures, measures))
 
 
-def pair_features(
-    measures: DataFrame, window: DateWindow, settings: Settings = DEFAULTS, catalog: DataFrame | None = None
+def candidate_features(
+    measures: DataFrame, users: DataFrame, skus: DataFrame, window: DateWindow, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """One row per active pair, or per active pair in `catalog`. `measures` is read four times and should be stored."""
-    features = reduce(or_, _pair_families(window, settings).values())
-    skus = aggregate(measures, SKU, features.per_sku)
-    if catalog is not None:
-        skus = skus.join(products.catalog_skus(catalog), "sku_id", "left_semi")
-    rows = attach(measures, skus, SKU, "inner")
-    rows = attach(relative.with_attention(rows, measures), aggregate(measures, USER, features.per_user), USER)
-    return project(rows, PAIR, features.columns)
+    """The features of all three grains for the pairs whose product is in `skus`, and their `label` if they have one.
+
+    The pair rows are shuffled three times: for their rank, while they are narrowest, then once for all that comes from
+    their product, and once for all that comes from their user.
+    """
+    features = _all_pair_families(window, settings)
+    rows = relative.with_attention(measures, measures)
+    for keys, table, totals in ((SKU, skus, features.per_sku), (USER, users, features.per_user)):
+        rows = attach(rows, aggregate(measures, keys, totals).join(table, list(keys)), keys, "inner")
+    label = unchanged("label") if "label" in measures.columns else {}
+    return project(rows, [*PAIR, *users.columns[1:], *skus.columns[1:]], features.columns | label)
 
 
 def user_features(
-    actions: DataFrame, measures: DataFrame, accounts: DataFrame, window: DateWindow, settings: Settings = DEFAULTS
+    activity: DataFrame,
+    measures: DataFrame,
+    purchases: DataFrame,
+    accounts: DataFrame,
+    window: DateWindow,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """One row per active user, with or without an account."""
     family = _user_families(window, settings)
     table = aggregate(measures, USER, _TOTALS | family["decay"] | family["breadth"])
     # Every side has one row per user, and all but the profiles are already partitioned by user.
     for side in (
-        aggregate(actions, USER, family["hours"] | family["weekdays"] | family["purchase_times"]),
-        relative.brand_breadth(actions),
-        rhythm.user_peak_days(actions, window, settings),
+        aggregate(activity, USER, family["hours"] | family["weekdays"]),
+        recency.purchase_time_stats(purchases.where(window.holds()), window),
+        relative.brand_breadth(activity),
+        rhythm.peak_days(activity, USER, window, settings, "volume"),
         profiles.user_profile(accounts, window.end),
     ):
         table = table.join(side, "user_id", "left")
@@ -87,20 +103,20 @@ def user_features(
 
 
 def sku_features(
-    actions: DataFrame,
+    activity: DataFrame,
     measures: DataFrame,
-    history: DataFrame,
+    purchases: DataFrame,
     catalog: DataFrame,
     reviews: DataFrame,
     window: DateWindow,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """One row per catalogue product, active or not. Brand sales are counted in `history`, a raw log."""
+    """One row per catalogue product, active or not. Brand sales count all the `purchases`, in the window or not."""
     family = _sku_families(settings)
-    table = products.sku_brand_sales(history, catalog.distinct(), settings)
+    table = products.sku_brand_sales(purchases, catalog.distinct(), settings)
     for side in (
         aggregate(measures, SKU, _TOTALS | family["decay"] | family["audience"]),
-        rhythm.sku_peak_day(actions, window, settings),
+        rhythm.peak_days(activity, SKU, window, settings, "volume"),
         products.latest_reviews(reviews, window.end, settings),
     ):
         table = table.join(side, "sku_id", "left")
@@ -116,8 +132,8 @@ def _user_families(window: DateWindow, settings: Settings) -> dict[str, Expressi
         "profile": profiles.profile_columns(window.end),
         "funnel": counts.user_funnel_columns(_COUNT),
         "category_funnel": counts.user_funnel_columns(_TARGET_COUNT, "_cate"),
-        "hours": rhythm.HOUR_SHARES,
-        "weekdays": rhythm.WEEKDAY_SHARES,
+        "hours": rhythm.hour_shares("volume"),
+        "weekdays": rhythm.weekday_shares("volume"),
         "decay": decay.decayed_total_columns(USER),
         "purchase_times": recency.purchase_time_columns(window),
         "breadth": relative.BREADTH_STATISTICS,
@@ -138,6 +154,10 @@ def _sku_families(settings: Settings) -> dict[str, Expressions]:
     }
 
 
+def _all_pair_families(window: DateWindow, settings: Settings) -> PairFeatures:
+    return reduce(or_, _pair_families(window, settings).values())
+
+
 def _pair_families(window: DateWindow, settings: Settings) -> dict[str, PairFeatures]:
     return {
         "attention": relative.ATTENTION_FEATURES,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from clickloom.functions.actions import PAIR, SKU, USER, count_where, in_target
 from clickloom.functions.columns import Expressions, aggregate, only_if, project, unchanged
+from clickloom.functions.times import time_slot
 from clickloom.operators.pairs import PairFeatures
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.windows import DateWindow
@@ -15,17 +16,32 @@ _DAYS_PER_WORD = 64
 _PEAKS = {USER: ("user_first_peak", "user_second_peak"), SKU: ("sku_peak",)}
 
 
-def _share_where(condition: str) -> str:
-    return f"{count_where(condition)} / count(*)"
+def _share_where(condition: str, volume: str) -> str:
+    if volume == "1":
+        return f"{count_where(condition)} / count(*)"
+    return f"sum(IF({condition}, {volume}, 0)) / sum({volume})"
 
 
-HOUR_SHARES = {f"hour_{hour:02d}_ratio": _share_where(f"hour(action_time) = {hour}") for hour in range(24)}
+def hour_shares(volume: str = "1") -> Expressions:
+    """Aggregates over rows that each stand for `volume` actions: their share in each hour of the day."""
+    return {f"hour_{hour:02d}_ratio": _share_where(f"hour(action_time) = {hour}", volume) for hour in range(24)}
 
-WEEKDAY_SHARES = {
-    **{f"weekday_{day}_ratio": _share_where(f"weekday(action_time) = {i}") for i, day in enumerate(_WEEKDAYS)},
-    "weekday_ratio": _share_where("weekday(action_time) < 5"),
-    "weekend_ratio": _share_where("weekday(action_time) >= 5"),
-}
+
+def weekday_shares(volume: str = "1") -> Expressions:
+    """Likewise, their share on each day of the week, on working days and at weekends."""
+    tests = {f"weekday_{day}_ratio": f"= {number}" for number, day in enumerate(_WEEKDAYS)}
+    tests |= {"weekday_ratio": "< 5", "weekend_ratio": ">= 5"}
+    return {name: _share_where(f"weekday(action_time) {test}", volume) for name, test in tests.items()}
+
+
+HOUR_SHARES, WEEKDAY_SHARES = hour_shares(), weekday_shares()
+
+
+def hourly_activity(actions: DataFrame) -> DataFrame:
+    """One row per pair, brand and hour, with the `volume` of its actions and the `action_time` of the first."""
+    slotted = project(actions, ["*"], {"slot": time_slot("action_time", 60)})
+    summary = {"action_time": "min(action_time)", "volume": "count(*)"}
+    return aggregate(slotted, [*PAIR, "brand", "slot"], summary).drop("slot")
 
 
 def user_hour_profile(actions: DataFrame) -> DataFrame:
@@ -85,17 +101,22 @@ def peak_columns(keys: Sequence[str], settings: Settings = DEFAULTS) -> Expressi
 
 def user_peak_days(actions: DataFrame, window: DateWindow, settings: Settings = DEFAULTS) -> DataFrame:
     """Per user: how long ago their two busiest days were, and how busy; `settings.missing` without a second day."""
-    return _peak_days(actions, USER, window, settings)
+    return peak_days(actions, USER, window, settings)
 
 
 def sku_peak_day(actions: DataFrame, window: DateWindow, settings: Settings = DEFAULTS) -> DataFrame:
     """Per product: how long ago its busiest day was, and how busy."""
-    return _peak_days(actions, SKU, window, settings)
+    return peak_days(actions, SKU, window, settings)
+
 
+def peak_days(
+    actions: DataFrame, keys: Sequence[str], window: DateWindow, settings: Settings = DEFAULTS, volume: str = "1"
+) -> DataFrame:
+    """The `peak_columns` of users or products, from rows that each stand for `volume` actions.
 
-def _peak_days(actions: DataFrame, keys: Sequence[str], window: DateWindow, settings: Settings) -> DataFrame:
-    """Days are counted before they are ranked, so a key brings at most one row per day. Of ties the earlier wins."""
-    days = project(actions, keys, {"age": window.calendar_age()})
-    daily = aggregate(days, [*keys, "age"], {"volume": "count(*)"})
+    Days are counted before they are ranked, so a key brings at most one row per day. Of ties the earlier wins.
+    """
+    days = project(actions, keys, {"age": window.calendar_age(), "volume": volume})
+    daily = aggregate(days, [*keys, "age"], {"volume": "sum(volume)"})
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY volume DESC, age DESC)"
     return aggregate(project(daily, ["*"], {"place": place}), keys, peak_columns(keys, settings))

@@ -4,7 +4,6 @@ Both forms are partitioned by week. A window then reads few weeks beyond its own
 roughly in order of time, a task writes to a few partitions without the log being shuffled first.
 """
 
-from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,11 +11,11 @@ from pyspark.sql import functions as F
 
 from clickloom.distributed.joins import fits_broadcast
 from clickloom.functions.columns import aggregate, project
-from clickloom.operators.cleaning import ENTITY, MERGED_TALLY, Outliers, dropped, entity_tallies, known_before
+from clickloom.operators.cleaning import ENTITY, MERGED_TALLY, Outliers, dropped, entity_tallies, known_before, verdict
 from clickloom.plans.stamps import stamp_of
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.shop import ACTION_COLUMNS, ShopTables
-from clickloom.sources.store import WHOLE, TableStore, numbered_part
+from clickloom.sources.store import WHOLE, StoreMismatch, TableStore, numbered_part
 from clickloom.windows import DateWindow
 
 _WEEK = {"action_week": "trunc(to_date(action_time), 'week')"}
@@ -70,72 +69,80 @@ class CleanLog:
 class RunningCleanLog:
     """A stored log that after each delivery equals all rows delivered so far, cleaned.
 
-    A verdict can change either way as rows arrive, so the rows of outliers are withheld in partitions of their
-    own rather than thrown away. A merge updates the running tallies from the new rows alone. It then rewrites only
-    the weeks that gain rows or hold a row whose verdict has changed, and notes which merge holds each week.
+    A merge updates the running tallies from the new rows alone, and appends these rows. It neither reads nor rewrites
+    the clean rows of earlier deliveries, although verdicts can change either way:
+
+    - The earlier rows of a new outlier are removed by the merge's outlier list, which readers apply during the scan.
+    - The rows of known outliers are withheld in partitions of their own. When the list loses an entry, the merge
+      takes these up again, and so restores the rows that have become clean.
     """
 
     TABLE = "running_clean_log"
     TALLIES = "running_tallies"
+    OUTLIERS = "running_outliers"
 
     def __init__(self, store: TableStore, settings: Settings = DEFAULTS) -> None:
         self._store = store
         self._settings = settings
+        store.claim(self.TABLE, {"verdict": verdict(settings)})
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries merged so far, in order."""
-        return self._state()["deliveries"]
+        return list(self._state()["deliveries"])
 
     def rows(self, after: str | None = None) -> DataFrame:
         """The clean log as it is now, or as it was right `after` a delivery."""
-        state = self._state() if after is None else self._state(numbered_part(self.deliveries().index(after)))
-        return self._weeks(state["weeks"]).where("NOT withheld").drop(*_WEEK, "withheld")
+        merges = len(self.deliveries()) if after is None else self.deliveries().index(after) + 1
+        stored = self._store.read_parts(self.TABLE, map(numbered_part, range(merges))).where("NOT withheld")
+        return self._outliers(merges - 1).removed_from(stored.drop("part", *_WEEK, "withheld"))
 
     def merge_months(self, log: DataFrame) -> list[str]:
         """Merge each `log_month` of a log as one delivery, in order, and return the months."""
-        months = sorted(row.log_month for row in log.selectExpr("log_month").distinct().collect())
-        for month in months:
-            self.merge(month, log.where(F.col("log_month") == month))
-        return months
+        sizes = dict(sorted(log.groupBy("log_month").count().collect()))
+        for month, size in sizes.items():
+            self._merge(month, log.where(F.col("log_month") == month), size)
+        return list(sizes)
 
     def merge(self, delivery: str, rows: DataFrame) -> None:
-        """Take in the rows of a delivery, unless one of that name was merged before."""
+        """Take in the rows of a delivery, unless one of that name was merged before.
+
+        Raises:
+            StoreMismatch: If that earlier delivery had another number of rows.
+        """
+        self._merge(delivery, rows, rows.count())
+
+    def _merge(self, delivery: str, rows: DataFrame, size: int) -> None:
         state = self._state()
-        merged, weeks = state["deliveries"], state["weeks"]
+        merged, withheld_since = state["deliveries"], state["withheld_since"]
+        if merged.get(delivery, size) != size:
+            raise StoreMismatch(f"{delivery} was merged with {merged[delivery]} rows, and now has {size}")
         if delivery in merged:
             return
-        part = numbered_part(len(merged))
+        number, part = len(merged), numbered_part(len(merged))
 
         tallies = entity_tallies(rows)
         if merged:
-            earlier = self._store.read(self.TALLIES, numbered_part(len(merged) - 1))
+            earlier = self._store.read(self.TALLIES, numbered_part(number - 1))
             tallies = aggregate(tallies.unionByName(earlier), ENTITY, MERGED_TALLY)
-        outliers = Outliers.among(self._store.save(self.TALLIES, tallies, part), self._settings)
+        tallies = self._store.save(self.TALLIES, tallies, part)
+        listed = self._store.save(self.OUTLIERS, dropped(tallies, self._settings), part)
 
         rows = project(rows, ["*"], _WEEK)
-        changes = rows.selectExpr(*_WEEK)
-        if weeks:
-            overturned = outliers.flagged_in(self._weeks(weeks), "is_outlier").where("is_outlier <> withheld")
-            changes = changes.union(overturned.selectExpr(*_WEEK))
-        touched = [row.action_week.isoformat() for row in changes.distinct().collect()]
-
-        revised = {week: weeks[week] for week in touched if week in weeks}
-        if revised:
-            rows = rows.unionByName(self._weeks(revised).drop("withheld"))
+        if merged and not self._outliers(number - 1).entities.subtract(listed).isEmpty():
+            holders = self._store.read_parts(self.TABLE, map(numbered_part, range(withheld_since, number)))
+            rows, withheld_since = rows.unionByName(holders.where("withheld").drop("part", "withheld")), number
         self._store.save(
             self.TABLE,
-            outliers.flagged_in(rows, "withheld"),
+            self._outliers(number).flagged_in(rows, "withheld"),
             part,
-            stamp={"deliveries": [*merged, delivery], "weeks": weeks | dict.fromkeys(touched, part)},
+            stamp={"deliveries": merged | {delivery: size}, "withheld_since": withheld_since},
             partition_by=[*_WEEK, "withheld"],
         )
 
-    def _state(self, part: str | None = None) -> dict:
-        part = part or max(self._store.parts(self.TABLE), default=None)
-        return self._store.stamp(self.TABLE, part) if part else {"deliveries": [], "weeks": {}}
+    def _state(self) -> dict:
+        part = max(self._store.parts(self.TABLE), default=None)
+        return self._store.stamp(self.TABLE, part) if part else {"deliveries": {}, "withheld_since": 0}
 
-    def _weeks(self, holders: Mapping[str, str]) -> DataFrame:
-        """All rows, withheld or not, of some weeks, each read from the merge that `holders` names for it."""
-        parts = self._store.read_parts(self.TABLE, sorted(set(holders.values())) or None)
-        wanted = F.expr("part || ' ' || action_week").isin([f"{part} {week}" for week, part in holders.items()])
-        return parts.where(wanted).drop("part")
+    def _outliers(self, merge: int) -> Outliers:
+        store, part = self._store, numbered_part(merge)
+        return Outliers(store.read(self.OUTLIERS, part), fits_broadcast(store.spark, store.size(self.OUTLIERS, part)))

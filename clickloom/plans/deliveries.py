@@ -1,6 +1,7 @@
 """Loading delivered CSV files into the store, and merging them into the shop's tables."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -8,12 +9,19 @@ from pyspark.sql import DataFrame
 
 from clickloom.distributed.joins import attach, broadcast_if_small, latest_per_key
 from clickloom.distributed.parallel import side_by_side
-from clickloom.functions.actions import USER
-from clickloom.functions.columns import project, unchanged
+from clickloom.distributed.scratch import materialize
+from clickloom.functions.actions import SKU, USER
+from clickloom.functions.columns import aggregate, project, unchanged
+from clickloom.operators.labels import purchase_labels
+from clickloom.operators.products import sku_brand_sales
 from clickloom.operators.profiles import profile_columns
-from clickloom.sources.csv import LINE, REVIEW_FILES, USER_FILES, VALID, CsvLayout, parse_lines, valid_rows
+from clickloom.settings import DEFAULTS, Settings
+from clickloom.sources.csv import LINE, PRODUCT_FILES, REVIEW_FILES, USER_FILES, CsvLayout, parse_lines, valid_rows
 from clickloom.sources.delivered import LAYOUTS, DeliveredShop
-from clickloom.sources.store import TableStore, numbered_part
+from clickloom.sources.dialects import LENIENT, Dialect
+from clickloom.sources.shop import ShopTables
+from clickloom.sources.store import StoreMismatch, TableStore, numbered_part
+from clickloom.windows import DateWindow
 
 
 def load_files(store: TableStore, lines: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -21,20 +29,31 @@ def load_files(store: TableStore, lines: DataFrame, layout: CsvLayout) -> DataFr
 
     A load writes its valid, skipped and quarantined lines as partitions of a single part, so they appear together
     or not at all. Use `csv.valid_rows` and `csv.quarantined_lines` on the result.
+
+    Raises:
+        StoreMismatch: If a file of the same name was loaded with other content. A correction needs a new name.
     """
-    loads = store.parts(layout.table)
+    loads, digest_table = store.parts(layout.table), f"{layout.table}_files"
+    content = "line_bytes" if "line_bytes" in lines.columns else "binary(line_text)"
+    files = aggregate(lines, ["file_name"], {"digest": f"bit_xor(xxhash64(bigint(line_no), {content}))"})
     if loads:
-        # Every loaded file has a header line among these, so the valid lines need not be read.
-        known = store.read_parts(layout.table).where(f"status <> '{VALID}'").selectExpr("file_name").distinct()
-        lines = attach(lines, broadcast_if_small(known), ["file_name"], "left_anti")
-    if not loads or not lines.isEmpty():
+        known = store.read_parts(digest_table, loads).selectExpr("file_name", "digest AS known_digest")
+        compared = materialize(files.join(known, "file_name", "left"))
+        if changed := compared.where("digest <> known_digest").first():
+            raise StoreMismatch(f"{changed.file_name} was loaded into {store.root} with other content")
+        files = compared.where("known_digest IS NULL").drop("known_digest")
+        lines = attach(lines, broadcast_if_small(files.drop("digest")), ["file_name"], "left_semi")
+    if not loads or not files.isEmpty():
+        # The digests of a load count only once its lines are stored too.
+        store.save(digest_table, files, numbered_part(len(loads)))
         store.save(layout.table, parse_lines(lines, layout), numbered_part(len(loads)), partition_by=["status"])
     return store.read_parts(layout.table).drop("part")
 
 
-def load_shop(store: TableStore, lines: Mapping[str, DataFrame]) -> DeliveredShop:
+def load_shop(store: TableStore, lines: Mapping[str, DataFrame], dialect: Dialect = Dialect()) -> DeliveredShop:
     """Load the files of some input tables, given as lines by table name, and return the shop that they make."""
-    side_by_side(store.spark, [partial(load_files, store, lines[table], LAYOUTS[table]) for table in lines])
+    loads = [partial(load_files, store, lines[table], LAYOUTS[table].written_in(dialect)) for table in lines]
+    side_by_side(store.spark, loads)
     return DeliveredShop(store)
 
 
@@ -60,6 +79,22 @@ def merge_review_files(store: TableStore, reviews: DataFrame, lines: DataFrame)
     return store.save("review_snapshots", upsert(reviews, delivered, ["dt", "sku_id"]).drop("origin"))
 
 
+def merge_product_files(
+    store: TableStore, shop: ShopTables, lines: DataFrame, label_window: DateWindow, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Load product files of any dialect, and store the merged `product_catalog` with its brand sales and labels.
+
+    Returns each product's `brand`, `brand_sales` and `label_count`, the users who bought it in `label_window`.
+    """
+    layout = replace(PRODUCT_FILES, table="delivered_product_sheets", dialect=LENIENT)
+    delivered = valid_rows(load_files(store, lines, layout))
+    catalog = store.save("product_catalog", upsert(shop.catalog, delivered, list(SKU)).drop("origin"))
+    sales = store.save("merged_brand_sales", sku_brand_sales(shop.log, catalog, settings))
+    labels = store.save("merged_purchase_labels", purchase_labels(shop.log, catalog, label_window), label_window.label)
+    products = catalog.join(sales, "sku_id").join(aggregate(labels, SKU, {"buyers": "count(*)"}), "sku_id", "left")
+    return project(products, [*SKU, "brand", "brand_sales"], {"label_count": "coalesce(buyers, 0)"})
+
+
 def merge_user_files(store: TableStore, accounts: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
     """Load user files, store the merged `user_accounts`, and store and return the `user_profiles` on `as_of`."""
     delivered = valid_rows(load_files(store, lines, USER_FILES))

@@ -1,21 +1,20 @@
 """The stored feature tables of one observation window, and the training and scoring sets made from them."""
 
 from collections.abc import Callable
-from functools import partial
-from threading import Lock
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
-from clickloom.distributed.joins import attach
 from clickloom.distributed.parallel import side_by_side
-from clickloom.functions.actions import PAIR, SKU, USER
+from clickloom.functions.actions import IS_PURCHASE, PAIR, USER
 from clickloom.operators import feature_tables
 from clickloom.operators.cleaning import known_before
 from clickloom.operators.labels import purchase_labels, with_labels
+from clickloom.operators.rhythm import hourly_activity
 from clickloom.plans.clean_log import stored_outliers
 from clickloom.plans.stamps import stamp_of
 from clickloom.settings import DEFAULTS, Settings
-from clickloom.sources.shop import FEATURE_INPUTS, SchemaMismatch, ShopTables
+from clickloom.sources.shop import ACTION_COLUMNS, FEATURE_INPUTS, SchemaMismatch, ShopTables
 from clickloom.sources.store import TableStore
 from clickloom.windows import DateWindow
 
@@ -25,9 +24,10 @@ PAIR_SCORING_SET = "pair_scoring_set"
 
 # The stored tables of a window, and the inputs whose change makes each of them out of date.
 _INPUTS = {
+    "hourly_activity": ("action_log",),
     "pair_measures": ("action_log",),
+    "labelled_pair_measures": ("action_log", "product_catalog"),
     "pair_features": ("action_log",),
-    "candidate_pair_features": ("action_log", "product_catalog"),
     "user_features": ("action_log", "user_accounts"),
     "sku_features": ("action_log", "product_catalog", "review_snapshots"),
 }
@@ -53,78 +53,89 @@ class WindowFeatures:
         self._window = window
         self._settings = settings
         self._as_of = window.end if point_in_time else None
-        self._cleaning = Lock()
-        self._cleaned: DataFrame | None = None
 
-    def users(self) -> DataFrame:
-        """`user_features`: one row per active user."""
-        return self._stored(
-            "user_features",
-            lambda: feature_tables.user_features(
-                self._actions(), self._measures(), self._shop.accounts, self._window, self._settings
-            ),
-        )
+    def users(self, measures: DataFrame | None = None) -> DataFrame:
+        """`user_features`: one row per active user. Without stored `measures` it computes just those that it needs."""
+
+        def build() -> DataFrame:
+            inputs = *self._reductions(measures), self._shop.accounts
+            return feature_tables.user_features(*inputs, self._window, self._settings)
+
+        return self._stored("user_features", build)
 
-    def skus(self) -> DataFrame:
-        """`sku_features`: one row per catalogue product."""
+    def skus(self, measures: DataFrame | None = None) -> DataFrame:
+        """`sku_features`: one row per catalogue product, likewise."""
 
         def build() -> DataFrame:
-            shop, history = self._shop, known_before(self._shop.log, self._as_of)
-            return feature_tables.sku_features(
-                self._actions(), self._measures(), history, shop.catalog, shop.reviews, self._window, self._settings
-            )
+            inputs = *self._reductions(measures), self._shop.catalog, self._shop.reviews
+            return feature_tables.sku_features(*inputs, self._window, self._settings)
 
         return self._stored("sku_features", build)
 
     def pairs(self) -> DataFrame:
         """`pair_features`: one row per active pair."""
-        return self._pairs("pair_features", None)
-
-    def candidate_pairs(self) -> DataFrame:
-        """`candidate_pair_features`: the same for just the pairs whose product is in the catalogue."""
-        return self._pairs("candidate_pair_features", self._shop.catalog)
-
-    def candidates(self, positives: DataFrame | None = None) -> DataFrame:
-        """The user, product and pair features of every candidate pair, and its `label` if given the `positives`."""
-        self._stored_measures()
-        users, skus, pairs = side_by_side(self._store.spark, [self.users, self.skus, self.candidate_pairs])
-        if positives is not None:
-            pairs = with_labels(pairs, positives)
-        table = attach(attach(pairs, skus, SKU), users, USER)
-        return table.selectExpr(*PAIR, *users.columns[1:], *skus.columns[1:], *pairs.columns[2:])
-
-    def _pairs(self, name: str, catalog: DataFrame | None) -> DataFrame:
         return self._stored(
-            name, lambda: feature_tables.pair_features(self._stored_measures(), self._window, self._settings, catalog)
+            "pair_features", lambda: feature_tables.pair_features(self._stored_measures(), self._window, self._settings)
         )
 
+    def candidates(self, label_window: DateWindow | None = None) -> DataFrame:
+        """The user, product and pair features of every candidate pair, and its `label` if given a window for it.
+
+        This scans the log four times: for outliers, for purchases, and the window twice.
+        """
+        spark = self._store.spark
+        side_by_side(spark, [lambda: self._actions, lambda: self._purchases])
+        measures, _ = side_by_side(spark, [partial(self._stored_measures, label_window), lambda: self._activity])
+        users, skus = side_by_side(spark, [partial(self.users, measures), partial(self.skus, measures)])
+        return feature_tables.candidate_features(measures, users, skus, self._window, self._settings)
+
+    @cached_property
     def _actions(self) -> DataFrame:
-        with self._cleaning:
-            if self._cleaned is None:
-                outliers = stored_outliers(self._shop, self._store, self._settings, self._as_of)
-                self._cleaned = outliers.clean(self._shop.log, self._window)
-        return self._cleaned
+        outliers = stored_outliers(self._shop, self._store, self._settings, self._as_of)
+        return outliers.clean(self._shop.log, self._window)
+
+    @cached_property
+    def _purchases(self) -> DataFrame:
+        return known_before(stored_purchases(self._shop, self._store), self._as_of)
+
+    @cached_property
+    def _activity(self) -> DataFrame:
+        return self._stored("hourly_activity", lambda: hourly_activity(self._actions))
 
     def _measures(self) -> DataFrame:
-        """The stored measures if there are any. A table built alone computes just those that it needs."""
-        if self._store.is_current("pair_measures", self._window.label, self._stamp("pair_measures")):
-            return self._store.read("pair_measures", self._window.label)
-        return feature_tables.pair_measures(self._actions(), self._window, self._settings)
+        return feature_tables.pair_measures(self._actions, self._purchases, self._window, self._settings)
 
-    def _stored_measures(self) -> DataFrame:
-        return self._stored("pair_measures", self._measures)
+    def _reductions(self, measures: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return self._activity, self._measures() if measures is None else measures, self._purchases
 
-    def _stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return self._store.ensure(name, build, self._window.label, stamp=self._stamp(name))
+    def _stored_measures(self, label_window: DateWindow | None = None) -> DataFrame:
+        """Labels are joined here, while the rows are still partitioned by pair."""
+        if label_window is None:
+            return self._stored("pair_measures", self._measures)
+        return self._stored(
+            "labelled_pair_measures",
+            lambda: with_labels(self._measures(), stored_labels(self._shop, self._store, label_window)),
+            labels=label_window.label,
+        )
+
+    def _stored(self, name: str, build: Callable[[], DataFrame], **arguments: str) -> DataFrame:
+        stamp = stamp_of(self._shop, self._settings, _INPUTS[name], as_of=self._as_of, **arguments)
+        return self._store.ensure(name, build, self._window.label, stamp=stamp)
 
-    def _stamp(self, name: str) -> dict:
-        return stamp_of(self._shop, self._settings, _INPUTS[name], as_of=self._as_of)
+
+def stored_purchases(shop: ShopTables, store: TableStore) -> DataFrame:
+    """The log's few rows that are `purchases`. Cleaning never removes one, and several features need nothing else."""
+    stamp = shop.fingerprint("action_log")
+    return store.ensure("purchases", lambda: shop.log.where(IS_PURCHASE).selectExpr(*ACTION_COLUMNS), stamp=stamp)
 
 
 def stored_labels(shop: ShopTables, store: TableStore, label_window: DateWindow) -> DataFrame:
     """The positive labels of a window, stored as `purchase_labels`."""
+
+    def build() -> DataFrame:
+        return purchase_labels(stored_purchases(shop, store), shop.catalog, label_window)
+
     stamp = shop.fingerprint("action_log", "product_catalog")
-    build = partial(purchase_labels, shop.log, shop.catalog, label_window)
     return store.ensure("purchase_labels", build, label_window.label, stamp=stamp)
 
 
@@ -138,10 +149,14 @@ def pair_training_set(
     """
     _check_order(window, label_window)
     shop.check(*FEATURE_INPUTS)
-    positives = stored_labels(shop, store, label_window)
-    table = WindowFeatures(shop, store, window, settings).candidates(positives)
-    _check_columns(table.columns, [*_candidate_columns(settings), "label"])
-    return store.save(PAIR_TRAINING_SET, table, window.label, stamp={"label_window": label_window.label})
+
+    def build() -> DataFrame:
+        table = WindowFeatures(shop, store, window, settings).candidates(label_window)
+        _check_columns(table.columns, [*_candidate_columns(settings), "label"])
+        return table
+
+    stamp = stamp_of(shop, settings, FEATURE_INPUTS, labels=label_window.label)
+    return store.ensure(PAIR_TRAINING_SET, build, window.label, stamp=stamp)
 
 
 def user_training_set(

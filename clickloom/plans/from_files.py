@@ -9,15 +9,20 @@ from clickloom.plans.deliveries import load_shop
 from clickloom.plans.features import stored_labels
 from clickloom.plans.stamps import stamp_of
 from clickloom.settings import DEFAULTS, Settings
+from clickloom.sources.dialects import Dialect
 from clickloom.sources.store import TableStore
 from clickloom.windows import DateWindow
 
 
 def labels_from_files(
-    store: TableStore, action_lines: DataFrame, product_lines: DataFrame, label_window: DateWindow
+    store: TableStore,
+    action_lines: DataFrame,
+    product_lines: DataFrame,
+    label_window: DateWindow,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """Load action and product files, and store the positive labels of `label_window` as `purchase_labels`."""
-    shop = load_shop(store, {"action_log": action_lines, "product_catalog": product_lines})
+    shop = load_shop(store, {"action_log": action_lines, "product_catalog": product_lines}, dialect)
     return stored_labels(shop, store, label_window)
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators import sketches
-from clickloom.operators.cleaning import clean_log
+from clickloom.plans.clean_log import stored_outliers
 from clickloom.queries.standard import observed_actions
 from clickloom.sources.shop import Shop
+from clickloom.sources.store import TableStore
 
 
 def approx_sku_audience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +16,9 @@ def approx_sku_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's estimated distinct users over the trailing 1, 7 and 32 days, for every day of the log."""
-    return sketches.approx_rolling_active_users(clean_log(Shop(spark, data_dir).log))
+    shop = Shop(spark, data_dir)
+    outliers = stored_outliers(shop, TableStore.for_shop(spark, data_dir))
+    return sketches.approx_rolling_active_users(outliers.removed_from(shop.log))
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,13 +31,13 @@ def union_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_action_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the monthly action files to a typed table, quarantining their invalid lines."""
     lines = Shop(spark, data_dir).read("action_export")
-    return csv.valid_rows(deliveries.load_files(TableStore.of_session(spark), lines, csv.ACTION_FILES))
+    return csv.valid_rows(deliveries.load_files(_store(spark, data_dir), lines, csv.ACTION_FILES))
 
 
 def load_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the GB18030 user files to a typed table, quarantining their undecodable and invalid lines."""
     lines = Shop(spark, data_dir).read("user_export")
-    return csv.valid_rows(deliveries.load_files(TableStore.of_session(spark), lines, csv.USER_FILES))
+    return csv.valid_rows(deliveries.load_files(_store(spark, data_dir), lines, csv.USER_FILES))
 
 
 def action_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,30 +48,36 @@ def action_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored review snapshots after taking in the new and corrected ones of the review files."""
     shop = Shop(spark, data_dir)
-    return deliveries.merge_review_files(TableStore.of_session(spark), shop.reviews, shop.read("review_export"))
+    return deliveries.merge_review_files(_store(spark, data_dir), shop.reviews, shop.read("review_export"))
+
+
+def merge_product_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's brand, brand sales and buyers after taking in the new and changed ones of the product files."""
+    shop = Shop(spark, data_dir)
+    return deliveries.merge_product_files(_store(spark, data_dir), shop, shop.read("product_export"), LABEL_WINDOW)
 
 
 def merge_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's profile features after taking in the new and changed accounts of the user files."""
-    shop, store = Shop(spark, data_dir), TableStore.of_session(spark)
+    shop, store = Shop(spark, data_dir), _store(spark, data_dir)
     return deliveries.merge_user_files(store, shop.accounts, shop.read("user_export"), FEATURE_WINDOW.end)
 
 
 def labels_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored purchase labels of the action and product files."""
-    shop, store = Shop(spark, data_dir), TableStore.of_session(spark)
+    shop, store = Shop(spark, data_dir), _store(spark, data_dir)
     return from_files.labels_from_files(store, shop.read("action_export"), shop.read("product_export"), LABEL_WINDOW)
 
 
 def pair_ranks_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shopper's product shares and ranks from the action files, with every stage stored."""
     lines = Shop(spark, data_dir).read("action_export")
-    return from_files.pair_ranks_from_files(TableStore.of_session(spark), lines, FEATURE_WINDOW)
+    return from_files.pair_ranks_from_files(_store(spark, data_dir), lines, FEATURE_WINDOW)
 
 
 def training_set_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 303 features and the label of each candidate pair, from the four kinds of files alone."""
-    shop, store = Shop(spark, data_dir), TableStore.of_session(spark)
+    shop, store = Shop(spark, data_dir), _store(spark, data_dir)
     lines = {
         "action_log": shop.read("action_export"),
         "user_accounts": shop.read("user_export"),
@@ -79,3 +85,8 @@ def training_set_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "review_snapshots": shop.read("review_export"),
     }
     return features.pair_training_set(deliveries.load_shop(store, lines), store, FEATURE_WINDOW, LABEL_WINDOW)
+
+
+def _store(spark: SparkSession, data_dir: str) -> TableStore:
+    """What derives from the files is kept apart from the tables of the same names that derive from the log."""
+    return TableStore.for_shop(spark, data_dir).section("from_files")

@@ -26,7 +26,7 @@ def click_model_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the label window's purchases the feature window could foresee."""
     shop = Shop(spark, data_dir)
-    actions = cleaning.clean_window(shop.log, FEATURE_WINDOW, as_of=FEATURE_WINDOW.end)
+    actions = observed_actions(spark, data_dir, point_in_time=True)
     return labels.label_coverage(actions, labels.purchase_labels(shop.log, shop.catalog, LABEL_WINDOW))
 
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.operators.cleaning import clean_window
+from clickloom.plans.clean_log import stored_outliers
 from clickloom.sources.shop import Shop
+from clickloom.sources.store import TableStore
 from clickloom.windows import DateWindow
 
 # 32 days of behaviour, and the last five days of the log as their labels.
@@ -17,6 +18,8 @@ SCORING_WINDOW = FEATURE_WINDOW.shifted(LABEL_WINDOW.days)
 DECAY_SPAN = DateWindow.parse("2016-03-31", "2016-04-09")
 
 
-def observed_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean actions of the feature window."""
-    return clean_window(Shop(spark, data_dir).log, FEATURE_WINDOW)
+def observed_actions(spark: SparkSession, data_dir: str, point_in_time: bool = False) -> DataFrame:
+    """The clean actions of the feature window. With `point_in_time`, outliers are judged as of its end."""
+    shop, store = Shop(spark, data_dir), TableStore.for_shop(spark, data_dir)
+    outliers = stored_outliers(shop, store, as_of=FEATURE_WINDOW.end if point_in_time else None)
+    return outliers.clean(shop.log, FEATURE_WINDOW)

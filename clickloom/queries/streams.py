@@ -8,13 +8,12 @@ from clickloom.sources.store import TableStore
 from clickloom.streaming import activity, purchases
 from clickloom.streaming.base import StreamJob
 from clickloom.streaming.ingest import ExportIngest
-from clickloom.streaming.sources import table_stream
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving action files exactly once, and report the typed log's volume per day and type."""
     shop = Shop(spark, data_dir)
-    return ExportIngest(TableStore.of_session(spark), shop).catch_up(table_stream(shop, "action_export"))
+    return ExportIngest(TableStore.for_shop(spark, data_dir), shop).follow(shop, "action_export")
 
 
 def stream_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +59,9 @@ def stream_cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_purchase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positive labels of successive five-day windows."""
     shop = Shop(spark, data_dir)
-    job = purchases.PurchaseLabels(TableStore.of_session(spark), shop.catalog, LABEL_WINDOW)
-    return job.catch_up(table_stream(shop, "action_log"))
+    job = purchases.PurchaseLabels(TableStore.for_shop(spark, data_dir), shop.catalog, LABEL_WINDOW)
+    return job.follow(shop)
 
 
 def _follow_log(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return job(TableStore.of_session(spark)).catch_up(table_stream(Shop(spark, data_dir), "action_log"))
+    return job(TableStore.for_shop(spark, data_dir)).follow(Shop(spark, data_dir))

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from clickloom.distributed.joins import append_by_name
 from clickloom.functions.actions import PAIR, USER
-from clickloom.operators.cleaning import clean_window
 from clickloom.operators.counts import pair_counts
 from clickloom.operators.reports import daily_reach
 from clickloom.plans import backfill, features
-from clickloom.plans.clean_log import CleanLog, RunningCleanLog
+from clickloom.plans.clean_log import CleanLog, RunningCleanLog, stored_outliers
 from clickloom.queries.standard import FEATURE_WINDOW, LABEL_WINDOW, SCORING_WINDOW
 from clickloom.sources.shop import Shop
 from clickloom.sources.store import TableStore
@@ -60,17 +59,18 @@ def window_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_clean_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log into a stored clean log month by month, and report that table's days after each merge."""
-    log = Shop(spark, data_dir).log
-    running = RunningCleanLog(TableStore.of_session(spark))
+    shop, store = Shop(spark, data_dir), TableStore.for_shop(spark, data_dir)
+    store.claim_files(RunningCleanLog.TABLE, shop.path("action_log"))
+    log, running = shop.log, RunningCleanLog(store)
     states = [running.rows(after=month).withColumn("log_month", F.lit(month)) for month in running.merge_months(log)]
     return daily_reach(append_by_name(states or [log]), by=["log_month"])
 
 
 def feature_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the pair counts of two windows, save the later one again, and read back all that the table then holds."""
-    store = TableStore.of_session(spark)
+    shop, store = Shop(spark, data_dir), TableStore.for_shop(spark, data_dir)
     earlier, later = FEATURE_WINDOW.series(2, LABEL_WINDOW.days)
-    actions = clean_window(Shop(spark, data_dir).log, earlier.through(later))
+    actions = stored_outliers(shop, store).clean(shop.log, earlier.through(later))
     for window in (earlier, later, later):
         store.save("pair_counts", pair_counts(actions.where(window.holds())), window.label)
     return store.read_windows("pair_counts")
@@ -78,7 +78,7 @@ def feature_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill users' decayed counts for five windows in two runs, of which the first stops after two windows."""
-    shop, store = Shop(spark, data_dir), TableStore.of_session(spark)
+    shop, store = Shop(spark, data_dir), TableStore.for_shop(spark, data_dir)
     windows = FEATURE_WINDOW.series(5, LABEL_WINDOW.days)
     for wanted in (windows[:2], windows):
         backfill.backfill(shop, store, "user_decayed_counts", wanted)
@@ -87,7 +87,7 @@ def feature_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled pair counts and recency for eight cutoffs, each from what was known at that cutoff."""
-    shop, store = Shop(spark, data_dir), TableStore.of_session(spark)
+    shop, store = Shop(spark, data_dir), TableStore.for_shop(spark, data_dir)
     windows = FEATURE_WINDOW.series(8, LABEL_WINDOW.days)
     return backfill.rolling_training_windows(shop, store, windows, LABEL_WINDOW.days)
 
@@ -109,29 +109,29 @@ def pair_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all 303 features of each candidate pair with its purchase label."""
-    shop, store = Shop(spark, data_dir), TableStore.of_session(spark)
+    shop, store = Shop(spark, data_dir), TableStore.for_shop(spark, data_dir)
     table = features.pair_training_set(shop, store, FEATURE_WINDOW, LABEL_WINDOW)
     return table.selectExpr(*PAIR, *CANDIDATE_HIGHLIGHTS, "label")
 
 
 def user_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all 118 features of each active user with their purchase label."""
-    shop, store = Shop(spark, data_dir), TableStore.of_session(spark)
+    shop, store = Shop(spark, data_dir), TableStore.for_shop(spark, data_dir)
     table = features.user_training_set(shop, store, FEATURE_WINDOW, LABEL_WINDOW)
     return table.selectExpr(*USER, *USER_HIGHLIGHTS, "label")
 
 
 def pair_scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all 303 features of each candidate pair of the log's last 32 days."""
-    shop, store = Shop(spark, data_dir), TableStore.of_session(spark)
+    shop, store = Shop(spark, data_dir), TableStore.for_shop(spark, data_dir)
     return features.pair_scoring_set(shop, store, SCORING_WINDOW).selectExpr(*PAIR, *CANDIDATE_HIGHLIGHTS)
 
 
 def _clean_log(spark: SparkSession, data_dir: str) -> CleanLog:
     shop = Shop(spark, data_dir)
-    return CleanLog(shop, TableStore.of_session(spark, key=shop.folder))
+    return CleanLog(shop, TableStore.for_shop(spark, data_dir))
 
 
 def _window_features(spark: SparkSession, data_dir: str) -> features.WindowFeatures:
-    shop, store = Shop(spark, data_dir), TableStore.of_session(spark)
+    shop, store = Shop(spark, data_dir), TableStore.for_shop(spark, data_dir)
     return features.WindowFeatures(shop, store, FEATURE_WINDOW, point_in_time=False)

@@ -22,6 +22,8 @@ class Settings:
         sku_row_limit: A product with this many actions and no purchase is taken for a dead listing.
         new_user_since: Users first seen on this day or later have had no time to buy and are spared.
         daily_decay: The weight that an action keeps from one day to the next.
+        decay_span: From how many days before a window's end, and until how many, the stand-alone decayed counts sum
+            actions. If empty, over the whole window. Weights are anchored at the window's end either way.
         missing: The stand-in for a gap or a second peak that does not exist.
         click_modules: The page modules that get a click-share column.
         newcomer_days: The longest horizon, in days, of the newcomer flags.
@@ -33,6 +35,7 @@ class Settings:
     sku_row_limit: int = 5000
     new_user_since: date = date(2016, 4, 7)
     daily_decay: float = 0.95
+    decay_span: tuple[int, ...] = ()
     missing: int = 9999
     click_modules: tuple[int, ...] = MAIN_CLICK_MODULES
     newcomer_days: int = 9
@@ -41,6 +44,8 @@ class Settings:
     def __post_init__(self) -> None:
         if not 0 < self.daily_decay <= 1:
             raise ValueError(f"daily_decay must lie in (0, 1], not {self.daily_decay}")
+        if self.decay_span and not (len(self.decay_span) == 2 and self.decay_span[0] > self.decay_span[1] >= 0):
+            raise ValueError(f"decay_span must be two numbers of days, the greater first, not {self.decay_span}")
         if self.newcomer_days < 1:
             raise ValueError(f"newcomer_days must be at least 1, not {self.newcomer_days}")
         if not self.click_modules:
@@ -52,6 +57,7 @@ class Settings:
         fields = json.loads(Path(path).read_text())
         readers = {
             "new_user_since": date.fromisoformat,
+            "decay_span": tuple,
             "click_modules": tuple,
             "review_calendar": lambda days: tuple(map(date.fromisoformat, days)),
         }

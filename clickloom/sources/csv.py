@@ -1,19 +1,20 @@
 """Typed, validated reading of the shop's CSV deliveries.
 
-The files are comma-separated without quoting, and each names its columns in line 1, in an order of its own. Spark's
+The files are comma-separated unless a `Dialect` says otherwise, and each has its own order of columns. Spark's
 CSV source assumes one order for all files, cannot tell a line's number and silently replaces undecodable bytes.
 So the files are read as numbered lines (see `lines.read_lines`) and parsed here with built-in expressions.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from clickloom.distributed.joins import attach, broadcast_if_small
 from clickloom.functions.actions import count_where
 from clickloom.functions.columns import aggregate, computed_once, only_if, project, unchanged
+from clickloom.session import configured
+from clickloom.sources.dialects import Dialect, trimmed
 
 LINE = ("file_name", "line_no")
 VALID, SKIPPED, QUARANTINED = "valid", "skipped", "quarantined"
@@ -29,6 +30,10 @@ _SHAPES = {
     "timestamp_ntz": _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
+# These let `decode` take any encoding that Java knows, and replace bad bytes. An expression keeps the values that they
+# had when it was added to a DataFrame.
+_ANY_ENCODING = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
+
 
 @dataclass(frozen=True)
 class Field:
@@ -50,20 +55,20 @@ class Field:
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The declared schema and encoding of one kind of delivery, and the table that it is loaded into.
-
-    A header must name exactly the fields, unless `extra_columns` allows further ones, which are then ignored.
-    """
+    """The declared schema, encoding and dialect of one kind of delivery, and the table that it is loaded into."""
 
     table: str
     fields: tuple[Field, ...]
     encoding: str = "utf-8"
-    extra_columns: bool = False
+    dialect: Dialect = Dialect()
 
     @property
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    def written_in(self, dialect: Dialect) -> Self:
+        return replace(self, dialect=dialect)
+
 
 ACTION_FILES = CsvLayout(
     "delivered_actions",
@@ -116,15 +121,17 @@ def parse_lines(lines: DataFrame, layout: CsvLayout, headers_from: DataFrame | N
     """
     headers = _column_positions(lines if headers_from is None else headers_from, layout)
     located = attach(_decoded(lines, layout), broadcast_if_small(headers), ["file_name"])
-    split = project(located, ["*"], {"cells": computed_once("split(text, ',')")})
-    cells = {f"{name}_cell": _trimmed(f"get(cells, positions[{i}])") for i, name in enumerate(layout.names)}
+    separator = f"coalesce(separator, '{layout.dialect.separators[0]}')"
+    split = project(located, ["*"], {"cells": computed_once(layout.dialect.cells("text", separator))})
+    cells = {f"{name}_cell": trimmed(f"get(cells, positions[{i}])") for i, name in enumerate(layout.names)}
     values = {field.name: field.converted(f"nullif({field.name}_cell, '')") for field in layout.fields}
     typed = project(project(split, ["*"], cells), ["*"], values)
 
     faults = {
         "undecodable": "text IS NULL",
-        "blank": f"{_trimmed('text')} = ''",
+        "blank": f"{trimmed('text')} = ''",
         "header": "line_no = 1 AND positions IS NOT NULL",
+        "stray_quote": "cells IS NULL",
         "wrong_width": f"line_no <> 1 AND size(cells) <> coalesce(width, {len(layout.fields)})",
         "invalid_header": "positions IS NULL",
     }
@@ -167,18 +174,16 @@ def audit_action_files(parsed: DataFrame) -> DataFrame:
     return aggregate(parsed, ["file_name"], {"data_lines": count_where("line_no <> 1")} | counts | span)
 
 
-def _trimmed(text: str) -> str:
-    return f"btrim({text}, ' ' || chr(13))"
-
-
 def _column_positions(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Per file with a valid line 1: its `width`, and the `positions` of the layout's fields in it, from 0."""
-    names = f"transform(split(text, ','), name -> {_trimmed('name')})"
-    headers = project(_decoded(lines.where("line_no = 1"), layout), ["file_name"], {"names": names})
-    positions = ", ".join(f"int(array_position(names, '{field.header or field.name}')) - 1" for field in layout.fields)
+    """Per file with a valid line 1: its `separator`, its `width`, and the `positions` of the fields in it, from 0."""
+    dialect, wanted = layout.dialect, [f"'{field.header or field.name}'" for field in layout.fields]
+    first_lines = project(_decoded(lines.where("line_no = 1"), layout), ["*"], {"separator": dialect.separator("text")})
+    names = f"transform({dialect.cells('text', 'separator')}, name -> {trimmed('name')})"
+    headers = project(first_lines, ["file_name", "separator"], {"names": computed_once(names)})
+    positions = ", ".join(f"int(array_position(names, {name})) - 1" for name in wanted)
     located = project(headers, ["*"], {"width": "size(names)", "positions": f"array({positions})"})
-    allowed_width = "size(array_distinct(names))" if layout.extra_columns else len(layout.fields)
-    return located.where(f"width = {allowed_width} AND array_min(positions) >= 0").drop("names")
+    counted = f"filter(names, name -> name IN ({', '.join(wanted)}))" if dialect.extra_columns else "names"
+    return located.where(f"size({counted}) = {len(wanted)} AND array_min(positions) >= 0").drop("names")
 
 
 def _decoded(lines: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -187,20 +192,8 @@ def _decoded(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         return project(lines, LINE, {"line_bytes": "binary(line_text)", "text": "line_text"})
     if layout.encoding == "utf-8":
         return project(lines, [*LINE, "line_bytes"], {"text": "try_validate_utf8(string(line_bytes))"})
-    return lines.withColumn("text", _strictly_decoded("line_bytes", layout.encoding))
-
-
-def _strictly_decoded(column: str, encoding: str) -> Column:
-    """Spark's own `decode` takes GB18030 only under legacy session flags, and cannot give null for bad bytes."""
-
-    def decode(line: bytes) -> str | None:
-        try:
-            return line.decode(encoding)
-        except UnicodeDecodeError:
-            return None
-
-    @F.arrow_udf("string")
-    def decode_lines(lines: pa.Array) -> pa.Array:
-        return pa.array([decode(line) for line in lines.to_pylist()], pa.string())
-
-    return decode_lines(column)
+    # Only valid bytes come back unchanged from their text.
+    text = f"decode(line_bytes, '{layout.encoding}')"
+    checked = f"IF(encode({text}, '{layout.encoding}') = line_bytes, {text}, NULL)"
+    with configured(lines.sparkSession, _ANY_ENCODING):
+        return project(lines, [*LINE, "line_bytes"], {"text": checked})

@@ -28,6 +28,8 @@ STORE_SETTING = "spark.clickloom.store"
 WHOLE = "all"
 
 _MARKER = "_FINISHED"
+_CLAIMS = "claims"
+_CLAIMED_FILES = "claimed_files"
 _LABEL = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 _log = logging.getLogger(__name__)
 
@@ -37,6 +39,10 @@ def numbered_part(number: int) -> str:
     return f"{number:010d}"
 
 
+class StoreMismatch(ValueError):
+    """A job would add to a table that was built from other input or with other settings."""
+
+
 class TableStore:
     """Named tables under `root`, which must be reachable from every executor."""
 
@@ -46,13 +52,46 @@ class TableStore:
         self._files = FileSystem(spark, self.root)
 
     @classmethod
-    def of_session(cls, spark: SparkSession, key: str | None = None) -> TableStore:
-        """The store that `spark.clickloom.store` names, or else one in the shared checkpoint folder.
+    def for_shop(cls, spark: SparkSession, data_dir: str) -> TableStore:
+        """The store that `spark.clickloom.store` names, which must not have served another shop's folder.
 
-        The latter is new for every call, except that an application's calls with the same `key` share theirs.
+        Without that setting it lies in the shared checkpoint folder and is named after `data_dir`, so that later
+        applications find it again.
         """
-        name = uuid4() if key is None else uuid5(NAMESPACE_URL, f"{spark.sparkContext.applicationId}/{key}")
-        return cls(spark, spark.conf.get(STORE_SETTING, None) or f"{shared_folder(spark)}/clickloom-{name.hex}")
+        source = FileSystem(spark, str(data_dir)).qualified(str(data_dir))
+        root = spark.conf.get(STORE_SETTING, None)
+        store = cls(spark, root or f"{shared_folder(spark)}/clickloom-{uuid5(NAMESPACE_URL, source).hex}")
+        if root:
+            store.claim("source", {"folder": source})
+        return store
+
+    def section(self, name: str) -> TableStore:
+        """A store within this one, whose tables are kept apart from those of the same name here."""
+        return TableStore(self.spark, f"{self.root}/{name}")
+
+    def claim(self, name: str, facts: Mapping) -> None:
+        """Record what something in the store is built on, or raise `StoreMismatch` if it was built on other `facts`.
+
+        This guards tables that accumulate, and so cannot simply be built again when their input changes.
+        """
+        if not self._current(_CLAIMS, name):
+            self.save_document(_CLAIMS, facts, name)
+        elif (recorded := self.read_document(_CLAIMS, name)) != _as_stored(facts):
+            raise StoreMismatch(f"{self.root} has {name} {recorded}, not {_as_stored(facts)}; use another store")
+
+    def claim_files(self, name: str, path: str) -> None:
+        """Like `claim` for the files at `path`: they may come and go, but one that was seen before must not change."""
+        files = FileSystem(self.spark, path)
+        self.claim(f"{name}.input", {"path": files.qualified(path)})
+        stamp = {"files": files.fingerprint(path)}
+        if self.is_current(_CLAIMED_FILES, name, stamp):
+            return
+        listing = files.listing(path)
+        if self._current(_CLAIMED_FILES, name):
+            versions = listing.union(self.read(_CLAIMED_FILES, name)).distinct().groupBy("path").count()
+            if changed := versions.where("count > 1").first():
+                raise StoreMismatch(f"{changed.path} has changed since {name} read it; use another store")
+        self.save(_CLAIMED_FILES, listing, name, stamp=stamp)
 
     def save(
         self,
@@ -79,10 +118,11 @@ class TableStore:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """The stored part if it was finished with the same `stamp`; otherwise build and save it."""
-        if self.is_current(name, part, stamp):
-            _log.info("reusing %s/%s", name, part)
-            return self.read(name, part)
-        return self.save(name, build(), part, stamp=stamp, partition_by=partition_by)
+        folder = self._current_with(name, part, stamp)
+        if folder is None:
+            return self.save(name, build(), part, stamp=stamp, partition_by=partition_by)
+        _log.info("reusing %s/%s", name, part)
+        return self._scan(folder, self._schema(folder))
 
     def save_document(self, name: str, document: Mapping, part: str = WHOLE) -> None:
         """Write or replace a part that is a small JSON document rather than rows, such as a model's weights."""
@@ -135,11 +175,7 @@ class TableStore:
 
     def is_current(self, name: str, part: str, stamp: Mapping) -> bool:
         """Whether a part is finished, and was saved with this `stamp` by this version of the library."""
-        folder = self._current(name, part).get(part)
-        if folder is None:
-            return False
-        marker = self._marker(folder)
-        return marker["library"] == __version__ and marker["stamp"] == json.loads(json.dumps(stamp, default=str))
+        return self._current_with(name, part, stamp) is not None
 
     def obsolete(self) -> list[str]:
         """The folders, finished or not, that a newer finished version of the same part has replaced."""
@@ -166,6 +202,11 @@ class TableStore:
     def _current(self, name: str, part: str = "*") -> dict[str, str]:
         return {folder.split("/")[-2].removeprefix("part="): folder for folder in self._finished(name, part)}
 
+    def _current_with(self, name: str, part: str, stamp: Mapping) -> str | None:
+        folder = self._current(name, part).get(part)
+        marker = self._marker(folder) if folder else {}
+        return folder if (marker.get("library"), marker.get("stamp")) == (__version__, _as_stored(stamp)) else None
+
     def _marker(self, folder: str) -> dict:
         return json.loads(self._files.read_text(f"{folder}/{_MARKER}"))
 
@@ -174,3 +215,7 @@ class TableStore:
 
     def _scan(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(folder)
+
+
+def _as_stored(document: Mapping) -> dict:
+    return json.loads(json.dumps(document, default=str))

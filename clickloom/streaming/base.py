@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,10 @@ from clickloom.functions.actions import USER
 from clickloom.functions.columns import aggregate
 from clickloom.session import configured
 from clickloom.settings import DEFAULTS, Settings
-from clickloom.sources.store import TableStore, numbered_part
-from clickloom.streaming.upserts import UpsertTable
+from clickloom.sources.shop import Shop
+from clickloom.sources.store import TableStore
+from clickloom.streaming.sources import table_stream
+from clickloom.streaming.tables import AppendTable, UpsertTable
 
 # Without a watermark state grows with the number of keys, so unless the session says otherwise it is kept on
 # disk and checkpointed by its changes.
@@ -36,6 +39,19 @@ class StreamJob(ABC):
         self.store = store
         self.settings = settings
 
+    @property
+    @abstractmethod
+    def table(self) -> AppendTable:
+        """Where the job keeps its rows."""
+
+    def tables(self) -> list[AppendTable]:
+        """Its `table` and any others that it keeps."""
+        return [self.table]
+
+    def parameters(self) -> dict:
+        """What the stored rows depend on besides the stream. The job refuses to resume if this has changed."""
+        return asdict(self.settings)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally."""
         return stream
@@ -44,34 +60,41 @@ class StreamJob(ABC):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch of transformed rows. After a failure it is called again with the same arguments."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The outcome of the batches so far, read from the store."""
+        return self.table.read()
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job with the arguments of `DataStreamWriter.trigger`, such as `processingTime="1 minute"`."""
+        self.store.claim(self.name, self.parameters())
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
         spark = stream.sparkSession
         with configured(spark, {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.store.root}/_checkpoints/{self.name}")
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived since the last run, stop, and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+    def catch_up(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Process all that has arrived since the last run and return the result. With `every`, keep running."""
+        self.start(stream, **({"processingTime": every} if every else {"availableNow": True})).awaitTermination()
         return self.result()
 
+    def follow(self, shop: Shop, table: str = "action_log", every: str | None = None) -> DataFrame:
+        """`catch_up` with one of a shop's tables, unless earlier runs read another one or files that have changed."""
+        self.store.claim_files(self.name, shop.path(table))
+        return self.catch_up(table_stream(shop, table), every)
+
 
 class UpsertJob(StreamJob):
     """A job that revises the rows of a table with unique `keys`."""
 
     keys: Sequence[str]
+    buckets = 1
 
     @property
     def table(self) -> UpsertTable:
-        return UpsertTable(self.store, self.name, self.keys)
+        return UpsertTable(self.store, self.name, self.keys, self.buckets)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def parameters(self) -> dict:
+        return super().parameters() | {"buckets": self.buckets}
 
 
 class AggregateJob(UpsertJob):
@@ -84,15 +107,16 @@ class AggregateJob(UpsertJob):
 
 
 class AppendJob(StreamJob):
-    """A job whose rows never change once written; each batch becomes a part of its own."""
+    """A job whose rows never change once written."""
 
     partition_by: Sequence[str] = ()
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.save(self.name, batch, numbered_part(batch_id), partition_by=self.partition_by)
+    @property
+    def table(self) -> AppendTable:
+        return AppendTable(self.store, self.name, self.partition_by)
 
-    def result(self) -> DataFrame:
-        return self.store.read_parts(self.name).drop("part")
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append(batch_id, batch)
 
 
 class AppendOnceJob(AppendJob):
@@ -116,7 +140,7 @@ class AppendOnceJob(AppendJob):
             return
         with short_lived_scratch(self.store.spark):
             rows = materialize(rows)
-            earlier = self.store.read_parts(self.name).where(f"part < '{numbered_part(batch_id)}'")
+            earlier = self.table.after(batch_id - 1)
             known = earlier.where(f"{self.time_column} >= {first_day(rows, self.time_column)}")
             super().write_batch(attach(rows, known, rows.columns, "left_anti"), batch_id)
 
@@ -125,9 +149,11 @@ class UserMergeJob(UpsertJob):
     """A job that folds each batch into the stored rows of the users it touches, so the table is its only state.
 
     A stateful function per user would receive all of a busy user's actions in one task. Here they are summarised
-    by an ordinary aggregate first, and only summaries meet.
+    by an ordinary aggregate first, and only summaries meet. A batch reads only the buckets of its own users.
     """
 
+    buckets = 32
+
     @abstractmethod
     def summarise(self, actions: DataFrame) -> DataFrame:
         """Reduce actions to a few rows per user, with the table's columns."""

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 
 from clickloom.distributed.joins import attach
+from clickloom.distributed.scratch import materialize, short_lived_scratch
 from clickloom.functions.actions import IS_PURCHASE, PAIR
 from clickloom.functions.columns import aggregate, project
 from clickloom.operators.counts import count_repeats, distinct_target_purchases
 from clickloom.operators.products import in_catalog
 from clickloom.operators.timelines import CART_DAYS, cart_steps, cart_to_purchase
 from clickloom.settings import DEFAULTS, Settings
-from clickloom.sources.store import TableStore, numbered_part
+from clickloom.sources.store import TableStore
 from clickloom.streaming.base import AppendOnceJob, UpsertJob, first_day
+from clickloom.streaming.tables import AppendTable
 from clickloom.windows import DateWindow
 
 
@@ -28,6 +30,9 @@ class PurchaseLabels(AppendOnceJob):
         self._catalog = catalog
         self._window = label_window
 
+    def parameters(self) -> dict:
+        return super().parameters() | {"label_window": self._window.label}
+
     def distinct_rows(self, actions: DataFrame) -> DataFrame:
         days_in = f"pmod(datediff(action_time, DATE '{self._window.start}'), {self._window.days})"
         window_start = f"date_sub(to_date(action_time), {days_in})"
@@ -58,17 +63,25 @@ class CartToPurchase(UpsertJob):
     """
 
     name = "live_cart_to_purchase"
-    steps_table = "live_cart_steps"
     keys = (*PAIR, "buy_time")
 
+    @property
+    def steps(self) -> AppendTable:
+        return AppendTable(self.store, "live_cart_steps")
+
+    def tables(self) -> list[AppendTable]:
+        return [self.table, self.steps]
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.store.save(self.steps_table, cart_steps(batch), numbered_part(batch_id))
-        self.table.upsert(batch_id, self._rematched(fresh) if batch_id else cart_to_purchase(fresh))
+        with short_lived_scratch(self.store.spark):
+            fresh = materialize(cart_steps(batch))
+            self.steps.append(batch_id, fresh)
+            self.table.upsert(batch_id, self._rematched(fresh, batch_id) if batch_id else cart_to_purchase(fresh))
 
-    def _rematched(self, fresh: DataFrame) -> DataFrame:
+    def _rematched(self, fresh: DataFrame, batch_id: int) -> DataFrame:
         reach = f"INTERVAL '{CART_DAYS}' DAY"
         since = f"{first_day(fresh, 'action_time')} - {reach}"
-        steps = self.store.read_parts(self.steps_table).where(f"action_time >= {since}")
+        steps = self.steps.after(batch_id).where(f"action_time >= {since}")
         spans = aggregate(fresh, PAIR, {"first_fresh": "min(action_time)", "last_fresh": "max(action_time)"})
         nearby = attach(steps, spans, PAIR, "inner").where(
             f"action_time BETWEEN first_fresh - {reach} AND last_fresh + {reach}"

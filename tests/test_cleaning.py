@@ -1,17 +1,19 @@
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from clickloom import DEFAULTS, DateWindow
-from clickloom.distributed import bloom
+from clickloom.distributed import bloom, files
 from clickloom.distributed.joins import BROADCAST_SETTING
 from clickloom.operators import cleaning
 from clickloom.plans.clean_log import CleanLog, RunningCleanLog
 from clickloom.queries import tables
 from clickloom.session import configured
-from clickloom.sources.shop import Shop
-from tests.support import action, assert_same_table, by_key, failing_once, frame, rows_of, write_shop
+from clickloom.sources.shop import ACTION_COLUMNS, Shop
+from clickloom.sources.store import StoreMismatch
+from tests.support import action, arrow_table, assert_same_table, by_key, failing_once, frame, rows_of, write_shop
 
 STRICT = replace(DEFAULTS, user_row_limit=3, sku_row_limit=4)
 APRIL = DateWindow.parse("2016-04-01", "2016-04-11")
@@ -41,7 +43,7 @@ def test_users_and_products_are_judged_independently_on_the_raw_log(spark, broad
 
 
 def test_rows_that_pass_the_bloom_filter_by_chance_are_kept(spark, monkeypatch):
-    monkeypatch.setattr(bloom, "WORDS", 8)
+    monkeypatch.setattr(bloom, "MAX_WORDS", 8)
     rows = spark.range(2000).selectExpr("int(id) AS user_id", "id AS sku_id")
     listed = spark.range(0, 2000, 10).selectExpr("IF(id < 1000, 'user', 'sku') AS entity", "id AS entity_id")
     passing = bloom.BloomFilter(listed, "entity_id").test(rows, "sku_id", "passes").where("passes").count()
@@ -49,6 +51,26 @@ def test_rows_that_pass_the_bloom_filter_by_chance_are_kept(spark, monkeypatch):
     assert users_of(cleaning.Outliers(listed, broadcast=False).removed_from(rows)) == [i for i in range(2000) if i % 10]
 
 
+@pytest.mark.parametrize("listed", [1_000, 300_000])
+def test_the_bloom_filter_grows_with_its_list(spark, listed):
+    tested = bloom.BloomFilter(spark.range(listed), "id").test(spark.range(listed + 50_000), "id", "passes")
+    assert listed <= tested.where("passes").count() < listed + 500
+    assert tested.where(f"id < {listed} AND NOT passes").isEmpty()
+
+
+@pytest.mark.parametrize("few_files", [500, 0], ids=["listed by the application", "listed by a job"])
+def test_a_nested_file_rewritten_at_equal_size_rebuilds_the_clean_log(spark, store, tmp_path, monkeypatch, few_files):
+    monkeypatch.setattr(files, "FEW_FILES", few_files)
+    file = tmp_path / "shop/action_log.parquet/log_month=2016-04/rows.parquet"
+    file.parent.mkdir(parents=True)
+    sizes = set()
+    for user in (111, 222):
+        pq.write_table(arrow_table(ACTION_COLUMNS, [action(user, 1, "04-02")[:-1]]), file)
+        sizes.add(file.stat().st_size)
+        assert users_of(CleanLog(Shop(spark, tmp_path / "shop"), store).rows()) == [user]
+    assert len(sizes) == 1
+
+
 def test_the_window_query_reuses_the_table_of_the_cleaning_query(spark, tmp_path, caplog):
     shop = write_shop(tmp_path / "shop", action_log=LOG)
     assert tables.clean_events(spark, shop).inputFiles() == tables.clean_events(spark, shop).inputFiles()
@@ -102,7 +124,7 @@ def test_extracts_of_adjoining_windows_share_one_clean_log_and_no_row(spark, sto
     assert store.obsolete() == []
 
 
-def test_merges_remove_and_restore_history_and_rewrite_only_the_weeks_concerned(spark, store):
+def test_merges_remove_and_restore_history_without_rewriting_it(spark, store):
     deliveries = {
         "february": [action(1, 1, "02-02"), action(1, 2, "02-03"), action(2, 3, "02-10"), action(2, 3, "02-25")],
         "march": [action(1, 1, "03-10"), action(3, 3, "02-26")],
@@ -111,8 +133,6 @@ def test_merges_remove_and_restore_history_and_rewrite_only_the_weeks_concerned(
     running = RunningCleanLog(store, STRICT)
     for name in ("february", "march"):
         running.merge(name, frame(spark, "action_log", deliveries[name]))
-    rewritten = store.read(running.TABLE, store.parts(running.TABLE)[-1]).select("action_week").distinct()
-    assert rows_of(rewritten) == [(date(2016, 2, 1),), (date(2016, 2, 22),), (date(2016, 3, 7),)]
 
     with failing_once(store, running.TABLE):
         running.merge("april", frame(spark, "action_log", deliveries["april"]))
@@ -123,3 +143,10 @@ def test_merges_remove_and_restore_history_and_rewrite_only_the_weeks_concerned(
     assert [users_of(running.rows(after=name)) for name in running.deliveries()] == [[1, 2], [2, 3], [1]]
     everything = frame(spark, "action_log", sum(deliveries.values(), []))
     assert_same_table(running.rows(), cleaning.clean_log(everything, STRICT))
+    written = [store.read(running.TABLE, part).count() for part in store.parts(running.TABLE)]
+    assert written == [4, 2, 3], "each delivery's rows, and in the end the one that had been withheld"
+
+    with pytest.raises(StoreMismatch, match="march"):
+        running.merge("march", frame(spark, "action_log", deliveries["march"][:1]))
+    with pytest.raises(StoreMismatch):
+        RunningCleanLog(store, DEFAULTS)

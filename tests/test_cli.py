@@ -5,6 +5,7 @@ import pytest
 
 from clickloom import DateWindow, Settings
 from clickloom.cli import main
+from clickloom.sources.store import StoreMismatch
 from tests.support import action, rows_of, write_shop
 
 
@@ -18,6 +19,25 @@ def test_labels_run_from_csv_files_to_the_store(store, tmp_path, capsys):
     assert rows_of(store.read("purchase_labels", "2016-04-11_2016-04-16")) == [(1, 2, 1)]
 
 
+def test_labels_take_a_wider_product_file_with_other_separators_on_request(store, tmp_path):
+    (tmp_path / "actions.csv").write_text("user_id,sku_id,time,model_id,type,cate,brand\n1,2,2016-04-12 10:00:00,,4,8,\n")
+    (tmp_path / "products.csv").write_text('name|brand|sku_id\n"a|b"|7|2\n')
+    files = ["--files", str(tmp_path / "actions.csv"), "--products", str(tmp_path / "products.csv")]
+    dialect = ["--extra-columns", "--quoted", "--separators", ",|"]
+    main(["labels", "--store", store.root, *files, *dialect, "--labels", "2016-04-11", "2016-04-16"])
+    assert rows_of(store.read("purchase_labels", "2016-04-11_2016-04-16")) == [(1, 2, 1)]
+
+
+def test_stored_decayed_counts_can_sum_part_of_their_window(store, tmp_path):
+    shop = write_shop(tmp_path / "shop", action_log=[action(1, 1, f"04-0{day}") for day in range(1, 6)])
+    (tmp_path / "settings.json").write_text(json.dumps({"daily_decay": 0.5, "decay_span": [3, 1]}))
+    options = ["--store", store.root, "--settings", str(tmp_path / "settings.json"), "--window", "2016-04-01", "2016-04-06"]
+    main(["features", "--family", "user_decayed_counts", "--data", shop, *options])
+    assert store.read_windows("user_decayed_counts").first().user_decayed_1 == 0.5**3 + 0.5**2
+    with pytest.raises(StoreMismatch):
+        main(["features", "--family", "user_decayed_counts", "--data", write_shop(tmp_path / "other"), *options])
+
+
 def test_features_come_from_loaded_files_when_no_shop_is_given(store, tmp_path):
     features = ["features", "--family", "pair_counts", "--store", store.root, "--window", "2016-04-01", "2016-04-03"]
     with pytest.raises(FileNotFoundError):
@@ -44,7 +64,8 @@ def test_a_backward_window_is_a_usage_error(capsys):
 
 
 @pytest.mark.parametrize(
-    "fields", [{"daily_decay": 0}, {"daily_decay": 1.5}, {"newcomer_days": 0}, {"click_modules": ()}]
+    "fields",
+    [{"daily_decay": 0}, {"daily_decay": 1.5}, {"newcomer_days": 0}, {"click_modules": ()}, {"decay_span": (1, 3)}],
 )
 def test_impossible_settings_are_refused(fields):
     with pytest.raises(ValueError):

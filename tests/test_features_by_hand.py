@@ -7,7 +7,7 @@ import pytest
 from pytest import approx
 
 from clickloom import DEFAULTS, DateWindow
-from clickloom.functions.actions import PAIR
+from clickloom.functions.actions import PAIR, SKU, USER
 from clickloom.operators import counts, decay, gaps, labels, products, profiles, recency, relative, rhythm
 from clickloom.operators.cleaning import known_before
 from clickloom.operators.families import FAMILIES
@@ -61,6 +61,38 @@ def test_conversion_is_minus_one_for_a_skipped_step_and_null_without_purchases(a
     assert [funnels[user][-4:] for user in (1, 2, 3)] == [(1.5, 3, -1, 1.5), (-1, -1, -1, -1), (None, None, 0, None)]
 
 
+def test_the_category_funnel_sees_only_the_target_category(actions):
+    assert rows_of(counts.user_category_funnel(actions)) == [
+        (1, 2, 1, 0, 3, 0, 2, 8, 2 / 8, 1 / 8, 0, 3 / 8, 0, 2 / 8, 1.5, 3, -1, 1.5),
+        (3, 0, 0, 0, 0, 1, 0, 1, 0, 0, 0, 0, 1, 0, None, None, 0, None),
+    ]
+
+
+def test_the_product_mix_spans_all_categories_and_conversion_only_the_target(actions):
+    assert by_key(counts.sku_action_mix(actions))[20] == (20, 0, 0, 1, 1, 0, 0, 2, 0, 0, 0.5, 0.5, 0, 0)
+    assert rows_of(counts.sku_conversion(actions)) == [(10, 3, 3, 3, 1.5), (11, 0, None, None, None)]
+
+
+def test_visitors_without_a_purchase_count_as_zeros_in_the_audience(actions):
+    audience = by_key(relative.sku_audience_stats(actions))
+    purchases = [audience[10][f"product_action_4_{statistic}"] for statistic in ("avg", "min", "max", "std")]
+    assert (purchases, audience[10].user_count) == (approx([1.5, 0, 3, 4.5**0.5]), 2)
+    assert (audience[11].product_action_1_avg, audience[11].product_action_1_std) == (1, None)
+
+
+def test_decayed_sums_of_users_and_products(actions):
+    decayed = decay.decayed_events(actions, WINDOW)
+    user = (1, 0.95**10 + 0.95**6, 0.95**8.5, 0.95**5, 2 * 0.95**8 + 0.95**2, 0, 0.95 + 0.95**0.5)
+    assert by_key(decay.decayed_counts(decayed, USER, WINDOW))[1] == approx(user)
+    assert by_key(decay.decayed_counts(decayed, SKU, WINDOW))[20] == approx((20, 0, 0, 0.95**5, 0.95 ** (1 / 24), 0, 0))
+
+
+def test_a_horizon_holds_its_first_instant_and_all_shorter_horizons(actions):
+    sums = by_key(decay.multi_horizon_decayed_counts(actions, WINDOW, [1, 2, 8]), 3)
+    assert [sums[1, 10, days].ui_decayed_4 for days in (1, 2, 8)] == approx([0, 0.95**2, 0.95**2 + 2 * 0.95**8])
+    assert [days for user, sku, days in sums if (user, sku) == (1, 11)] == [8]
+
+
 def test_hour_and_weekday_shares(actions):
     assert by_key(rhythm.user_hour_profile(actions))[1].hour_12_ratio == approx(2 / 9)
     assert by_key(rhythm.user_weekday_profile(actions))[1].weekend_ratio == approx(6 / 9)

@@ -2,7 +2,6 @@
 
 import gzip
 import re
-from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -14,8 +13,10 @@ from clickloom.plans import deliveries, from_files
 from clickloom.queries import loading, loading_sql, tables_sql
 from clickloom.session import configured
 from clickloom.sources import csv
+from clickloom.sources.dialects import LENIENT, Dialect
 from clickloom.sources.lines import read_lines
-from tests.support import assert_same_table, by_key, failing_once, frame, lines_of, rows_of, run_sql, write_shop
+from clickloom.sources.store import StoreMismatch
+from tests.support import action, assert_same_table, by_key, failing_once, frame, lines_of, rows_of, run_sql, write_shop
 
 ACTION_HEADER = "user_id,sku_id,time,model_id,type,cate,brand"
 USER_COLUMNS = ["user_id", "age", "sex", "user_lv_cd", "user_reg_tm"]
@@ -92,10 +93,40 @@ def test_extra_columns_are_ignored_only_on_request(spark):
     files = {"a.csv": ["size,brand,colour,sku_id", "XL,7,red,1", "7,2"], "b.csv": ["sku_id,brand,brand", "3,7,8"]}
     lines = frame(spark, "product_export", lines_of(files))
     assert rows_of(csv.valid_rows(csv.parse_lines(lines, csv.PRODUCT_FILES))) == []
-    lenient = replace(csv.PRODUCT_FILES, extra_columns=True)
+    lenient = csv.PRODUCT_FILES.written_in(Dialect(extra_columns=True))
     assert rows_of(csv.valid_rows(csv.parse_lines(lines, lenient))) == [("a.csv", 2, 1, 7)]
 
 
+def test_quotes_and_separators_are_understood_on_request(spark):
+    files = {
+        "a.csv": ['"size, in cm";sku_id; "brand" \r', '"1;2 ""wide""";" 1 ";"7.0"\r', '1,5;2;""', 'a"b;3;7', '"a;4;7'],
+        "b.csv": ["note\tsku_id\tnote\tbrand", "a;b\t5\t\t8", '"a"b\t6\t\t8', "7\t8", " \r"],
+        "c.csv": ['sku_id,"brand', "8,9"],
+    }
+    parsed = csv.parse_lines(frame(spark, "product_export", lines_of(files)), csv.PRODUCT_FILES.written_in(LENIENT))
+    assert rows_of(csv.valid_rows(parsed)) == [("a.csv", 2, 1, 7), ("a.csv", 3, 2, None), ("b.csv", 2, 5, 8)]
+    reasons = [row[2] for row in rows_of(csv.quarantined_lines(parsed))]
+    assert reasons == ["stray_quote", "stray_quote", "stray_quote", "wrong_width", "stray_quote", "invalid_header"]
+
+
+def test_product_files_replace_brands_and_refresh_sales_and_labels(spark, tmp_path):
+    shop = write_shop(
+        tmp_path,
+        product_catalog=[(1, 100), (1, 100), (2, 100), (3, 100)],
+        product_export=lines_of({"1.csv": ["sku_id;brand;size", '2;100;"a;b"', "3;;"], "2.csv": ["brand,sku_id", "200,2", "200,4"]}),
+        action_log=[action(1, 4, "04-12", 4, brand=200), action(2, 4, "04-12", 4, brand=200), action(1, 1, "03-01", 4)],
+    )
+    for _ in range(2):
+        assert rows_of(loading.merge_product_files(spark, shop)) == [(1, 100, 1, 0), (2, 200, 2, 0), (3, None, 0, 0), (4, 200, 2, 2)]
+
+
+def test_user_files_are_decoded_in_the_jvm_and_leave_the_sessions_flags_alone(spark, awkward_shop):
+    users = loading.encoded_csv_scan(spark, awkward_shop)
+    assert spark.conf.get("spark.sql.legacy.javaCharsets") == spark.conf.get("spark.sql.legacy.codingErrorAction") == "false"
+    assert users.where("age = '26-35岁'").count() > 0
+    assert not re.search("Python|Arrow", users._jdf.queryExecution().executedPlan().toString())
+
+
 def test_the_quarantine_says_where_why_and_what(spark):
     header = ",".join(USER_COLUMNS).encode()
     files = {
@@ -150,6 +181,8 @@ def test_loading_appends_only_new_files_also_after_a_crash(spark, store):
     assert rows_of(csv.valid_rows(table)) == [("1.csv", 2, 1, 5), ("1.csv", 3, 1, 5), ("2.csv", 2, 2, 6)]
     assert csv.quarantined_lines(table).count() == 1
     assert len(store.parts(csv.PRODUCT_FILES.table)) == 2
+    with pytest.raises(StoreMismatch, match="2.csv"):
+        load({"2.csv": ["brand,sku_id", "7.0,2"]})
 
 
 def test_the_latest_review_file_wins_in_whatever_order_files_are_merged(spark, store):
@@ -175,7 +208,7 @@ def test_the_rank_job_resumes_after_its_last_finished_stage(spark, store):
         with failing_once(store, stage):
             run(files)
     assert run(files) == {(1, 5): 2, (1, 6): 1}
-    assert len(store.obsolete()) == 5, "only the five interrupted writes were repeated"
+    assert len(store.obsolete()) == 6, "only the five interrupted writes were repeated, the load with its digests"
 
     files["2.csv"] = [ACTION_HEADER, "1,6,2016-04-03 10:00:00,,2,8,"]
     assert run(files) == {(1, 5): 2, (1, 6): 2}

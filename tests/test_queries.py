@@ -17,6 +17,13 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+FIXED_ROW_COUNTS = {
+    "feature_importance": 303,
+    "feature_drift_report": 303,
+    "feature_correlations": 303 * 302 // 2,
+    "purchase_model_tuning": 8,
+}
+
 
 def statement_of(name: str) -> str | None:
     module = f"{QUERIES[name].__module__}_sql"
@@ -58,4 +65,4 @@ def test_query_takes_an_empty_shop(name, empty_results, empty_shop):
     if statement_of(name):
         assert_same_table(result, run_sql(statement_of(name), empty_shop))
     else:
-        assert result.num_rows == {"feature_importance": 303, "purchase_model_tuning": 8}.get(name, 0)
+        assert result.num_rows == FIXED_ROW_COUNTS.get(name, 0)

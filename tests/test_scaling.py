@@ -1,20 +1,28 @@
 """Properties of the physical plans that decide whether a job survives a large, skewed log."""
 
 import re
+from collections import Counter
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from clickloom import Settings
 from clickloom.distributed.joins import BROADCAST_SETTING
 from clickloom.distributed.ordering import numbered
 from clickloom.distributed.scratch import materialize
+from clickloom.functions.actions import PAIR
 from clickloom.operators import feature_tables, gaps, recency, relative, rhythm
+from clickloom.operators.browsing import browse_moves
 from clickloom.operators.cleaning import clean_log
 from clickloom.plans.clean_log import CleanLog
+from clickloom.plans.features import pair_training_set
 from clickloom.queries import browsing, features
-from clickloom.queries.standard import FEATURE_WINDOW
+from clickloom.queries.standard import FEATURE_WINDOW, LABEL_WINDOW
 from clickloom.session import configured
 from clickloom.sources.shop import Shop
+from clickloom.sources.store import STORE_SETTING
 from tests.support import data_dir, rows_of
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -32,6 +40,24 @@ def executed_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def log_scans(plans: list[str]) -> int:
+    return sum(len(re.findall(r"FileScan .*action_log\.parquet", plan)) for plan in plans)
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plans of all tables that are written, in order."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+
+
 @pytest.fixture(scope="module")
 def skewed_actions(spark):
     """Half of the actions come from one user, and the other half go to one product."""
@@ -68,9 +94,9 @@ def test_every_join_splits_its_hot_key(spark, skewed_actions, operator, joins):
 
 def test_the_wide_pair_table_splits_the_hot_keys_of_its_three_lookups(spark, skewed_actions):
     with configured(spark, KILOBYTES_ARE_LARGE):
-        measures = materialize(feature_tables.pair_measures(skewed_actions, FEATURE_WINDOW))
-        catalog = skewed_actions.select("sku_id", "brand")
-        plan = executed_plan(feature_tables.pair_features(measures, FEATURE_WINDOW, catalog=catalog))
+        measures = materialize(feature_tables.pair_measures(skewed_actions, skewed_actions, FEATURE_WINDOW))
+        users, skus = (materialize(skewed_actions.groupBy(key).count().toDF(key, f"{key}_rows")) for key in PAIR)
+        plan = executed_plan(feature_tables.candidate_features(measures, users, skus, FEATURE_WINDOW))
     assert plan.count("Join(skew=true)") == 3
 
 
@@ -100,6 +126,33 @@ def test_a_feature_scans_its_window_once_and_cleans_it_without_a_shuffle(spark,
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_a_feature_tallies_the_log_once_and_then_never_again(spark, tmp_path, written_plans):
+    scans = []
+    with configured(spark, {STORE_SETTING: str(tmp_path)}):
+        for _ in range(2):
+            written_plans.clear()
+            materialize(features.pair_counts(spark, data_dir("sf0.001")))
+            scans.append(log_scans(written_plans))
+    assert scans == [2, 1]
+
+
+def test_the_training_set_scans_the_log_four_times_and_moves_its_pairs_three_times(spark, store, written_plans):
+    with configured(spark, NOTHING_IS_SMALL):
+        pair_training_set(Shop(spark, data_dir("sf0.001")), store, FEATURE_WINDOW, LABEL_WINDOW)
+    assert log_scans(written_plans) == 4
+    path_of_the_pairs = written_plans[-1].split("FileScan")[0]
+    assert path_of_the_pairs.count("Exchange") == 3
+
+
+def test_a_user_with_half_of_the_browses_in_one_hour_is_spread_over_tasks(spark, skewed_actions):
+    hurried = skewed_actions.withColumn("action_time", F.expr("make_timestamp_ntz(2016, 4, 10, 0, sku_id % 3, 0)"))
+    with configured(spark, KILOBYTES_ARE_LARGE):
+        moves = browse_moves(hurried).selectExpr("*", "spark_partition_id() AS task").collect()
+    in_order = sorted(range(0, 40_000, 2), key=lambda sku: (sku % 3, sku))
+    assert sorted(move[:3] for move in moves) == sorted((0, *move) for move in pairwise(in_order))
+    assert max(Counter(move.task for move in moves).values()) < 2 * 40_000 / 16
+
+
 def test_a_crawler_on_a_list_too_long_to_broadcast_is_split_too(spark, skewed_actions):
     with configured(spark, KILOBYTES_ARE_LARGE | {BROADCAST_SETTING: "0"}):
         clean = clean_log(skewed_actions, Settings(new_user_since=FEATURE_WINDOW.end))
@@ -118,7 +171,9 @@ def test_positions_survive_the_loss_of_all_shuffle_output(spark, skewed_actions)
 
 
 def test_top_moves_are_limited_before_their_shuffle(spark):
-    assert re.search("WindowGroupLimit.*Partial", executed_plan(browsing.sku_next_browsed(spark, data_dir("sf0.001"))))
+    with configured(spark, KILOBYTES_ARE_LARGE):
+        plan = executed_plan(browsing.sku_next_browsed(spark, data_dir("sf0.001")))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_an_extract_prunes_the_clean_logs_weeks(spark, store, monkeypatch):

@@ -1,13 +1,15 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import SparkContext
 
 from clickloom import DateWindow
-from clickloom.distributed.scratch import materialize, shared_folder, short_lived_scratch
+from clickloom.distributed.scratch import materialize, release, shared_folder, short_lived_scratch
 from clickloom.session import configured
-from clickloom.sources.store import STORE_SETTING, TableStore
+from clickloom.sources.store import STORE_SETTING, StoreMismatch, TableStore
 from tests.support import failing_once, rows_of
 
 MARCH, APRIL = DateWindow.parse("2016-03-01", "2016-04-01"), DateWindow.parse("2016-04-01", "2016-05-01")
@@ -55,11 +57,30 @@ def test_names_cannot_reach_outside_their_table(spark, store, name):
         store.save(name, spark.range(1))
 
 
-def test_a_session_gets_a_new_store_unless_it_names_one(spark, tmp_path):
-    assert TableStore.of_session(spark).root != TableStore.of_session(spark).root
-    assert TableStore.of_session(spark).root.startswith(spark.conf.get("spark.checkpoint.dir"))
+def test_a_shops_default_store_depends_only_on_its_folder_and_the_shared_one(spark, tmp_path):
+    store = TableStore.for_shop(spark, f"{tmp_path}/shop")
+    store.save("numbers", spark.range(3), stamp={"edition": 1})
+    with patch.object(SparkContext, "applicationId", "a later application"):
+        later = TableStore.for_shop(spark.newSession(), f"file://{tmp_path}/shop/")
+        assert later.ensure("numbers", pytest.fail, stamp={"edition": 1}).count() == 3
+    assert store.root.startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert TableStore.for_shop(spark, f"{tmp_path}/other").root != store.root
+
+
+def test_a_named_store_serves_one_shop(spark, tmp_path):
     with configured(spark, {STORE_SETTING: str(tmp_path)}):
-        assert TableStore.of_session(spark).root == str(tmp_path)
+        assert TableStore.for_shop(spark, "/shop").root == TableStore.for_shop(spark, "/shop/").root == str(tmp_path)
+        with pytest.raises(StoreMismatch, match="/other"):
+            TableStore.for_shop(spark, "/other")
+
+
+def test_a_released_table_is_removed_and_no_other_can_be(spark, store):
+    finished, lasting = materialize(spark.range(3)), materialize(spark.range(3))
+    file = Path(urlparse(finished.inputFiles()[0]).path)
+    release(finished)
+    assert not file.exists() and lasting.count() == 3
+    with pytest.raises(KeyError):
+        release(store.save("numbers", spark.range(3)))
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -12,11 +12,11 @@ from clickloom.operators.timelines import user_sessions
 from clickloom.queries import streams_sql
 from clickloom.queries.standard import LABEL_WINDOW
 from clickloom.sources.shop import SCHEMAS, Shop
-from clickloom.sources.store import TableStore
+from clickloom.sources.store import StoreMismatch, TableStore
 from clickloom.streaming import activity, purchases
 from clickloom.streaming.ingest import ExportIngest, FileIngest
 from clickloom.streaming.sources import line_stream, table_stream
-from clickloom.streaming.upserts import UpsertTable
+from clickloom.streaming.tables import AppendTable, UpsertTable
 from tests.support import (
     action,
     arrow_table,
@@ -136,7 +136,7 @@ def test_csv_files_are_ingested_once_as_they_arrive(spark, store, tmp_path):
 
 
 def test_compaction_bounds_the_parts_that_a_reader_merges(spark, store):
-    table = UpsertTable(store, "letters", ["key"], compact_every=2)
+    table = UpsertTable(store, "letters", ["key"], max_parts=2)
     batches = [([(1, "a"), (2, "b")], []), ([(1, None)], [2]), ([(3, "c")], []), ([(2, "d")], [3])]
     for batch_id, (rows, retired) in enumerate(batches):
         table.upsert(batch_id, frame(spark, "key int, letter string", rows), frame(spark, "key int", zip(retired)))
@@ -145,3 +145,48 @@ def test_compaction_bounds_the_parts_that_a_reader_merges(spark, store):
     assert rows_of(table.read()) == [(1, None), (2, "d")]
     assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"part=0000000002", "part=0000000003"}
     assert [folder.split("/")[-2] for folder in table.obsolete()] == ["part=0000000000", "part=0000000001"]
+
+
+def test_small_batches_are_compacted_without_rewriting_a_large_part(spark, store):
+    numbers, keyed = AppendTable(store, "numbers", max_parts=3), UpsertTable(store, "keyed", ["id"], max_parts=3)
+    for batch_id in range(6):
+        rows = spark.range(-batch_id, 1 - batch_id if batch_id else 50_000, numPartitions=1)
+        numbers.append(batch_id, rows)
+        keyed.upsert(batch_id, rows, retired=spark.range(batch_id, batch_id + 1, numPartitions=1) if batch_id else None)
+
+    assert (numbers.read().count(), keyed.read().count(), keyed.read().where("id IN (1, 5)").count()) == (50_005, 50_000, 0)
+    for name, table in (("numbers", numbers), ("keyed", keyed)):
+        assert len({path.split("/")[-3] for path in table.read().inputFiles()}) <= 3
+        assert store.read_parts(name).where("part > '0000000000'").count() < 40
+
+
+def test_a_batch_of_one_user_reads_only_that_users_bucket(spark, store):
+    job = activity.UserSessions(store)
+    job.write_batch(frame(spark, "action_log", [action(user, 1, "04-01") for user in range(500)]), 0)
+    [bucket] = store.read(job.name, "0000000000").where("user_id = 7").select("bucket").first()
+    files = list(Path(store.root, job.name).rglob("*.parquet"))
+    assert len(files) == job.buckets
+    # The other buckets are damaged on purpose.
+    for file in files:
+        if file.parent.name != f"bucket={bucket}":
+            file.write_bytes(b"not Parquet")
+
+    job.write_batch(frame(spark, "action_log", [action(7, 1, "04-01 00:10")]), 1)
+    assert [row[:4] for row in store.read(job.name, "0000000001").collect()] == [(7, at("04-01"), at("04-01 00:10"), 2)]
+
+
+def test_a_job_refuses_to_resume_on_other_input_or_settings(spark, store, tmp_path):
+    landing, other = Shop(spark, tmp_path / "landing"), Shop(spark, tmp_path / "other")
+    for shop in (landing, other):
+        deliver(shop, "action_log", arrow_table(SCHEMAS["action_log"], [action(1, 1, "04-01", 4)]))
+    purchases.RepeatPurchases(store).follow(landing)
+    deliver(landing, "action_log", arrow_table(SCHEMAS["action_log"], [action(1, 1, "04-02", 4)]))
+    assert purchases.RepeatPurchases(store).follow(landing).first().repeat_buynum == 1
+
+    with pytest.raises(StoreMismatch, match="other"):
+        purchases.RepeatPurchases(store).follow(other)
+    with pytest.raises(StoreMismatch, match="target_category"):
+        purchases.RepeatPurchases(store, Settings(target_category=5)).follow(landing)
+    pq.write_table(arrow_table(SCHEMAS["action_log"], []), f"{landing.path('action_log')}/1.parquet")
+    with pytest.raises(StoreMismatch, match="1.parquet has changed"):
+        purchases.RepeatPurchases(store).follow(landing)

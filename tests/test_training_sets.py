@@ -43,7 +43,7 @@ def test_all_118_stored_user_features_match_their_sql(built, awkward_shop):
 def test_finished_feature_tables_are_reused_after_a_stop(built):
     rewritten = {folder.split("/")[-3] for folder in built.obsolete()}
     assert "sku_features" in rewritten
-    assert not rewritten & {"outliers", "pair_measures", "user_features", "candidate_pair_features"}
+    assert not rewritten & {"outliers", "purchases", "hourly_activity", "labelled_pair_measures", "user_features"}
 
 
 @pytest.mark.parametrize(
