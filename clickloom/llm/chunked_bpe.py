@@ -48,7 +48,8 @@ def encode_documents(
     the same task, side by side, while a very large group of them is still spread over several tasks. Without it
     nothing is shuffled, and only what recurs within an input partition is reused. The ids are the same either way.
 
-    Null and empty texts have no ids. Null ids and repeated rows are kept as they are; other columns are ignored.
+    Null and empty texts have no ids. Rows with a null or repeated `doc_id` are kept as they are, other columns are
+    ignored, and an empty table gives no rows.
     """
     definition = share_tokenizer(documents.sparkSession, tokenizer)
     rows = with_text_bytes(documents)

@@ -43,7 +43,8 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, window_word
     Words are compared with A to Z in lower case. A window is `window_words` consecutive words of an item (`item_id`,
     `text`), or the whole of a shorter item. Null and empty texts have no words, on either side. An item without an id
     hits words but is not listed, and a repeated item is listed once. Every document row gets its own result, even if
-    its id is null or repeated. Other columns are ignored, and an empty benchmark hits nothing.
+    its id is null or repeated. Very long texts are searched whole, and other columns are ignored. An empty benchmark
+    hits nothing, and an empty table of documents gives no rows.
     """
     windows = staged(_windows(benchmark, window_words))
     hits = _occurrences(documents, windows)

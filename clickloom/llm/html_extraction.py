@@ -28,7 +28,7 @@ _PRIOR_TOKENS = 5
 _WORD_SHARES = (1e-6, 0.9)
 _TAG_SHARES = (1e-3, 1 - 1e-6)
 
-_COUNT_SCHEMA = "is_word boolean, zone string, furniture boolean, link boolean, name string, content long, total long"
+_COUNT_SCHEMA = "is_word boolean, zone string, furniture boolean, link boolean, name string, size long"
 
 
 class Kind(NamedTuple):
@@ -68,30 +68,30 @@ def learn_token_weights(pages: DataFrame) -> TokenWeights:
     """Count the tokens of all labelled pages among `pages` (`html`). There are only some thousand kinds to collect."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        content, total = Counter(), Counter()
+        sizes = Counter()
         for batch in small_batches(batches, "html"):
-            for page in _decoded(batch["html"]):
-                tokens = tokenize(page)
+            for tokens in map(tokenize, _decoded(batch["html"])):
                 for kind, size in zip(_kinds(tokens), _sizes(tokens)):
-                    total[kind] += size
-        labelled = {kind: size for kind, size in total.items() if kind.zone != "unmarked"}
-        total = Counter()
-        for kind, size in labelled.items():
-            for taught in (kind, kind._replace(zone="unmarked")):
-                total[taught] += size
-                content[taught] += size * (kind.zone == "inside" and not (kind.is_word and kind.furniture))
-        if total:
-            yield [list(column) for column in zip(*((*kind, content[kind], size) for kind, size in total.items()))]
+                    sizes[kind] += size
+        if sizes:
+            yield [*map(list, zip(*sizes)), list(sizes.values())]
 
-    partial = map_partitions(pages.selectExpr("binary(html) AS html"), count, _COUNT_SCHEMA)
-    counted = aggregate(partial, Kind._fields, {"content": "sum(content)", "total": "sum(total)"}).collect()
-    return TokenWeights({Kind(*row[:-2]): (row.content, row.total) for row in counted})
+    counted = map_partitions(pages.selectExpr("binary(html) AS html"), count, _COUNT_SCHEMA)
+    content, total = Counter(), Counter()
+    for *traits, size in aggregate(counted.where("zone <> 'unmarked'"), Kind._fields, {"size": "sum(size)"}).collect():
+        kind = Kind(*traits)
+        is_content = kind.zone == "inside" and not (kind.is_word and kind.furniture)
+        for taught in (kind, kind._replace(zone="unmarked")):
+            content[taught] += size * is_content
+            total[taught] += size
+    return TokenWeights({kind: (content[kind], size) for kind, size in total.items()})
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """Per row of `pages`: its `page_id`, its `url`, and the `text` that `main_text` finds in its whole `html`.
 
-    A null or empty page has an empty text. Null ids and repeated rows are kept; other columns are ignored.
+    A null or empty page has an empty text, and of regions with equal scores the first wins. Null ids and repeated rows
+    are kept, other columns are ignored, and an empty table gives no rows.
     """
     rows = pages.selectExpr("page_id", "url", "binary(html) AS html")
 

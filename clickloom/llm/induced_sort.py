@@ -19,6 +19,8 @@ from clickloom.llm.arrays import ranges, run_bounds
 from clickloom.llm.external import PREFIX_TYPE, SuffixQueue, Workspace, index_type
 
 _GAP_ROUNDS = 64
+# Enough for a place within a block or a run of ranks.
+_PLACE_BITS = 20
 
 
 class SuffixOrder(NamedTuple):
@@ -106,7 +108,9 @@ def _name_valleys(
     return names, last_name + 1
 
 
-def _expand(text: np.ndarray, valleys: np.ndarray, reduced: SuffixOrder, limit: int, workspace: Workspace) -> SuffixOrder:
+def _expand(
+    text: np.ndarray, valleys: np.ndarray, reduced: SuffixOrder, limit: int, workspace: Workspace
+) -> SuffixOrder:
     """The order of the valleys from that of the reduced text. Only the first stretch that differs is compared."""
     ordered = SuffixOrder(workspace.zeros(len(valleys), valleys.dtype), workspace.zeros(len(valleys), PREFIX_TYPE))
     ordered.positions[0] = valleys[-1]
@@ -114,7 +118,8 @@ def _expand(text: np.ndarray, valleys: np.ndarray, reduced: SuffixOrder, limit:
         numbers = reduced.positions[neighbours]
         starts = ordered.positions[neighbours] = valleys[numbers]
         known = np.minimum(valleys[numbers[1:] + reduced.prefixes[neighbours][1:]] - starts[1:], limit)
-        ordered.prefixes[neighbours][1:] = known + _compare(text, starts[:-1] + known, starts[1:] + known, limit - known)
+        further = _compare(text, starts[:-1] + known, starts[1:] + known, limit - known)
+        ordered.prefixes[neighbours][1:] = known + further
     return ordered
 
 
@@ -161,8 +166,9 @@ def _scan(
     minima = _PrefixMinima(alphabet if limit else 0, limit, workspace)
     with SuffixQueue(size, order.positions.dtype, workspace) as queue:
         for block in workspace.blocks(len(seeds.positions)):
-            places, symbols, bounds = _by_symbol(text.take(seeds.positions[block]), np.arange(block.stop - block.start))
-            queue.push(_claim(seed_ranks, symbols, bounds), seeds.positions[block][places], seeds.prefixes[block][places])
+            positions, prefixes = seeds.positions[block], seeds.prefixes[block]
+            places, symbols, bounds = _by_symbol(text.take(positions), np.arange(len(positions)))
+            queue.push(_claim(seed_ranks, symbols, bounds), positions[places], prefixes[places])
 
         while (first := queue.served) < size:
             positions, prefixes = queue.peek()
@@ -232,11 +238,11 @@ def _first_ranks(
 
 def _by_symbol(symbols: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The `places` grouped by their symbols, the symbol of each group, and the offsets of the groups."""
-    keys = symbols.astype(np.int64) << 20 | places
+    keys = symbols.astype(np.int64) << _PLACE_BITS | places
     keys.sort()
-    symbols = keys >> 20
+    symbols = keys >> _PLACE_BITS
     bounds = run_bounds(symbols)
-    return keys & (2**20 - 1), symbols[bounds[:-1]], bounds
+    return keys & (2**_PLACE_BITS - 1), symbols[bounds[:-1]], bounds
 
 
 def _claim(next_ranks: np.ndarray, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:

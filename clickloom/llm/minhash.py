@@ -49,7 +49,8 @@ def near_duplicate_groups(
 
     Words are separated by ASCII white space and compared with A to Z in lower case. A null or wordless text has no
     shingles and no links. Rows that share an id are one document, with the links of all their texts. A row without an
-    id has no links and no component, and is kept. Other columns are ignored.
+    id has no links and no component, and is kept. A pair exactly at the threshold is linked. Very long texts are
+    compared whole, other columns are ignored, and an empty table gives no rows.
     """
     sketches, components = _group(documents, resemblance, block)
     rows = attach(sketches.select("doc_id", "n_shingles"), components, ["doc_id"])

@@ -92,7 +92,8 @@ def quality_report(documents: DataFrame, model: QualityModel, threshold: float =
     `n_dup_lines`, the lines with a word that equal an earlier line; and `n_repeat_words`, the words in a run of
     `REPEAT_WINDOW` that the text has twice. A text is kept if it passes the rules and scores at least `threshold`.
 
-    A null or empty text has no words and fails. Null ids and repeated rows are kept; other columns are ignored.
+    A null or empty text has no words and fails, and a very long one is measured whole. Null ids and repeated rows get
+    a result each, other columns are ignored, and an empty table gives no rows.
     """
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

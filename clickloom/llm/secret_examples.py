@@ -67,6 +67,7 @@ def _values() -> dict[str, Column]:
     uuid = F.regexp_replace(hexadecimal, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
     noise = _one_of("alphabet", hexadecimal, hexadecimal, F.upper(hexadecimal), base64, alphanumeric)
     parts = [_one_of(f"part {number}", *_NAME_PARTS) for number in range(3)]
+    long_word = _word("long", 7)
     return {
         "issued": _one_of(
             "provider",
@@ -82,7 +83,7 @@ def _values() -> dict[str, Column]:
         "password": F.concat(F.initcap(_word("stem", 3)), F.left(digits, _below("n", 3) + 2), _one_of("end", "", "!")),
         "placeholder": _one_of("placeholder", *_PLACEHOLDERS),
         "name": _one_of("style", F.concat(*parts), F.lower(F.concat_ws("_", *parts)), F.concat_ws("/", *parts)),
-        "word": _one_of("case", _word("long", 4), _word("long", 8), F.initcap(_word("long", 7)), F.upper(_word("long", 7))),
+        "word": _one_of("case", _word("long", 4), _word("long", 8), F.initcap(long_word), F.upper(long_word)),
         "number": F.left(digits, _below("n", 14) + 6),
     }
 

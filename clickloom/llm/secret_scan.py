@@ -90,7 +90,8 @@ def scan_secrets(
 
     A secret has a `start` and `length` in characters, from 1 as `substring` counts, and a `score` of at least
     `threshold`. A null text has no candidates and stays null, and a null path is like an empty one. Null ids and
-    repeated rows are kept; other columns are ignored.
+    repeated rows are kept, and very long texts are scanned whole. Other columns are ignored, and an empty table gives
+    no rows.
     """
     widths = "transform(candidates, (c, i) -> length(gaps[i]) + length(c.value))"
     blocks = f"transform(sequence(0, size(widths), {_BLOCK}), i -> {_sum(f'slice(widths, i + 1, {_BLOCK})')})"

@@ -29,6 +29,7 @@ def assign_shards(documents: DataFrame, max_shard_bytes: int = MAX_SHARD_BYTES)
     No shard holds more than `max_shard_bytes` of UTF-8, except that a longer text has a shard to itself. A null text
     counts as empty. The hash is that of `doc_id`, so rows that share an id, or have none, stay together; if they do
     not fit one shard they are scattered. Other columns pass through, unless they bear one of the three new names.
+    An empty table has no shards.
     """
     if max_shard_bytes < 1:
         raise ValueError("max_shard_bytes must be positive")

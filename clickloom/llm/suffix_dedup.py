@@ -59,8 +59,9 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, sizi
     smaller id, or before it in the same one. Strings may overlap but never cross documents, and are judged on the
     input. A cut may fall within a character, so `kept` is binary.
 
-    A null text is empty. Rows with the same id and text are one document and all get its result. Rows without an id
-    count as the earliest, and different texts of one id are ordered by a hash. Other columns are ignored.
+    A null text is empty, and a very long one is searched whole. Rows with the same id and text are one document and
+    all get its result. Rows without an id count as the earliest, and different texts of one id are ordered by a hash.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not 1 <= min_bytes <= 1_000:
         raise ValueError("min_bytes must be from 1 to 1,000")
@@ -181,10 +182,7 @@ def _cut_out_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         texts, spans = Texts.of(batch["text"]), batch["spans"].flatten()
         text_of = owners(offsets_of(batch["spans"].value_lengths().fill_null(0).to_numpy()))
         starts = texts.offsets[text_of] + spans.field("start").to_numpy()
-        starts, ends = np.sort(starts), np.sort(starts + spans.field("length").to_numpy())
-        apart = np.cumsum(starts > np.roll(ends, 1))
-        bounds = run_bounds(apart, text_of)
-        starts, ends, text_of = starts[bounds[:-1]], ends[bounds[1:] - 1], text_of[bounds[:-1]]
+        starts, ends, text_of = _united(starts, starts + spans.field("length").to_numpy(), text_of)
 
         span_offsets = np.searchsorted(text_of, np.arange(len(texts) + 1))
         n_bytes, n_removed = np.diff(texts.offsets), sums(ends - starts, span_offsets)
@@ -192,7 +190,15 @@ def _cut_out_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         merged = pa.record_batch({"start": starts - texts.offsets[text_of], "length": ends - starts}).to_struct_array()
         kept = Texts(texts.data[stays], offsets_of(n_bytes - n_removed))
-        yield [batch["doc_id"], n_bytes, n_removed, pa.LargeListArray.from_arrays(span_offsets, merged), kept.to_arrow()]
+        span_lists = pa.LargeListArray.from_arrays(span_offsets, merged)
+        yield [batch["doc_id"], n_bytes, n_removed, span_lists, kept.to_arrow()]
+
+
+def _united(starts: np.ndarray, ends: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Unite the spans of each text that overlap or touch. Sorting starts and ends apart keeps what they cover."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    bounds = run_bounds(np.cumsum(starts > np.roll(ends, 1)), text_of)
+    return starts[bounds[:-1]], ends[bounds[1:] - 1], text_of[bounds[:-1]]
 
 
 def _total(rows: DataFrame, amount: str) -> int:

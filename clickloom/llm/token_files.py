@@ -39,7 +39,9 @@ class Layout:
     file_documents: int = 500_000
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id: int, layout: Layout = Layout()) -> None:
+def write_token_files(
+    documents: DataFrame, folder: str, tokenizer: str, end_id: int, layout: Layout = Layout()
+) -> None:
     """Encode every text with the tokenizer file, append `end_id`, and store the ids in ascending `doc_id` order.
 
     Every row is a document, repeated or not. Rows without an id come first, and rows that share one are ordered by

@@ -38,7 +38,8 @@ _ITERATIONS = 200
 # ASCII characters other than letters and digits become spaces.
 _WITHOUT_PUNCTUATION = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 
-_REPORT_SCHEMA = "doc_id long, score double, predicted int, sentences array<struct<start int, length int, score double>>"
+_SENTENCE_TYPE = "struct<start int, length int, score double>"
+_REPORT_SCHEMA = f"doc_id long, score double, predicted int, sentences array<{_SENTENCE_TYPE}>"
 
 
 @dataclass(frozen=True)
@@ -105,11 +106,12 @@ def fit_toxicity_model(sample: Sample) -> ToxicityModel:
 def toxicity_report(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Per row: `doc_id`, its `score` from 0 to 1, `predicted` (1 from `threshold` on) and the offending `sentences`.
 
-    These are the sentences of a predicted document that reach the threshold, or else those that score highest. Each
-    has a `start` and `length` in characters, from 1 as `substring` counts, and a `score`. A sentence ends at a line
-    feed, or at a space after ".", "!" or "?".
+    These are the sentences of a predicted document that reach the threshold, or else all that tie for the top.
+    Each has a `start` and `length` in characters, from 1 as `substring` counts, and a `score`. A sentence ends at a
+    line feed, or at a space after ".", "!" or "?".
 
-    A null or empty text scores the leak alone. Null ids and repeated rows are kept; other columns are ignored.
+    A null or empty text scores the leak alone, and a very long one is scored whole. Null ids and repeated rows are
+    kept, other columns are ignored, and an empty table gives no rows.
     """
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

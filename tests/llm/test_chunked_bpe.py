@@ -74,7 +74,8 @@ def test_odd_rows_round_trip_on_spark(spark, gather):
     tokenizer = Tokenizer.from_file(path)
     rows = [*enumerate(ODD_TEXTS), *[(20, prose(1, 500))] * 3, (None, "no id"), (21, prose("long", 60_000))]
     ids = library_ids(tokenizer, [text for _, text in rows])
-    expected = [(row[0], len(own), own, tokenizer.decode(own, skip_special_tokens=False)) for row, own in zip(rows, ids)]
+    texts = [tokenizer.decode(own, skip_special_tokens=False) for own in ids]
+    expected = zip([doc_id for doc_id, _ in rows], map(len, ids), ids, texts)
 
     encoded = encode_documents(documents(spark, rows), path, decoded=True, gather=gather)
     assert rows_of(encoded.drop("reused_bytes")) == in_order(expected)

@@ -64,7 +64,8 @@ def benchmark_of(spark, items: list[tuple]):
 @pytest.mark.parametrize("broadcast_limit", ["100000000", "0"], ids=["one broadcast", "in slices"])
 def test_the_report_matches_brute_force(spark, broadcast_limit):
     expected = report_by_brute_force(ROWS, BENCHMARK)
-    assert [row[2:4] for row in expected if row[0] in (20, 21, 22, 24)] == [(16, [1, 10]), (0, []), (10, [1]), (7, [2, 3, 4])]
+    planted = [row[2:4] for row in expected if row[0] in (20, 21, 22, 24)]
+    assert planted == [(16, [1, 10]), (0, []), (10, [1]), (7, [2, 3, 4])]
     with configured(spark, {BROADCAST_SETTING: broadcast_limit}):
         report = contamination_report(documents(spark, ROWS), benchmark_of(spark, BENCHMARK))
         assert rows_of(report) == expected
@@ -81,6 +82,5 @@ def test_only_contaminated_rows_are_dropped(spark):
 
 
 def test_an_empty_benchmark_hits_nothing(spark):
-    assert rows_of(contamination_report(documents(spark, ROWS[:12]), benchmark_of(spark, []))) == report_by_brute_force(
-        ROWS[:12], []
-    )
+    report = contamination_report(documents(spark, ROWS[:12]), benchmark_of(spark, []))
+    assert rows_of(report) == report_by_brute_force(ROWS[:12], [])

@@ -62,7 +62,7 @@ def test_unseen_pages_give_their_paragraphs_whether_or_not_they_mark_them(weight
 @pytest.mark.parametrize(
     ("content", "text"),
     [
-        ("<h1> A\n\ttitle </h1><p><b>Left open<br><P>Fish &amp; chips &#233;&lt;p&gt;", "A title\nLeft open\nFish & chips é<p>"),
+        ("<h1> A\n\ttitle </h1><p><b>Open<br><P>Fish &amp; chips &#233;&lt;p&gt;", "A title\nOpen\nFish & chips é<p>"),
         ("<p><a href='a>b'>Linked</a> in<i>si</i>de, 1 < 2</p></b></div>", "Linked inside, 1 < 2"),
         ("<p>Be<!-- <p>no</p> -->fore<style>p {}</style><p>After<script>'</p>'</SCRIPT>", "Before\nAfter"),
         (f"<p>One</p><aside><ul>{MENU}</ul></aside><div class='inline-ad'>Buy</div><p>Two</p>", "One\nTwo"),
@@ -81,7 +81,8 @@ def test_broken_markup_takes_linear_time(weights):
 
 
 def test_odd_rows_and_very_long_pages(spark, weights):
-    long = page(1, count=5000)
-    rows = [(None, "a", "Just text"), (1, None, None), (2, "b", ""), (3, "c", f"<nav>{MENU}</nav>"), *[(4, "d", long)] * 2]
+    rows = [(None, "a", "Just text"), (1, None, None), (2, "b", ""), (3, "c", f"<nav>{MENU}</nav>")]
+    rows += [(4, "d", page(1, count=5000))] * 2
     texts = ["Just text", "", "", "", *["\n".join(paragraphs(1, 5000))] * 2]
-    assert rows_of(extract_main_text(pages_of(spark, rows), weights)) == [(*row[:2], text) for row, text in zip(rows, texts)]
+    extracted = extract_main_text(pages_of(spark, rows), weights)
+    assert rows_of(extracted) == [(*row[:2], text) for row, text in zip(rows, texts)]

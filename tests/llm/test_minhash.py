@@ -62,10 +62,8 @@ def test_groups_match_brute_force_at_the_threshold_along_chains_and_on_odd_rows(
         (-400, edited(prose("long", 50_000), 500, 0)),
     ]
     expected = group_by_brute_force(rows)
-    components = {row[0]: row[2] for row in expected}
-    assert [components[doc_id] for doc_id in (9, 20, 23, 31, 33, 140, 229, 301, 400)] == [
-        9, 3, 22, 30, 33, 101, 229, 299, -400
-    ]
+    planted = {9: 9, 20: 3, 23: 22, 31: 30, 33: 33, 140: 101, 229: 229, 301: 299, 400: -400}
+    assert {row[0]: row[2] for row in expected if row[0] in planted} == planted
     assert rows_of(near_duplicate_groups(documents(spark, rows))) == expected
 
 
@@ -93,7 +91,8 @@ def test_collisions_estimate_the_similarity_and_pairs_at_the_threshold_have_enou
     texts = [numbered_words(f"pair{pair}x", 0, end) for pair in range(1000) for end in (44, 34)]
     values = ShingleSets.of(Texts.of(texts), 5).signatures(resemblance.coordinates)
     collisions = (values[0::2] == values[1::2]).sum(axis=1)
-    assert collisions.mean() == pytest.approx(0.75 * 96, abs=0.5) and collisions.std() == pytest.approx(18**0.5, rel=0.1)
+    assert collisions.mean() == pytest.approx(0.75 * 96, abs=0.5)
+    assert collisions.std() == pytest.approx(18**0.5, rel=0.1)
     assert collisions.min() >= resemblance.min_collisions == 50
 
 

@@ -79,7 +79,8 @@ def test_scores_are_calibrated_to_noisy_labels(spark):
     noisy = labels_of(spark, [(doc_id, int(chance.random() < 0.2 + 0.6 * good)) for doc_id, _, good in examples])
     model = train_quality_model(documents(spark, [row[:2] for row in examples]), noisy, SampleBound(500, 10**7))
     unseen = list(map(example, range(2000, 2400)))
-    scores = np.array([row[-1] for row in rows_of(quality_report(documents(spark, [row[:2] for row in unseen]), model))])
+    report = quality_report(documents(spark, [row[:2] for row in unseen]), model)
+    scores = np.array([row[-1] for row in rows_of(report)])
     good = np.array([row[2] for row in unseen], bool)
     assert scores.mean() == pytest.approx(0.68, abs=0.05)
     assert scores[good].mean() == pytest.approx(0.8, abs=0.1) and scores[~good].mean() < scores[good].mean() - 0.15
@@ -96,7 +97,5 @@ def test_the_sample_is_bounded_and_weighted_back_to_the_labels(spark):
 @pytest.mark.parametrize("labels", [[], [(1, 0)]], ids=["no labels", "one class"])
 def test_without_both_classes_the_rules_alone_decide(spark, labels):
     table = documents(spark, [(1, prose(1, 50)), (2, "short")])
-    assert [row[7] for row in rows_of(quality_report(table, train_quality_model(table, labels_of(spark, labels))))] == [
-        True,
-        False,
-    ]
+    report = quality_report(table, train_quality_model(table, labels_of(spark, labels)))
+    assert rows_of(report.select("doc_id", "kept")) == [(1, True), (2, False)]

@@ -20,7 +20,7 @@ from clickloom.llm.vocabulary import tokenizer_file
 from tests.llm.support import ODD_TEXTS, prose, write_corpus
 from tests.support import assert_same_table, data_dir, rows_of, run_together
 
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
+QUERIES = [query for query in filter(inspect.isfunction, vars(queries).values()) if inspect.getmodule(query) is queries]
 
 
 def sample_rows(scale: str, name: str) -> list[dict]:
@@ -84,7 +84,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     token, item = sha256(b"made up")[:40], prose("item", 30)
     texts = {doc_id: prose(doc_id, 80).replace(" ", " " if doc_id < 30 else "### ") for doc_id in range(40)}
     texts |= {40 + number: text for number, text in enumerate(ODD_TEXTS)}
-    texts |= {60: texts[1], 61: f"{texts[2]} more", 62: f"{prose(62, 50)} {item}", 63: f'{prose(63, 300)} token = "{token}"'}
+    texts |= {60: texts[1], 61: f"{texts[2]} more", 62: f"{prose(62, 50)} {item}"}
+    texts |= {63: f'{prose(63, 300)} token = "{token}"'}
     folder = write_corpus(
         tmp_path,
         documents=[(doc_id, texts[doc_id], None, None, len(texts[doc_id] or "")) for doc_id in [*texts, 3]],

@@ -26,7 +26,8 @@ def model(spark):
 
 
 def test_credentials_are_found_in_place_and_look_alikes_left_alone(spark, model):
-    key_block = "\n".join(["-----BEGIN RSA PRIVATE KEY-----", *map(random_letters, range(9)), "-----END RSA PRIVATE KEY-----"])
+    body = "\n".join(map(random_letters, range(9)))
+    key_block = f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END RSA PRIVATE KEY-----"
     leaks = [
         ('é 🙂 token = "{}" and on', hexadecimal(1)),
         ('LOUD!! TOKEN = "{}"!! TEXT!!', hexadecimal(2).upper()),
@@ -72,7 +73,8 @@ def test_a_teams_own_findings_teach_the_forest_its_paths(spark):
     reviewed += [(None, "", "", "", True), ("unreviewed", "", "", None, None)]
     schema = "value string, before string, after string, path string, is_secret boolean"
     model = train_secret_model(frame(spark, schema, reviewed))
-    files = frame(spark, "doc_id int, text string, file string", [(n, f"key={hexadecimal(99)}", p) for n, p in enumerate(paths)])
+    rows = [(number, f"key={hexadecimal(99)}", path) for number, path in enumerate(paths)]
+    files = frame(spark, "doc_id int, text string, file string", rows)
     assert [len(row[2]) for row in rows_of(scan_secrets(files, model, path_column="file"))] == [1, 0]
     with pytest.raises(ValueError, match="no labelled findings"):
         train_secret_model(frame(spark, schema, []))
@@ -81,7 +83,8 @@ def test_a_teams_own_findings_teach_the_forest_its_paths(spark):
 def test_positions_hold_in_a_long_text_with_many_candidates(spark, model):
     text = "".join(f'{prose(number, 30)} token = "{hexadecimal(number % 200)}"\n' for number in range(700))
     [row] = scan_secrets(documents(spark, [(1, text)]), model).collect()
-    assert [secret.start - 1 for secret in row.secrets] == [match.start() for match in re.finditer("[0-9a-f]{40}", text)]
+    expected = [match.start() + 1 for match in re.finditer("[0-9a-f]{40}", text)]
+    assert [secret.start for secret in row.secrets] == expected
 
 
 def test_odd_rows_pass_unchanged_with_all_their_columns(spark, model):

@@ -14,7 +14,8 @@ from clickloom.llm.induced_sort import sort_suffixes
 from clickloom.llm.suffix_dedup import Sizing, remove_repeats, repeated_starts
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose
 
-REPETITIVE = st.builds(bytes.__mul__, st.lists(st.sampled_from(b"ab\x00\xff"), max_size=60).map(bytes), st.integers(1, 4))
+FEW_SYMBOLS = st.lists(st.sampled_from(b"ab\x00\xff"), max_size=60).map(bytes)
+TEXTS = st.builds(bytes.__mul__, FEW_SYMBOLS, st.integers(1, 4)) | st.binary(max_size=200)
 
 
 def remove_by_brute_force(rows: list[tuple], length: int) -> list[tuple]:
@@ -42,7 +43,7 @@ def removed(spark, rows: list[tuple], *options) -> list[tuple]:
 
 
 @settings(max_examples=80, deadline=None, database=None)
-@given(text=REPETITIVE | st.binary(max_size=200), limit=st.sampled_from([1, 6, 100]), capacity=st.sampled_from([9, 999]))
+@given(text=TEXTS, limit=st.sampled_from([1, 6, 100]), capacity=st.sampled_from([9, 999]))
 def test_suffixes_and_prefixes_match_a_plain_sort_in_memory_and_on_disk(text, limit, capacity):
     positions, prefixes = sort_suffixes(np.frombuffer(text, np.uint8), limit, Workspace(capacity))
     suffixes = sorted(text[start:] for start in range(len(text)))
