@@ -26,9 +26,9 @@ def feature_importance(
 ) -> DataFrame:
     """One row per feature: its rank from 1, grain, family, and the share of held-out log loss that it saves.
 
-    Each feature is cut into `bins` by its quantiles, with null in a bin of its own, and predicts the labels of a fold of
-    users by the purchase rates that the other folds have in its bins. Noise scores at or below 0. A feature is judged
-    on its own, so that twins do not hide each other. Equal scores share a rank.
+    Each feature is cut into `bins` by its quantiles, with null in a bin of its own, and predicts the labels of a fold
+    of users by the purchase rates that the other folds have in its bins. Noise scores about 0 or less. A feature is
+    judged on its own, so that twins do not hide each other. Equal scores share a rank.
     """
     features = feature_names(training_set)
     rows, purchases = _label_histograms(training_set, features, bins, folds)
@@ -128,10 +128,10 @@ def _label_histograms(training_set: DataFrame, features: Sequence[str], bins: in
     # There is one row of edges per feature.
     edges = F.broadcast(small_table(training_set.sparkSession, edges, schema))
 
-    values = _long_form(training_set, features, "label", f"pmod(xxhash64(user_id), {folds}) AS fold").join(edges, "place")
+    values = _long_form(training_set, features, "label", f"pmod(xxhash64(user_id), {folds}) AS fold")
     # A value that is frequent enough to be several edges falls between them, and so gets a bin to itself.
     passed = " + ".join(f"int(value > edge_{step}) + int(value >= edge_{step})" for step in range(1, bins))
-    binned = project(values, ["place", "fold", "label"], {"bin": f"coalesce(({passed}) div 2, {bins})"})
+    binned = project(values.join(edges, "place"), ["*"], {"bin": f"coalesce(({passed}) div 2, {bins})"})
     for row in aggregate(binned, ["place", "fold", "bin"], {"rows": "count(*)", "purchases": "sum(label)"}).collect():
         counts[:, row.place, row.fold, row.bin] = row.rows, row.purchases
     return counts

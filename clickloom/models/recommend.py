@@ -121,7 +121,7 @@ def _exact_scores(contenders: DataFrame, interests: DataFrame, links: DataFrame)
 
 
 def _popular_positions(interests: DataFrame, spare: int, products: int) -> DataFrame:
-    """Per user: each `position` by popularity, up to `spare` more than they touched. Long runs are spread over tasks."""
+    """Per user: each `position` by popularity, up to `spare` more than they touched. Long runs are split up."""
     depths = aggregate(interests, USER, {"depth": f"least(count(*) + {spare}, {products})"})
     blocks = project(depths, ["*"], {"block": f"explode(sequence(1L, depth, {_POSITIONS_PER_BLOCK}L))"})
     run = f"sequence(block, least(block + {_POSITIONS_PER_BLOCK - 1}, depth))"

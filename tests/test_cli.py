@@ -20,7 +20,8 @@ def test_labels_run_from_csv_files_to_the_store(store, tmp_path, capsys):
 
 
 def test_labels_take_a_wider_product_file_with_other_separators_on_request(store, tmp_path):
-    (tmp_path / "actions.csv").write_text("user_id,sku_id,time,model_id,type,cate,brand\n1,2,2016-04-12 10:00:00,,4,8,\n")
+    header = "user_id,sku_id,time,model_id,type,cate,brand"
+    (tmp_path / "actions.csv").write_text(f"{header}\n1,2,2016-04-12 10:00:00,,4,8,\n")
     (tmp_path / "products.csv").write_text('name|brand|sku_id\n"a|b"|7|2\n')
     files = ["--files", str(tmp_path / "actions.csv"), "--products", str(tmp_path / "products.csv")]
     dialect = ["--extra-columns", "--quoted", "--separators", ",|"]
@@ -31,7 +32,8 @@ def test_labels_take_a_wider_product_file_with_other_separators_on_request(store
 def test_stored_decayed_counts_can_sum_part_of_their_window(store, tmp_path):
     shop = write_shop(tmp_path / "shop", action_log=[action(1, 1, f"04-0{day}") for day in range(1, 6)])
     (tmp_path / "settings.json").write_text(json.dumps({"daily_decay": 0.5, "decay_span": [3, 1]}))
-    options = ["--store", store.root, "--settings", str(tmp_path / "settings.json"), "--window", "2016-04-01", "2016-04-06"]
+    options = ["--store", store.root, "--settings", str(tmp_path / "settings.json")]
+    options += ["--window", "2016-04-01", "2016-04-06"]
     main(["features", "--family", "user_decayed_counts", "--data", shop, *options])
     assert store.read_windows("user_decayed_counts").first().user_decayed_1 == 0.5**3 + 0.5**2
     with pytest.raises(StoreMismatch):

@@ -21,7 +21,7 @@ def solve_page_rank(links: list[tuple]) -> dict[int, float]:
     return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * walk, np.full(len(nodes), 0.15 / len(nodes)))))
 
 
-def test_moves_cross_slot_boundaries_once_and_end_after_half_an_hour(spark):
+def test_moves_follow_time_then_product_and_end_after_half_an_hour(spark):
     browses = [(1, "01:35"), (2, "01:59:59"), (2, "01:59:59"), (4, "02:00"), (3, "02:00"), (5, "02:30")]
     browses += [(6, "03:00:01"), (7, "23:30")]
     log = [action(1, sku, f"04-01 {time}") for sku, time in browses]

@@ -110,19 +110,21 @@ def test_quotes_and_separators_are_understood_on_request(spark):
 
 
 def test_product_files_replace_brands_and_refresh_sales_and_labels(spark, tmp_path):
+    files = {"1.csv": ["sku_id;brand;size", '2;100;"a;b"', "3;;"], "2.csv": ["brand,sku_id", "200,2", "200,4"]}
     shop = write_shop(
         tmp_path,
         product_catalog=[(1, 100), (1, 100), (2, 100), (3, 100)],
-        product_export=lines_of({"1.csv": ["sku_id;brand;size", '2;100;"a;b"', "3;;"], "2.csv": ["brand,sku_id", "200,2", "200,4"]}),
+        product_export=lines_of(files),
         action_log=[action(1, 4, "04-12", 4, brand=200), action(2, 4, "04-12", 4, brand=200), action(1, 1, "03-01", 4)],
     )
     for _ in range(2):
-        assert rows_of(loading.merge_product_files(spark, shop)) == [(1, 100, 1, 0), (2, 200, 2, 0), (3, None, 0, 0), (4, 200, 2, 2)]
+        merged = rows_of(loading.merge_product_files(spark, shop))
+        assert merged == [(1, 100, 1, 0), (2, 200, 2, 0), (3, None, 0, 0), (4, 200, 2, 2)]
 
 
 def test_user_files_are_decoded_in_the_jvm_and_leave_the_sessions_flags_alone(spark, awkward_shop):
     users = loading.encoded_csv_scan(spark, awkward_shop)
-    assert spark.conf.get("spark.sql.legacy.javaCharsets") == spark.conf.get("spark.sql.legacy.codingErrorAction") == "false"
+    assert {spark.conf.get(f"spark.sql.legacy.{flag}") for flag in ("javaCharsets", "codingErrorAction")} == {"false"}
     assert users.where("age = '26-35岁'").count() > 0
     assert not re.search("Python|Arrow", users._jdf.queryExecution().executedPlan().toString())
 

@@ -192,7 +192,8 @@ def test_all_clusters_are_used_when_one_profile_dominates(spark, store):
 
 def test_picks_equal_brute_force_over_all_links_of_a_hub(spark):
     chance = random.Random(0)
-    paths = [[0] * (user % 4 > 0) + [int(150 * chance.random() ** 1.5) + 1 for _ in range(1 + user % 3)] for user in range(700)]
+    others = [[int(150 * chance.random() ** 1.5) + 1 for _ in range(1 + user % 3)] for user in range(700)]
+    paths = [[0, *skus] if user % 4 else skus for user, skus in enumerate(others)]
     log = [action(user, sku, f"04-10 10:0{step}") for user, path in enumerate(paths) for step, sku in enumerate(path)]
     movers, visitors = defaultdict(Counter), Counter(sku for path in paths for sku in set(path))
     for path in paths:

@@ -14,13 +14,14 @@ from tests.test_features_by_hand import LOG, WINDOW
 
 @pytest.fixture(scope="module")
 def shop(spark, tmp_path_factory):
+    lines = ["type,cate,brand,user_id,sku_id,time,model_id", "1,8,100.0,1,10,2016-04-01 00:00:00,", "cut short"]
     folder = write_shop(
         tmp_path_factory.mktemp("shop"),
         action_log=LOG,
         user_accounts=[(1, "26-35岁", 2, 4, date(2016, 4, 3)), (2, None, None, 1, None)],
         product_catalog=[(10, 100), (10, 100), (12, 300)],
         review_snapshots=[(date(2016, 4, 3), 10, 1, 0, 0.0), (date(2016, 4, 4), 10, 2, 1, 0.5)],
-        action_export=lines_of({"1.csv": ["type,cate,brand,user_id,sku_id,time,model_id", "1,8,100.0,1,10,2016-04-01 00:00:00,", "cut short"]}),
+        action_export=lines_of({"1.csv": lines}),
     )
     return Shop(spark, folder)
 
@@ -70,11 +71,13 @@ def test_subtotals_count_each_visitor_once(actions):
 
 
 def test_visitors_without_an_account_are_a_segment_of_their_own(actions, shop):
-    assert rows_of(reports.segment_conversion(actions, shop.accounts)) == [(None, None, None, 1, 0, 0, 0), (3, 2, 4, 1, 1, 3, 1)]
+    segments = reports.segment_conversion(actions, shop.accounts)
+    assert rows_of(segments) == [(None, None, None, 1, 0, 0, 0), (3, 2, 4, 1, 1, 3, 1)]
 
 
 def test_a_review_snapshot_counts_from_the_next_day(actions, shop):
-    assert rows_of(reports.conversion_by_review_state(actions, shop.reviews)) == [(False, None, None, 2, 3, 1.5), (True, 2, 1, 0, 1, -1)]
+    states = reports.conversion_by_review_state(actions, shop.reviews)
+    assert rows_of(states) == [(False, None, None, 2, 3, 1.5), (True, 2, 1, 0, 1, -1)]
 
 
 def test_labels_are_split_by_what_the_window_had_seen(spark, actions):

@@ -154,7 +154,8 @@ def test_small_batches_are_compacted_without_rewriting_a_large_part(spark, store
         numbers.append(batch_id, rows)
         keyed.upsert(batch_id, rows, retired=spark.range(batch_id, batch_id + 1, numPartitions=1) if batch_id else None)
 
-    assert (numbers.read().count(), keyed.read().count(), keyed.read().where("id IN (1, 5)").count()) == (50_005, 50_000, 0)
+    assert (numbers.read().count(), keyed.read().count()) == (50_005, 50_000)
+    assert keyed.read().where("id BETWEEN 1 AND 5").isEmpty()
     for name, table in (("numbers", numbers), ("keyed", keyed)):
         assert len({path.split("/")[-3] for path in table.read().inputFiles()}) <= 3
         assert store.read_parts(name).where("part > '0000000000'").count() < 40
