@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickloom.functions.columns import aggregate
-from clickloom.llm.html_tokens import BLOCK_TAGS, UNMARKED, Token, tokenize
+from clickloom.llm.html_tokens import BLOCK_TAGS, LAYOUT_TAGS, UNMARKED, Token, tokenize
 from clickloom.llm.tasks import map_partitions, small_batches
 from clickloom.llm.texts import Texts
 
@@ -43,6 +43,11 @@ class Kind(NamedTuple):
     link: bool
     name: str
 
+    @property
+    def family(self) -> tuple:
+        """The kind with no more of its name than whether that lays out a page or structures a text."""
+        return *self[:-1], self.name in LAYOUT_TAGS
+
 
 class TokenWeights(dict[Kind, float]):
     """The score of each kind of token, from how many of that kind were counted in the content and in all."""
@@ -52,8 +57,8 @@ class TokenWeights(dict[Kind, float]):
         self._counts = counts or {}
 
     def __missing__(self, kind: Kind) -> float:
-        """A rare kind leans on those that differ from it only by name, and these on a prior."""
-        relatives = [counts for other, counts in self._counts.items() if other[:-1] == kind[:-1]]
+        """A rare kind leans on its family, and that on a prior."""
+        relatives = [counts for other, counts in self._counts.items() if other.family == kind.family]
         share = _prior_share(kind)
         for evidence in (relatives, [self._counts.get(kind, (0, 0))]):
             content, total = (sum(counts[side] for counts in evidence) for side in (0, 1))
@@ -157,4 +162,6 @@ def _prior_share(kind: Kind) -> float:
         return 0.02 if kind.is_word and kind.furniture else 0.99
     if kind.zone == "outside" or kind.furniture:
         return 0.001 if kind.is_word else 0.05
+    if kind.name in LAYOUT_TAGS and not kind.is_word:
+        return 0.05
     return 0.3 if kind.link else 0.6

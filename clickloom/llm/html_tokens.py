@@ -17,6 +17,7 @@ BLOCK_TAGS = frozenset(
     td tfoot th thead tr ul
     """.split()
 )
+LAYOUT_TAGS = frozenset("article aside body center div footer form head header html main nav section".split())
 _INLINE_TAGS = frozenset("a b button code em i img input label small span strong sub sup time u".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())

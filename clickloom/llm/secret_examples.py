@@ -1,7 +1,7 @@
 """Labelled findings to start a secret scan with, until a team has reviewed findings of its own.
 
 Every value is made up from a hash of its row number; none is a real credential. A finding combines a kind of value
-with a kind of surroundings, and its label is what a reviewer would say of that combination.
+with a kind of surroundings, and its label is how an analyst would judge that combination.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

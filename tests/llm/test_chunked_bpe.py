@@ -84,6 +84,7 @@ def test_odd_rows_round_trip_on_spark(spark, gather):
 
 def test_stored_ids_are_decoded_and_null_is_no_text(spark):
     path = tokenizer_file("byte_bpe_50k.json")
-    encoded = encode_documents(frame(spark, "doc_id int, text string", [(1, "Grüße 🙂"), (2, "x")]), path, gather=False)
+    table = frame(spark, "doc_id int, text string", [(1, "Grüße 🙂"), (2, "x")])
+    encoded = encode_documents(table, path, gather=False)
     stored = encoded.selectExpr("doc_id", "IF(doc_id = 1, ids, NULL) AS ids")
     assert rows_of(decode_documents(stored, path)) == [(1, "Grüße 🙂"), (2, "")]

@@ -59,6 +59,12 @@ def test_unseen_pages_give_their_paragraphs_whether_or_not_they_mark_them(weight
         assert main_text(page(seed, wrapper), weights) == "\n".join(paragraphs(seed))
 
 
+def test_short_lines_in_unnamed_boxes_do_not_pay_for_their_markup(weights):
+    content = "".join(f"<p>{text}</p>" for text in paragraphs(7))
+    html = f"<div><div>Welcome back, please sign in</div></div><div>{content}</div><div>All rights reserved</div>"
+    assert main_text(html, weights) == main_text(html, TokenWeights()) == "\n".join(paragraphs(7))
+
+
 @pytest.mark.parametrize(
     ("content", "text"),
     [
