@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.distributed.joins import append_by_name
 from clickloom.plans import deliveries, features, from_files
-from clickloom.queries.standard import FEATURE_WINDOW, LABEL_WINDOW
+from clickloom.queries.standard import FEATURE_WINDOW, LABEL_WINDOW, accumulating_store
 from clickloom.sources import csv
 from clickloom.sources.shop import Shop
 from clickloom.sources.store import TableStore
@@ -88,5 +88,4 @@ def training_set_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, data_dir: str) -> TableStore:
-    """What derives from the files is kept apart from the tables of the same names that derive from the log."""
-    return TableStore.for_shop(spark, data_dir).section("from_files")
+    return accumulating_store(spark, data_dir, "from_files")

@@ -1,10 +1,11 @@
-"""The windows that the ready-made queries use."""
+"""The windows and stores that the ready-made queries use."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.distributed.files import FileSystem
 from clickloom.plans.clean_log import stored_outliers
 from clickloom.sources.shop import Shop
-from clickloom.sources.store import TableStore
+from clickloom.sources.store import STORE_SETTING, TableStore
 from clickloom.windows import DateWindow
 
 # 32 days of behaviour, and the last five days of the log as their labels.
@@ -17,9 +18,29 @@ SCORING_WINDOW = FEATURE_WINDOW.shifted(LABEL_WINDOW.days)
 # The part of the feature window over which the stand-alone decayed counts are summed.
 DECAY_SPAN = DateWindow.parse("2016-03-31", "2016-04-09")
 
+# The tables behind each section of a shop's store in which rows accumulate.
+_SECTIONS = {
+    "from_log": ("action_log", "product_catalog"),
+    "from_files": ("action_export", "user_export", "product_export", "review_export"),
+}
+
 
 def observed_actions(spark: SparkSession, data_dir: str, point_in_time: bool = False) -> DataFrame:
     """The clean actions of the feature window. With `point_in_time`, outliers are judged as of its end."""
     shop, store = Shop(spark, data_dir), TableStore.for_shop(spark, data_dir)
     outliers = stored_outliers(shop, store, as_of=FEATURE_WINDOW.end if point_in_time else None)
     return outliers.clean(shop.log, FEATURE_WINDOW)
+
+
+def accumulating_store(spark: SparkSession, data_dir: str, section: str) -> TableStore:
+    """Where jobs add to what earlier runs have stored: the section `from_log` or `from_files` of the shop's store.
+
+    In a store that the session names, such a job refuses input that was rewritten. The default store only saves work,
+    so there it starts afresh.
+    """
+    shop, store = Shop(spark, data_dir), TableStore.for_shop(spark, data_dir)
+    if spark.conf.get(STORE_SETTING, None):
+        return store.section(section)
+    files = FileSystem(spark, shop.folder)
+    present = [table for table in _SECTIONS[section] if files.exists(shop.path(table))]
+    return store.edition(section, {table: shop.path(table) for table in present})

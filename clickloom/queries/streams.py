@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.queries.standard import LABEL_WINDOW
+from clickloom.queries.standard import LABEL_WINDOW, accumulating_store
 from clickloom.sources.shop import Shop
-from clickloom.sources.store import TableStore
 from clickloom.streaming import activity, purchases
 from clickloom.streaming.base import StreamJob
 from clickloom.streaming.ingest import ExportIngest
@@ -13,7 +12,7 @@ from clickloom.streaming.ingest import ExportIngest
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving action files exactly once, and report the typed log's volume per day and type."""
     shop = Shop(spark, data_dir)
-    return ExportIngest(TableStore.for_shop(spark, data_dir), shop).follow(shop, "action_export")
+    return ExportIngest(accumulating_store(spark, data_dir, "from_files"), shop).follow(shop, "action_export")
 
 
 def stream_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +58,9 @@ def stream_cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_purchase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positive labels of successive five-day windows."""
     shop = Shop(spark, data_dir)
-    job = purchases.PurchaseLabels(TableStore.for_shop(spark, data_dir), shop.catalog, LABEL_WINDOW)
+    job = purchases.PurchaseLabels(accumulating_store(spark, data_dir, "from_log"), shop.catalog, LABEL_WINDOW)
     return job.follow(shop)
 
 
 def _follow_log(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return job(TableStore.for_shop(spark, data_dir)).follow(Shop(spark, data_dir))
+    return job(accumulating_store(spark, data_dir, "from_log")).follow(Shop(spark, data_dir))

@@ -59,7 +59,7 @@ def window_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_clean_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log into a stored clean log month by month, and report that table's days after each merge."""
-    shop, store = Shop(spark, data_dir), TableStore.for_shop(spark, data_dir)
+    shop, store = Shop(spark, data_dir), accumulating_store(spark, data_dir, "from_log")
     store.claim_files(RunningCleanLog.TABLE, shop.path("action_log"))
     log, running = shop.log, RunningCleanLog(store)
     states = [running.rows(after=month).withColumn("log_month", F.lit(month)) for month in running.merge_months(log)]

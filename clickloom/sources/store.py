@@ -15,6 +15,8 @@ import json
 import logging
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
+from itertools import count
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +71,16 @@ class TableStore:
         """A store within this one, whose tables are kept apart from those of the same name here."""
         return TableStore(self.spark, f"{self.root}/{name}")
 
+    def edition(self, name: str, inputs: Mapping[str, str]) -> TableStore:
+        """A numbered `section` that lasts while the `inputs`, paths by name, only gain files. Then the next begins."""
+        latest = len(self._files.glob(f"{self.root}/{name}-*")) or 1
+        for number in count(latest):
+            section = self.section(f"{name}-{number}")
+            with suppress(StoreMismatch):
+                for input_name, path in inputs.items():
+                    section.claim_files(input_name, path, may_go=False)
+                return section
+
     def claim(self, name: str, facts: Mapping) -> None:
         """Record what something in the store is built on, or raise `StoreMismatch` if it was built on other `facts`.
 
@@ -79,8 +91,8 @@ class TableStore:
         elif (recorded := self.read_document(_CLAIMS, name)) != _as_stored(facts):
             raise StoreMismatch(f"{self.root} has {name} {recorded}, not {_as_stored(facts)}; use another store")
 
-    def claim_files(self, name: str, path: str) -> None:
-        """Like `claim` for the files at `path`: they may come and go, but one that was seen before must not change."""
+    def claim_files(self, name: str, path: str, may_go: bool = True) -> None:
+        """Like `claim` for the files at `path`: more may come, but one that was seen before must not change."""
         files = FileSystem(self.spark, path)
         self.claim(f"{name}.input", {"path": files.qualified(path)})
         stamp = {"files": files.fingerprint(path)}
@@ -88,8 +100,8 @@ class TableStore:
             return
         listing = files.listing(path)
         if self._current(_CLAIMED_FILES, name):
-            versions = listing.union(self.read(_CLAIMED_FILES, name)).distinct().groupBy("path").count()
-            if changed := versions.where("count > 1").first():
+            differing = self.read(_CLAIMED_FILES, name).subtract(listing)
+            if changed := (differing.join(listing, "path", "left_semi") if may_go else differing).first():
                 raise StoreMismatch(f"{changed.path} has changed since {name} read it; use another store")
         self.save(_CLAIMED_FILES, listing, name, stamp=stamp)
 

@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -8,9 +9,10 @@ from pyspark import SparkContext
 
 from clickloom import DateWindow
 from clickloom.distributed.scratch import materialize, release, shared_folder, short_lived_scratch
+from clickloom.queries.loading import load_action_files
 from clickloom.session import configured
 from clickloom.sources.store import STORE_SETTING, StoreMismatch, TableStore
-from tests.support import failing_once, rows_of
+from tests.support import failing_once, lines_of, rows_of, write_shop
 
 MARCH, APRIL = DateWindow.parse("2016-03-01", "2016-04-01"), DateWindow.parse("2016-04-01", "2016-05-01")
 
@@ -67,6 +69,31 @@ def test_a_shops_default_store_depends_only_on_its_folder_and_the_shared_one(spa
     assert TableStore.for_shop(spark, f"{tmp_path}/other").root != store.root
 
 
+def test_a_new_edition_begins_only_when_a_known_file_changes_or_goes(store, tmp_path):
+    def edition_after(change) -> str:
+        change()
+        return store.edition("loads", {"inbox": str(inbox)}).root.rsplit("/", 1)[1]
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    first, second = inbox / "first.csv", inbox / "second.csv"
+    writes = [partial(first.write_text, "a"), partial(second.write_text, "b"), partial(first.write_text, "c")]
+    assert list(map(edition_after, [*writes, first.unlink])) == ["loads-1", "loads-1", "loads-2", "loads-3"]
+
+
+def test_rewritten_files_are_loaded_afresh_by_default_and_refused_by_a_named_store(spark, tmp_path):
+    def loaded_users(user: int) -> list[int]:
+        lines = ["user_id,sku_id,time,model_id,type,cate,brand", f"{user},2,2016-04-01 10:00:00,,1,8,"]
+        shop = write_shop(tmp_path / "shop", action_export=lines_of({"1.csv": lines}))
+        return [row.user_id for row in load_action_files(spark, shop).collect()]
+
+    assert [loaded_users(111), loaded_users(222)] == [[111], [222]]
+    with configured(spark, {STORE_SETTING: f"{tmp_path}/store"}):
+        assert loaded_users(111) == [111]
+        with pytest.raises(StoreMismatch, match="1.csv"):
+            loaded_users(222)
+
+
 def test_a_named_store_serves_one_shop(spark, tmp_path):
     with configured(spark, {STORE_SETTING: str(tmp_path)}):
         assert TableStore.for_shop(spark, "/shop").root == TableStore.for_shop(spark, "/shop/").root == str(tmp_path)
