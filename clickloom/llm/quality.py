@@ -61,13 +61,13 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, bound: SampleBo
 
 
 def fit_quality_model(sample: Sample) -> QualityModel:
-    """Fit the model to the texts that pass the rules. Without both good and bad ones it keeps every text.
+    """Fit the model to the texts that are long enough to judge. Without both good and bad ones it keeps every text.
 
-    A regression is fitted to either half of them. The mean of the two is the model, and their scores on the half
-    that they did not see calibrate it by Platt scaling.
+    A regression is fitted to either half of them, and the mean of the two is the model. It is calibrated by Platt
+    scaling, on their scores for those texts of the other half that pass the rules.
     """
     words = Words.of(sample.texts)
-    judged = np.flatnonzero(~_fails_rules(words.counts, _repeated_words(words)))
+    judged = np.flatnonzero(words.counts >= MIN_WORDS)
     judged = judged[np.argsort(sample.labels[judged], kind="stable")]
     if len(np.unique(sample.labels[judged])) < 2:
         return QualityModel(np.zeros(0, np.int32), np.zeros(0), np.inf)
@@ -76,8 +76,8 @@ def fit_quality_model(sample: Sample) -> QualityModel:
     texts = [Words.of(sample.texts.take(half)) for half in halves]
     fits = [_fit_regression(half_words, sample.labels[half]) for half_words, half in zip(texts, halves)]
     unseen = np.concatenate([fit.logits(half_words) for fit, half_words in zip(reversed(fits), texts)])
-    rows = np.concatenate(halves)
-    slope, shift = _platt_scaling(unseen, sample.labels[rows], sample.weights[rows])
+    rows, importance = np.concatenate(halves), sample.weights * ~_fails_rules(words.counts, _repeated_words(words))
+    slope, shift = _platt_scaling(unseen, sample.labels[rows], importance[rows])
 
     buckets, columns = np.unique(np.concatenate([fit.buckets for fit in fits]), return_inverse=True)
     weights = np.bincount(columns, np.concatenate([fit.weights for fit in fits])) / 2

@@ -28,7 +28,7 @@ TRAINING_BOUND = SampleBound(rows=10_000, text_bytes=10 * 1024**2)
 
 _NGRAM_SIZES = (4, 5, 6, 7, 8)
 _MIN_CUE_RATIO = 4.0
-_MIN_CUE_EVIDENCE = 10.0
+_MIN_CUE_EVIDENCE = 6.0
 _MIN_HAZARD = 0.02
 _PENALTY = 0.5
 _FIRST_INTERCEPT = -6.0
