@@ -9,7 +9,7 @@ from clickloom.operators.counts import pair_counts
 from clickloom.operators.reports import daily_reach
 from clickloom.plans import backfill, features
 from clickloom.plans.clean_log import CleanLog, RunningCleanLog, stored_outliers
-from clickloom.queries.standard import FEATURE_WINDOW, LABEL_WINDOW, SCORING_WINDOW
+from clickloom.queries.standard import FEATURE_WINDOW, LABEL_WINDOW, SCORING_WINDOW, accumulating_store
 from clickloom.sources.shop import Shop
 from clickloom.sources.store import TableStore
 
