@@ -18,6 +18,7 @@ from clickloom.distributed.scratch import scratch_path
 from clickloom.llm.arrays import run_bounds
 
 BATCH_BYTES = 2 * 1024**2
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Iterable[pa.Array | np.ndarray | list]
 Task = Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]]
@@ -26,8 +27,14 @@ _supplied_applications: set[str] = set()
 
 
 def map_partitions(rows: DataFrame, task: Task, schema: str | StructType) -> DataFrame:
-    """Apply `task` to the batches of each partition. It yields the columns of `schema`, in order, batch by batch."""
-    _supply_library(rows.sparkSession)
+    """Apply `task` to the batches of each partition. It yields the columns of `schema`, in order, batch by batch.
+
+    Unless the session has its own limit for Arrow transfers, it is given one of `BATCH_BYTES`. Spark's default would
+    keep several hundred megabytes of text per executor in flight, outside of its heap.
+    """
+    spark = rows.sparkSession
+    _supply_library(spark)
+    spark.conf.set(_TRANSFER_SETTING, spark.conf.get(_TRANSFER_SETTING, str(BATCH_BYTES)))
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(fields)
 
@@ -35,6 +42,8 @@ def map_partitions(rows: DataFrame, task: Task, schema: str | StructType) -> Dat
         for columns in task(batches):
             typed = [_as_type(column, kind) for column, kind in zip(columns, arrow_schema.types, strict=True)]
             yield pa.record_batch(typed, schema=arrow_schema)
+        # The worker outlives the task, and would otherwise hold on to its peak.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 

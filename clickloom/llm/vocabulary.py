@@ -19,7 +19,7 @@ from clickloom.llm.texts import SHORT_BYTES, Texts
 # Packed ids are little-endian unsigned 32-bit integers, end to end.
 ID_TYPE = np.dtype("<u4")
 
-_MEMO_SLOTS = 2**22
+_MEMO_SLOTS = 2**21
 _MEMO_IDS = 2**23
 _WORD_ENDS = b"!#$%&*,.:;?"
 _IS_WORD_END = np.isin(np.arange(256), list(_WORD_ENDS))
@@ -89,7 +89,7 @@ class Vocabulary:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_local = _is_word_local(json.loads(definition))
-        self._memo = _WordMemo()
+        self._memo = _WordMemo(np.min_scalar_type(self.largest_id))
 
     def encode(self, texts: Texts) -> Texts:
         """The packed ids of each text."""
@@ -135,11 +135,11 @@ class Vocabulary:
 
 
 class _WordMemo:
-    """The ids of some millions of words in 90 MB: a table with one slot per hash, pointing into a store of ids."""
+    """The ids of up to two million words in some 45 MB: a table with one slot per hash, pointing into a store of ids."""
 
-    def __init__(self) -> None:
+    def __init__(self, id_type: np.dtype) -> None:
         self._slots = np.zeros(_MEMO_SLOTS, [("hash", np.uint64), ("start", np.int32), ("length", np.uint8)])
-        self._ids = np.zeros(_MEMO_IDS, ID_TYPE)
+        self._ids = np.zeros(_MEMO_IDS, id_type)
         self._used = 0
 
     def recall(self, hashes: np.ndarray) -> tuple[np.ndarray, Texts]:
@@ -147,7 +147,8 @@ class _WordMemo:
         slots = self._slots.take(hashes.view(np.int64) & (_MEMO_SLOTS - 1))
         known = slots["hash"] == hashes
         starts, lengths = slots["start"][known], slots["length"][known].astype(np.int64)
-        return known, Texts(self._ids[ranges(starts, lengths)].view(np.uint8), offsets_of(lengths) * ID_TYPE.itemsize)
+        ids = self._ids[ranges(starts, lengths)].astype(ID_TYPE)
+        return known, Texts(ids.view(np.uint8), offsets_of(lengths) * ID_TYPE.itemsize)
 
     def remember(self, hashes: np.ndarray, packed: Texts) -> None:
         """Store the words that are short, in place of any others in their slots. A full store starts afresh."""
