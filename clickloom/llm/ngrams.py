@@ -1,10 +1,9 @@
 """Hashed features of words. A model scores each distinct word of a batch once, however often it occurs."""
 
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import xxhash
 
 from clickloom.llm.arrays import MULTIPLIER, mixed, window_hashes
 from clickloom.llm.texts import Texts
@@ -12,6 +11,8 @@ from clickloom.llm.texts import Texts
 BUCKET_BITS = 22
 BUCKETS = 2**BUCKET_BITS
 
+_WORDS_AT_ONCE = 10_000
+
 
 class WordFeatures(NamedTuple):
     """Word `words[i]` has feature `buckets[i]`. The first entries are the whole words, one each, in order."""
@@ -24,23 +25,16 @@ def buckets_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes * MULTIPLIER >> (64 - BUCKET_BITS)).astype(np.int32)
 
 
-def word_features(vocabulary: Texts, sizes: Iterable[int], fold_case: bool) -> WordFeatures:
+def word_features(vocabulary: Texts, sizes: Sequence[int], fold_case: bool) -> WordFeatures:
     """Each word itself, and its character n-grams of the given `sizes` with a space marking either end."""
-    line = b" ".join([b"", *vocabulary.to_list(), b""]).decode(errors="replace")
-    line = line.casefold() if fold_case else line
-    whole = np.fromiter(map(xxhash.xxh3_64_intdigest, line.encode().split(b" ")[1:-1]), np.uint64)
-    words, buckets = [np.arange(len(vocabulary), dtype=np.int32)], [buckets_of(whole)]
-
-    characters = np.frombuffer(line.encode("utf-32-le"), np.uint32)
-    word_at = np.cumsum(characters == ord(" "), dtype=np.int32) - 1
-    values = mixed(characters)
-    for size in sizes:
-        hashes = window_hashes(values, size)
-        first = word_at[: len(hashes)]
-        within_word = characters != ord(" ") if size == 1 else first == word_at[size - 2 :][: len(hashes)]
-        words.append(first[within_word])
-        buckets.append(buckets_of(hashes[within_word]))
-    return WordFeatures(np.concatenate(words), np.concatenate(buckets))
+    whole_words, ngrams = [], []
+    for first in range(0, max(len(vocabulary), 1), _WORDS_AT_ONCE):
+        numbers = np.arange(first, min(first + _WORDS_AT_ONCE, len(vocabulary)), dtype=np.int32)
+        line = b" ".join([b"", *vocabulary.take(numbers).to_list(), b""]).decode(errors="replace")
+        line = line.casefold() if fold_case else line
+        whole_words.append(WordFeatures(numbers, buckets_of(Texts.of(line.split(" ")[1:-1]).hashes())))
+        ngrams += _ngrams(line, first, sizes)
+    return WordFeatures(*map(np.concatenate, zip(*whole_words, *ngrams)))
 
 
 def dense_weights(buckets: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -48,3 +42,15 @@ def dense_weights(buckets: np.ndarray, weights: np.ndarray) -> np.ndarray:
     table = np.zeros(BUCKETS, np.float32)
     table[buckets] = weights
     return table
+
+
+def _ngrams(line: str, first_word: int, sizes: Sequence[int]) -> Iterator[WordFeatures]:
+    """The n-grams of a line that has a space before and after each word."""
+    characters = np.frombuffer(line.encode("utf-32-le"), np.uint32)
+    word_at = np.cumsum(characters == ord(" "), dtype=np.int32) + (first_word - 1)
+    values = mixed(characters)
+    for size in sizes:
+        hashes = window_hashes(values, size)
+        words = word_at[: len(hashes)]
+        within_word = characters != ord(" ") if size == 1 else words == word_at[size - 2 :][: len(hashes)]
+        yield WordFeatures(words[within_word], buckets_of(hashes[within_word]))

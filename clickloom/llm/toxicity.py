@@ -159,7 +159,9 @@ def _cues(features: WordFeatures, harmless_uses: np.ndarray, toxic_uses: np.ndar
     evidence = hits * np.log(share / chance) + misses * np.log(misses / (hits + misses) / (1 - chance))
     frequent = hits / chance >= _MIN_CUE_RATIO * misses / (1 - chance)
 
-    is_cue = np.isin(features.buckets, seen[frequent & (evidence >= _MIN_CUE_EVIDENCE)], kind="table")
+    is_cue_bucket = np.zeros(BUCKETS, bool)
+    is_cue_bucket[seen] = frequent & (evidence >= _MIN_CUE_EVIDENCE)
+    is_cue = is_cue_bucket[features.buckets]
     is_cue[features.words[is_cue]] = True
     return is_cue
 
