@@ -147,8 +147,9 @@ def _sizes(tokens: list[Token]) -> list[int]:
 
 
 def _kinds(tokens: list[Token]) -> list[Kind]:
-    marks = (context.mark for _, text, context in tokens if text and not context.furniture and not text.isspace())
-    page_mark = max(marks, default=UNMARKED)
+    """The kind of each token. An article of nothing but links is a teaser, and marks no content beside other text."""
+    texts = (context for _, text, context in tokens if text and not context.furniture and not text.isspace())
+    _, page_mark = max(((not context.link, context.mark) for context in texts), default=(False, UNMARKED))
     zones = ("outside", "inside") if page_mark != UNMARKED else ("unmarked", "unmarked")
     return [
         Kind(not tag, zones[context.mark >= page_mark], context.furniture, context.link, tag or context.block)

@@ -22,6 +22,7 @@ _INLINE_TAGS = frozenset("a b button code em i img input label small span strong
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 _FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav object select svg".split())
+_WRAPPING_TAGS = frozenset("article center div form section span table td".split())
 
 # Words in a class, id or role by which pages commonly name what is not their content.
 _FURNITURE_WORDS = frozenset(
@@ -42,6 +43,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 UNMARKED, MAIN, ARTICLE = range(3)
 
@@ -64,14 +66,32 @@ class Token(NamedTuple):
 
 
 def tokenize(page: str) -> list[Token]:
-    """The tokens of a page, in order. A comment, script or style is one tag, and rare tags are named "other"."""
-    tokens, elements, position = [], _OpenElements(), 0
+    """The tokens of a page, in order. A comment, script or style is one tag, and rare tags are named "other".
+
+    Some elements only look like furniture: a form around the whole page, a "content-sidebar-wrap", a menu that is
+    never closed. They give themselves away by enclosing the headline and most of the prose.
+    """
+    elements = _OpenElements()
+    tokens = _scan(page, elements)
+    if not elements.around_headlines or any(tag == "h1" and not context.furniture for tag, _, context in tokens):
+        return tokens
+    unwrapped = _scan(page, _OpenElements(frozenset(elements.around_headlines)))
+    return unwrapped if _prose_words(unwrapped) > 2 * _prose_words(tokens) else tokens
+
+
+def _prose_words(tokens: list[Token]) -> int:
+    prose = (text for _, text, context in tokens if not (context.furniture or context.link or context.block == "h1"))
+    return sum(len(text.split()) for text in prose)
+
+
+def _scan(page: str, elements: "_OpenElements") -> list[Token]:
+    tokens, position = [], 0
     for match in _MARKUP.finditer(page):
         if match.start() > position:
             tokens.append(Token(None, html.unescape(page[position : match.start()]), elements.context))
         position = match.end()
         name = (match["name"] or "").lower()
-        context = elements.leave(name) if match["closing"] else elements.enter(name, match["attributes"])
+        context = elements.leave(name) if match["closing"] else elements.enter(name, match["attributes"], position)
         tokens.append(Token(name if name in BLOCK_TAGS or name in _INLINE_TAGS else "other", "", context))
     if position < len(page):
         tokens.append(Token(None, html.unescape(page[position:]), elements.context))
@@ -79,30 +99,44 @@ def tokenize(page: str) -> list[Token]:
 
 
 class _OpenElements:
-    """The stack of open elements. A tag shares the traits of its element, but stands outside that element's mark."""
+    """The stack of open elements. A tag shares the traits of its element, but stands outside that element's mark.
+
+    An element is known by its position in the page. The `wrappers` are not furniture, whatever they are called.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         self.context = Context()
-        self._stack: list[tuple[str, Context]] = []
+        self.around_headlines: list[int] = []
+        self._wrappers = wrappers
+        self._possible_wrappers: list[int] = []
+        self._stack: list[tuple[str, Context, int]] = []
         self._open: Counter[str] = Counter()
 
-    def enter(self, name: str, attributes: str | None) -> Context:
+    def enter(self, name: str, attributes: str | None, position: int) -> Context:
         if name in BLOCK_TAGS and name != "br":
             self.leave("p")
         if name == "a" or (name in _CLOSED_BY_SIBLING and self.context.block == name):
             self.leave(name)
         if not name or name in _VOID_TAGS or (attributes.endswith("/") and name not in BLOCK_TAGS and name != "a"):
             return self.context
-        outer, self.context = self.context, _inside(self.context, name, "" if name == "a" else attributes)
-        self._stack.append((name, outer))
+        outer = self.context
+        self.context = _inside(outer, name, "" if name == "a" else attributes, position in self._wrappers)
+        self._stack.append((name, outer, position))
         self._open[name] += 1
+        if name == "h1":
+            self.around_headlines += self._possible_wrappers
+            self._possible_wrappers = []
+        elif self.context.furniture and name in _WRAPPING_TAGS:
+            self._possible_wrappers.append(position)
         return _with_mark(self.context, outer.mark)
 
     def leave(self, name: str) -> Context:
         inner, closed = self.context, None
         while self._open[name] and closed != name:
-            inner, (closed, self.context) = self.context, self._stack.pop()
+            inner, (closed, self.context, position) = self.context, self._stack.pop()
             self._open[closed] -= 1
+            if self._possible_wrappers and self._possible_wrappers[-1] == position:
+                self._possible_wrappers.pop()
         return _with_mark(inner, self.context.mark)
 
 
@@ -111,18 +145,19 @@ def _with_mark(context: Context, mark: int) -> Context:
 
 
 @lru_cache(maxsize=1024)
-def _inside(outer: Context, name: str, attributes: str) -> Context:
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+def _inside(outer: Context, name: str, attributes: str, is_wrapper: bool) -> Context:
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     block = name if name in BLOCK_TAGS else outer.block
-    if name == "main" or values.get("role") == "main":
+    if name == "main" or values.get("role", "").lower() == "main":
         return Context(max(outer.mark, MAIN), block)
 
-    words = set(re.findall("[a-z]+", " ".join(values.get(key, "") for key in ("class", "id", "role"))))
+    names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+    words = {*re.findall("[a-z]+", names.lower()), *map(str.lower, _NAME_WORD.findall(names))}
     # "has-sidebar" and the like describe the layout around an element, not the element itself.
     named_furniture = bool(words & _FURNITURE_WORDS) and not words & {"has", "no", "with"}
     page_header = (name == "header" or "header" in words) and outer.mark != ARTICLE
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
     furniture = name not in ("html", "body") and (name in _FURNITURE_TAGS or named_furniture or page_header or hidden)
-    furniture = furniture or outer.furniture
+    furniture = (furniture and not is_wrapper) or outer.furniture
     mark = ARTICLE if name == "article" and not furniture else outer.mark
     return Context(mark, block, furniture, outer.link or name == "a")

@@ -81,8 +81,34 @@ def test_blocks_are_decoded_and_cleaned(weights, content, text):
     assert main_text(html, weights) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form id=page><nav>{menu}</nav><div>{story}</div><footer>{noise}</footer></form>",
+        "<form id=page><nav>{menu}</nav><article>{story}</article><div class=ad>{noise}</div></form>",
+        "<article class='post tag-social category-ads'>{story}<div class=share>Share this</div></article>",
+        "<div class=content-sidebar-wrap><article>{story}</article><div class=sidebar>{noise}</div></div>",
+        "<div class=menu><ul>{menu}</ul><article>{story}</article>",
+        "<div class=ad>Never closed<article>{story}</article><footer>{noise}</footer>",
+        "<div id=mainContent>{story}</div><div class=adSlot>{noise}</div><div ID=readerComments><p>{noise}</div>",
+        "<div>{story}</div><div><article><a href=/next>Another story</a></article></div>",
+        "<div>{story}</div><div class=sidebar><h1>Also read</h1><p>{noise}</div>",
+    ],
+)
+def test_the_story_is_found_however_it_is_wrapped(weights, layout):
+    lines = ["A headline of some length", *paragraphs(3)]
+    story = f"<h1>{lines[0]}</h1>" + "".join(f"<p>{line}</p>" for line in lines[1:])
+    assert main_text(layout.format(story=story, menu=MENU, noise=prose(4, 400)), weights) == "\n".join(lines)
+
+
+def test_a_masthead_with_the_only_headline_is_no_wrapper(weights):
+    masthead, [text] = "<div class=masthead><h1>The site</h1>{}</div>", paragraphs(5, 1)
+    assert main_text(masthead.format("<p>All the news") + f"<div><p>{text}</div>", weights) == text
+    assert main_text(masthead.format(MENU), weights) == ""
+
+
 def test_broken_markup_takes_linear_time(weights):
-    for piece in ("<", "<a ", '<a b="', "<!--", "<script>", "<div>", "</div>", "&"):
+    for piece in ("<", "<a ", '<a b="', "<!--", "<script>", "<div>", "</div>", "&", "<form><h1>"):
         assert main_text(f"<article><p>Text</p></article>{piece * 30_000}", weights) == "Text"
 
 
