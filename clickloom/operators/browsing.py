@@ -2,30 +2,39 @@
 
 from pyspark.sql import DataFrame
 
-from clickloom.distributed.joins import attach
+from clickloom.distributed.joins import attach, broadcast_if_small
 from clickloom.distributed.ordering import top_per_key, with_previous
 from clickloom.distributed.scratch import materialize
-from clickloom.functions.actions import BROWSE, PAIR, SKU, USER
+from clickloom.functions.actions import BROWSE, SKU, USER
 from clickloom.functions.columns import aggregate, project
 from clickloom.operators.graph import connected_components, page_rank
 
 MOVE_MINUTES = 30
 MOVE = ("sku_id", "next_sku_id")
+BUSY_BROWSES = 10_000
 
+_BROWSE_ORDER = ("user_id", "action_time", "sku_id")
 
-def browse_moves(actions: DataFrame, max_minutes: int = MOVE_MINUTES) -> DataFrame:
+
+def browse_moves(actions: DataFrame, max_minutes: int = MOVE_MINUTES, busy_browses: int = BUSY_BROWSES) -> DataFrame:
     """One row (`user_id`, `sku_id`, `next_sku_id`) per two consecutive browses of different products.
 
     A user's distinct browses are ordered by time, then product, and the two must be at most `max_minutes` apart.
-    A busy user's browses are spread over many tasks, however short the time in which they were made.
+
+    Most browses are shuffled once, by user. Those of a user with more than `busy_browses` are spread over many tasks,
+    however short the time in which they were made. The moves do not depend on that limit.
     """
-    browses = actions.where(f"action_type = {BROWSE}").selectExpr(*PAIR, "action_time").distinct()
+    browses = actions.where(f"action_type = {BROWSE}").selectExpr(*_BROWSE_ORDER)
+    volumes = aggregate(browses, USER, {"volume": "count(*)"})
+    busy = broadcast_if_small(volumes.where(f"volume > {busy_browses}").selectExpr(*USER))
+    # A repeated browse follows its own copy, which is no move.
+    previous = f"lag(struct({', '.join(_BROWSE_ORDER)})) OVER (PARTITION BY user_id ORDER BY action_time, sku_id)"
+    linked = project(attach(browses, busy, USER, "left_anti"), ["*"], {"previous": previous})
+    if not busy.isEmpty():
+        linked = linked.unionByName(with_previous(attach(browses, busy, USER, "left_semi").distinct(), _BROWSE_ORDER))
     soon_after = f"action_time <= previous.action_time + INTERVAL '{max_minutes}' MINUTE"
-    return (
-        with_previous(browses, ["user_id", "action_time", "sku_id"])
-        .where(f"previous.user_id = user_id AND previous.sku_id <> sku_id AND {soon_after}")
-        .selectExpr(*USER, "previous.sku_id AS sku_id", "sku_id AS next_sku_id")
-    )
+    moves = linked.where(f"previous.user_id = user_id AND previous.sku_id <> sku_id AND {soon_after}")
+    return moves.selectExpr(*USER, "previous.sku_id AS sku_id", "sku_id AS next_sku_id")
 
 
 def count_movers(moves: DataFrame) -> DataFrame:

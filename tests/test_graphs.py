@@ -21,12 +21,13 @@ def solve_page_rank(links: list[tuple]) -> dict[int, float]:
     return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * walk, np.full(len(nodes), 0.15 / len(nodes)))))
 
 
-def test_moves_follow_time_then_product_and_end_after_half_an_hour(spark):
+@pytest.mark.parametrize("busy_browses", [0, 3, browsing.BUSY_BROWSES])
+def test_moves_follow_time_then_product_and_end_after_half_an_hour(spark, busy_browses):
     browses = [(1, "01:35"), (2, "01:59:59"), (2, "01:59:59"), (4, "02:00"), (3, "02:00"), (5, "02:30")]
     browses += [(6, "03:00:01"), (7, "23:30")]
     log = [action(1, sku, f"04-01 {time}") for sku, time in browses]
     log += [action(1, 8, "04-02"), action(1, 9, "04-01 02:10", 6), action(2, 9, "04-01 02:10")]
-    moves = browsing.browse_moves(frame(spark, "action_log", log))
+    moves = browsing.browse_moves(frame(spark, "action_log", log), busy_browses=busy_browses)
     assert rows_of(moves) == [(1, 1, 2), (1, 2, 3), (1, 3, 4), (1, 4, 5), (1, 7, 8)]
 
 
