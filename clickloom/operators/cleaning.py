@@ -136,14 +136,6 @@ def clean_window(
     return Outliers.among(entity_tallies(known_before(log, as_of)), settings).clean(log, window)
 
 
-def point_in_time_windows(
-    log: DataFrame, windows: Sequence[DateWindow], settings: Settings = DEFAULTS
-) -> dict[DateWindow, DataFrame]:
-    """`clean_window` for several windows, each as of its own end, from a single tally of the log."""
-    outliers = outliers_by_cutoff(log, [window.end for window in windows], settings)
-    return {window: outliers[window.end].clean(log, window) for window in windows}
-
-
 def outlier_audit(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every user and product without a purchase, with its volume, first action and verdict."""
     unconverted = entity_tallies(log).where("purchases = 0")

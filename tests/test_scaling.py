@@ -13,6 +13,7 @@ from clickloom.distributed.joins import BROADCAST_SETTING
 from clickloom.distributed.ordering import numbered
 from clickloom.distributed.scratch import materialize
 from clickloom.functions.actions import PAIR
+from clickloom.models.inputs import Observation, pair_examples
 from clickloom.operators import feature_tables, gaps, recency, relative, rhythm
 from clickloom.operators.browsing import browse_moves
 from clickloom.operators.cleaning import clean_log
@@ -144,6 +145,20 @@ def test_the_training_set_scans_the_log_four_times_and_moves_its_pairs_three_tim
     assert path_of_the_pairs.count("Exchange") == 3
 
 
+def test_the_windows_and_decays_of_model_inputs_share_one_tally_and_one_aggregate(spark, written_plans):
+    observations = [Observation(window, decay) for window in FEATURE_WINDOW.series(2, 5) for decay in (0.7, 0.95)]
+    tables = pair_examples(Shop(spark, data_dir("sf0.001")), observations)
+    assert log_scans(written_plans) == 2
+    materialize(tables[0])
+    [labels] = re.findall(r"FileScan .*action_log\.parquet.*", written_plans[-1])
+    assert "EqualTo(action_type,4)" in labels
+
+
+def test_the_browses_of_ordinary_users_are_shuffled_once(spark, skewed_actions):
+    with configured(spark, KILOBYTES_ARE_LARGE):
+        assert executed_plan(browse_moves(skewed_actions.where("user_id > 0"))).count("- Exchange") == 1
+
+
 def test_a_user_with_half_of_the_browses_in_one_hour_is_spread_over_tasks(spark, skewed_actions):
     hurried = skewed_actions.withColumn("action_time", F.expr("make_timestamp_ntz(2016, 4, 10, 0, sku_id % 3, 0)"))
     with configured(spark, KILOBYTES_ARE_LARGE):

@@ -6,8 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickloom import DateWindow
-from clickloom.models.inputs import pair_examples, user_examples
-from clickloom.operators.cleaning import point_in_time_windows
+from clickloom.models.inputs import Observation, pair_examples, user_examples
 from clickloom.plans import features
 from clickloom.plans.backfill import backfill
 from clickloom.queries import tables_sql
@@ -50,9 +49,8 @@ def test_finished_feature_tables_are_reused_after_a_stop(built):
     ("examples", "table"), [(pair_examples, "pair_training_set"), (user_examples, "user_training_set")]
 )
 def test_model_inputs_are_columns_of_the_training_sets(spark, built, awkward_shop, examples, table):
-    shop = Shop(spark, awkward_shop)
-    actions = point_in_time_windows(shop.log, FEATURE_WINDOW.shifted(5).series(3, 5))
-    inputs = examples(shop, actions[FEATURE_WINDOW], FEATURE_WINDOW)
+    neighbours = [Observation(window, 0.95) for window in FEATURE_WINDOW.shifted(5).series(3, 5)]
+    _, _, inputs, _ = examples(Shop(spark, awkward_shop), [Observation(FEATURE_WINDOW, 0.5), *neighbours])
     assert_same_table(inputs, built.read(table, FEATURE_WINDOW.label).select(inputs.columns))
 
 
