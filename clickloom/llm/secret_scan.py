@@ -38,10 +38,15 @@ _TREE_DEPTH = 9
 # Positions are summed within blocks of this many candidates, so that a text with very many is not quadratic work.
 _BLOCK = 256
 
+# A key block may have header lines, and escaped line ends where it is quoted. One that is cut off ends with its data.
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_WHOLE_KEY_BODY = rf"(?:[\w\s+/=\\:,.()]++|-(?!----))*+-----END {_KEY_LABEL}"
+_CUT_KEY_BODY = r"(?:(?:\s|\\[rn])*+[A-Za-z0-9+/=]{16,}+)++"
+
 _CANDIDATE = "|".join(
     [
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-        r"""(?<=[=:] ?["'])[^\s"']{6,}+""",
+        f"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY_BODY}|{_CUT_KEY_BODY})",
+        r"""(?<=["'])(?<=[=:]>? {0,16}["'])[^\s"']{6,}+""",
         r"""(?<=[=:] ?)(?!//)[^\s"',;@&()]{6,}+""",
         r"""(?<= is )(?=[A-Za-z]{0,20}+[0-9])[^\s"',;]{6,}+""",
         r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}(?:==?+(?![\w\"']))?",
@@ -49,13 +54,20 @@ _CANDIDATE = "|".join(
 )
 
 # A word counts as a neighbour if no more than punctuation, and perhaps "is", stands between it and the candidate.
-_ADJACENT = r"(?: is)?\W{0,6}\z"
-_CREDENTIAL_BEFORE = rf"(?i)(?:key|token|secret|passw(?:or)?d|pwd|bearer|basic|credentials?|auth){_ADJACENT}|//\w+:\z"
+_ADJACENT = r"(?: is)? *+(?:\W *+){0,6}\z"
+_CREDENTIAL_BEFORE = (
+    rf"(?i)(?:key(?:_base)?|token|secret|passw(?:or)?d|passphrase|pwd|bearer|basic|credentials?|auth){_ADJACENT}"
+    r"|//\w+:\z"
+)
 _IDENTIFIER_BEFORE = (
     rf"(?i)(?:commit|revision|sha-?\d*|md5|hash|digest|checksum|integrity|fingerprint|etag|uuid|[\W_]id|number"
     rf"|(?:public|cache|primary|sort)\W?_?key){_ADJACENT}"
 )
-_PROVIDER_PREFIX = r"^(?:A[KS]IA[A-Z0-9]{16}|AIza|gh[oprsu]_|github_pat_|glpat-|[rs]k[-_]|xox[abprs]-|eyJ|-----BEGIN)"
+# How providers begin their credentials. Prefixes that also begin ordinary names need a long unbroken run after them.
+_PROVIDER_PREFIX = (
+    r"^(?:AIza|eyJ|-----BEGIN)|(?:^|/)(?:A[KS]IA[A-Z0-9]{16}|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-)"
+    r"|^(?:[rs]k[-_]|hf_|npm_|pypi-).*[A-Za-z0-9]{16}"
+)
 
 
 @dataclass(frozen=True)
@@ -181,7 +193,7 @@ def _features(dictionary: Sequence[str]) -> Expressions:
         "settings_path": matches("path", r"(?i)\.env|config|secret|credential|deploy"),
         "credential_before": matches("c.before", _CREDENTIAL_BEFORE),
         "identifier_before": matches("c.before", _IDENTIFIER_BEFORE),
-        "assigned": matches("c.before", r"""[=:] ?["']?\z"""),
+        "assigned": matches("c.before", r"""[=:]>? *["']?\z"""),
         "quote_after": matches("c.after", """^["']"""),
     }
 

@@ -37,6 +37,14 @@ def test_credentials_are_found_in_place_and_look_alikes_left_alone(spark, model)
         ("use {}.", "ghp_" + random_letters(5)[:36]),
         ("mysql://root:{}@db.example.com/shop", "Vikalu8351"),
         ("{}\n", key_block),
+        ("{} was encrypted", key_block.replace("\n", "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n", 1)),
+        ('"private_key": "{}\\n",', key_block.replace("\n", "\\n")),
+        ("{}", key_block.replace("RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK")),
+        ("{}\nand here the paste broke off", key_block.split("\n-----END")[0]),
+        ('api_key   =   "{}"', random_letters(9)[:14]),
+        ("'password' => '{}',", "Vikalu8351"),
+        ("SECRET_KEY_BASE={}", hexadecimal(10)),
+        ("log in with {} today", "hf_" + random_letters(11)[:34]),
     ]
     harmless = [
         f"fixed in commit {hexadecimal(6)}.",
@@ -45,6 +53,8 @@ def test_credentials_are_found_in_place_and_look_alikes_left_alone(spark, model)
         'api_key = "your_api_key_here"',
         "class AbstractRequestHandlerFactory, see https://www.example.com/docs/getting-started/index",
         "Note: something ordinary follows",
+        "sk-learn-compatible-estimators and npm_config_cache_folder",
+        "Note: anything after -----BEGIN PRIVATE KEY----- should never be shared",
     ]
     texts = [template.format(value) for template, value in leaks] + harmless
     scan = scan_secrets(documents(spark, enumerate(texts)), model)
@@ -87,6 +97,12 @@ def test_positions_hold_in_a_long_text_with_many_candidates(spark, model):
     assert [secret.start for secret in row.secrets] == expected
 
 
+def test_key_headers_without_a_key_take_linear_time(spark, model):
+    header = "-----BEGIN PRIVATE KEY-----"
+    rows = list(enumerate([f"{header} a-b " * 20_000, header + " a-b" * 200_000, header + "\\n" * 200_000]))
+    assert rows_of(scan_secrets(documents(spark, rows), model).select("doc_id", "redacted")) == rows
+
+
 def test_odd_rows_pass_unchanged_with_all_their_columns(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), *[(20, prose(0, 5000))] * 2]
     table = documents(spark, rows)
