@@ -8,16 +8,17 @@ from clickloom.functions.columns import aggregate, project
 
 # A key sets four bits in one 64-bit word. With four keys to a word, about 0.5% of other keys pass too.
 KEYS_PER_WORD = 4
-# The broadcast never exceeds 512 MiB, which is enough for 268 million keys. Beyond that, more other keys pass.
-MAX_WORDS = 2**26
 _WORDS_PER_ROW = 32
 
 
 class BloomFilter:
-    """The values of the expression `key` in `rows`, summarised in two bytes each."""
+    """The values of the expression `key` in `rows`, summarised in two bytes each.
 
-    def __init__(self, rows: DataFrame, key: str) -> None:
-        self._size = min(rows.count() // KEYS_PER_WORD + 1, MAX_WORDS)
+    The filter is broadcast and never exceeds `max_bytes`. With more values than that holds, more other keys pass.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, max_bytes: int) -> None:
+        self._size = min(rows.count() // KEYS_PER_WORD + 1, max_bytes // 8)
         placed = project(rows, [], {"word": self._word(key), "bits": _bits(key)})
         words = aggregate(placed, ["word"], {"bits": "bit_or(bits)"})
         grouped = project(words, ["*"], {"bloom_row": f"word div {_WORDS_PER_ROW}"})

@@ -77,9 +77,9 @@ class FileSystem:
 class ScratchFolder(FileSystem):
     """A folder under a new random name in `parent`. It is removed on `discard` or when the application exits."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "clickloom-scratch") -> None:
         super().__init__(spark, parent)
-        self._own_folder = f"{parent}/clickloom-scratch-{uuid4().hex}"
+        self._own_folder = f"{parent}/{prefix}-{uuid4().hex}"
         self._issued: set[str] = set()
         self._hadoop.mkdirs(self._path(self._own_folder))
         self._hadoop.deleteOnExit(self._path(self._own_folder))
@@ -94,6 +94,10 @@ class ScratchFolder(FileSystem):
         self._issued.remove(path)
         self._hadoop.delete(self._path(path), True)
 
+    def keep(self) -> None:
+        """Let the folder outlast the application, unless it is discarded before."""
+        self._hadoop.cancelDeleteOnExit(self._path(self._own_folder))
+
     def discard(self) -> None:
         self._hadoop.delete(self._path(self._own_folder), True)
         self._hadoop.cancelDeleteOnExit(self._path(self._own_folder))

@@ -6,12 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.distributed.bloom import BloomFilter
 from clickloom.distributed.scratch import materialize_sized
-from clickloom.functions.columns import aggregate
+from clickloom.functions.columns import aggregate, project
 
 BROADCAST_SETTING = "spark.clickloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024**2
 SMALLEST_SLICE_BYTES = 4096
+SMALLEST_FILTER_BYTES = 4096
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -35,6 +37,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def filter_limit(spark: SparkSession) -> int:
+    """The size of the largest Bloom filter, which stands in for a table that is over the `broadcast_limit`."""
+    return max(broadcast_limit(spark), SMALLEST_FILTER_BYTES)
+
+
 def fits_broadcast(spark: SparkSession, stored_bytes: int) -> bool:
     """Whether a written table of this size may be sent to every executor."""
     return stored_bytes <= broadcast_limit(spark)
@@ -49,6 +56,20 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(lookup.sparkSession, size) else stored
 
 
+def screen(rows: DataFrame, lookup: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the column `name`, which is false only where the never-null expression `key` has no match in `lookup`.
+
+    This spares the other rows the shuffle of a join, in one scan and with one broadcast within the limit: the keys
+    themselves if they fit, or else a Bloom filter of them.
+    """
+    spark = rows.sparkSession
+    keys, size = materialize_sized(lookup.selectExpr(f"{key} AS screened_key").distinct())
+    if fits_broadcast(spark, size):
+        joined = rows.join(F.broadcast(keys), F.expr(f"{key} = screened_key"), "left")
+        return project(joined, rows.columns, {name: "screened_key IS NOT NULL"})
+    return BloomFilter(keys, "screened_key", filter_limit(spark)).test(rows, key, name)
+
+
 def broadcast_in_slices(lookup: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
     """Compute and measure a lookup with unique `keys`, and deal it into as many broadcasts as its size requires.
 

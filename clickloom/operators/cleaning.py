@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.distributed.bloom import BloomFilter
-from clickloom.distributed.joins import fits_broadcast
+from clickloom.distributed.joins import filter_limit, fits_broadcast
 from clickloom.distributed.scratch import materialize_sized
 from clickloom.functions.actions import IS_PURCHASE, count_where
 from clickloom.functions.columns import aggregate, project, unchanged
@@ -91,7 +91,7 @@ class Outliers:
 
     @cached_property
     def _bloom(self) -> BloomFilter:
-        return BloomFilter(self.entities, ", ".join(ENTITY))
+        return BloomFilter(self.entities, ", ".join(ENTITY), filter_limit(self.entities.sparkSession))
 
     def _screened(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that are certainly clean, and the others."""

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickloom import DEFAULTS, DateWindow
-from clickloom.distributed import bloom, files
+from clickloom.distributed import bloom, files, joins
 from clickloom.distributed.joins import BROADCAST_SETTING
 from clickloom.operators import cleaning
 from clickloom.plans.clean_log import CleanLog, RunningCleanLog
@@ -43,17 +43,20 @@ def test_users_and_products_are_judged_independently_on_the_raw_log(spark, broad
 
 
 def test_rows_that_pass_the_bloom_filter_by_chance_are_kept(spark, monkeypatch):
-    monkeypatch.setattr(bloom, "MAX_WORDS", 8)
+    monkeypatch.setattr(joins, "SMALLEST_FILTER_BYTES", 64)
     rows = spark.range(2000).selectExpr("int(id) AS user_id", "id AS sku_id")
     listed = spark.range(0, 2000, 10).selectExpr("IF(id < 1000, 'user', 'sku') AS entity", "id AS entity_id")
-    passing = bloom.BloomFilter(listed, "entity_id").test(rows, "sku_id", "passes").where("passes").count()
-    assert 200 < passing < 2000
-    assert users_of(cleaning.Outliers(listed, broadcast=False).removed_from(rows)) == [i for i in range(2000) if i % 10]
+    assert joins.screen(rows, listed.toDF("entity", "sku_id"), "sku_id", "passes").where("passes").count() == 200
+    with configured(spark, {BROADCAST_SETTING: "0"}):
+        passing = joins.screen(rows, listed.toDF("entity", "sku_id"), "sku_id", "passes").where("passes")
+        assert passing.where("sku_id % 10 = 0").count() == 200 < passing.count() < 2000
+        kept = cleaning.Outliers(listed, broadcast=False).removed_from(rows)
+    assert users_of(kept) == [i for i in range(2000) if i % 10]
 
 
 @pytest.mark.parametrize("listed", [1_000, 300_000])
 def test_the_bloom_filter_grows_with_its_list(spark, listed):
-    tested = bloom.BloomFilter(spark.range(listed), "id").test(spark.range(listed + 50_000), "id", "passes")
+    tested = bloom.BloomFilter(spark.range(listed), "id", 2**20).test(spark.range(listed + 50_000), "id", "passes")
     assert listed <= tested.where("passes").count() < listed + 500
     assert tested.where(f"id < {listed} AND NOT passes").isEmpty()
 
