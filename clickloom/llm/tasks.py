@@ -1,9 +1,6 @@
-"""Running Python functions over Arrow batches of bounded size."""
+"""Running Python functions over Arrow batches, or groups of rows, of bounded size."""
 
-import io
-import zipfile
-from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import clickloom
-from clickloom.distributed.files import FileSystem
-from clickloom.distributed.scratch import scratch_path
+from clickloom.distributed.workers import supply_library
 from clickloom.llm.arrays import run_bounds
 
 BATCH_BYTES = 2 * 1024**2
@@ -23,8 +18,6 @@ _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 Columns = Iterable[pa.Array | np.ndarray | list]
 Task = Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]]
 
-_supplied_applications: set[str] = set()
-
 
 def map_partitions(rows: DataFrame, task: Task, schema: str | StructType) -> DataFrame:
     """Apply `task` to the batches of each partition. It yields the columns of `schema`, in order, batch by batch.
@@ -32,20 +25,31 @@ def map_partitions(rows: DataFrame, task: Task, schema: str | StructType) -> Dat
     Unless the session has its own limit for Arrow transfers, it is given one of `BATCH_BYTES`. Spark's default would
     keep several hundred megabytes of text per executor in flight, outside of its heap.
     """
-    spark = rows.sparkSession
-    _supply_library(spark)
-    spark.conf.set(_TRANSFER_SETTING, spark.conf.get(_TRANSFER_SETTING, str(BATCH_BYTES)))
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema = to_arrow_schema(fields)
+    fields, arrow_schema = _prepare(rows.sparkSession, schema)
+    return rows.mapInArrow(lambda batches: _as_batches(task(batches), arrow_schema), fields)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in task(batches):
-            typed = [_as_type(column, kind) for column, kind in zip(columns, arrow_schema.types, strict=True)]
-            yield pa.record_batch(typed, schema=arrow_schema)
-        # The worker outlives the task, and would otherwise hold on to its peak.
-        pa.default_memory_pool().release_unused()
 
-    return rows.mapInArrow(run, fields)
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    task: Callable[..., Iterator[Columns]],
+    schema: str,
+    beside: DataFrame | None = None,
+) -> DataFrame:
+    """Apply `task` to each group of `rows` as an Arrow table, so the caller must bound the size of the groups.
+
+    With `beside`, the task also gets that table's rows with the same `keys`, which may be none.
+    """
+    fields, arrow_schema = _prepare(rows.sparkSession, schema)
+
+    def run(group: pa.Table, *others: pa.Table) -> pa.Table:
+        results = task(group, *others) if len(group) else ()
+        return pa.Table.from_batches(_as_batches(results, arrow_schema), arrow_schema)
+
+    if beside is None:
+        return rows.groupBy(*keys).applyInArrow(lambda group: run(group), fields)
+    together = rows.groupBy(*keys).cogroup(beside.groupBy(*keys))
+    return together.applyInArrow(lambda group, other: run(group, other), fields)
 
 
 def with_text_bytes(documents: DataFrame, *more: str) -> DataFrame:
@@ -62,23 +66,33 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = B
             yield batch.slice(start, end - start)
 
 
-def _as_type(column: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
-    return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
+def in_bundles[Item](items: Iterable[Item], size_of: Callable[[Item], int], limit: int) -> Iterator[list[Item]]:
+    """Consecutive items in lists, each of which ends as soon as its sizes add up to `limit`."""
+    bundle, size = [], 0
+    for item in items:
+        bundle.append(item)
+        size += size_of(item)
+        if size >= limit:
+            yield bundle
+            bundle, size = [], 0
+    if bundle:
+        yield bundle
 
 
-def _supply_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, whether or not it is installed there."""
-    context = spark.sparkContext
-    package = Path(clickloom.__file__).parent
-    # A package that is not a folder was imported from an archive on --py-files, which the executors have too.
-    if context.applicationId in _supplied_applications or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_path(spark)}.zip"
-    files = FileSystem(spark, path)
-    files.publish(path, content.getvalue())
-    context.addPyFile(files.qualified(path))
-    _supplied_applications.add(context.applicationId)
+def _prepare(spark: SparkSession, schema: str | StructType) -> tuple[StructType, pa.Schema]:
+    supply_library(spark)
+    spark.conf.set(_TRANSFER_SETTING, spark.conf.get(_TRANSFER_SETTING, str(BATCH_BYTES)))
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return fields, to_arrow_schema(fields)
+
+
+def _as_batches(results: Iterable[Columns], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for columns in results:
+        typed = [_as_type(column, kind) for column, kind in zip(columns, schema.types, strict=True)]
+        yield pa.record_batch(typed, schema=schema)
+    # The worker outlives the task, and would otherwise hold on to its peak.
+    pa.default_memory_pool().release_unused()
+
+
+def _as_type(column: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
+    return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
