@@ -8,23 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.distributed.scratch import scratch_path
 from clickloom.llm import (
     chunked_bpe,
+    collocations,
     decontamination,
     html_extraction,
+    license_scan,
     minhash,
     quality,
     secret_scan,
     sharding,
     suffix_dedup,
+    token_alignment,
     token_files,
     toxicity,
 )
+from clickloom.llm.license_templates import starter_templates
 from clickloom.llm.secret_examples import starter_findings
 from clickloom.llm.tables import read_table
 from clickloom.llm.vocabulary import tokenizer_file
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
+COLLOCATIONS_PER_LANGUAGE = 2000
+
+# The licence names that are reported apart from all other findings.
+BASE_TEMPLATES = ("mit license", "apache license", "general public license")
 
 # The quarter of the documents whose toxicity labels are not learnt from, so that they can measure the model.
 HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
@@ -109,3 +118,33 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's basic measures, its quality score, and whether it is kept."""
     documents, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return quality.quality_report(documents, quality.train_quality_model(documents, labels))
+
+
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document names one of three base licences, the labels of all its findings, and their best score."""
+    scanned = license_scan.scan_licenses(read_table(spark, sf_dir, "documents"), starter_templates(spark))
+    return scanned.selectExpr("*", f"filter(findings, found -> found.template IN {BASE_TEMPLATES}) AS base").selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "bigint(array_min(base.start)) AS first_word",
+        "bigint(array_max(base.start)) AS last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(array_sort(array_distinct(findings.label)), ',') AS labels",
+        "coalesce(array_max(findings.score), 0D) AS score",
+    )
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's strongest collocations, with the counts behind their scores."""
+    mined = collocations.mine_collocations(read_table(spark, sf_dir, "documents"))
+    return collocations.strongest_collocations(mined, COLLOCATIONS_PER_LANGUAGE)
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, how usual its links are, and a digest of its groups."""
+    documents = read_table(spark, sf_dir, "documents")
+    tokenizers = token_alignment.share_tokenizers(spark, *map(tokenizer_file, (BYTE_TOKENIZER, PIECE_TOKENIZER)))
+    counts = token_alignment.count_links(documents, tokenizers)
+    aligned = token_alignment.align_documents(documents, tokenizers, counts)
+    return aligned.selectExpr("* EXCEPT (groups)", "IF(n_groups > 0, sha2(groups, 256), '') AS groups_sha256")

@@ -58,3 +58,60 @@ SELECT doc_id, coalesce(size, 0) AS n_shingles, coalesce(smallest, doc_id) AS co
        doc_id = component_id AS kept
 FROM texts LEFT JOIN sizes USING (doc_id) LEFT JOIN components USING (doc_id)
 """
+
+# The columns of `license_findings` that concern the three base licences.
+BASE_LICENSE_PLACES = rf"""
+WITH texts AS (
+    SELECT row_number() OVER () AS number, doc_id,
+           regexp_extract_all({_ASCII_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), places AS (
+    SELECT number, unnest(range(len(words))) AS start,
+           unnest([
+               CASE WHEN words[i:i + 1] = ['mit', 'license'] THEN 'mit'
+                    WHEN words[i:i + 1] = ['apache', 'license'] THEN 'apache'
+                    WHEN words[i:i + 2] = ['general', 'public', 'license'] THEN 'gpl' END
+               FOR i IN range(1, len(words) + 1)
+           ]) AS label
+    FROM texts
+), found AS (
+    SELECT number, count(*) AS n_base, min(start) AS first_word, max(start) AS last_word,
+           string_agg(DISTINCT label, ',' ORDER BY label) AS base_labels
+    FROM places WHERE label IS NOT NULL GROUP BY number
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_base, 0) AS n_base, first_word, last_word,
+       coalesce(base_labels, '') AS base_labels
+FROM texts LEFT JOIN found USING (number)
+"""
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array({_ASCII_LOWER}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), occurrences AS (
+    SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+    FROM (SELECT *, unnest(range(1, 6)) AS size FROM pieces)
+), counts AS (
+    SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), candidates AS (
+    SELECT lang, words, array_to_string(words, ' ') AS phrase, f AS a FROM counts WHERE len(words) > 1 AND f >= 100
+), cuts AS (
+    SELECT cut.lang, phrase, a, head.f AS l, tail.f AS r, n, (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) cut
+    JOIN counts head ON head.lang = cut.lang AND head.words = cut.words[:k]
+    JOIN counts tail ON tail.lang = cut.lang AND tail.words = cut.words[k + 1:]
+    JOIN totals ON totals.lang = cut.lang
+    QUALIFY row_number() OVER (PARTITION BY cut.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM cuts
+WHERE NOT EXISTS (
+    FROM candidates longer
+    WHERE longer.lang = cuts.lang AND longer.phrase <> cuts.phrase AND longer.a >= cuts.a
+      AND contains(' ' || longer.phrase || ' ', ' ' || cuts.phrase || ' ')
+)
+QUALIFY rank <= 2000
+"""

@@ -3,6 +3,7 @@
 import json
 import os
 from array import array
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -89,19 +90,25 @@ class Vocabulary:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_local = _is_word_local(json.loads(definition))
-        self._memo = _WordMemo(np.min_scalar_type(self.largest_id))
+        self._memo = WordMemo(np.min_scalar_type(self.largest_id))
 
     def encode(self, texts: Texts) -> Texts:
         """The packed ids of each text."""
         if not self._word_local:
             return self._ask_library(texts)
-        cuts = opens_word(texts.data)
-        cuts[1:] |= _IS_WORD_END.take(texts.data[1:]) & ((texts.data[:-1] | 0x20) - np.uint8(ord("a")) < 26)
-        words, word_offsets = texts.cut(cuts)
+        words, word_offsets = texts.cut(self.word_cuts(texts.data))
         encoded = words.to_arrow().dictionary_encode()
-        packed = self._encode_distinct(Texts.of(encoded.dictionary)).take(encoded.indices)
+        packed = self._memo.encode(Texts.of(encoded.dictionary), self._ask_library).take(encoded.indices)
         return Texts(packed.data, packed.offsets[word_offsets])
 
+    def word_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Bytes before which a text can be cut, and its parts encoded apart, without changing its ids."""
+        if not self._word_local:
+            return np.zeros(len(data), bool)
+        cuts = opens_word(data)
+        cuts[1:] |= _IS_WORD_END.take(data[1:]) & ((data[:-1] | 0x20) - np.uint8(ord("a")) < 26)
+        return cuts
+
     def decode(self, packed: Texts) -> pa.Array:
         """The texts that the library's `decode(ids, skip_special_tokens=False)` gives."""
         lists = id_lists(packed)
@@ -118,14 +125,6 @@ class Vocabulary:
     def _tokens(self) -> pa.Array:
         return pa.array(map(self._tokenizer.id_to_token, range(self.largest_id + 1)), pa.string())
 
-    def _encode_distinct(self, words: Texts) -> Texts:
-        hashes = words.hashes()
-        known, recalled = self._memo.recall(hashes)
-        learnt = self._ask_library(words.take(np.flatnonzero(~known)))
-        self._memo.remember(hashes[~known], learnt)
-        places = np.where(known, np.cumsum(known), len(recalled) + np.cumsum(~known)) - 1
-        return Texts.of(pa.concat_arrays([recalled.to_arrow(), learnt.to_arrow()])).take(places)
-
     def _ask_library(self, texts: Texts) -> Texts:
         ids, offsets = array("I"), [0]
         for text in texts.to_list():
@@ -134,7 +133,7 @@ class Vocabulary:
         return Texts(np.array(ids, ID_TYPE).view(np.uint8), np.array(offsets) * ID_TYPE.itemsize)
 
 
-class _WordMemo:
+class WordMemo:
     """The ids of up to two million words in some 45 MB: a table with one slot per hash, pointing into a store of ids."""
 
     def __init__(self, id_type: np.dtype) -> None:
@@ -142,7 +141,16 @@ class _WordMemo:
         self._ids = np.zeros(_MEMO_IDS, id_type)
         self._used = 0
 
-    def recall(self, hashes: np.ndarray) -> tuple[np.ndarray, Texts]:
+    def encode(self, words: Texts, ask: Callable[[Texts], Texts]) -> Texts:
+        """The packed ids of some distinct words. `ask` gives those of the words that are not remembered."""
+        hashes = words.hashes()
+        known, recalled = self._recall(hashes)
+        learnt = ask(words.take(np.flatnonzero(~known)))
+        self._remember(hashes[~known], learnt)
+        places = np.where(known, np.cumsum(known), len(recalled) + np.cumsum(~known)) - 1
+        return Texts.of(pa.concat_arrays([recalled.to_arrow(), learnt.to_arrow()])).take(places)
+
+    def _recall(self, hashes: np.ndarray) -> tuple[np.ndarray, Texts]:
         """Which of the words are known, and the packed ids of those."""
         slots = self._slots.take(hashes.view(np.int64) & (_MEMO_SLOTS - 1))
         known = slots["hash"] == hashes
@@ -150,7 +158,7 @@ class _WordMemo:
         ids = self._ids[ranges(starts, lengths)].astype(ID_TYPE)
         return known, Texts(ids.view(np.uint8), offsets_of(lengths) * ID_TYPE.itemsize)
 
-    def remember(self, hashes: np.ndarray, packed: Texts) -> None:
+    def _remember(self, hashes: np.ndarray, packed: Texts) -> None:
         """Store the words that are short, in place of any others in their slots. A full store starts afresh."""
         sizes = np.diff(packed.offsets) // ID_TYPE.itemsize
         short = np.flatnonzero((sizes <= SHORT_BYTES) & (np.cumsum(sizes) <= _MEMO_IDS))

@@ -31,16 +31,31 @@ def sha256(content: bytes) -> str:
     return hashlib.sha256(content).hexdigest()
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.near_duplicates])
-def test_query_matches_its_sql(spark, query):
-    folder = data_dir("sf0.01")
+def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        expected = pa.table(database.sql(getattr(queries_sql, query.__name__.upper())))
+        return pa.table(database.sql(statement))
+
+
+@pytest.mark.parametrize(
+    "query", [queries.benchmark_contamination, queries.near_duplicates, queries.phrase_collocations]
+)
+def test_query_matches_its_sql(spark, query):
+    folder = data_dir("sf0.01")
+    expected = run_sql(getattr(queries_sql, query.__name__.upper()), folder)
+    assert len(expected)
     assert_same_table(query(spark, folder), expected)
 
 
+def test_the_base_licences_are_where_sql_finds_them(spark):
+    folder = data_dir("sf0.01")
+    found, expected = staged(queries.license_findings(spark, folder)), run_sql(queries_sql.BASE_LICENSE_PLACES, folder)
+    assert_same_table(found.select(expected.column_names), expected)
+    for row in found.collect():
+        assert {*row.base_labels.split(",")} <= {"", *row.labels.split(",")} and row.score == bool(row.labels)
+
+
 def test_token_digests_are_those_of_the_library(spark):
     by_bytes = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
     by_words = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
@@ -76,7 +91,7 @@ def test_every_query_and_the_pipeline_take_an_empty_corpus(spark, tmp_path):
 
     folder = write_corpus(tmp_path)
     counts = run_together({query.__name__: partial(count, query) for query in [corpus_pipeline.run, *QUERIES]})
-    assert len(counts) == 11 and not any(future.result() for future in counts.values())
+    assert len(counts) == 14 and not any(future.result() for future in counts.values())
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
