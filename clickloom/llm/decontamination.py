@@ -5,24 +5,22 @@ has all of them, so when they are ordered by their frequency in the corpus, the
 one rarest shingle. Its place in the window fixes where the window would start in the document. Length and position
 bounds discard the places where it cannot fit, and what is left is compared word by word.
 
-The corpus is only scanned. What is shuffled is the benchmark, one count per shingle and task, and the hits.
+The corpus is searched in two scans, however large the benchmark is: one counts shingles and one joins them. In both, a
+broadcast of bounded size screens out the shingles that no window needs. Of those that pass, only the few words around
+them are kept, and these are shuffled only if the index of the windows is too large to broadcast.
 """
 
-import string
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.distributed.joins import append_by_name, attach, broadcast_if_small, broadcast_in_slices
-from clickloom.functions.columns import aggregate
+from clickloom.distributed.joins import attach, broadcast_if_small, screen
+from clickloom.functions.columns import aggregate, project
 from clickloom.llm.tables import TEXT_KEY, staged
+from clickloom.llm.word_grams import plain_words, rolling_grams, with_words
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 
-# Every ASCII character other than a letter or digit separates words.
-_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
-
 _DOCUMENT = ["doc_id", "text_key"]
 
 _COVERED_WORDS = """
@@ -47,11 +45,11 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, window_word
     hits nothing, and an empty table of documents gives no rows.
     """
     windows = staged(_windows(benchmark, window_words))
-    hits = _occurrences(documents, windows)
+    hits = _occurrences(documents, windows, window_words)
     covered = aggregate(hits, _DOCUMENT, {"n_hit": _COVERED_WORDS})
     sources = hits.select(*_DOCUMENT, "window_id").distinct().join(windows.select("window_id", "item_id"), "window_id")
     items = aggregate(sources, _DOCUMENT, {"item_ids": "array_sort(collect_set(item_id))"})
-    rows = documents.select("doc_id", F.expr(TEXT_KEY).alias("text_key"), F.size(_words()).alias("n_words"))
+    rows = documents.select("doc_id", F.expr(TEXT_KEY).alias("text_key"), F.size(plain_words()).alias("n_words"))
     return attach(rows, staged(attach(covered, items, _DOCUMENT)), _DOCUMENT).selectExpr(
         "doc_id",
         "bigint(n_words) AS n_words",
@@ -63,67 +61,49 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, window_word
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows, with all their columns, that `contamination_report` does not call contaminated."""
-    hits = _occurrences(documents, staged(_windows(benchmark, window_words)))
+    hits = _occurrences(documents, staged(_windows(benchmark, window_words)), window_words)
     contaminated = broadcast_if_small(hits.select(*_DOCUMENT).distinct())
     rows = documents.selectExpr("struct(*) AS document", "doc_id", f"{TEXT_KEY} AS text_key")
     return attach(rows, contaminated, _DOCUMENT, "left_anti").select("document.*")
 
 
-def _words() -> Column:
-    spaced = F.translate("text", string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
-    return F.array_remove(F.split(F.coalesce(spaced, F.lit("")), " "), "")
-
-
-def _with_words(rows: DataFrame, *keys: str) -> DataFrame:
-    """`keys` and `words`. These come from a generator, so that Spark does not split the text again at each use."""
-    return rows.select(*map(F.expr, keys), F.explode(F.array(_words())).alias("words"))
-
-
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each item's distinct windows: `item_id`, `words` and `window_id`, which is the same for the same words."""
-    items = _with_words(benchmark, "item_id").where("size(words) > 0")
+    items = with_words(benchmark, "item_id").where("size(words) > 0")
     starts = items.selectExpr("*", f"explode(sequence(1, greatest(size(words) - {window_words} + 1, 1))) AS start")
     windows = starts.selectExpr("item_id", f"slice(words, start, {window_words}) AS words").distinct()
     return windows.selectExpr("*", "unhex(sha2(array_join(words, ' '), 256)) AS window_id")
 
 
-def _shingles(rows: DataFrame, widths: str) -> DataFrame:
-    """One row per `position` of `words` and per width in the array `widths`, with the hash of the `shingle` there."""
-    sized = rows.selectExpr("*", f"explode({widths}) AS width").where("size(words) >= width")
-    placed = sized.selectExpr("*", "explode(sequence(0, size(words) - width)) AS position")
-    members = ", ".join(f"IF(width > {step}, words[position + {step}], '')" for step in range(SHINGLE_WORDS))
-    return placed.selectExpr(*rows.columns, "position", f"xxhash64({members}) AS shingle")
-
-
-def _occurrences(documents: DataFrame, windows: DataFrame) -> DataFrame:
+def _occurrences(documents: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
     """Every place where a window stands in a document: its keys, `window_id`, the `start` word and the `size`."""
     distinct = windows.select("window_id", "words").dropDuplicates(["window_id"])
     width = f"least(size(words), {SHINGLE_WORDS})"
     widths = [row[0] for row in windows.selectExpr(width).distinct().collect()] or [SHINGLE_WORDS]
-    wanted = staged(_shingles(distinct, f"array({width})").drop("words"))
-    corpus = _with_words(documents, "doc_id", f"{TEXT_KEY} AS text_key")
-    corpus = _shingles(corpus, f"array({', '.join(map(str, sorted(widths)))})")
+    wanted = staged(rolling_grams(distinct, f"array({width})", SHINGLE_WORDS, "shingle").drop("words"))
+    corpus = with_words(documents, "doc_id", f"{TEXT_KEY} AS text_key")
+    corpus = rolling_grams(corpus, f"array({', '.join(map(str, sorted(widths)))})", SHINGLE_WORDS, "shingle")
 
-    ranked = attach(wanted, _frequencies(corpus, wanted), ["shingle"])
+    frequencies = staged(aggregate(_perhaps_in(wanted, corpus), ["shingle"], {"frequency": "count(*)"}))
     rarest = "min(struct(coalesce(frequency, 0) AS frequency, shingle, position))"
-    prefixes = aggregate(ranked, ["window_id"], {"rarest": rarest}).where("rarest.frequency > 0")
-    index = prefixes.join(distinct, "window_id").selectExpr(
-        "rarest.shingle", "rarest.position AS lead", "window_id", "words AS window", "size(words) AS size"
-    )
-    return append_by_name(staged(_verified(corpus, part)) for part in broadcast_in_slices(index, ["window_id"]))
-
-
-def _frequencies(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
-    """How often each of the `wanted` shingles occurs in the whole corpus, if it does."""
-    return append_by_name(
-        staged(aggregate(corpus.join(part, "shingle"), ["shingle"], {"frequency": "count(*)"}))
-        for part in broadcast_in_slices(wanted.select("shingle").distinct(), ["shingle"])
-    )
-
-
-def _verified(corpus: DataFrame, index: DataFrame) -> DataFrame:
-    long_enough = "size(words) >= size"
-    fits_here = "position >= lead AND size(words) - position >= size - lead"
-    contained = f"IF({long_enough} AND {fits_here}, slice(words, position - lead + 1, size) = window, false)"
-    candidates = corpus.join(index, "shingle")
+    prefixes = aggregate(attach(wanted, frequencies, ["shingle"]), ["window_id"], {"rarest": rarest})
+    entries = "rarest.shingle", "rarest.position AS lead", "window_id", "words AS window", "size(words) AS size"
+    index = staged(prefixes.where("rarest.frequency > 0").join(distinct, "window_id").selectExpr(*entries))
+    return staged(_verified(_perhaps_in(index, corpus), broadcast_if_small(index), window_words))
+
+
+def _perhaps_in(lookup: DataFrame, corpus: DataFrame) -> DataFrame:
+    """The shingles of the corpus that `lookup` has, and perhaps a few more."""
+    return screen(corpus, lookup, "shingle", "passes").where("passes")
+
+
+def _verified(shingles: DataFrame, index: DataFrame, window_words: int) -> DataFrame:
+    surroundings = {
+        "before": f"least(position, {window_words - 1})",
+        "context": f"slice(words, position - before + 1, before + {window_words})",
+    }
+    candidates = attach(project(shingles, [*_DOCUMENT, "shingle", "position"], surroundings), index, ["shingle"], "inner")
+    long_enough = "size(context) >= size"
+    fits_here = "before >= lead AND size(context) - before >= size - lead"
+    contained = f"IF({long_enough} AND {fits_here}, slice(context, before - lead + 1, size) = window, false)"
     return candidates.where(contained).selectExpr(*_DOCUMENT, "window_id", "position - lead AS start", "size")

@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickloom.distributed.joins import BROADCAST_SETTING
 from clickloom.llm.decontamination import contamination_report, drop_contaminated
@@ -61,7 +62,7 @@ def benchmark_of(spark, items: list[tuple]):
     return frame(spark, "item_id bigint, text string", items).selectExpr("*", "0 AS doc_id", "0 AS words")
 
 
-@pytest.mark.parametrize("broadcast_limit", ["100000000", "0"], ids=["one broadcast", "in slices"])
+@pytest.mark.parametrize("broadcast_limit", ["100000000", "0"], ids=["broadcast", "shuffled"])
 def test_the_report_matches_brute_force(spark, broadcast_limit):
     expected = report_by_brute_force(ROWS, BENCHMARK)
     planted = [row[2:4] for row in expected if row[0] in (20, 21, 22, 24)]
@@ -72,6 +73,28 @@ def test_the_report_matches_brute_force(spark, broadcast_limit):
     assert not re.search("Python|Arrow", plan_of(report))
 
 
+def test_a_benchmark_too_large_to_broadcast_takes_no_more_scans_of_the_corpus(spark, tmp_path, monkeypatch):
+    def scans(broadcast_limit: str) -> int:
+        plans.clear()
+        with configured(spark, {BROADCAST_SETTING: broadcast_limit}):
+            report = contamination_report(corpus, benchmark_of(spark, items))
+            plans.append(plan_of(report))
+            assert rows_of(report) == report_by_brute_force(ROWS, items)
+        return sum(len(re.findall(r"FileScan parquet \[[^]]*body", plan)) for plan in plans)
+
+    frame(spark, "doc_id bigint, body string", ROWS).write.parquet(str(tmp_path / "corpus"))
+    corpus = spark.read.parquet(str(tmp_path / "corpus")).withColumnRenamed("body", "text")
+    items = [*BENCHMARK, *((1000 + number, prose(f"more {number}", 100)) for number in range(200))]
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded_write(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    assert scans("0") == scans("100000000") == 3
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     table = documents(spark, ROWS)
     kept = drop_contaminated(table, benchmark_of(spark, BENCHMARK))
