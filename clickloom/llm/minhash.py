@@ -8,8 +8,9 @@
    matches on the full sets (see `signatures.merged_classes`). Only links that connect something new leave the task.
 4. The connected components of the links are the groups.
 
-Lists that are too long for one task are cut into blocks. Neighbouring blocks are joined first, which connects most of
-a flood of near copies in linear time. Only the documents that are then still outside of it meet all other blocks.
+Lists that are too long for one task make a *crowd*, which is cut into blocks. Neighbouring blocks are joined first, which
+connects most of a flood of near copies in linear time. Exact bounds then show which documents of different classes could
+still be alike (see `overlap_bounds`), and only their blocks meet. Pages that merely share a template never do.
 """
 
 from collections.abc import Iterator
@@ -22,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.distributed.joins import attach, broadcast_if_small
-from clickloom.functions.columns import aggregate
+from clickloom.functions.columns import aggregate, project
 from clickloom.llm.arrays import offsets_of, owners, run_bounds
+from clickloom.llm.overlap_bounds import possible_partners
 from clickloom.llm.signatures import COORDINATE_MASK, Resemblance, ShingleSets, merged_classes
 from clickloom.llm.tables import TEXT_KEY, staged
 from clickloom.llm.tasks import map_partitions, small_batches, with_text_bytes
@@ -123,16 +125,23 @@ def _members(representatives: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 def _components(members: DataFrame, contents: DataFrame, resemblance: Resemblance, block: BlockSize) -> DataFrame:
     """The `component_id` of every representative's `doc_id` that has a link."""
-    blocked = _in_blocks(members, ["leader"], block)
-    neighbours = "explode(sequence(greatest(block - 1, 0), least(block, greatest(blocks - 2, 0)))) AS tile"
-    tiles = blocked.selectExpr("*", neighbours, "doc_id AS class")
-    components = _smallest_reachable(_join_tiles(tiles, contents, resemblance))
-
-    unfinished = staged(blocked.where("blocks > 2").select(members.columns))
-    if unfinished.isEmpty():
+    blocked = staged(_in_blocks(members, ["leader"], block))
+    crowds, groups = blocked.where("blocks > 2"), blocked.where("blocks <= 2")
+    if crowds.isEmpty():
+        return _smallest_reachable(_join_tiles(_neighbour_tiles(groups), contents, resemblance))
+
+    # A document is at home in one crowd. One block of each other crowd is enough to connect their large classes.
+    homed = project(crowds, ["*"], {"home": f"min(leader) OVER (PARTITION BY {', '.join(_KEYS)})"})
+    present = _in_blocks(staged(homed.where("leader = home OR block = 0").select(members.columns)), ["leader"], block)
+    components = _smallest_reachable(_join_tiles(_neighbour_tiles(groups.unionByName(present)), contents, resemblance))
+
+    undecided = staged(_undecided(crowds, components))
+    if undecided.isEmpty():
+        return components
+    partners = staged(possible_partners(undecided.join(contents, _KEYS), _KEYS, resemblance).join(undecided, _KEYS))
+    if partners.isEmpty():
         return components
-    classed = unfinished.join(components, "doc_id", "left").withColumn("class", F.coalesce("component_id", "doc_id"))
-    bridges = staged(_join_tiles(_remaining_tiles(classed, block), contents, resemblance))
+    bridges = staged(_join_tiles(_remaining_tiles(partners, block), contents, resemblance))
     return components if bridges.isEmpty() else _smallest_reachable(bridges.union(components))
 
 
@@ -143,22 +152,41 @@ def _in_blocks(members: DataFrame, keys: list[str], block: BlockSize) -> DataFra
     return sized.withColumn("block", F.expr("pmod(xxhash64(leader, doc_id, text_key), blocks)"))
 
 
-def _remaining_tiles(classed: DataFrame, block: BlockSize) -> DataFrame:
-    """A tile for each two blocks of a leader, unless both hold only members of its largest class."""
-    sizes = aggregate(classed, ["leader", "class"], {"size": "count(*)"})
-    largest = aggregate(sizes, ["leader"], {"largest": "max(struct(size, class)).class"})
-    sided = attach(classed, largest, ["leader"]).withColumn("stray", F.expr("class <> largest"))
-    blocked = staged(_in_blocks(sided, ["leader", "stray"], block))
-    totals = {"stray_blocks": "max(IF(stray, blocks, 0))", "main_blocks": "max(IF(stray, 0, blocks))"}
-    rows = attach(blocked, aggregate(blocked, ["leader"], totals).where("stray_blocks > 0"), ["leader"], "inner")
-    # Stray blocks are numbered first. They meet every other block, and main blocks meet only them.
-    paired = rows.selectExpr(
-        "*",
-        "block + IF(stray, 0, stray_blocks) AS own",
-        "explode(sequence(0, stray_blocks + IF(stray, main_blocks, 0) - 1)) AS other",
+def _neighbour_tiles(blocked: DataFrame) -> DataFrame:
+    """A tile for each two consecutive blocks of a leader, in which every member is a class of its own."""
+    neighbours = "explode(sequence(greatest(block - 1, 0), least(block, greatest(blocks - 2, 0)))) AS tile"
+    return blocked.selectExpr("*", neighbours, "doc_id AS class")
+
+
+def _undecided(crowds: DataFrame, components: DataFrame) -> DataFrame:
+    """Each document of a crowd that still has several classes: its `class`, size and prefix `coordinates`."""
+    classed = crowds.join(components, "doc_id", "left").withColumn("class", F.coalesce("component_id", "doc_id"))
+    divided = aggregate(classed, ["leader"], {"is_divided": "min(class) < max(class)"}).where("is_divided")
+    coordinates = {"coordinates": "flatten(collect_list(coordinates))"}
+    return aggregate(attach(classed, divided, ["leader"], "inner"), [*_KEYS, "class", "n_shingles"], coordinates)
+
+
+def _remaining_tiles(partners: DataFrame, block: BlockSize) -> DataFrame:
+    """One tile for a leader with few `partners`, and otherwise one for each two blocks that could hold a new link.
+
+    That takes a stray from the largest class, a host (one that can be the smaller of a pair), and sizes within reach.
+    """
+    sizes = aggregate(partners, ["leader", "class"], {"size": "count(*)", "shingles": "sum(n_shingles)"})
+    is_crowd = f"sum(size) > {2 * block.documents} OR sum(shingles) > {2 * block.shingles}"
+    largest = aggregate(sizes, ["leader"], {"largest": "max(struct(size, class)).class", "is_crowd": is_crowd})
+    sides = {"stray": "class <> largest OR NOT is_crowd", "host": "n_shingles <= reach OR NOT is_crowd"}
+    blocked = _in_blocks(project(attach(partners, largest, ["leader"]), ["*"], sides), ["leader", *sides], block)
+    blocked = staged(blocked.withColumn("block", F.expr("4 * block + 2 * int(stray) + int(host)")))
+
+    bounds = {"smallest": "min(n_shingles)", "reach": "max(reach)"}
+    blocks = aggregate(blocked, ["leader", "block", *sides], bounds)
+    hosts = blocks.where("host").selectExpr("leader", "struct(*) AS a")
+    pairs = attach(blocks.selectExpr("leader", "struct(*) AS b"), hosts, ["leader"], "inner").where(
+        "(a.stray OR b.stray) AND (a.block <= b.block OR NOT b.host) AND a.smallest <= b.reach AND b.smallest <= a.reach"
     )
-    tile = "shiftleft(least(own, other), 32) + greatest(own, other) AS tile"
-    return paired.where("own <> other").selectExpr("*", tile)
+    ends = "explode(array_distinct(array(a.block, b.block))) AS block"
+    tiles = pairs.selectExpr("leader", ends, "shiftleft(a.block, 32) + b.block AS tile")
+    return attach(blocked, tiles, ["leader", "block"], "inner")
 
 
 def _join_tiles(tiles: DataFrame, contents: DataFrame, resemblance: Resemblance) -> DataFrame:

@@ -99,12 +99,14 @@ def merged_classes(
 
     Each document in turn merges the posting lists of its coordinates `in_prefix`, as far as they hold earlier
     documents, and counts how often it meets each. Documents that are already in its class are skipped, so that a
-    group of n near copies costs about n confirmations rather than n squared.
+    group of n near copies costs about n confirmations rather than n squared. So are those that cannot be alike enough
+    because too many of their shingles are theirs alone.
     """
     index, overlaps = _InvertedIndex(signatures), _Overlaps(sets)
     classes, sizes = classes.copy(), sets.sizes
+    reach = overlaps.shared_sizes() * (100 + resemblance.min_percent) // resemblance.min_percent - sizes
     for probe in range(1, len(signatures)):
-        strangers = classes[:probe] != classes[probe]
+        strangers = (classes[:probe] != classes[probe]) & (sizes[:probe] <= reach[probe]) & (reach[:probe] >= sizes[probe])
         if not strangers.any():
             continue
         collisions = index.merge(probe, in_prefix[probe])
@@ -161,14 +163,12 @@ class _Overlaps:
 
     def __init__(self, sets: ShingleSets) -> None:
         self._sets = sets
+        self._numbers = pa.array(sets.members).dictionary_encode().indices.to_numpy()
+        self._flags = np.zeros(len(self._numbers), bool)
 
-    @cached_property
-    def _numbers(self) -> np.ndarray:
-        return pa.array(self._sets.members).dictionary_encode().indices.to_numpy()
-
-    @cached_property
-    def _flags(self) -> np.ndarray:
-        return np.zeros(len(self._numbers), bool)
+    def shared_sizes(self) -> np.ndarray:
+        """How many members of each set any other set has too."""
+        return sums((np.bincount(self._numbers) > 1)[self._numbers], self._sets.offsets)
 
     def between(self, probe: int, others: np.ndarray) -> np.ndarray:
         offsets, numbers = self._sets.offsets, self._numbers

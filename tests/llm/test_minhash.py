@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 
 from clickloom.distributed.joins import BROADCAST_SETTING
-from clickloom.llm import signatures
+from clickloom.llm import minhash, signatures
 from clickloom.llm.minhash import BlockSize, drop_near_duplicates, near_duplicate_groups
 from clickloom.llm.signatures import Resemblance, ShingleSets, merged_classes
+from clickloom.llm.tables import staged
 from clickloom.llm.texts import Texts
 from clickloom.session import configured
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose
@@ -78,6 +79,27 @@ def test_a_flood_that_needs_many_blocks_loses_no_link(spark):
         assert rows_of(near_duplicate_groups(documents(spark, rows), block=BlockSize(documents=2))) == expected
 
 
+def test_pages_of_one_template_are_sent_to_a_fixed_number_of_tiles_and_their_copies_found(spark, monkeypatch):
+    def templated(number: int, own_words: int = 20) -> str:
+        return f"{numbered_words('template', 0, 84)} {numbered_words(f'own{number}x', 0, own_words)}"
+
+    def counted_join(tiles, *arguments):
+        tiles = staged(tiles)
+        sent.append(tiles.count())
+        return join_tiles(tiles, *arguments)
+
+    rows = [(number, templated(number)) for number in range(1200)]
+    rows += [(2000 + number, templated(number, 12 + number)) for number in range(0, 70, 5)]
+    rows += [(3000 + number, templated(3000 + number, own_words)) for number, own_words in enumerate([8, 12, 18, 19])]
+    expected = group_by_brute_force(rows)
+    assert 10 < sum(not row[-1] for row in expected) < 20
+
+    sent, join_tiles = [], minhash._join_tiles
+    monkeypatch.setattr(minhash, "_join_tiles", counted_join)
+    assert rows_of(near_duplicate_groups(documents(spark, rows), block=BlockSize(documents=10))) == expected
+    assert sum(sent) < 3 * len(rows), "meeting every other block would send each text 120 times"
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(0, 100)
     table = documents(spark, [(5, text), (3, f"{text} more"), (3, f"{text} more"), (4, None), (6, None), (None, text)])
