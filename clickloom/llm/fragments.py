@@ -1,8 +1,8 @@
 """Cutting texts into overlapping fragments so that equal strings can be brought together without copying each one.
 
-A *window* is a string of the length that counts as a repeat. Its *anchor* is the substring, half as long, with the
-smallest hash, so equal windows have equal anchors. Neighbouring windows mostly share theirs, and a *fragment* is the
-text of a run of windows that do. Every window lies in exactly one fragment.
+A *window* is a string of the length that counts as a repeat. Its *anchor* is the substring, at least half as long, with
+the smallest hash, so equal windows have equal anchors. Neighbouring windows mostly share theirs, and a *fragment* is
+the text of a run of windows that do. Every window lies in exactly one fragment.
 
 A fragment is described by hashes, and `sift` sorts the descriptions into three kinds:
     a COPY has the same bytes as an earlier fragment, so all its windows are repeats;
@@ -30,9 +30,8 @@ _WINDOWS_AT_ONCE = 2**15
 _POSITION_MASK = 2**20 - 1
 
 
-def describe(texts: Texts, documents: np.ndarray, window: int) -> Iterator[np.ndarray]:
+def describe(texts: Texts, documents: np.ndarray, window: int, anchor_bytes: int) -> Iterator[np.ndarray]:
     """The fragments of some texts, a few thousand at a time. `documents` has the `DOCUMENT` of each text."""
-    anchor_bytes = (window + 1) // 2
     for base in range(0, len(texts.data) - window + 1, _WINDOWS_AT_ONCE):
         data = texts.data[base : base + _WINDOWS_AT_ONCE + window - 1]
         hashes = window_hashes(_BYTE_VALUES.take(data), anchor_bytes)

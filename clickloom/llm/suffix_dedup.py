@@ -6,8 +6,11 @@ such a way that equal strings lie in fragments with the same anchor (see `fragme
 1. Fragments are sifted by their hashes. Exact copies are set aside, which keeps mass duplicates out of the shards, and
    so is text whose anchors occur nowhere else. Only hashes are shuffled.
 2. The remaining fragments of a shard are laid end to end in corpus order, and their suffixes are sorted by external
-   induced sorting. In a run of suffixes with a long common prefix, all but the earliest are repeats.
+   induced sorting. In a run of suffixes with a long common prefix, all but the earliest are repeats. A shard is many
+   times larger than the sorter's workspace, so its queues and arrays lie on disk.
 3. The repeated spans go back to their documents and are cut out.
+
+The fragments of an anchor that is too frequent for one shard are cut again, by longer anchors, until they spread.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,9 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickloom.distributed.joins import attach, broadcast_if_small
-from clickloom.functions.columns import aggregate
-from clickloom.llm.arrays import offsets_of, opens_run, owners, run_bounds, sums
+from clickloom.distributed.joins import append_by_name, attach, broadcast_if_small
+from clickloom.functions.columns import aggregate, project
+from clickloom.llm.arrays import offsets_of, opens_run, owners, ranges, run_bounds, sums
 from clickloom.llm.external import Workspace
 from clickloom.llm.fragments import COPY, DOCUMENT, FRAGMENT, LONE, describe, sift
 from clickloom.llm.induced_sort import select, sort_suffixes
@@ -42,13 +45,13 @@ class Sizing:
 
     A task sifts the fragments of about `sift_bytes` of text, after a first sifting in blocks of `block_fragments`.
     A shard has about `shard_bytes`, and its sorter holds arrays of at most `memory_items` in memory. An anchor with
-    more than `anchor_fragments` different fragments is too large for a shard, and is spread over all tasks.
+    more than `anchor_fragments` different fragments is too large for a shard, and is replaced by longer ones.
     """
 
     sift_bytes: int = 8 * 1024**2
     block_fragments: int = 400_000
-    shard_bytes: int = 3 * 1024**2
-    memory_items: int = 4 * 1024**2
+    shard_bytes: int = 4 * 1024**2
+    memory_items: int = 256 * 1024
     anchor_fragments: int = 50_000
 
 
@@ -92,9 +95,8 @@ def _sifted_fragments(texts: DataFrame, window: int, sizing: Sizing) -> DataFram
     n_buckets = _total(texts, "octet_length(text)") // sizing.sift_bytes + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        described = (
-            piece for batch in batches for piece in describe(Texts.of(batch["text"]), _documents(batch), window)
-        )
+        parts = (describe(Texts.of(batch["text"]), _documents(batch), window, _longer(0, window)) for batch in batches)
+        described = (piece for part in parts for piece in part)
         for block in _in_blocks(described, sizing.block_fragments):
             # One fragment per anchor and block meets the other blocks. The rest are settled and can go anywhere.
             envoys, buckets = sift(block), np.arange(len(block)) * n_buckets // len(block)
@@ -122,18 +124,52 @@ def _repeats_among(contested: DataFrame, texts: DataFrame, window: int, sizing:
     wanted = aggregate(contested, _KEYS, {"wanted": "collect_set(struct(start, length, anchor))"})
     cut = "transform(wanted, f -> struct(f.start, f.length, f.anchor, substring(text, f.start + 1, f.length) AS bytes))"
     fragments = staged(attach(texts, wanted, _KEYS, "inner").selectExpr(*_KEYS, f"inline({cut})"))
-    hot = aggregate(fragments, ["anchor"], {"is_hot": f"count(*) > {sizing.anchor_fragments}"})
-    hot = broadcast_if_small(hot.where("is_hot").select("anchor"))
+    fragments = _without_hot_anchors(project(fragments, ["*"], {"is_copy": "false"}), window, sizing)
+    originals = fragments.where("NOT is_copy")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         return _search_shard(batches, window, Workspace(sizing.memory_items))
 
-    n_shards = _total(fragments, "length") // sizing.shard_bytes + 1
-    shards = fragments.join(hot, "anchor", "left_anti").repartition(n_shards, "anchor")
+    shards = originals.repartition(_total(originals, "length") // sizing.shard_bytes + 1, "anchor")
     spans = map_partitions(shards.sortWithinPartitions(*_KEYS, "start"), search, _SPAN_SCHEMA)
-    if not hot.isEmpty():
-        spans = spans.union(_repeats_by_window(fragments.join(hot, "anchor", "left_semi"), window))
-    return staged(spans)
+    return staged(spans.union(fragments.where("is_copy").select(*_SPAN)))
+
+
+def _without_hot_anchors(fragments: DataFrame, window: int, sizing: Sizing) -> DataFrame:
+    """Fragments with the same windows. An anchor as long as the window has one original, so lengthening them ends."""
+    settled, anchor_bytes = [], _longer(0, window)
+    while anchor_bytes < window:
+        hot = aggregate(fragments, ["anchor", "is_copy"], {"is_hot": f"count(*) > {sizing.anchor_fragments}"})
+        hot = broadcast_if_small(hot.where("is_hot AND NOT is_copy").drop("is_hot"))
+        if hot.isEmpty():
+            break
+        settled.append(fragments.join(hot, hot.columns, "left_anti"))
+        anchor_bytes = _longer(anchor_bytes, window)
+        fragments = staged(_cut_again(fragments.join(hot, hot.columns, "left_semi"), window, anchor_bytes))
+    return append_by_name([fragments, *settled])
+
+
+def _longer(anchor_bytes: int, window: int) -> int:
+    return (anchor_bytes + window + 1) // 2
+
+
+def _cut_again(fragments: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+    """The fragments of some fragments by longer anchors. Of those with equal bytes, all but the earliest are copies."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            texts, numbers = Texts.of(batch["bytes"]), np.zeros(len(batch), DOCUMENT)
+            numbers["doc_id"] = np.arange(len(batch))
+            for parts in describe(texts, numbers, window, anchor_bytes):
+                rows, lengths = parts["doc_id"].copy(), parts["length"].astype(np.int64)
+                content = Texts(texts.data[ranges(texts.offsets[rows] + parts["start"], lengths)], offsets_of(lengths))
+                span = _span_columns(_documents(batch)[rows], batch["start"].to_numpy()[rows] + parts["start"], lengths)
+                yield [*span, parts["anchor"].astype(np.int64), content.to_arrow()]
+
+    parts = staged(map_partitions(fragments, cut, f"{_SPAN_SCHEMA}, anchor long, bytes binary"))
+    place = "struct(doc_id, text_key, start)"
+    compared = attach(parts, aggregate(parts, ["bytes"], {"earliest": f"min({place})"}), ["bytes"])
+    return project(compared, parts.columns, {"is_copy": f"{place} > earliest"}).distinct()
 
 
 def _search_shard(batches: Iterator[pa.RecordBatch], window: int, workspace: Workspace) -> Iterator[list]:
@@ -167,16 +203,6 @@ def _search_shard(batches: Iterator[pa.RecordBatch], window: int, workspace: Wor
         yield _span_columns(found, found["start"] + starts - offsets[holders], np.diff(bounds) + window - 1)
 
 
-def _repeats_by_window(fragments: DataFrame, window: int) -> DataFrame:
-    """The same spans as a shard would give, by grouping the windows themselves. No anchor can make this uneven."""
-    steps = fragments.selectExpr("*", f"explode(sequence(0, length - {window})) AS step")
-    windows = steps.selectExpr(
-        "struct(doc_id, text_key, start + step AS start) AS place", f"substring(bytes, step + 1, {window}) AS bytes"
-    )
-    later = attach(windows, aggregate(windows, ["bytes"], {"earliest": "min(place)"}), ["bytes"])
-    return later.where("place > earliest").selectExpr("place.*", f"{window} AS length")
-
-
 def _cut_out_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in small_batches(batches, "text"):
         texts, spans = Texts.of(batch["text"]), batch["spans"].flatten()

@@ -2,6 +2,7 @@ import os
 import random
 import re
 import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from clickloom.llm import external, suffix_dedup
 from clickloom.llm.external import Workspace
 from clickloom.llm.induced_sort import sort_suffixes
 from clickloom.llm.suffix_dedup import Sizing, remove_repeats, repeated_starts
@@ -97,5 +99,21 @@ def test_the_division_of_work_changes_nothing(spark, anchor_fragments):
     assert removed(spark, rows + rows[:9], 11, sizing) == remove_by_brute_force(rows + rows[:9], 11)
 
 
+def test_with_the_default_sizing_the_queues_of_a_shard_go_through_the_disk(spark, monkeypatch):
+    segments = spark.sparkContext.accumulator(0)
+
+    def observed_search(*arguments):
+        """Runs in a worker, whose copy of the library is not patched."""
+        load = external.SuffixQueue._load_next_segment
+        with patch.object(external.SuffixQueue, "_load_next_segment", lambda queue: segments.add(1) or load(queue)):
+            yield from suffix_dedup._search_shard(*arguments)
+
+    text = prose("original", 40_000)
+    rows = [(1, text), (2, "#".join(text[start : start + 110] for start in range(0, len(text), 110)))]
+    monkeypatch.setattr(suffix_dedup, "_search_shard", observed_search)
+    assert removed(spark, rows) == remove_by_brute_force(rows, 100)
+    assert segments.value > 0 and Sizing().shard_bytes >= 10 * Sizing().memory_items
+
+
 def test_an_empty_table_has_no_rows(spark):
     assert removed(spark, []) == []
