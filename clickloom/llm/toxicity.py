@@ -5,8 +5,8 @@ if any sentence is, or with a small `leak` probability for no visible reason: a
 likelihood of the document labels, and so has to blame single sentences.
 
 Only cues get a weight: n-grams that are far more frequent in toxic documents, and the words that contain them,
-which lets harmless words with an offensive stem be excused. A sentence without a cue, or with only a faint one,
-scores 0, so a document does not become suspect merely by being long.
+which lets harmless words with an offensive stem be excused. A sentence without a cue scores 0, in training as in
+scoring, so a document does not become suspect merely by being long.
 """
 
 from collections.abc import Iterator
@@ -29,7 +29,6 @@ TRAINING_BOUND = SampleBound(rows=10_000, text_bytes=10 * 1024**2)
 _NGRAM_SIZES = (4, 5, 6, 7, 8)
 _MIN_CUE_RATIO = 4.0
 _MIN_CUE_EVIDENCE = 6.0
-_MIN_HAZARD = 0.02
 _PENALTY = 0.5
 _FIRST_INTERCEPT = -6.0
 _FIRST_LEAK_LOGIT = -4.0
@@ -56,8 +55,7 @@ class ToxicityModel:
         features = word_features(words.vocabulary, _NGRAM_SIZES, fold_case=True)
         word_scores = np.bincount(features.words, self._table[features.buckets], len(words.vocabulary))
         logits = sums(word_scores[words.codes], words.offsets)
-        hazards = np.logaddexp(0, logits + self.intercept)
-        return np.where((logits != 0) & (hazards >= _MIN_HAZARD), hazards, 0)
+        return np.where(logits != 0, np.logaddexp(0, logits + self.intercept), 0)
 
     @cached_property
     def _table(self) -> np.ndarray:

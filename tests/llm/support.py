@@ -4,11 +4,15 @@ import random
 from collections.abc import Iterable
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.llm.arrays import mixed, window_hashes
+from clickloom.llm.ngrams import buckets_of
 from clickloom.llm.tables import SCHEMAS
+from clickloom.llm.texts import Texts
 from tests.support import arrow_table, frame
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu é ñe ßa".split()
@@ -58,5 +62,13 @@ def write_corpus(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def buckets_by_brute_force(word: str, sizes: Iterable[int]) -> list[int]:
+    """The hashed features of one word: itself and each of its character n-grams, hashed one by one."""
+    padded = f" {word} "
+    grams = [padded[start : start + size] for size in sizes for start in range(len(padded) - size + 1)]
+    hashes = [window_hashes(mixed(np.array(list(map(ord, gram)))), len(gram)) for gram in grams if gram != " "]
+    return buckets_of(np.concatenate([Texts.of([word]).hashes(), *hashes])).tolist()
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -1,13 +1,17 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
+from clickloom.llm.arrays import window_hashes
 from clickloom.llm.fitting import SampleBound, labelled_sample
+from clickloom.llm.ngrams import buckets_of
 from clickloom.llm.quality import keep_good_documents, quality_report, train_quality_model
-from tests.llm.support import ODD_TEXTS, documents, in_order, prose
+from clickloom.llm.texts import Texts
+from tests.llm.support import ODD_TEXTS, buckets_by_brute_force, documents, in_order, prose
 from tests.support import frame, rows_of
 
 # Ways of corrupting a made-up text that the fixed rules do not notice.
@@ -46,6 +50,21 @@ def model(spark):
     return train_quality_model(documents(spark, [row[:2] for row in examples]), labels)
 
 
+def test_scores_equal_a_plain_sum_over_each_documents_features_with_the_same_model(spark, model):
+    def score(text: str | None) -> float:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        buckets = [bucket for word in words for bucket in buckets_by_brute_force(word, (1, 2, 3))]
+        for pair in pairwise(words):
+            buckets.append(buckets_of(window_hashes(Texts.of(list(pair)).hashes(), 2))[0] * (pair[0] != pair[1]))
+        logit = sum(weights.get(bucket, 0) for bucket in buckets) / max(len(words), 1) + model.intercept
+        return (1 + np.tanh(logit / 2)) / 2
+
+    weights = dict(zip(model.buckets.tolist(), model.weights.tolist()))
+    rows = [*enumerate(ODD_TEXTS), *(example(doc_id)[:2] for doc_id in range(1000, 1020))]
+    scores = [row[-1] for row in rows_of(quality_report(documents(spark, rows), model))]
+    assert scores == pytest.approx([score(text) for _, text in rows]) and len(set(scores)) > 20
+
+
 def test_measures_and_rules_match_brute_force(spark, model):
     run = "a b c d e f g h i"
     rows = [

@@ -1,12 +1,14 @@
 """The insults in these tests are invented words."""
 
+import math
 import random
+import re
 
 import numpy as np
 import pytest
 
 from clickloom.llm.toxicity import toxicity_report, train_toxicity_model
-from tests.llm.support import ODD_TEXTS, documents, prose
+from tests.llm.support import ODD_TEXTS, buckets_by_brute_force, documents, prose
 from tests.support import by_key, frame, rows_of
 
 
@@ -38,6 +40,21 @@ def test_held_out_documents_are_told_apart(spark, model):
     assert predicted[toxic].mean() > 0.97 and predicted[~toxic].mean() < 0.01
 
 
+def test_scores_equal_a_plain_noisy_or_of_each_sentence_with_the_same_model(spark, model):
+    def score(text: str | None) -> float:
+        harmless = 1 / (1 + math.exp(model.leak_logit))
+        for sentence in re.split(r"(?<=[.!?] )|(?<=\n)", text or ""):
+            words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", sentence.casefold())
+            cues = [weights.get(bucket, 0) for word in words for bucket in buckets_by_brute_force(word, range(4, 9))]
+            harmless /= 1 + math.exp(sum(cues) + model.intercept) * any(cues)
+        return 1 - harmless
+
+    weights = dict(zip(model.buckets.tolist(), model.weights.tolist()))
+    rows = [*enumerate(ODD_TEXTS), *(example(doc_id)[:2] for doc_id in range(1200, 1230))]
+    scores = [row[1] for row in rows_of(toxicity_report(documents(spark, rows), model))]
+    assert scores == pytest.approx([score(text) for _, text in rows]) and len(set(scores)) > 5
+
+
 def test_offending_sentences_are_located_and_combined_by_noisy_or(spark, model):
     first, second = "Ba de QUXJY fi! ", "Go hu quxjy ka.\n"
     text = f"É ñe 🙂 ba. {first}Le mi no? {second}Pu ra se"
