@@ -1,102 +1,107 @@
 """The main text of web pages, as the maximum-scoring subsequence of their words and tags.
 
-Every word scores above zero and every tag below, so the best contiguous region is where text is dense and markup
-thin. How much a token scores is learnt from labelled pages. If p is the share of tokens like it that lie in the
-content, a word scores -log(1 - p) and a tag log(p).
+Every word scores above zero and every tag below, so the best contiguous region is where text is dense and markup thin.
+If an element is content with probability p, each of its words scores -log(1 - p) and each of its tags log(p).
 
-A page is labelled when an `article` or `main` element encloses its content, be it the publisher's or an annotator's.
-Each such page teaches twice: as it is, and with that element overlooked, for the pages that have none.
+The probabilities are learnt from labelled pages. A logistic model says how likely an element is to hold content if its
+parent does, and these chances multiply from the root down. Tags, class names and `article` marks are all just features
+of that model (see `html_features`). None is a rule, so the scan alone decides what is extracted.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
-from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clickloom.functions.columns import aggregate
-from clickloom.llm.html_tokens import BLOCK_TAGS, LAYOUT_TAGS, UNMARKED, Token, tokenize
+from clickloom.llm.arrays import offsets_of, owners, sums
+from clickloom.llm.fitting import logistic_loss, minimize
+from clickloom.llm.html_features import described
+from clickloom.llm.html_tokens import Page, Token, parse
 from clickloom.llm.tasks import map_partitions, small_batches
 from clickloom.llm.texts import Texts
 
-# A prior belief counts as much as this many labelled tokens.
-_PRIOR_TOKENS = 5
-# Shares are held within these limits, so that no single token can outweigh a page.
-_WORD_SHARES = (1e-6, 0.9)
-_TAG_SHARES = (1e-3, 1 - 1e-6)
-
-_COUNT_SCHEMA = "is_word boolean, zone string, furniture boolean, link boolean, name string, size long"
-
-
-class Kind(NamedTuple):
-    """What a token's weight depends on. `name` is that of a tag, or of the block around a word.
-
-    `zone` is "inside" or "outside" the element that marks the page's content, or "unmarked" if there is none.
-    """
+# The log odds that each feature adds.
+Weights = Mapping[str, float]
 
-    is_word: bool
-    zone: str
-    furniture: bool
-    link: bool
-    name: str
+MAX_TRAINING_ELEMENTS = 100_000
+# What it costs the scan to step over a whole element, such as an advert between two paragraphs.
+SKIP_COST = 2.0
 
-    @property
-    def family(self) -> tuple:
-        """The kind with no more of its name than whether that lays out a page or structures a text."""
-        return *self[:-1], self.name in LAYOUT_TAGS
-
-
-class TokenWeights(dict[Kind, float]):
-    """The score of each kind of token, from how many of that kind were counted in the content and in all."""
-
-    def __init__(self, counts: dict[Kind, tuple[int, int]] | None = None) -> None:
-        super().__init__()
-        self._counts = counts or {}
+# Probabilities are held within these limits, so that no single token can outweigh a page.
+_WORD_SHARES = (1e-9, 0.99)
+_TAG_SHARES = (1e-3, 1 - 1e-6)
+# Words only ever gain, so a long text would be taken on a slight chance. Log odds are stretched by this factor.
+_SHARPNESS = 3
+_MIN_FEATURE_USES = 4
+_PENALTY = 0.2
+_ITERATIONS = 150
 
-    def __missing__(self, kind: Kind) -> float:
-        """A rare kind leans on its family, and that on a prior."""
-        relatives = [counts for other, counts in self._counts.items() if other.family == kind.family]
-        share = _prior_share(kind)
-        for evidence in (relatives, [self._counts.get(kind, (0, 0))]):
-            content, total = (sum(counts[side] for counts in evidence) for side in (0, 1))
-            share = (content + _PRIOR_TOKENS * share) / (total + _PRIOR_TOKENS)
-        lowest, highest = _WORD_SHARES if kind.is_word else _TAG_SHARES
-        share = min(max(share, lowest), highest)
-        self[kind] = -math.log1p(-share) if kind.is_word else math.log(share)
-        return self[kind]
 
+def learn_weights(labelled_pages: DataFrame, max_elements: int = MAX_TRAINING_ELEMENTS) -> Weights:
+    """Fit the weights to pages with their `html` and the `text` that should be extracted, one block per line.
 
-def learn_token_weights(pages: DataFrame) -> TokenWeights:
-    """Count the tokens of all labelled pages among `pages` (`html`). There are only some thousand kinds to collect."""
+    Pages with a null in either are ignored. Of more than `max_elements` elements, that many are drawn by hash.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        sizes = Counter()
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in small_batches(batches, "html"):
-            for tokens in map(tokenize, _decoded(batch["html"])):
-                for kind, size in zip(_kinds(tokens), _sizes(tokens)):
-                    sizes[kind] += size
-        if sizes:
-            yield [*map(list, zip(*sizes)), list(sizes.values())]
-
-    counted = map_partitions(pages.selectExpr("binary(html) AS html"), count, _COUNT_SCHEMA)
-    content, total = Counter(), Counter()
-    for *traits, size in aggregate(counted.where("zone <> 'unmarked'"), Kind._fields, {"size": "sum(size)"}).collect():
-        kind = Kind(*traits)
-        is_content = kind.zone == "inside" and not (kind.is_word and kind.furniture)
-        for taught in (kind, kind._replace(zone="unmarked")):
-            content[taught] += size * is_content
-            total[taught] += size
-    return TokenWeights({kind: (content[kind], size) for kind, size in total.items()})
-
-
-def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
+            pages = zip(_decoded(batch["html"]), _decoded(batch["text"]))
+            examples = [example for page in pages for example in labelled_elements(*page)]
+            yield [[features for features, _ in examples], [label for _, label in examples]]
+
+    pages = labelled_pages.selectExpr("binary(html) AS html", "binary(text) AS text").dropna()
+    examples = map_partitions(pages, describe, "features array<string>, label boolean")
+    drawn = examples.orderBy(F.xxhash64("features", "label")).limit(max_elements).toArrow()
+    if not len(drawn):
+        raise ValueError("there are no labelled pages to learn from")
+    return fit_weights(drawn["features"].combine_chunks(), drawn["label"].to_numpy())
+
+
+def labelled_elements(html: str, text: str) -> Iterator[tuple[list[str], bool]]:
+    """For each element whose parent holds some of the `text`: its features, and whether it does so too."""
+    page, wanted = parse(html), Counter(" ".join(line.split()) for line in text.split("\n"))
+    holds = [False] * len(page.elements)
+    for block in _blocks(page.tokens):
+        # A block may also be wanted without something within it, such as a button.
+        for part in (block, [token for token in block if token.element.is_block]):
+            if wanted[_text_of(part)] > 0:
+                wanted[_text_of(part)] -= 1
+                for token in part:
+                    holds[token.element.number] |= token.words > 0
+                break
+    for element in reversed(page.elements):
+        holds[element.number] |= element.number == 0 or any(holds[child.number] for child in element.children)
+    return ((sorted(features), holds[child.number]) for parent, child, features in described(page) if holds[parent.number])
+
+
+def fit_weights(features: pa.Array, labels: np.ndarray) -> Weights:
+    """A logistic regression of the `labels` on lists of `features`. Those that are hardly used get no weight."""
+    encoded, offsets = features.flatten().dictionary_encode(), offsets_of(features.value_lengths().to_numpy())
+    columns, rows = encoded.indices.to_numpy().astype(np.intp), owners(offsets).astype(np.intp)
+    uses = np.bincount(columns)
+    # Scaling by the uses lets rare features converge as fast as frequent ones.
+    scales = (uses >= _MIN_FEATURE_USES) / np.sqrt(uses + 50)
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        weights = point * scales
+        loss, by_logit = logistic_loss(sums(weights[columns], offsets), labels, np.ones(len(labels)))
+        gradient = np.bincount(columns, by_logit[rows]) + _PENALTY * weights
+        return loss + _PENALTY / 2 * (weights @ weights), gradient * scales
+
+    weights = minimize(objective, np.zeros(len(uses)), _ITERATIONS) * scales
+    return {name: weight for name, weight in zip(encoded.dictionary.to_pylist(), weights.tolist()) if weight}
+
+
+def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """Per row of `pages`: its `page_id`, its `url`, and the `text` that `main_text` finds in its whole `html`.
 
-    A null or empty page has an empty text, and of regions with equal scores the first wins. Null ids and repeated rows
-    are kept, other columns are ignored, and an empty table gives no rows.
+    A null or empty page has an empty text, a very long one is read whole, and of regions with equal scores the first
+    wins. Null ids and repeated rows are kept, other columns are ignored, and an empty table gives no rows.
     """
     rows = pages.selectExpr("page_id", "url", "binary(html) AS html")
 
@@ -107,62 +112,60 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     return map_partitions(rows, extract, rows.selectExpr("page_id", "url", "string(html) AS text").schema)
 
 
-def main_text(page: str, weights: TokenWeights) -> str:
-    """The blocks that the best region touches, one per line, with each run of white space in them as one space.
-
-    Furniture in the midst of the region, such as an advert between two paragraphs, is left out.
-    """
-    tokens = tokenize(page)
-    start, end = best_region([weights[kind] * size for kind, size in zip(_kinds(tokens), _sizes(tokens))])
-    while 0 < start < end and tokens[start - 1].tag not in BLOCK_TAGS:
-        start -= 1
-    while start < end < len(tokens) and tokens[end].tag not in BLOCK_TAGS:
-        end += 1
-    blocks = (
-        " ".join("".join(token.text for token in block if not token.context.furniture).split())
-        for _, block in groupby(tokens[start:end], key=lambda token: token.tag in BLOCK_TAGS)
-    )
-    return "\n".join(filter(None, blocks))
-
-
-def best_region(scores: list[float]) -> tuple[int, int]:
-    """The start and end of the contiguous scores with the greatest sum: the first of equals, or none if none gains."""
-    best, best_sum, start, running = (0, 0), 0.0, 0, 0.0
-    for end, score in enumerate(scores, start=1):
-        running += score
-        if running <= 0:
-            start, running = end, 0.0
-        elif running > best_sum:
-            best, best_sum = (start, end), running
-    return best
-
-
-def _decoded(pages: pa.Array) -> Iterator[str]:
-    return (page.decode(errors="replace") for page in Texts.of(pages).to_list())
-
-
-def _sizes(tokens: list[Token]) -> list[int]:
-    """How many tags or words each token stands for."""
-    return [1 if token.tag else len(token.text.split()) for token in tokens]
-
-
-def _kinds(tokens: list[Token]) -> list[Kind]:
-    """The kind of each token. An article of nothing but links is a teaser, and marks no content beside other text."""
-    texts = (context for _, text, context in tokens if text and not context.furniture and not text.isspace())
-    _, page_mark = max(((not context.link, context.mark) for context in texts), default=(False, UNMARKED))
-    zones = ("outside", "inside") if page_mark != UNMARKED else ("unmarked", "unmarked")
+def main_text(html: str, weights: Weights) -> str:
+    """The blocks of the best region, one per line, with each run of white space in them as one space."""
+    page = parse(html)
+    openings = [token.element.opening if token.text is None else place for place, token in enumerate(page.tokens)]
+    region = [page.tokens[place] for place in best_region(token_scores(page, weights), openings)]
+    return "\n".join(filter(None, map(_text_of, _blocks(region))))
+
+
+def token_scores(page: Page, weights: Weights) -> list[float]:
+    """The score of each token. An element without words is as likely as its parent."""
+    chances = {}
+    for _, element, features in described(page):
+        logit = math.fsum([weights.get(feature, 0) for feature in features])
+        chances[element.number] = (1 + math.tanh(_SHARPNESS * logit / 2)) / 2
+    shares = [1.0] * len(page.elements)
+    for element in page.elements:
+        for child in element.children:
+            shares[child.number] = shares[element.number] * chances.get(child.number, 1)
+    word_scores, tag_scores = -np.log1p(-np.clip(shares, *_WORD_SHARES)), np.log(np.clip(shares, *_TAG_SHARES))
+    word_scores, tag_scores = word_scores.tolist(), tag_scores.tolist()
     return [
-        Kind(not tag, zones[context.mark >= page_mark], context.furniture, context.link, tag or context.block)
-        for tag, _, context in tokens
+        tag_scores[element.number] if text is None else words * word_scores[element.number]
+        for element, text, words, _ in page.tokens
     ]
 
 
-def _prior_share(kind: Kind) -> float:
-    """The share of content that is assumed for a kind of token before any page is seen."""
-    if kind.zone == "inside":
-        return 0.02 if kind.is_word and kind.furniture else 0.99
-    if kind.zone == "outside" or kind.furniture:
-        return 0.001 if kind.is_word else 0.05
-    if kind.name in LAYOUT_TAGS and not kind.is_word:
-        return 0.05
-    return 0.3 if kind.link else 0.6
+def best_region(scores: Sequence[float], openings: Sequence[int], skip_cost: float = SKIP_COST) -> list[int]:
+    """The places of the consecutive scores with the greatest sum: the first of equals, or none unless over `skip_cost`.
+
+    A place whose entry in `openings` lies before it closes the element that opens there. At `skip_cost` the region may
+    step over all of such an element, and then has only that last place of it.
+    """
+    running, came_from = [0.0], [0]
+    for place, (score, opening) in enumerate(zip(scores, openings)):
+        through, around = running[place] + score, running[opening] - skip_cost
+        skips = opening < place and around > through
+        running.append(max(around if skips else through, 0.0))
+        came_from.append(opening if skips else place)
+    places, end = [], running.index(max(running)) if max(running) > skip_cost else 0
+    while running[end] > 0:
+        places.append(end - 1)
+        end = came_from[end]
+    return places[::-1]
+
+
+def _blocks(tokens: list[Token]) -> Iterator[list[Token]]:
+    """The runs of text between line breaks and the tags of blocks."""
+    runs = groupby(tokens, key=lambda token: token.element.is_block if token.text is None else not token.text)
+    return ([token for token in run if token.text] for is_break, run in runs if not is_break)
+
+
+def _text_of(block: list[Token]) -> str:
+    return " ".join("".join(token.text for token in block).split())
+
+
+def _decoded(values: pa.Array) -> Iterator[str]:
+    return (value.decode(errors="replace") for value in Texts.of(values).to_list())

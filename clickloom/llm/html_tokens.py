@@ -1,37 +1,32 @@
-"""A web page as a sequence of tags and runs of text, each with what the elements around it say about it.
+"""A web page as a sequence of tags and runs of text, and the elements that they belong to.
 
-Real pages leave elements open and close others twice, so this is one forgiving pass rather than a tree.
+Real pages leave elements open and close others twice, so this is one forgiving pass, in which every element gets
+exactly one opening and one closing token. Links and plain formatting, such as `b`, are part of the text around them.
 """
 
 import html
 import re
 from collections import Counter
+from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import NamedTuple
 
-# Element names of HTML, by the part that they play in a page.
+# Element names of HTML, by how they are laid out and closed.
 BLOCK_TAGS = frozenset(
     """
-    address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section summary table tbody
-    td tfoot th thead tr ul
-    """.split()
-)
-LAYOUT_TAGS = frozenset("article aside body center div footer form head header html main nav section".split())
-_INLINE_TAGS = frozenset("a b button code em i img input label small span strong sub sup time u".split())
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav object select svg".split())
-_WRAPPING_TAGS = frozenset("article center div form section span table td".split())
-
-# Words in a class, id or role by which pages commonly name what is not their content.
-_FURNITURE_WORDS = frozenset(
-    """
-    ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright foot footer masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share side sidebar social sponsor sponsored subscribe widget
+    address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form
+    h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul
     """.split()
 )
+CONTROL_TAGS = frozenset("audio button canvas label object select svg video".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LINE_TAGS = _HEADINGS | frozenset("caption dt figcaption option p pre summary th".split())
+_BREAK_TAGS = frozenset(["br", "hr"])
+_UNNESTED_TAGS = frozenset("area base body col embed head html img input link meta param source track wbr".split())
+_CLOSED_BY = {"li": "li", "option": "option", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
+
+# The tag of the root, and that of the element which stands for text between blocks.
+PAGE, LOOSE_TEXT = "#page", "#text"
 
 _MARKUP = re.compile(
     r"""
@@ -44,120 +39,128 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
-UNMARKED, MAIN, ARTICLE = range(3)
 
+@dataclass(slots=True, eq=False)
+class Element:
+    """`names` are the words of each of its classes, its id and its role. `number` is its place in the page."""
 
-class Context(NamedTuple):
-    """The innermost mark of content and the innermost block around a token, and whether it is furniture or a link."""
+    number: int
+    tag: str
+    names: tuple[tuple[str, ...], ...] = ()
+    hidden: bool = False
+    children: list["Element"] = field(default_factory=list)
+    opening: int = 0
 
-    mark: int = UNMARKED
-    block: str = "body"
-    furniture: bool = False
-    link: bool = False
+    @property
+    def is_block(self) -> bool:
+        return self.tag in BLOCK_TAGS or self.tag == LOOSE_TEXT
 
 
 class Token(NamedTuple):
-    """A `tag`, or else a run of `text` with its character references decoded."""
+    """A run of decoded `text` in an `element`, or without text one of its two tags. A line break has empty text."""
 
-    tag: str | None
-    text: str
-    context: Context
+    element: Element
+    text: str | None = None
+    words: int = 0
+    linked: bool = False
 
 
-def tokenize(page: str) -> list[Token]:
-    """The tokens of a page, in order. A comment, script or style is one tag, and rare tags are named "other".
-
-    Some elements only look like furniture: a form around the whole page, a "content-sidebar-wrap", a menu that is
-    never closed. They give themselves away by enclosing the headline and most of the prose.
-    """
-    elements = _OpenElements()
-    tokens = _scan(page, elements)
-    if not elements.around_headlines or any(tag == "h1" and not context.furniture for tag, _, context in tokens):
-        return tokens
-    unwrapped = _scan(page, _OpenElements(frozenset(elements.around_headlines)))
-    return unwrapped if _prose_words(unwrapped) > 2 * _prose_words(tokens) else tokens
-
+class Page(NamedTuple):
+    """The elements in the order in which they open, the root first, and all tokens."""
 
-def _prose_words(tokens: list[Token]) -> int:
-    prose = (text for _, text, context in tokens if not (context.furniture or context.link or context.block == "h1"))
-    return sum(len(text.split()) for text in prose)
+    elements: list[Element]
+    tokens: list[Token]
 
 
-def _scan(page: str, elements: "_OpenElements") -> list[Token]:
-    tokens, position = [], 0
-    for match in _MARKUP.finditer(page):
+def parse(markup: str) -> Page:
+    """The elements and tokens of a page. Comments, scripts and styles leave no trace."""
+    parser, position = _Parser(), 0
+    for match in _MARKUP.finditer(markup):
         if match.start() > position:
-            tokens.append(Token(None, html.unescape(page[position : match.start()]), elements.context))
+            parser.add_text(markup[position : match.start()])
         position = match.end()
-        name = (match["name"] or "").lower()
-        context = elements.leave(name) if match["closing"] else elements.enter(name, match["attributes"], position)
-        tokens.append(Token(name if name in BLOCK_TAGS or name in _INLINE_TAGS else "other", "", context))
-    if position < len(page):
-        tokens.append(Token(None, html.unescape(page[position:]), elements.context))
-    return tokens
-
-
-class _OpenElements:
-    """The stack of open elements. A tag shares the traits of its element, but stands outside that element's mark.
-
-    An element is known by its position in the page. The `wrappers` are not furniture, whatever they are called.
-    """
-
-    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
-        self.context = Context()
-        self.around_headlines: list[int] = []
-        self._wrappers = wrappers
-        self._possible_wrappers: list[int] = []
-        self._stack: list[tuple[str, Context, int]] = []
-        self._open: Counter[str] = Counter()
+        if match["closing"]:
+            parser.leave(match["name"].lower())
+        elif match["name"]:
+            parser.enter(match["name"].lower(), match["attributes"])
+    parser.add_text(markup[position:])
+    parser.leave(PAGE)
+    return parser.page
+
+
+class _Parser:
+    def __init__(self) -> None:
+        root = Element(0, PAGE)
+        self.page = Page([root], [Token(root)])
+        self._stack, self._open, self._linked = [root], Counter([PAGE]), False
+
+    def add_text(self, raw: str) -> None:
+        text = html.unescape(raw)
+        words = len(text.split())
+        if words and not text.isascii():
+            # Scripts without spaces take three bytes a character, and have a word in every few characters.
+            words = max(words, (len(text.encode(errors="replace")) - len(text)) // 6)
+        if words:
+            self._enter_line()
+        if text:
+            self.page.tokens.append(Token(self._stack[-1], text, words, self._linked))
+
+    def enter(self, tag: str, attributes: str) -> None:
+        if tag in _BREAK_TAGS:
+            self.page.tokens.append(Token(self._stack[-1], ""))
+        elif tag == "a":
+            self._linked = "href" in attributes.lower()
+        elif tag in BLOCK_TAGS:
+            self._close_implied(tag)
+            self._push(tag, *_naming(attributes))
+        elif tag not in _UNNESTED_TAGS and not attributes.endswith("/"):
+            names, hidden = _naming(attributes)
+            if names or hidden or tag in CONTROL_TAGS or self._open[tag]:
+                self._enter_line()
+                self._push(tag, names, hidden)
+
+    def leave(self, tag: str) -> None:
+        if tag in _HEADINGS and self._stack[-1].tag in _HEADINGS:
+            tag = self._stack[-1].tag
+        if tag in ("a", "li", "nav", "td"):
+            self._linked = False
+        if tag in ("br", "p") and not self._open[tag]:
+            self.page.tokens.append(Token(self._stack[-1], ""))
+        closed = None
+        while self._open[tag] and closed != tag:
+            element = self._stack.pop()
+            closed = element.tag
+            self._open[closed] -= 1
+            self.page.tokens.append(Token(element))
 
-    def enter(self, name: str, attributes: str | None, position: int) -> Context:
-        if name in BLOCK_TAGS and name != "br":
+    def _close_implied(self, tag: str) -> None:
+        if self._open["p"]:
             self.leave("p")
-        if name == "a" or (name in _CLOSED_BY_SIBLING and self.context.block == name):
-            self.leave(name)
-        if not name or name in _VOID_TAGS or (attributes.endswith("/") and name not in BLOCK_TAGS and name != "a"):
-            return self.context
-        outer = self.context
-        self.context = _inside(outer, name, "" if name == "a" else attributes, position in self._wrappers)
-        self._stack.append((name, outer, position))
-        self._open[name] += 1
-        if name == "h1":
-            self.around_headlines += self._possible_wrappers
-            self._possible_wrappers = []
-        elif self.context.furniture and name in _WRAPPING_TAGS:
-            self._possible_wrappers.append(position)
-        return _with_mark(self.context, outer.mark)
-
-    def leave(self, name: str) -> Context:
-        inner, closed = self.context, None
-        while self._open[name] and closed != name:
-            inner, (closed, self.context, position) = self.context, self._stack.pop()
-            self._open[closed] -= 1
-            if self._possible_wrappers and self._possible_wrappers[-1] == position:
-                self._possible_wrappers.pop()
-        return _with_mark(inner, self.context.mark)
+        if self._stack[-1].tag == LOOSE_TEXT or self._stack[-1].tag in _HEADINGS:
+            self.leave(self._stack[-1].tag)
+        while tag in _CLOSED_BY and self._stack[-1].tag in _CLOSED_BY[tag].split():
+            self.leave(self._stack[-1].tag)
 
+    def _enter_line(self) -> None:
+        holder = self._stack[-1].tag
+        if holder == PAGE or (holder in BLOCK_TAGS and holder not in _LINE_TAGS):
+            self._push(LOOSE_TEXT, (), False)
 
-def _with_mark(context: Context, mark: int) -> Context:
-    return context if context.mark == mark else context._replace(mark=mark)
+    def _push(self, tag: str, names: tuple, hidden: bool) -> None:
+        element = Element(len(self.page.elements), tag, names, hidden, opening=len(self.page.tokens))
+        self._stack[-1].children.append(element)
+        self._stack.append(element)
+        self._open[tag] += 1
+        self.page.elements.append(element)
+        self.page.tokens.append(Token(element))
 
 
 @lru_cache(maxsize=1024)
-def _inside(outer: Context, name: str, attributes: str, is_wrapper: bool) -> Context:
+def _naming(attributes: str) -> tuple[tuple[tuple[str, ...], ...], bool]:
+    """The names that some attributes give an element, and whether they hide it."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    block = name if name in BLOCK_TAGS else outer.block
-    if name == "main" or values.get("role", "").lower() == "main":
-        return Context(max(outer.mark, MAIN), block)
-
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-    words = {*re.findall("[a-z]+", names.lower()), *map(str.lower, _NAME_WORD.findall(names))}
-    # "has-sidebar" and the like describe the layout around an element, not the element itself.
-    named_furniture = bool(words & _FURNITURE_WORDS) and not words & {"has", "no", "with"}
-    page_header = (name == "header" or "header" in words) and outer.mark != ARTICLE
-    hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
-    furniture = name not in ("html", "body") and (name in _FURNITURE_TAGS or named_furniture or page_header or hidden)
-    furniture = (furniture and not is_wrapper) or outer.furniture
-    mark = ARTICLE if name == "article" and not furniture else outer.mark
-    return Context(mark, block, furniture, outer.link or name == "a")
+    given = " ".join(values.get(key, "") for key in _NAMING_ATTRIBUTES).split()
+    names = tuple(filter(None, (tuple(map(str.lower, _NAME_WORD.findall(name))) for name in given)))
+    return names, "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")

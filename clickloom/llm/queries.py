@@ -21,6 +21,7 @@ from clickloom.llm import (
     token_files,
     toxicity,
 )
+from clickloom.llm.html_examples import starter_pages
 from clickloom.llm.license_templates import starter_templates
 from clickloom.llm.secret_examples import starter_findings
 from clickloom.llm.tables import read_table
@@ -99,9 +100,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The main text of every web page, with weights learnt from the pages that mark their content."""
-    pages = read_table(spark, sf_dir, "pages")
-    extracted = html_extraction.extract_main_text(pages, html_extraction.learn_token_weights(pages))
+    """The main text of every web page, with weights learnt from the labelled starter pages."""
+    weights = html_extraction.learn_weights(starter_pages(spark))
+    extracted = html_extraction.extract_main_text(read_table(spark, sf_dir, "pages"), weights)
     return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")
 
 

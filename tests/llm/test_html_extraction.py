@@ -1,17 +1,16 @@
 """The pages in these tests are made up, and some are broken on purpose."""
 
+from collections import defaultdict
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickloom.llm.html_extraction import (
-    Kind,
-    TokenWeights,
-    best_region,
-    extract_main_text,
-    learn_token_weights,
-    main_text,
-)
+from clickloom.llm import html_extraction
+from clickloom.llm.html_examples import STARTER_PAGES, labelled_page, starter_pages
+from clickloom.llm.html_extraction import SKIP_COST, best_region, extract_main_text, learn_weights, main_text
+from clickloom.llm.html_tokens import parse
+from tests.llm.html_layouts import LAYOUTS
 from tests.llm.support import prose
 from tests.support import frame, rows_of
 
@@ -34,23 +33,83 @@ def pages_of(spark, rows):
     return frame(spark, "page_id bigint, url string, html string", rows).selectExpr("*", "0 AS text", "0 AS name")
 
 
+def laid_out(layout: str, count: int = 4) -> tuple[str, str]:
+    """A page and its main text."""
+    title, lines = "A headline of some length", paragraphs(3, count)
+    first, rest = ("".join(f"<p>{line}</p>" for line in part) for part in (lines[:2], lines[2:]))
+    furniture = {"menu": MENU, "essay": prose(4, 400), "reply": prose(5, 50), "remark": prose(6, 14)}
+    return layout.format(title=title, story=first + rest, first=first, rest=rest, **furniture), "\n".join([title, *lines])
+
+
+def region_by_brute_force(scores: list[float], openings: list[int]) -> list[int]:
+    """Try every start and end, and every element between them with and without stepping over it."""
+    best = SKIP_COST, []
+    for start in range(len(scores)):
+        paths = {start: (0, [])}
+        for place in range(start, len(scores)):
+            steps = [(place, scores[place]), *[(openings[place], -SKIP_COST)] * (start <= openings[place] < place)]
+            paths[place + 1] = max((paths[origin][0] + gain, [*paths[origin][1], place]) for origin, gain in steps)
+        best = max(best, *paths.values(), key=lambda path: path[0])
+    return best[1]
+
+
 @pytest.fixture(scope="module")
 def weights(spark):
-    return learn_token_weights(pages_of(spark, [(seed, None, page(seed)) for seed in range(50)] + [(50, None, None)]))
+    return learn_weights(starter_pages(spark))
 
 
 @settings(max_examples=200, deadline=None, database=None)
 @given(scores=st.lists(st.integers(-5, 5), max_size=20))
 def test_the_scan_finds_the_greatest_sum(scores):
-    start, end = best_region(scores)
-    assert sum(scores[start:end]) == max(sum(scores[i:j]) for j in range(len(scores) + 1) for i in range(j + 1))
+    region = best_region(scores, range(len(scores)), skip_cost=0)
+    assert region == list(range(min(region, default=0), max(region, default=-1) + 1))
+    greatest = max(sum(scores[i:j]) for j in range(len(scores) + 1) for i in range(j + 1))
+    assert sum(scores[place] for place in region) == greatest
+
+
+def test_extraction_equals_trying_every_region_with_the_same_weights(spark, weights, monkeypatch):
+    pages = [laid_out(layout)[0] for layout in LAYOUTS] + [labelled_page(STARTER_PAGES + n)[0] for n in range(20)]
+    extracted = rows_of(extract_main_text(pages_of(spark, [(n, None, html) for n, html in enumerate(pages)]), weights))
+    monkeypatch.setattr(html_extraction, "best_region", region_by_brute_force)
+    assert [row[2] for row in extracted] == [main_text(html, weights) for html in pages]
 
 
 def test_words_gain_and_tags_cost_as_the_labelled_pages_show(weights):
-    prose_word, link_word = Kind(True, "unmarked", False, False, "p"), Kind(True, "unmarked", False, True, "li")
-    paragraph, list_item = Kind(False, "unmarked", False, False, "p"), Kind(False, "unmarked", False, False, "li")
-    assert weights[prose_word] > 100 * weights[link_word] > 0 > 100 * weights[paragraph] > weights[list_item]
-    assert weights[list_item] < TokenWeights()[list_item]
+    parsed, scores = parse(page(1)), defaultdict(list)
+    for token, score in zip(parsed.tokens, html_extraction.token_scores(parsed, weights)):
+        assert score < 0 if token.text is None else score > 0 or not token.words
+        scores[token.element.tag, token.linked, token.text is None].append(score / max(token.words, 1))
+    prose_word, link_word = scores["p", False, False][0], scores["#text", True, False][0]
+    paragraph, list_item = scores["p", False, True][0], scores["li", False, True][0]
+    assert prose_word > 100 * link_word > 0 > 100 * paragraph > list_item
+
+
+@pytest.mark.parametrize("weight", [-1, 0, 1])
+def test_with_equal_weights_no_story_is_told_from_its_furniture(weights, weight):
+    pages = [laid_out(layout) for layout in LAYOUTS if "{essay}" in layout]
+    assert not any(main_text(html, dict.fromkeys(weights, weight)) == text for html, text in pages)
+
+
+def test_held_out_pages_keep_their_words_and_lose_their_furniture(weights):
+    kept, wanted, both = 0, 0, 0
+    for html, text in map(labelled_page, range(STARTER_PAGES, STARTER_PAGES + 400)):
+        found, expected = set(main_text(html, weights).split("\n")), set(text.split("\n"))
+        kept, wanted = kept + sum(map(len, found)), wanted + sum(map(len, expected))
+        both += sum(map(len, found & expected))
+    assert both / kept > 0.95 and both / wanted > 0.97
+
+
+def test_a_teams_own_pages_teach_its_own_class_names(spark):
+    def own_page(seed: int) -> tuple[str, str]:
+        wanted, other = (" ".join(prose((seed, part), 40).split()) for part in range(2))
+        boxes = [f"<div class=sidebar>{wanted}</div>", f"<div class=story>{other}</div>"]
+        return "".join(boxes[:: 1 if seed % 2 else -1]), wanted
+
+    schema = "html string, text string"
+    own = learn_weights(frame(spark, schema, [*map(own_page, range(30)), (None, ""), ("unlabelled", None)]))
+    assert all(main_text(html, own) == text for html, text in map(own_page, range(30, 40)))
+    with pytest.raises(ValueError, match="no labelled pages"):
+        learn_weights(frame(spark, schema, []))
 
 
 @pytest.mark.parametrize("wrapper", ["article", "main", "div"])
@@ -62,7 +121,7 @@ def test_unseen_pages_give_their_paragraphs_whether_or_not_they_mark_them(weight
 def test_short_lines_in_unnamed_boxes_do_not_pay_for_their_markup(weights):
     content = "".join(f"<p>{text}</p>" for text in paragraphs(7))
     html = f"<div><div>Welcome back, please sign in</div></div><div>{content}</div><div>All rights reserved</div>"
-    assert main_text(html, weights) == main_text(html, TokenWeights()) == "\n".join(paragraphs(7))
+    assert main_text(html, weights) == "\n".join(paragraphs(7))
 
 
 @pytest.mark.parametrize(
@@ -81,24 +140,10 @@ def test_blocks_are_decoded_and_cleaned(weights, content, text):
     assert main_text(html, weights) == text
 
 
-@pytest.mark.parametrize(
-    "layout",
-    [
-        "<form id=page><nav>{menu}</nav><div>{story}</div><footer>{noise}</footer></form>",
-        "<form id=page><nav>{menu}</nav><article>{story}</article><div class=ad>{noise}</div></form>",
-        "<article class='post tag-social category-ads'>{story}<div class=share>Share this</div></article>",
-        "<div class=content-sidebar-wrap><article>{story}</article><div class=sidebar>{noise}</div></div>",
-        "<div class=menu><ul>{menu}</ul><article>{story}</article>",
-        "<div class=ad>Never closed<article>{story}</article><footer>{noise}</footer>",
-        "<div id=mainContent>{story}</div><div class=adSlot>{noise}</div><div ID=readerComments><p>{noise}</div>",
-        "<div>{story}</div><div><article><a href=/next>Another story</a></article></div>",
-        "<div>{story}</div><div class=sidebar><h1>Also read</h1><p>{noise}</div>",
-    ],
-)
+@pytest.mark.parametrize("layout", LAYOUTS, ids=range(len(LAYOUTS)))
 def test_the_story_is_found_however_it_is_wrapped(weights, layout):
-    lines = ["A headline of some length", *paragraphs(3)]
-    story = f"<h1>{lines[0]}</h1>" + "".join(f"<p>{line}</p>" for line in lines[1:])
-    assert main_text(layout.format(story=story, menu=MENU, noise=prose(4, 400)), weights) == "\n".join(lines)
+    for html, text in (laid_out(layout, count) for count in (4, 8)):
+        assert main_text(html, weights) == text
 
 
 def test_a_masthead_with_the_only_headline_is_no_wrapper(weights):
