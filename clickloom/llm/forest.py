@@ -4,29 +4,32 @@ import re
 from collections.abc import Iterator
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 _LEAF = re.compile(r"Predict: (\S+)")
 
 
-def fit_forest(examples: DataFrame, variable: str, trees: int, depth: int) -> str:
-    """An expression for the probability of `label` 1, given an array like `features` in `variable`.
+def fit_forest(examples: DataFrame, trees: int, depth: int) -> RandomForestRegressionModel:
+    """A forest that predicts the probability of `label` 1 from the array `features`.
 
-    On labels of 0 and 1, regression trees split just as Gini trees do, and their leaves are probabilities. Unlike the
-    model itself, the expression can score the elements of an array without exploding it.
+    On labels of 0 and 1, regression trees split just as Gini trees do, and their leaves are probabilities.
     """
     learner = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=0)
-    model = learner.fit(examples.select(array_to_vector("features").alias("features"), "label"))
-    votes = (_subtree(iter(tree.toDebugString.splitlines()[1:]), variable) for tree in model.trees)
-    return f"({' + '.join(votes)}) / {trees}"
+    return learner.fit(examples.select(array_to_vector("features").alias("features"), "label"))
+
+
+def forest_expression(forest: RandomForestRegressionModel, variable: str) -> str:
+    """The forest's prediction for the array in `variable`. Unlike the model, it can score within an array."""
+    votes = [_subtree(iter(tree.toDebugString.splitlines()[1:]), variable) for tree in forest.trees]
+    return f"({' + '.join(votes)}) / {len(votes)}"
 
 
 def _subtree(lines: Iterator[str], variable: str) -> str:
     line = next(lines).strip()
     if leaf := _LEAF.fullmatch(line):
-        return f"{float(leaf[1]):.6f}D"
+        return f"{leaf[1]}D"
     feature, threshold = _SPLIT.fullmatch(line).groups()
     lower = _subtree(lines, variable)
     next(lines)

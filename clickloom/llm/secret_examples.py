@@ -1,61 +1,97 @@
 """Labelled findings to start a secret scan with, until a team has reviewed findings of its own.
 
-Every value is made up from a hash of its row number; none is a real credential. A finding combines a kind of value
-with a kind of surroundings, and its label is how an analyst would judge that combination.
+Every value is made up from a hash of its row number; none is a real credential. A finding combines a kind of value with
+a kind of name, in one of several syntaxes, and its label is how an analyst would judge that combination.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-STARTER_FINDINGS = 6_000
-
-# Text before a value, by what it says about the value. Prose is made up too.
-_CREDENTIAL_LEADS = (
-    'api_key = "', "API_KEY=", '"apiKey": "', "access_token: ", 'token = "', "TOKEN='", "Authorization: Bearer ",
-    "client_secret=", 'secret: "', "aws_secret_access_key = ", 'password = "', "passwd: ", "DB_PASSWORD=",
-    "postgres://admin:", "my api key is ", "with the token ",
-)
-_IDENTIFIER_LEADS = (
-    "commit ", 'revision = "', "sha256: ", '"checksum": "', "md5=", 'integrity="', "request_id=", '"uuid": "',
-    "ETag: ", "order number ", 'public_key = "', "fingerprint: ", 'cache_key = "', "token_id: ",
+from clickloom.functions.columns import computed_once
+
+STARTER_FINDINGS = 8_000
+
+# The names that values go by, by what they say about a value.
+_NAMES = {
+    "password": "password passwd DB_PASSWORD adminPassword mail_pass PWD passphrase client_secret SECRET_PROD password2",
+    "token": "token TOKEN api_key API_KEY apiKey access_token Bearer PAYMENT_KEY_LIVE aws_secret_access_key auth key",
+    "identifier": """
+        commit revision sha256 checksum md5 integrity request_id uuid ETag number public_key fingerprint cache_key
+        token_id password_hash PASSWORD_FILE secretName password_hint
+    """,
+    "neutral": "name title class import see value version author contact host",
+}
+# What stands between a name and its value, and what follows the value. Quotes come first, and those of prose last.
+_SYNTAXES = (
+    (' = "', '"'), ("='", "' "), ('": "', '",\n'), (": `", "`"), ("=", "\n"), ("=", "&"), (" =\t", " "), (">", "</"),
+    (": ", "\n"), (" is ", ". "), (" ", " "),
 )
-_NEUTRAL_LEADS = ('name = "', "title: ", 'class="', "import ", "see ", "value=", "")
-_TRAILS = ("", '"', '" ', "' ", '",\n', " ", "\n", ". ", ", ")
+_PROSE_SYNTAXES = (": ", " is ", " ")
+# A scan finds values with spaces only in quotes, and short ones not after a mere space.
+_USABLE_SYNTAXES = {"passphrase": 4, "message": 4, "strong_password": 10, "weak_password": 10}
+# For each kind of value, the kinds of names under which it is a secret. Provider formats give it away by themselves.
+_SECRET_UNDER = {
+    "issued": ("password", "token", "identifier", "neutral", "prose"),
+    "random": ("password", "token"),
+    "strong_password": ("password", "token"),
+    "weak_password": ("password", "token"),
+    "passphrase": ("password",),
+    "word": ("password",),
+    "number": ("password",),
+}
+# In tests and manuals these are there for show. Nor is a plain word a secret where it may just continue a sentence.
+_FOR_SHOW = ("weak_password", "passphrase", "word", "number")
+
 _PATHS = ("", "crawl", "forum/thread", "src/app/client.py", "deploy/.env", "config/prod.yaml", "notes.txt")
 _SAMPLE_PATHS = ("tests/fixtures/login.json", "docs/examples/setup.md", "package-lock.json")
 _PLACEHOLDERS = (
     "your_api_key_here", "YOUR-ACCESS-TOKEN", "changeme", "xxxxxxxxxxxxxxxxxxxxxxxx", "********", "${SECRET_NAME}",
     "<insert-token>", "os.environ.get", "0000000000000000", "example-password", "[SECRET]", "required", "undefined",
 )
+_REFERENCES = (
+    "$DB_PASSWORD", "${token}", "$(cat", "{{vault.key}}", "%(password)s", "getenv(", "read_secret()", "config[",
+    "self.password", "process.env.API_KEY", "request.form[", "settings.SECRET_KEY2", "/etc/ssl/server.key", "./keys/id1",
+)
+_MESSAGES = (
+    "Enter your password", "The password is incorrect.", "Forgot it?", "Must have 8 or more characters", "Not set",
+    "your password here", "Invalid or expired token", "Passwort vergessen",
+)
 _NAME_PARTS = ("user", "Account", "request", "Handler", "default", "Config", "session", "Manager", "data", "Service")
-_SYLLABLES = ("an", "be", "con", "de", "er", "for", "ing", "ka", "lu", "ment", "o", "pre", "sch", "th", "tion", "vi")
+_SYLLABLES = "an be con de ee er for ing ka ll lu ment o pre sch th tion tte vi".split()
+_SYLLABLES_PER_ROW = 32
 
 
 def starter_findings(spark: SparkSession, count: int = STARTER_FINDINGS) -> DataFrame:
     """Made-up findings: a `value`, the text `before` and `after` it, a `path`, and `is_secret`."""
     kinds = _values()
-    leads = {
-        "credential": _one_of("lead", *_CREDENTIAL_LEADS),
-        "identifier": _one_of("lead", *_IDENTIFIER_LEADS),
-        "neutral": _one_of("lead", *_NEUTRAL_LEADS),
-        "prose": F.lit(""),
-    }
-    drawn = spark.range(count, numPartitions=1).withColumns(
-        {"kind": _one_of("kind", *kinds), "lead": _one_of("context", *leads), "in_sample": _below("place", 5) == 0}
+    names = {kind: _one_of("name", *listed.split()) for kind, listed in _NAMES.items()} | {"prose": _word("name", 3)}
+    drawn = _raw_material(spark, count).withColumns(
+        {"kind": _one_of("kind", *kinds), "name": _one_of("context", *names), "in_sample": _below("place", 5) == 0}
     )
-    # Provider formats give a secret away by themselves. Weak passwords in tests and manuals are there for show.
-    is_secret = "kind = 'issued' OR lead = 'credential' AND (kind = 'random' OR kind = 'password' AND NOT in_sample)"
+    usable = _chosen("kind", {kind: F.lit(_USABLE_SYNTAXES.get(kind, len(_SYNTAXES))) for kind in kinds})
+    opener, closer = (F.get(F.lit(list(marks)), _below("syntax", usable)) for marks in zip(*_SYNTAXES))
+    secrets = [f"{kind} {name}" for kind, under in _SECRET_UNDER.items() for name in under]
+    is_secret = F.concat_ws(" ", "kind", "name").isin(secrets) & ~(F.col("in_sample") & F.col("kind").isin(*_FOR_SHOW))
+    is_secret &= ~((F.col("kind") == "word") & opener.isin(*_PROSE_SYNTAXES))
     return drawn.select(
         _chosen("kind", kinds).alias("value"),
-        F.concat(_word("first", 2), F.lit(" "), _word("second", 3), F.lit(" "), _chosen("lead", leads)).alias("before"),
-        F.concat(_one_of("trail", *_TRAILS), _word("next", 2)).alias("after"),
+        F.concat(_word("first", 3), F.lit(" "), _chosen("name", names), opener).alias("before"),
+        F.concat(closer, _word("next", 2), F.lit("=")).alias("after"),
         F.when(F.col("in_sample"), _one_of("path", *_SAMPLE_PATHS)).otherwise(_one_of("path", *_PATHS)).alias("path"),
-        F.expr(is_secret).alias("is_secret"),
+        is_secret.alias("is_secret"),
     )
 
 
+def _raw_material(spark: SparkSession, count: int) -> DataFrame:
+    """Each row's `id`, its `digest` and its invented `syllables`."""
+    syllable = f"split('{' '.join(_SYLLABLES)}', ' ')[int(pmod(xxhash64(id, place), {len(_SYLLABLES)}))]"
+    numbered = spark.range(count, numPartitions=4).selectExpr("id", f"{computed_once('sha2(string(id), 512)')} AS digest")
+    syllables = f"transform(sequence(1, {_SYLLABLES_PER_ROW}), place -> {syllable})"
+    return numbered.selectExpr("*", f"{computed_once(syllables)} AS syllables")
+
+
 def _values() -> dict[str, Column]:
-    hexadecimal = F.sha2(F.col("id").cast("string"), 512)
+    hexadecimal = F.col("digest")
     base64 = F.regexp_replace(F.base64(F.unhex(hexadecimal)), r"\s", "")
     alphanumeric = F.translate(base64, "+/=", "")
     digits = F.translate(hexadecimal, "abcdef", "")
@@ -67,7 +103,11 @@ def _values() -> dict[str, Column]:
     uuid = F.regexp_replace(hexadecimal, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
     noise = _one_of("alphabet", hexadecimal, hexadecimal, F.upper(hexadecimal), base64, alphanumeric)
     parts = [_one_of(f"part {number}", *_NAME_PARTS) for number in range(3)]
-    long_word = _word("long", 7)
+    long_word, stem = _word("long", 7), _word("stem", 3)
+    stem = _one_of("stem style", stem, F.initcap(stem), F.concat(F.translate(stem, "eo", "30"), F.initcap(stem)))
+    words = [_word(f"word {place}", 2 + place % 2) for place in range(6)]
+    words[2] = _one_of("third", words[2], words[2], words[2], F.left(digits, F.lit(2)))
+    mark = _one_of("mark", "", "", "@", "_", "#", "$")
     return {
         "issued": _one_of(
             "provider",
@@ -80,21 +120,25 @@ def _values() -> dict[str, Column]:
             key_block,
         ),
         "random": _one_of("form", uuid, *(F.left(noise, F.lit(length)) for length in (16, 20, 24, 32, 40, 40, 64))),
-        "password": F.concat(F.initcap(_word("stem", 3)), F.left(digits, _below("n", 3) + 2), _one_of("end", "", "!")),
+        "strong_password": F.left(F.translate(base64, "ABCDabcd+/", "!@#$%^*?&-"), _below("n", 14) + 8),
+        "weak_password": F.concat(stem, mark, F.left(digits, _below("n", 4) + 1), _one_of("end", "", "", "!", "x")),
+        "passphrase": F.array_join(F.slice(F.array(*words), 1, _below("n", 4) + 3), " "),
         "placeholder": _one_of("placeholder", *_PLACEHOLDERS),
+        "reference": _one_of("reference", *_REFERENCES),
+        "message": _one_of("message", *_MESSAGES),
         "name": _one_of("style", F.concat(*parts), F.lower(F.concat_ws("_", *parts)), F.concat_ws("/", *parts)),
         "word": _one_of("case", _word("long", 4), _word("long", 8), F.initcap(long_word), F.upper(long_word)),
         "number": F.left(digits, _below("n", 14) + 6),
     }
 
 
-def _below(draw: str, limit: int) -> Column:
+def _below(draw: str, limit: int | Column) -> Column:
     """A pseudo-random number for each row, independent of the draws with other names."""
     return F.pmod(F.xxhash64("id", F.lit(draw)), F.lit(limit)).cast("int")
 
 
 def _one_of(draw: str, *options: str | Column) -> Column:
-    return F.get(F.array(*map(F.lit, options)), _below(draw, len(options)))
+    return F.elt(_below(draw, len(options)) + 1, *map(F.lit, options))
 
 
 def _chosen(column: str, options: dict[str, Column]) -> Column:
@@ -102,5 +146,5 @@ def _chosen(column: str, options: dict[str, Column]) -> Column:
 
 
 def _word(draw: str, syllables: int) -> Column:
-    syllable = f"split('{' '.join(_SYLLABLES)}', ' ')[int(pmod(xxhash64(id, '{draw}', place), {len(_SYLLABLES)}))]"
-    return F.expr(f"array_join(transform(sequence(1, {syllables}), place -> {syllable}), '')")
+    first = f"int(pmod(xxhash64(id, '{draw}'), {_SYLLABLES_PER_ROW - syllables})) + 1"
+    return F.expr(f"array_join(slice(syllables, {first}, {syllables}), '')")

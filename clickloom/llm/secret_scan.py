@@ -1,6 +1,6 @@
 """Finding and redacting credentials in documents.
 
-A generous pattern proposes candidates: key blocks, assigned values and long unbroken tokens. Most of these are
+A generous pattern proposes candidates: key blocks, whole assigned values and long unbroken tokens. Most of these are
 hashes, numbers, names or placeholders, so a random forest, trained on labelled findings, judges each by its length,
 its changes between kinds of characters, its coverage by dictionary words, its document's path and its neighbours.
 
@@ -11,17 +11,19 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import Expressions, computed_once
-from clickloom.llm.forest import fit_forest
+from clickloom.llm import secret_patterns as patterns
+from clickloom.llm.forest import fit_forest, forest_expression
 from clickloom.llm.tables import staged, under_aliases
 
 THRESHOLD = 0.5
 MASK = "[SECRET]"
 MAX_TRAINING_FINDINGS = 100_000
-CONTEXT_CHARS = 48
+CONTEXT_CHARS = 64
 
 # Words that are common in names and placeholders, and unlikely in a random string.
 DICTIONARY = """
@@ -34,48 +36,39 @@ DICTIONARY = """
 """.split()
 
 _TREES = 20
-_TREE_DEPTH = 9
+_TREE_DEPTH = 11
 # Positions are summed within blocks of this many candidates, so that a text with very many is not quadratic work.
 _BLOCK = 256
 
-# A key block may have header lines, and escaped line ends where it is quoted. One that is cut off ends with its data.
-_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
-_WHOLE_KEY_BODY = rf"(?:[\w\s+/=\\:,.()]++|-(?!----))*+-----END {_KEY_LABEL}"
-_CUT_KEY_BODY = r"(?:(?:\s|\\[rn])*+[A-Za-z0-9+/=]{16,}+)++"
-
-_CANDIDATE = "|".join(
-    [
-        f"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY_BODY}|{_CUT_KEY_BODY})",
-        r"""(?<=["'])(?<=[=:]>? {0,16}["'])[^\s"']{6,}+""",
-        r"""(?<=[=:] ?)(?!//)[^\s"',;@&()]{6,}+""",
-        r"""(?<= is )(?=[A-Za-z]{0,20}+[0-9])[^\s"',;]{6,}+""",
-        r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}(?:==?+(?![\w\"']))?",
-    ]
-)
-
-# A word counts as a neighbour if no more than punctuation, and perhaps "is", stands between it and the candidate.
-_ADJACENT = r"(?: is)? *+(?:\W *+){0,6}\z"
-_CREDENTIAL_BEFORE = (
-    rf"(?i)(?:key(?:_base)?|token|secret|passw(?:or)?d|passphrase|pwd|bearer|basic|credentials?|auth){_ADJACENT}"
-    r"|//\w+:\z"
-)
-_IDENTIFIER_BEFORE = (
-    rf"(?i)(?:commit|revision|sha-?\d*|md5|hash|digest|checksum|integrity|fingerprint|etag|uuid|[\W_]id|number"
-    rf"|(?:public|cache|primary|sort)\W?_?key){_ADJACENT}"
-)
-# How providers begin their credentials. Prefixes that also begin ordinary names need a long unbroken run after them.
-_PROVIDER_PREFIX = (
-    r"^(?:AIza|eyJ|-----BEGIN)|(?:^|/)(?:A[KS]IA[A-Z0-9]{16}|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-)"
-    r"|^(?:[rs]k[-_]|hf_|npm_|pypi-).*[A-Za-z0-9]{16}"
-)
+# Features of a value: how often each of these patterns occurs in it, per character.
+DENSITIES = {
+    "letter_digit_transitions": "[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])",
+    "case_transitions": "[a-z](?=[A-Z])|[A-Z](?=[a-z])",
+    "symbol_transitions": "[^A-Za-z0-9]+",
+    "repeats": r"(.)(?=\1)",
+    "digits": "[0-9]",
+    "spaces": " ",
+}
+# Further features: whether a pattern occurs in the value, in the text before or after it, or in its document's path.
+SIGNS = {
+    "provider_prefix": ("value", patterns.PROVIDER_PREFIX),
+    "reference": ("value", patterns.REFERENCE),
+    "sample_path": ("path", "(?i)test|fixture|mock|example|sample|docs?/|lock"),
+    "settings_path": ("path", r"(?i)\.env|config|secret|credential|deploy"),
+    "password_before": ("before", patterns.PASSWORD_BEFORE),
+    "token_before": ("before", patterns.TOKEN_BEFORE),
+    "identifier_before": ("before", patterns.IDENTIFIER_BEFORE),
+    "assigned": ("before", r"""[=>"'`][ \t]*\z"""),
+    "quote_after": ("after", """^["'`]"""),
+}
 
 
 @dataclass(frozen=True)
 class SecretModel:
-    """The `dictionary` that features were computed with, and the forest as an expression in the feature array `x`."""
+    """The `dictionary` that features were computed with, and the forest that was fitted to them."""
 
     dictionary: Sequence[str]
-    forest: str
+    forest: RandomForestRegressionModel
 
 
 def train_secret_model(
@@ -85,14 +78,13 @@ def train_secret_model(
 
     Findings without a value or a verdict are ignored. Of more than `max_findings`, that many are drawn by hash.
     """
-    reviewed = findings.where("value <> '' AND is_secret IS NOT NULL").selectExpr(
-        f"{_candidate('value', 'before', 'after')} AS c", "coalesce(path, '') AS path", "double(is_secret) AS label"
-    )
-    drawn = staged(reviewed).orderBy(F.xxhash64("c", "path", "label")).limit(max_findings)
+    reviewed = findings.where("value <> '' AND is_secret IS NOT NULL")
+    reviewed = reviewed.selectExpr(f"{_candidate('value', 'before', 'after')} AS c", "double(is_secret) AS label")
+    drawn = staged(reviewed).orderBy(F.xxhash64("c", "label")).limit(max_findings)
     if drawn.isEmpty():
         raise ValueError("there are no labelled findings to train on")
     examples = drawn.selectExpr(f"{_feature_array(dictionary)} AS features", "label")
-    return SecretModel(tuple(dictionary), fit_forest(staged(examples), "x", _TREES, _TREE_DEPTH))
+    return SecretModel(tuple(dictionary), fit_forest(staged(examples), _TREES, _TREE_DEPTH))
 
 
 def scan_secrets(
@@ -139,15 +131,19 @@ def redact_secrets(
 def _judged(documents: DataFrame, model: SecretModel, path_column: str | None) -> tuple[DataFrame, dict[str, str]]:
     """The rows `under_aliases`, each with its `text`, its `candidates`, their `scores` and the `gaps` around them."""
     rows, alias_of = under_aliases(documents)
-    path = f"coalesce(string({alias_of[path_column]}), '')" if path_column else "''"
-    rows = rows.selectExpr("*", f"{alias_of['text']} AS text", f"{path} AS path")
+    path = alias_of[path_column] if path_column else "NULL"
+    rows = rows.selectExpr("*", f"{alias_of['text']} AS text", f"string({path}) AS path")
+    pattern, lead = _quoted(patterns.CANDIDATE), _quoted(patterns.LEAD)
+    with_lead = f"(gap, match) -> concat_ws('', gap, regexp_extract(match, {lead}, 0))"
     # The word before a candidate, such as "Bearer", may be a candidate itself.
-    before = "concat_ws('', get(matches, i - 1), gaps[i])"
+    before = "concat_ws('', get(gaps, i - 1), get(values, i - 1), gaps[i])"
+    features, forest = _feature_array(model.dictionary), forest_expression(model.forest, "x")
     steps = {
-        "matches": f"regexp_extract_all(coalesce(text, ''), {_quoted(_CANDIDATE)}, 0)",
-        "gaps": f"IF(size(matches) > 0, split(text, {_quoted(_CANDIDATE)}), array())",
-        "candidates": f"transform(matches, (value, i) -> {_candidate('value', before, 'gaps[i + 1]')})",
-        "scores": f"transform(transform(candidates, c -> {_feature_array(model.dictionary)}), x -> {model.forest})",
+        "matches": f"regexp_extract_all(coalesce(text, ''), {pattern}, 0)",
+        "values": f"transform(matches, match -> regexp_replace(match, {lead}, ''))",
+        "gaps": f"IF(size(matches) > 0, zip_with(split(text, {pattern}), matches, {with_lead}), array())",
+        "candidates": f"transform(values, (value, i) -> {_candidate('value', before, 'gaps[i + 1]')})",
+        "scores": f"transform(transform(candidates, c -> {features}), x -> {forest})",
     }
     return _with_columns(rows, steps), alias_of
 
@@ -162,44 +158,24 @@ def _with_columns(rows: DataFrame, steps: Expressions) -> DataFrame:
 def _candidate(value: str, before: str, after: str) -> str:
     return (
         f"struct({value} AS value, right(coalesce({before}, ''), {CONTEXT_CHARS}) AS before, "
-        f"left(coalesce({after}, ''), {CONTEXT_CHARS}) AS after)"
+        f"left(coalesce({after}, ''), {CONTEXT_CHARS}) AS after, coalesce(path, '') AS path)"
     )
 
 
 def _feature_array(dictionary: Sequence[str]) -> str:
-    return f"array({', '.join(f'double({feature})' for feature in _features(dictionary).values())})"
-
-
-def _features(dictionary: Sequence[str]) -> Expressions:
-    """The features of the candidate `c` in a document with the given `path`."""
-
-    def per_character(pattern: str) -> str:
-        return f"regexp_count(c.value, {_quoted(pattern)}) / length(c.value)"
-
-    def matches(column: str, pattern: str) -> str:
-        return f"{column} RLIKE {_quoted(pattern)}"
-
+    """The features of the candidate `c`: its length, its coverage by dictionary words, `DENSITIES` and `SIGNS`."""
     any_word = "|".join(re.escape(word.lower()) for word in sorted(dictionary, key=len, reverse=True))
-    return {
-        "length": "length(c.value)",
-        "letter_digit_transitions": per_character("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
-        "case_transitions": per_character("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
-        "symbol_transitions": per_character("[^A-Za-z0-9]+"),
-        "repeats": per_character(r"(.)(?=\1)"),
-        "digits": per_character("[0-9]"),
-        "dictionary_coverage": f"1 - length(regexp_replace(lower(c.value), {_quoted(any_word)}, '')) / length(c.value)",
-        "provider_prefix": matches("c.value", _PROVIDER_PREFIX),
-        "sample_path": matches("path", "(?i)test|fixture|mock|example|sample|docs?/|lock"),
-        "settings_path": matches("path", r"(?i)\.env|config|secret|credential|deploy"),
-        "credential_before": matches("c.before", _CREDENTIAL_BEFORE),
-        "identifier_before": matches("c.before", _IDENTIFIER_BEFORE),
-        "assigned": matches("c.before", r"""[=:]>? *["']?\z"""),
-        "quote_after": matches("c.after", """^["']"""),
-    }
+    features = [
+        "length(c.value)",
+        f"1 - length(regexp_replace(lower(c.value), {_quoted(any_word)}, '')) / length(c.value)",
+        *(f"regexp_count(c.value, {_quoted(pattern)}) / length(c.value)" for pattern in DENSITIES.values()),
+        *(f"c.{field} RLIKE {_quoted(pattern)}" for field, pattern in SIGNS.values()),
+    ]
+    return f"array({', '.join(f'double({feature})' for feature in features)})"
 
 
 def _redacted(threshold: float) -> str:
-    shown = f"IF(get(scores, i) >= {threshold}, {_quoted(MASK)}, get(matches, i))"
+    shown = f"IF(get(scores, i) >= {threshold}, {_quoted(MASK)}, get(values, i))"
     rebuilt = f"array_join(transform(gaps, (gap, i) -> concat_ws('', gap, {shown})), '')"
     return f"IF(array_max(scores) >= {threshold}, {rebuilt}, text)"
 

@@ -5,9 +5,13 @@ import hashlib
 import re
 
 import pytest
+import regex
+from pyspark.ml.linalg import Vectors
 
 from clickloom.llm.secret_examples import STARTER_FINDINGS, starter_findings
-from clickloom.llm.secret_scan import MASK, redact_secrets, scan_secrets, train_secret_model
+from clickloom.llm.secret_patterns import CANDIDATE, LEAD
+from clickloom.llm.secret_scan import DENSITIES, MASK, SIGNS, redact_secrets, scan_secrets, train_secret_model
+from tests.llm.reviewed_lines import HARMLESS, LEAKS
 from tests.llm.support import ODD_TEXTS, documents, in_order, plan_of, prose
 from tests.support import by_key, frame, rows_of
 
@@ -20,6 +24,20 @@ def random_letters(seed: int) -> str:
     return re.sub(r"\W", "", base64.b64encode(hashlib.sha512(bytes([seed])).digest()).decode())
 
 
+def scan_by_brute_force(text: str, path: str, model) -> list[tuple]:
+    """The start, length and score of every candidate, by the fitted forest itself."""
+    findings, any_word = [], "|".join(sorted(model.dictionary, key=len, reverse=True))
+    for match in regex.finditer(CANDIDATE, text, regex.ASCII):
+        value = regex.sub(LEAD, "", match[0])
+        start = match.end() - len(value)
+        fields = {"value": value, "before": text[:start][-64:], "after": text[match.end() :], "path": path}
+        features = [len(value), 1 - len(re.sub(any_word, "", value.lower())) / len(value)]
+        features += [len(re.findall(pattern, value)) / len(value) for pattern in DENSITIES.values()]
+        features += [bool(regex.search(pattern, fields[field], regex.ASCII)) for field, pattern in SIGNS.values()]
+        findings.append((start + 1, len(value), pytest.approx(model.forest.predict(Vectors.dense(features)))))
+    return findings
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return train_secret_model(starter_findings(spark))
@@ -69,6 +87,20 @@ def test_credentials_are_found_in_place_and_look_alikes_left_alone(spark, model)
     assert not re.search("Python|Arrow|UDF|Exchange", plan_of(scan))
 
 
+def test_hand_labelled_secrets_are_masked_whole_and_harmless_lines_stay(spark, model):
+    texts = [line.format(value) for line, value in LEAKS] + HARMLESS
+    redacted = [row[-1] for row in rows_of(scan_secrets(documents(spark, enumerate(texts)), model))]
+    assert redacted == [line.format(MASK) for line, _ in LEAKS] + HARMLESS
+
+
+def test_the_scan_equals_the_fitted_forest_on_plainly_computed_features(spark, model):
+    texts = [line.format(value) for line, value in LEAKS] + HARMLESS
+    paths = ["src/main.py", "tests/login.py", "deploy/.env"]
+    rows = [(number, text, paths[number % 3]) for number, text in enumerate([*texts, "\n".join(texts)])]
+    scan = scan_secrets(frame(spark, "doc_id int, text string, file string", rows), model, "file", threshold=0)
+    assert [list(map(tuple, row[2])) for row in rows_of(scan)] == [scan_by_brute_force(*row[1:], model) for row in rows]
+
+
 def test_held_out_findings_are_judged_as_their_labels(spark, model):
     unseen = starter_findings(spark, STARTER_FINDINGS + 1500).offset(STARTER_FINDINGS)
     texts = unseen.selectExpr("int(is_secret) AS doc_id", "concat(before, value, ' ', after) AS text", "path")
