@@ -21,9 +21,13 @@ _STAGING_CONF = {
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder. It has at least the columns that `SCHEMAS` lists for it."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def staged(rows: DataFrame) -> DataFrame:

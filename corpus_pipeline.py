@@ -4,41 +4,66 @@ A stage takes a session, the documents that the stage before it kept, and the co
 labels and the benchmark. All stages but the last return the columns that they were given.
 """
 
+from hashlib import sha256
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.distributed.scratch import scratch_path, short_lived_scratch
+from clickloom.distributed.files import FileSystem
+from clickloom.distributed.scratch import shared_folder
 from clickloom.llm import chunked_bpe, decontamination, minhash, quality, secret_scan
 from clickloom.llm.queries import WORD_TOKENIZER
 from clickloom.llm.secret_examples import starter_findings
-from clickloom.llm.tables import read_table
+from clickloom.llm.stages import run_stages
+from clickloom.llm.tables import read_table, table_path
 from clickloom.llm.vocabulary import tokenizer_file
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the rules and the model of the corpus's labels. Null and empty texts go."""
+    """Keep the documents that pass the rules and the model of the corpus's labels.
+
+    Null and empty texts go, a very long one is judged whole, and a score right at the threshold stays. Repeated rows
+    and null ids are judged like any other. Further columns pass whatever their names, and an empty table stays empty.
+    """
     model = quality.train_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return quality.keep_good_documents(docs, model)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, and one of any repeated row. Wordless texts stay."""
+    """Keep the smallest id of each group of near copies, and one of any repeated row.
+
+    Null, empty and wordless texts stay, as do rows without an id. Very long texts are compared whole, and a pair right
+    at the threshold is a group. Further columns pass whatever their names, and an empty table stays empty.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words of a benchmark item, or all of a shorter one. Wordless texts stay."""
+    """Drop the documents that quote ten words of a benchmark item, or all of a shorter one.
+
+    Null, empty and wordless texts stay, and very long ones are searched whole. Rows with null or equal ids are each
+    judged by their own text. Further columns pass whatever their names, and an empty table stays empty.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials. Every row stays, and `n_chars` is corrected where the text changes."""
+    """Mask credentials, and correct `n_chars` where the text changes.
+
+    Every row stays, also a repeated one or one with nulls. Very long texts are scanned whole, and a score right at the
+    threshold is masked. Further columns pass whatever their names, and an empty table stays empty.
+    """
     model = secret_scan.train_secret_model(starter_findings(spark))
     return secret_scan.redact_secrets(docs, model, path_column="source", length_column="n_chars")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: `doc_id`, `n_tokens`, the `ids`, and a digest of what they decode to. A null text has no ids."""
+    """Per row: `doc_id`, `n_tokens`, the `ids`, and a digest of what they decode to.
+
+    Null and empty texts have no ids, and very long ones are encoded whole. Repeated rows and null ids get a result
+    each. Further columns are ignored, and an empty table stays empty.
+    """
     encoded = chunked_bpe.encode_documents(docs, tokenizer_file(WORD_TOKENIZER), decoded=True)
     return encoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -52,12 +77,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's documents. Each result is written as Parquet, and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        path = scratch_path(spark)
-        with short_lived_scratch(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the corpus's documents. Each result is written as Parquet, and read by the next stage.
+
+    The results lie under `output`, by default in the shared checkpoint folder, and the last one outlasts the
+    application. Run again on the same input, the pipeline resumes after its last finished stage.
+    """
+    files = FileSystem(spark, sf_dir)
+    stamp = {name: files.fingerprint(table_path(sf_dir, name)) for name in ("documents", "labels", "benchmark")}
+    stamp["tokenizer"] = sha256(Path(tokenizer_file(WORD_TOKENIZER)).read_bytes()).hexdigest()
+    stages = [(name, lambda docs, stage=stage: stage(spark, docs, sf_dir)) for name, stage in STAGES]
+    output = output or f"{shared_folder(spark)}/clickloom-pipeline"
+    return run_stages(read_table(spark, sf_dir, "documents"), stages, output, stamp)

@@ -94,13 +94,25 @@ def test_every_query_and_the_pipeline_take_an_empty_corpus(spark, tmp_path):
     assert len(counts) == 14 and not any(future.result() for future in counts.values())
 
 
+def test_the_pipeline_reuses_its_result_until_any_input_table_changes(spark, tmp_path, monkeypatch):
+    def files_of_result() -> list[str]:
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "output")).inputFiles()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", lambda spark, docs, folder: docs)])
+    write_corpus(tmp_path, documents=[(1, "text", None, None, 4)])
+    first = files_of_result()
+    assert files_of_result() == first
+    pq.write_table(pa.table({"item_id": [1], "text": ["an item"]}), tmp_path / "benchmark.parquet")
+    assert files_of_result() != first
+
+
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     # The token is made up.
     token, item = sha256(b"made up")[:40], prose("item", 30)
     texts = {doc_id: prose(doc_id, 80).replace(" ", " " if doc_id < 30 else "### ") for doc_id in range(40)}
     texts |= {40 + number: text for number, text in enumerate(ODD_TEXTS)}
     texts |= {60: texts[1], 61: f"{texts[2]} more", 62: f"{prose(62, 50)} {item}"}
-    texts |= {63: f'{prose(63, 300)} token = "{token}"'}
+    texts |= {63: f'{prose(63, 60_000)} token = "{token}"'}
     folder = write_corpus(
         tmp_path,
         documents=[(doc_id, texts[doc_id], None, None, len(texts[doc_id] or "")) for doc_id in [*texts, 3]],
