@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from clickloom.distributed.joins import attach
 from clickloom.distributed.ordering import running_totals
+from clickloom.distributed.quantiles import summarise_columns
+from clickloom.distributed.scratch import materialize
 from clickloom.functions.columns import aggregate, project, small_table
 from clickloom.functions.ratios import share
 from clickloom.models.inputs import feature_names
 from clickloom.operators.feature_tables import feature_catalog
 from clickloom.settings import DEFAULTS, Settings
 
+DRIFT_TOLERANCE = 0.002
+
 # The purchase rate of a bin is drawn towards the overall one as if by rows with this many purchases.
 _PRIOR_PURCHASES = 2
 # A feature is flat where its standard deviation is below this part of one plus its absolute mean.
@@ -90,18 +94,25 @@ def feature_correlations(training_set: DataFrame) -> DataFrame:
     return project(summed, [], columns)
 
 
-def feature_drift(training_set: DataFrame, scoring_set: DataFrame) -> DataFrame:
+def feature_drift(training_set: DataFrame, scoring_set: DataFrame, tolerance: float = DRIFT_TOLERANCE) -> DataFrame:
     """Per feature: the rows and nulls of both sets, and as `drift` the Kolmogorov-Smirnov distance between them.
 
     Values are rounded to nine decimals. Null and NaN lie below all numbers, so that a change in their share is drift
-    too. The distance is exact, and null if a set is empty.
+    too. The counts are exact. The distance is off by less than `tolerance`, and null if a set is empty.
+
+    Each set is scanned once, and only its tasks' quantile summaries are shuffled. Both sets' summaries err in the same
+    direction, so their errors do not add up.
     """
     features, sets = feature_names(training_set), {"training": training_set, "scoring": scoring_set}
-    sizes = {name: f"{rows.count()}L" for name, rows in sets.items()}
-    training, scoring = (_long_form(rows, features, f"'{name}' AS origin") for name, rows in sets.items())
-    rounded = "nanvl(IF(abs(value) < 1e6, rint(value * 1e9) / 1e9, value), NULL) AS value"
-    values = training.union(scoring).selectExpr("place", "origin", rounded)
-    histogram = aggregate(values, ["place", "value"], {name: f"count_if(origin = '{name}')" for name in sets})
+    rounded = "IF(abs(value) < 1e6, rint(value * 1e9) / 1e9, value) AS value"
+    training, scoring = (
+        summarise_columns(rows, features, tolerance).selectExpr("place", rounded, "weight", f"'{name}' AS origin")
+        for name, rows in sets.items()
+    )
+    weights = {name: f"sum(IF(origin = '{name}', weight, 0))" for name in sets}
+    histogram = materialize(aggregate(training.union(scoring), ["place", "value"], weights))
+    totals = aggregate(histogram.where("place = 0"), [], {name: f"sum({name})" for name in sets}).first()
+    sizes = {name: f"{totals[name] or 0}L" for name in sets}
     cumulative, _ = running_totals(histogram, ["place", "value"], {f"{name}_so_far": name for name in sets})
 
     # Every feature has a value for each row, so the features before it have added whole multiples of the set's size.

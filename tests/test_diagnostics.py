@@ -1,10 +1,13 @@
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from clickloom.distributed.quantiles import summarise_columns
 from clickloom.distributed.scratch import materialize
 from clickloom.models.diagnostics import feature_correlations, feature_drift, feature_importance
+from clickloom.session import configured
 from tests.support import by_key, frame, rows_of
 
 
@@ -66,3 +69,32 @@ def test_drift_is_the_widest_gap_between_the_distributions_with_nulls_lowest(spa
         ("same", 4, 2, 0, 0, 0),
     ]
     assert rows_of(feature_drift(training, scoring.where("false")))[0] == ("emptied", 4, 0, 1, 0, None)
+
+
+def test_drift_is_within_its_tolerance_and_summaries_do_not_grow_with_the_rows(spark, tmp_path):
+    def drawn(size: int, shift: float) -> dict[str, np.ndarray]:
+        smooth = chance.normal(shift, size=size)
+        return {
+            "smooth": smooth,
+            "sorted": np.sort(smooth * (1 + shift)),
+            "tied": np.where(chance.random(size) < 0.6 + shift, 9999, smooth.round(3)),
+            "gappy": np.where(chance.random(size) < 0.4 - shift, np.nan, np.where(smooth > 2, np.inf, smooth)),
+        }
+
+    def distance(*sides: np.ndarray) -> float:
+        sides = [np.sort(np.where(np.isnan(side), -np.inf, side.round(9))) for side in sides]
+        first, second = (np.searchsorted(side, np.concatenate(sides), side="right") / len(side) for side in sides)
+        return np.abs(first - second).max()
+
+    chance = np.random.default_rng(0)
+    columns = drawn(300_000, 0), drawn(50_000, 0.05)
+    for name, side in zip(("training", "scoring"), columns):
+        pq.write_table(pa.table(side), tmp_path / name)
+    training, scoring = (spark.read.parquet(str(tmp_path / name)) for name in ("training", "scoring"))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4100"}):
+        report = by_key(feature_drift(training.coalesce(1), scoring))
+        assert summarise_columns(training.coalesce(1), ["smooth"], 0.002).count() < 2010
+    for name in columns[0]:
+        sides = [side[name] for side in columns]
+        assert report[name][1:5] == (*map(len, sides), *(np.isnan(side).sum() for side in sides))
+        assert report[name].drift == pytest.approx(distance(*sides), abs=0.002)
