@@ -219,9 +219,11 @@ def _ingest(args: argparse.Namespace, store: TableStore) -> DataFrame:
 
 @_job("obsolete")
 def _obsolete(args: argparse.Namespace, store: TableStore) -> None:
-    """List the store's replaced and compacted folders, which a retention job may remove."""
+    """List the store's replaced and compacted folders and files, which a retention job may remove."""
     tables = [table for job in (*_STREAM_JOBS.values(), FileIngest) for table in job(store).tables()]
     tables.append(AppendTable(store, purchases.PurchaseLabels.name))
+    if store.parts(RunningCleanLog.TABLE):
+        tables.append(RunningCleanLog(store, args.settings))
     for folder in sorted(folder for holder in (store, *tables) for folder in holder.obsolete()):
         print(folder)
 

@@ -60,8 +60,12 @@ class Outliers:
 
     @classmethod
     def among(cls, tallies: DataFrame, settings: Settings = DEFAULTS) -> "Outliers":
-        entities, size = materialize_sized(dropped(tallies, settings))
-        return cls(entities, fits_broadcast(tallies.sparkSession, size))
+        return cls.measured(dropped(tallies, settings))
+
+    @classmethod
+    def measured(cls, entities: DataFrame) -> "Outliers":
+        stored, size = materialize_sized(entities)
+        return cls(stored, fits_broadcast(entities.sparkSession, size))
 
     def removed_from(self, rows: DataFrame) -> DataFrame:
         """The rows whose user and product are both off the list."""

@@ -10,8 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.distributed.joins import fits_broadcast
-from clickloom.functions.columns import aggregate, project
-from clickloom.operators.cleaning import ENTITY, MERGED_TALLY, Outliers, dropped, entity_tallies, known_before, verdict
+from clickloom.functions.columns import Expressions, aggregate, project
+from clickloom.operators.cleaning import (
+    ENTITY,
+    ENTITY_KEYS,
+    MERGED_TALLY,
+    Outliers,
+    dropped,
+    entity_tallies,
+    known_before,
+    verdict,
+)
 from clickloom.plans.stamps import stamp_of
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.shop import ACTION_COLUMNS, ShopTables
@@ -69,12 +78,14 @@ class CleanLog:
 class RunningCleanLog:
     """A stored log that after each delivery equals all rows delivered so far, cleaned.
 
-    A merge updates the running tallies from the new rows alone, and appends these rows. It neither reads nor rewrites
-    the clean rows of earlier deliveries, although verdicts can change either way:
+    A merge updates the running tallies from the new rows alone, and appends these rows. Those of outliers are withheld
+    in files of their own. Verdicts can change either way, and then the merge rewrites just the files concerned:
 
-    - The earlier rows of a new outlier are removed by the merge's outlier list, which readers apply during the scan.
-    - The rows of known outliers are withheld in partitions of their own. When the list loses an entry, the merge
-      takes these up again, and so restores the rows that have become clean.
+    - clean files that hold a new outlier, whose history is thus withheld too;
+    - withheld files that hold a cleared one, whose history is thus restored.
+
+    A merge records the files that it replaces in the same step that publishes its own. So `files` always names plain
+    Parquet files that hold exactly the clean rows, for any reader.
     """
 
     TABLE = "running_clean_log"
@@ -90,32 +101,38 @@ class RunningCleanLog:
         """The names of the deliveries merged so far, in order."""
         return list(self._state()["deliveries"])
 
-    def rows(self, after: str | None = None) -> DataFrame:
-        """The clean log as it is now, or as it was right `after` a delivery."""
+    def files(self, after: str | None = None) -> list[str]:
+        """The files of the clean log as it is now, or as it was right `after` a delivery."""
         merges = len(self.deliveries()) if after is None else self.deliveries().index(after) + 1
-        stored = self._store.read_parts(self.TABLE, map(numbered_part, range(merges))).where("NOT withheld")
-        return self._outliers(merges - 1).removed_from(stored.drop("part", *_WEEK, "withheld"))
+        return self._paths(self._live_files(merges, withheld=False))
+
+    def rows(self, after: str | None = None) -> DataFrame:
+        """The rows of the `files`. Earlier states can be read until their `obsolete` files are removed."""
+        return self._read(self.files(after))
+
+    def obsolete(self) -> list[str]:
+        """The files that later merges have replaced, which a retention job may remove."""
+        return self._paths(self._replaced_files(len(self.deliveries())))
 
     def merge_months(self, log: DataFrame) -> list[str]:
         """Merge each `log_month` of a log as one delivery, in order, and return the months."""
-        sizes = dict(sorted(log.groupBy("log_month").count().collect()))
-        for month, size in sizes.items():
-            self._merge(month, log.where(F.col("log_month") == month), size)
-        return list(sizes)
+        digests = dict(sorted(aggregate(log, ["log_month"], _digest(log)).collect()))
+        for month, digest in digests.items():
+            self._merge(month, log.where(F.col("log_month") == month), digest)
+        return list(digests)
 
     def merge(self, delivery: str, rows: DataFrame) -> None:
         """Take in the rows of a delivery, unless one of that name was merged before.
 
         Raises:
-            StoreMismatch: If that earlier delivery had another number of rows.
+            StoreMismatch: If that earlier delivery had other rows.
         """
-        self._merge(delivery, rows, rows.count())
+        self._merge(delivery, rows, aggregate(rows, [], _digest(rows)).first().digest)
 
-    def _merge(self, delivery: str, rows: DataFrame, size: int) -> None:
-        state = self._state()
-        merged, withheld_since = state["deliveries"], state["withheld_since"]
-        if merged.get(delivery, size) != size:
-            raise StoreMismatch(f"{delivery} was merged with {merged[delivery]} rows, and now has {size}")
+    def _merge(self, delivery: str, rows: DataFrame, digest: str) -> None:
+        merged = self._state()["deliveries"]
+        if merged.get(delivery, digest) != digest:
+            raise StoreMismatch(f"{delivery} was merged with {merged[delivery]}, and now has {digest}")
         if delivery in merged:
             return
         number, part = len(merged), numbered_part(len(merged))
@@ -127,22 +144,59 @@ class RunningCleanLog:
         tallies = self._store.save(self.TALLIES, tallies, part)
         listed = self._store.save(self.OUTLIERS, dropped(tallies, self._settings), part)
 
-        rows = project(rows, ["*"], _WEEK)
-        if merged and not self._outliers(number - 1).entities.subtract(listed).isEmpty():
-            holders = self._store.read_parts(self.TABLE, map(numbered_part, range(withheld_since, number)))
-            rows, withheld_since = rows.unionByName(holders.where("withheld").drop("part", "withheld")), number
+        stale = set()
+        if merged:
+            formerly = self._outliers(number - 1).entities
+            stale |= self._holding(listed.subtract(formerly), self._live_files(number, withheld=False))
+            stale |= self._holding(formerly.subtract(listed), self._live_files(number, withheld=True))
+            rows = rows.unionByName(self._read(self._paths(stale)))
         self._store.save(
             self.TABLE,
-            self._outliers(number).flagged_in(rows, "withheld"),
+            self._outliers(number).flagged_in(project(rows, ["*"], _WEEK), "withheld"),
             part,
-            stamp={"deliveries": merged | {delivery: size}, "withheld_since": withheld_since},
+            stamp={"deliveries": merged | {delivery: digest}, "replaces": sorted(stale)},
             partition_by=[*_WEEK, "withheld"],
         )
 
+    def _holding(self, entities: DataFrame, files: set[str]) -> set[str]:
+        """Those of the `files` that have a row of any of the users and products. Only the two ids are read."""
+        wanted = Outliers.measured(entities)
+        if not files or wanted.entities.isEmpty():
+            return set()
+        rows = self._read(self._paths(files)).select(*ENTITY_KEYS.values(), "_metadata.file_path")
+        holders = wanted.flagged_in(rows, "is_wanted").where("is_wanted").select("file_path").distinct()
+        return {self._name_of(row.file_path) for row in holders.collect()}
+
+    def _live_files(self, merges: int, withheld: bool) -> set[str]:
+        written = self._store.read_parts(self.TABLE, map(numbered_part, range(merges))).inputFiles()
+        names = {name for name in map(self._name_of, written) if ("/withheld=true/" in name) == withheld}
+        return names - self._replaced_files(merges)
+
+    def _replaced_files(self, merges: int) -> set[str]:
+        stamps = (self._store.stamp(self.TABLE, numbered_part(merge)) for merge in range(merges))
+        return {name for stamp in stamps for name in stamp["replaces"]}
+
+    def _name_of(self, path: str) -> str:
+        return path.rsplit(f"/{self.TABLE}/", 1)[1]
+
+    def _paths(self, names: set[str]) -> list[str]:
+        return [f"{self._store.root}/{self.TABLE}/{name}" for name in sorted(names)]
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        schema = self._store.read(self.TABLE, numbered_part(0)).drop(*_WEEK, "withheld").schema
+        return self._store.spark.read.schema(schema).parquet(*paths)
+
     def _state(self) -> dict:
         part = max(self._store.parts(self.TABLE), default=None)
-        return self._store.stamp(self.TABLE, part) if part else {"deliveries": {}, "withheld_since": 0}
+        return self._store.stamp(self.TABLE, part) if part else {"deliveries": {}}
 
     def _outliers(self, merge: int) -> Outliers:
         store, part = self._store, numbered_part(merge)
         return Outliers(store.read(self.OUTLIERS, part), fits_broadcast(store.spark, store.size(self.OUTLIERS, part)))
+
+
+def _digest(rows: DataFrame) -> Expressions:
+    """An aggregate that changes with any row or its number of copies, but not with the order of rows or columns."""
+    fields = ", ".join(f"`{name}`, `{name}` IS NULL" for name in sorted(rows.columns))
+    hashes = f"CAST(xxhash64({fields}) AS decimal(28))"
+    return {"digest": f"concat(count(*), ' rows of digest ', coalesce(sum({hashes}), 0))"}

@@ -1,5 +1,6 @@
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -127,7 +128,7 @@ def test_extracts_of_adjoining_windows_share_one_clean_log_and_no_row(spark, sto
     assert store.obsolete() == []
 
 
-def test_merges_remove_and_restore_history_without_rewriting_it(spark, store):
+def test_merges_remove_and_restore_history_by_rewriting_just_its_files(spark, store):
     deliveries = {
         "february": [action(1, 1, "02-02"), action(1, 2, "02-03"), action(2, 3, "02-10"), action(2, 3, "02-25")],
         "march": [action(1, 1, "03-10"), action(3, 3, "02-26")],
@@ -147,9 +148,17 @@ def test_merges_remove_and_restore_history_without_rewriting_it(spark, store):
     everything = frame(spark, "action_log", sum(deliveries.values(), []))
     assert_same_table(running.rows(), cleaning.clean_log(everything, STRICT))
     written = [store.read(running.TABLE, part).count() for part in store.parts(running.TABLE)]
-    assert written == [4, 2, 3], "each delivery's rows, and in the end the one that had been withheld"
-
-    with pytest.raises(StoreMismatch, match="march"):
-        running.merge("march", frame(spark, "action_log", deliveries["march"][:1]))
+    assert written == [4, 2 + 2, 2 + 3 + 3], "each delivery's rows, and those of the users and products that change sides"
+    stored = [pq.ParquetFile(file).read()["user_id"].to_pylist() for file in running.files(after="march")]
+    assert sorted(sum(stored, [])) == [2, 2, 3]
+
+    removable = (*store.obsolete(), *(f"file:{file}" for file in running.obsolete()))
+    on_disk = Path(store.root, running.TABLE).rglob("withheld=false/*.parquet")
+    assert {str(file) for file in on_disk if not f"file:{file}".startswith(removable)} == set(running.files())
+
+    running.merge("march", frame(spark, "action_log", deliveries["march"][::-1]))
+    for changed in (deliveries["march"][:1], [action(1, 1, "03-10"), action(222, 3, "02-26")]):
+        with pytest.raises(StoreMismatch, match="march"):
+            running.merge("march", frame(spark, "action_log", changed))
     with pytest.raises(StoreMismatch):
         RunningCleanLog(store, DEFAULTS)
