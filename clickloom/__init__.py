@@ -3,5 +3,5 @@
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.windows import DateWindow
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 __all__ = ["DEFAULTS", "DateWindow", "Settings"]

@@ -1,14 +1,24 @@
 """Running activity per pair, product, user and visit."""
 
+import math
+from datetime import date
+
 from pyspark.sql import DataFrame
 
+from clickloom.distributed.scratch import materialize, short_lived_scratch
 from clickloom.functions.actions import ACTION_COUNTS, BROWSE, PAIR, SKU, USER, per_type, type_count
 from clickloom.functions.columns import aggregate, project
 from clickloom.functions.ratios import conversions
-from clickloom.functions.times import days_between, decay_weight
+from clickloom.functions.times import days_between, decay_weight, midnight, time_slot
 from clickloom.operators.cleaning import ENTITY, entity_tallies, verdict
-from clickloom.operators.timelines import merge_sessions, session_fragments
-from clickloom.streaming.base import AggregateJob, UserMergeJob
+from clickloom.operators.timelines import SESSION_GAP_MINUTES, merge_sessions, session_fragments
+from clickloom.streaming.base import AggregateJob, UpsertJob
+from clickloom.streaming.tables import BUCKET_ROWS, ZonedTable
+
+# Within an era, weights differ by a factor of at most e to this power.
+_ERA_EXPONENT = 200
+_LONGEST_ERA_DAYS = 36_500
+_LONG_SESSION = "INTERVAL '6' HOUR"
 
 
 class PairCounts(AggregateJob):
@@ -60,25 +70,29 @@ class DailyNewcomers(AggregateJob):
         return aggregate(arrivals, ["first_day"], {"new_users": "sum(is_user)", "new_pairs": "sum(1 - is_user)"})
 
 
-class UserDecayedCounts(UserMergeJob):
+class UserDecayedCounts(AggregateJob):
     """Per user: their decayed action counts as of their own latest action.
 
-    Sums are always anchored near their actions and moved forward when merged, so they cannot overflow or
-    underflow however long the stream runs.
+    Weighed as of a fixed instant, decayed counts are plain sums. So they are state of the stream, which a batch fetches
+    for its own users only, and the table is never read back. To keep the weights finite however long the stream runs,
+    that instant is the start of an era, which lasts about ten years with the default decay.
     """
 
     name = "live_user_decayed_counts"
-    keys = USER
+    keys = (*USER, "era_start")
 
-    def summarise(self, actions: DataFrame) -> DataFrame:
-        dated = project(actions, ["*"], {"day_start": "to_timestamp_ntz(to_date(action_time))"})
-        at_day_start = f"sum(IF(action_type = {{t}}, {self._decay('action_time', 'day_start')}, 0D))"
-        sums = per_type("user_decayed_{t}", f"{at_day_start} * {self._decay('day_start', 'max(action_time)')}")
-        return aggregate(dated, [*USER, "day_start"], {"last_action_time": "max(action_time)"} | sums).drop("day_start")
+    def transform(self, stream: DataFrame) -> DataFrame:
+        daily_loss = max(-math.log(self.settings.daily_decay), _ERA_EXPONENT / _LONGEST_ERA_DAYS)
+        minutes = int(_ERA_EXPONENT / daily_loss * 24 * 60)
+        era_start = f"{midnight(date.min)} + {time_slot('action_time', minutes)} * INTERVAL '{minutes}' MINUTE"
+        at_era_start = f"sum(IF(action_type = {{t}}, {self._decay('action_time', 'era_start')}, 0D))"
+        sums = per_type("user_decayed_{t}", f"{at_era_start} * {self._decay('era_start', 'max(action_time)')}")
+        dated = project(stream, ["*"], {"era_start": era_start})
+        return aggregate(dated, self.keys, {"last_action_time": "max(action_time)"} | sums)
 
-    def merge(self, summaries: DataFrame) -> DataFrame:
+    def result(self) -> DataFrame:
         latest = "max(last_action_time) OVER (PARTITION BY user_id)"
-        aged = project(summaries, ["*"], {"kept": self._decay("last_action_time", latest)})
+        aged = project(super().result(), ["*"], {"kept": self._decay("last_action_time", latest)})
         sums = per_type("user_decayed_{t}", "sum(user_decayed_{t} * kept)")
         return aggregate(aged, USER, {"last_action_time": "max(last_action_time)"} | sums)
 
@@ -86,14 +100,37 @@ class UserDecayedCounts(UserMergeJob):
         return decay_weight(days_between(earlier, later), self.settings.daily_decay)
 
 
-class UserSessions(UserMergeJob):
-    """Each user's visits, open ones included. A late action can extend a visit or unite two."""
+class UserSessions(UpsertJob):
+    """Each user's visits, open ones included. A late action can extend a visit or unite two.
+
+    A stateful function per user would receive all of a busy user's actions in one task. Here they are summarised by an
+    ordinary aggregate, and the summaries are merged with the stored visits that they can touch. These are stored by the
+    day on which they start, so a batch reads only its own users' buckets of its own days, and of the few long visits.
+    """
 
     name = "live_user_sessions"
     keys = (*USER, "session_start")
-
-    def summarise(self, actions: DataFrame) -> DataFrame:
-        return session_fragments(actions)
-
-    def merge(self, summaries: DataFrame) -> DataFrame:
-        return merge_sessions(summaries)
+    bucket_rows = BUCKET_ROWS
+
+    @property
+    def table(self) -> ZonedTable:
+        zone = f"IF(session_end > session_start + {_LONG_SESSION}, 'long', string(to_date(session_start)))"
+        return ZonedTable(self.store, self.name, self.keys, zone, self.bucket_rows)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(self.store.spark):
+            if batch_id == 0:
+                self.table.upsert(batch_id, merge_sessions(session_fragments(batch)))
+                return
+            fresh = materialize(session_fragments(batch))
+            before = materialize(self.table.look_up(batch_id - 1, self._zones_within_reach(fresh)))
+            after = materialize(merge_sessions(before.unionByName(fresh)))
+            changed = after.join(before, after.columns, "left_anti")
+            self.table.upsert(batch_id, changed, retired=before.join(after, list(self.keys), "left_anti"))
+
+    @staticmethod
+    def _zones_within_reach(fragments: DataFrame) -> DataFrame:
+        gap = f"INTERVAL '{SESSION_GAP_MINUTES}' MINUTE"
+        first, last = f"to_date(session_start - {gap} - {_LONG_SESSION})", f"to_date(session_end + {gap})"
+        days = f"transform(sequence(0, datediff({last}, {first})), days -> string(date_add({first}, days)))"
+        return project(fragments, USER, {"zone": f"explode(array_append({days}, 'long'))"}).distinct()

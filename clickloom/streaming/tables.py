@@ -1,15 +1,20 @@
 """Tables in the store to which each micro-batch adds one part."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.distributed.joins import attach, latest_per_key
-from clickloom.functions.columns import project
+from clickloom.distributed.scratch import materialize
+from clickloom.functions.columns import project, small_table
 from clickloom.sources.store import TableStore, numbered_part
 
 MAX_PARTS = 16
+BUCKET_ROWS = 100_000
+
+_BUCKET_FOLDER = re.compile(r"/bucket=([^/_]+)_(\d+)_\d+/[^/]+$")
 
 
 class AppendTable:
@@ -65,41 +70,70 @@ class AppendTable:
 
 
 class UpsertTable(AppendTable):
-    """A table to which each batch adds just the rows that it changed; a key's latest row counts.
-
-    Parts are divided into `buckets` by a hash of the first key, so that looking up a few keys reads few files.
-    """
+    """A table to which each batch adds just the rows that it changed; a key's latest row counts."""
 
-    def __init__(
-        self, store: TableStore, name: str, keys: Sequence[str], buckets: int = 1, max_parts: int = MAX_PARTS
-    ) -> None:
-        super().__init__(store, name, ["bucket"] if buckets > 1 else [], max_parts)
+    def __init__(self, store: TableStore, name: str, keys: Sequence[str], max_parts: int = MAX_PARTS) -> None:
+        super().__init__(store, name, max_parts=max_parts)
         self._keys = keys
-        self._bucket = {"bucket": f"int(pmod(xxhash64({keys[0]}), {buckets}))"}
 
     def upsert(self, batch_id: int, rows: DataFrame, retired: DataFrame | None = None) -> None:
         """Insert or replace `rows`, and take out the other keys that `retired` lists."""
         changes = project(rows, ["*"], {"is_retired": "false"})
         if retired is not None:
-            tombstones = project(retired, self._keys, {"is_retired": "true"})
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self.append(batch_id, project(changes, ["*"], self._bucket))
+            changes = changes.unionByName(project(retired, ["*"], {"is_retired": "true"}), allowMissingColumns=True)
+        self.append(batch_id, changes)
 
-    def after(self, batch_id: int, among: DataFrame | None = None) -> DataFrame:
-        """The table as one batch left it, or just its rows that match `among`, a table of some leading keys."""
+    def after(self, batch_id: int) -> DataFrame:
         live = self._live_parts(batch_id)
-        rows = self._store.read_parts(self._name, live)
-        if among is not None:
-            buckets = [row.bucket for row in project(among, [], self._bucket).distinct().collect()]
-            rows = attach(rows.where(F.col("bucket").isin(buckets)), among, among.columns, "left_semi")
-        if len(live) > 1:
-            rows = latest_per_key(rows, self._keys, ["part"])
-        return rows.where("NOT is_retired").drop("part", "is_retired", "bucket")
+        return self._current(self._store.read_parts(self._name, live), len(live))
+
+    def _current(self, history: DataFrame, parts: int) -> DataFrame:
+        latest = latest_per_key(history, self._keys, ["part"]) if parts > 1 else history
+        return latest.where("NOT is_retired").drop("part", "is_retired", *self._partition_by)
 
     def _combined(self, history: DataFrame, is_everything: bool) -> DataFrame:
         latest = latest_per_key(history, self._keys, ["part"])
         return latest.where("NOT is_retired") if is_everything else latest
 
+
+class ZonedTable(UpsertTable):
+    """An `UpsertTable` in which looking up some keys reads a bounded number of rows for each, however large it grows.
+
+    Every part is divided by the text expression `zone`, such as a row's day. A zone is divided by a hash of the first
+    key, into as many buckets as it needs to keep them under about `bucket_rows`. Retired rows must be given whole.
+    """
+
+    def __init__(self, store: TableStore, name: str, keys: Sequence[str], zone: str, bucket_rows: int) -> None:
+        super().__init__(store, name, keys)
+        self._partition_by = ["bucket"]
+        self._zone = {"zone": zone}
+        self._bucket_rows = bucket_rows
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        super().append(batch_id, project(rows, ["*"], {"bucket": "string(NULL)"}))
+
+    def look_up(self, batch_id: int, wanted: DataFrame) -> DataFrame:
+        """The rows, as one batch left them, whose first key and `zone` are `wanted`.
+
+        A row that can have moved to another zone is right only if that zone is wanted too.
+        """
+        live = self._live_parts(batch_id)
+        history = self._store.read_parts(self._name, live)
+        layouts = {_BUCKET_FOLDER.search(path).groups() for path in history.inputFiles()}
+        buckets = [row.bucket for row in self._in_buckets(wanted, layouts).select("bucket").distinct().collect()]
+        nearby = project(history.where(F.col("bucket").isin(buckets)), ["*"], self._zone)
+        return self._current(attach(nearby, wanted, wanted.columns, "left_semi").drop("zone"), len(live))
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Otherwise every task would write a file to every bucket."""
-        return rows.hint("rebalance", "bucket") if self._partition_by else rows
+        zoned = materialize(project(rows.drop("bucket"), ["*"], self._zone))
+        layouts = {(zone, size // self._bucket_rows + 1) for zone, size in zoned.groupBy("zone").count().collect()}
+        # Without the hint, every task would write a file to every bucket.
+        return self._in_buckets(zoned, layouts).drop("zone").hint("rebalance", "bucket")
+
+    def _in_buckets(self, rows: DataFrame, layouts: set[tuple]) -> DataFrame:
+        """Each row with its `bucket` in every layout, a zone and its number of buckets, of its zone."""
+        listed = [(zone, int(buckets)) for zone, buckets in layouts] or [("", 1)]
+        # There are at most as many layouts as zones times parts.
+        laid_out = rows.join(F.broadcast(small_table(rows.sparkSession, listed, "zone string, buckets long")), "zone")
+        bucket = f"concat_ws('_', zone, buckets, pmod(xxhash64({self._keys[0]}), buckets))"
+        return project(laid_out, rows.columns, {"bucket": bucket})

@@ -1,6 +1,7 @@
 """Streaming jobs give their SQL's result however the log is delivered, and wherever they are stopped."""
 
 import random
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -161,19 +162,59 @@ def test_small_batches_are_compacted_without_rewriting_a_large_part(spark, store
         assert store.read_parts(name).where("part > '0000000000'").count() < 40
 
 
-def test_a_batch_of_one_user_reads_only_that_users_bucket(spark, store):
-    job = activity.UserSessions(store)
-    job.write_batch(frame(spark, "action_log", [action(user, 1, "04-01") for user in range(500)]), 0)
-    [bucket] = store.read(job.name, "0000000000").where("user_id = 7").select("bucket").first()
-    files = list(Path(store.root, job.name).rglob("*.parquet"))
-    assert len(files) == job.buckets
-    # The other buckets are damaged on purpose.
+def damage(files) -> None:
+    """Overwrite files on purpose, so that a job which reads them fails."""
     for file in files:
-        if file.parent.name != f"bucket={bucket}":
-            file.write_bytes(b"not Parquet")
+        file.write_bytes(b"not Parquet")
+
+
+def test_a_batch_of_a_thousand_users_reads_a_small_part_of_the_sessions(spark, store, monkeypatch):
+    monkeypatch.setattr(activity.UserSessions, "bucket_rows", 1000)
+    job, time = activity.UserSessions(store), "timestampadd(DAY, int(id div 3500), TIMESTAMP_NTZ '2016-04-01 12:00:00')"
+    job.write_batch(spark.range(30 * 3500).selectExpr("id % 3500 AS user_id", f"{time} AS action_time", "1 action_type"), 0)
+    files = list(Path(store.root, job.name).rglob("*.parquet"))
+    late = store.read(job.name, "0000000000").where("user_id = 7 AND day(session_start) = 10").first().bucket
+    needed = [file for file in files if file.parent.name.startswith(("bucket=2016-04-30", f"bucket={late}"))]
+    assert (len(files), len(needed)) == (30 * 4, 5)
+    damage(set(files) - set(needed))
+
+    batch = [action(user, 1, "04-30 12:10") for user in range(1000)] + [action(7, 1, "04-10 12:10")]
+    job.write_batch(frame(spark, "action_log", batch), 1)
+    assert [row.row_count for row in store.read(job.name, "0000000001").collect()] == [2] * 1001
+
+
+def test_visits_that_grow_across_days_stay_whole_through_compaction(spark, store, monkeypatch):
+    def every_half_hour(user: int, start: str, hours: int) -> list[tuple]:
+        return [action(user, 1, at(start) + timedelta(minutes=30 * step)) for step in range(2 * hours + 1)]
+
+    monkeypatch.setattr(UpsertTable.__init__, "__defaults__", (2,))
+    batches = [
+        [],
+        every_half_hour(1, "04-01 18:00", 6) + every_half_hour(2, "04-01", 72) + [action(3, 1, "04-02 00:10")],
+        [action(1, 1, "04-02 00:30"), action(2, 1, "04-03 12:01"), action(3, 1, "04-01 23:40"), action(4, 1, "04-01")],
+        [action(1, 1, "04-01 17:30"), action(2, 1, "03-31 23:30"), action(3, 1, "04-02 00:40"), action(4, 1, "04-02")],
+    ]
+    job = activity.UserSessions(store)
+    for batch_id, rows in enumerate(batches):
+        job.write_batch(frame(spark, "action_log", rows), batch_id)
+    assert_same_table(job.result(), user_sessions(frame(spark, "action_log", sum(batches, []))))
+    assert job.result().count() == 5
 
-    job.write_batch(frame(spark, "action_log", [action(7, 1, "04-01 00:10")]), 1)
-    assert [row[:4] for row in store.read(job.name, "0000000001").collect()] == [(7, at("04-01"), at("04-01 00:10"), 2)]
+
+def test_decayed_counts_never_read_their_table_back_and_span_eras(spark, store, tmp_path):
+    def catch_up(*rows) -> None:
+        deliver(landing, "action_log", arrow_table(SCHEMAS["action_log"], rows))
+        job.start(table_stream(landing, "action_log"), availableNow=True).awaitTermination()
+
+    landing, job = Shop(spark, tmp_path / "landing"), activity.UserDecayedCounts(store, Settings(daily_decay=1e-30))
+    catch_up(action(1, 1, "04-01"), action(2, 1, "04-01"), action(2, 1, "02-01", 2))
+    stored = {file: file.read_bytes() for file in Path(store.root, job.name).rglob("*.parquet")}
+    damage(stored)
+    catch_up(action(1, 1, "04-01"), action(2, 1, "04-09", 4))
+    for file, content in stored.items():
+        file.write_bytes(content)
+    weights = [row[2:6] for row in rows_of(job.result())]
+    assert weights == [pytest.approx(expected, rel=1e-9, abs=0) for expected in ((2, 0, 0, 0), (1e-240, 0, 0, 1))]
 
 
 def test_a_job_refuses_to_resume_on_other_input_or_settings(spark, store, tmp_path):
