@@ -1,8 +1,9 @@
 """Spark sessions configured for the library's jobs."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from threading import RLock
+from threading import Lock, RLock
 
 from pyspark.sql import SparkSession
 
@@ -39,12 +40,40 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     with _configuring:
         before = {key: spark.conf.get(key, None) for key in conf}
         try:
-            for key, value in conf.items():
-                spark.conf.set(key, value)
+            _apply(spark, conf)
             yield
         finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+            _apply(spark, before)
+
+
+class SharedSettings:
+    """SQL settings that hold while any thread needs them, and are then restored. Threads do not wait for each other."""
+
+    def __init__(self, conf: Mapping[str, str]) -> None:
+        self._conf = conf
+        self._lock = Lock()
+        self._users: Counter[SparkSession] = Counter()
+        self._before: dict[SparkSession, Mapping[str, str | None]] = {}
+
+    @contextmanager
+    def applied(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            if not self._users[spark]:
+                self._before[spark] = {key: spark.conf.get(key, None) for key in self._conf}
+                _apply(spark, self._conf)
+            self._users += Counter([spark])
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._users -= Counter([spark])
+                if not self._users[spark]:
+                    _apply(spark, self._before.pop(spark))
+
+
+def _apply(spark: SparkSession, conf: Mapping[str, str | None]) -> None:
+    for key, value in conf.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

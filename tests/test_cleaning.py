@@ -148,7 +148,7 @@ def test_merges_remove_and_restore_history_by_rewriting_just_its_files(spark, st
     everything = frame(spark, "action_log", sum(deliveries.values(), []))
     assert_same_table(running.rows(), cleaning.clean_log(everything, STRICT))
     written = [store.read(running.TABLE, part).count() for part in store.parts(running.TABLE)]
-    assert written == [4, 2 + 2, 2 + 3 + 3], "each delivery's rows, and those of the users and products that change sides"
+    assert written == [4, 2 + 2, 2 + 3 + 3], "each delivery's rows, and those of the files that change sides"
     stored = [pq.ParquetFile(file).read()["user_id"].to_pylist() for file in running.files(after="march")]
     assert sorted(sum(stored, [])) == [2, 2, 3]
 

@@ -170,8 +170,9 @@ def damage(files) -> None:
 
 def test_a_batch_of_a_thousand_users_reads_a_small_part_of_the_sessions(spark, store, monkeypatch):
     monkeypatch.setattr(activity.UserSessions, "bucket_rows", 1000)
-    job, time = activity.UserSessions(store), "timestampadd(DAY, int(id div 3500), TIMESTAMP_NTZ '2016-04-01 12:00:00')"
-    job.write_batch(spark.range(30 * 3500).selectExpr("id % 3500 AS user_id", f"{time} AS action_time", "1 action_type"), 0)
+    time = "timestampadd(DAY, int(id div 3500), TIMESTAMP_NTZ '2016-04-01 12:00:00') AS action_time"
+    job = activity.UserSessions(store)
+    job.write_batch(spark.range(30 * 3500).selectExpr("id % 3500 AS user_id", time, "1 AS action_type"), 0)
     files = list(Path(store.root, job.name).rglob("*.parquet"))
     late = store.read(job.name, "0000000000").where("user_id = 7 AND day(session_start) = 10").first().bucket
     needed = [file for file in files if file.parent.name.startswith(("bucket=2016-04-30", f"bucket={late}"))]
