@@ -23,7 +23,7 @@ def mine_collocations(
     absorbing_percent: int = ABSORBING_PERCENT,
     sizing: Sizing = Sizing(),
 ) -> DataFrame:
-    """Per `lang`, every `phrase` of 2 to `max_words` words that occurs `a` times, at least `min_count`, and its `score`.
+    """Per `lang`, each `phrase` of 2 to `max_words` words that occurs `a` >= `min_count` times, and its `score`.
 
     Texts have A to Z in lower case and are split into pieces at line ends and at any of ".,;:!?". Spaces and tabs
     separate words, and a phrase lies within a piece; occurrences may overlap. Cutting a phrase gives parts that occur

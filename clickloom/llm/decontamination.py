@@ -102,7 +102,8 @@ def _verified(shingles: DataFrame, index: DataFrame, window_words: int) -> DataF
         "before": f"least(position, {window_words - 1})",
         "context": f"slice(words, position - before + 1, before + {window_words})",
     }
-    candidates = attach(project(shingles, [*_DOCUMENT, "shingle", "position"], surroundings), index, ["shingle"], "inner")
+    narrow = project(shingles, [*_DOCUMENT, "shingle", "position"], surroundings)
+    candidates = attach(narrow, index, ["shingle"], "inner")
     long_enough = "size(context) >= size"
     fits_here = "before >= lead AND size(context) - before >= size - lead"
     contained = f"IF({long_enough} AND {fits_here}, slice(context, before - lead + 1, size) = window, false)"

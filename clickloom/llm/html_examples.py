@@ -20,7 +20,9 @@ _PAGES_PER_TASK = 1_100
 
 # For each kind of furniture: its own tags, the words by which sites name it, and the captions that they give it.
 _FURNITURE = {
-    "menu": ("nav menu", "breadcrumb breadcrumbs menu nav navbar navigation pagination pager tabs tags toolbar", "Menu"),
+    "menu": (
+        "nav menu", "breadcrumb breadcrumbs menu nav navbar navigation pagination pager tabs tags toolbar", "Menu"
+    ),
     "header": ("header", "banner branding header logo masthead topbar", "Skip to content|Sign in"),
     "footer": ("footer", "colophon contentinfo copyright foot footer legal", "All rights reserved|© 2020|Contact us"),
     "sidebar": ("aside", "aside complementary rail side sidebar widget widgets", "About|About me|Archives|Categories"),
@@ -49,7 +51,8 @@ def starter_pages(spark: SparkSession, count: int = STARTER_PAGES) -> DataFrame:
             pages = list(map(labelled_page, batch["id"].to_pylist()))
             yield [[html for html, _ in pages], [text for _, text in pages]]
 
-    return map_partitions(spark.range(count, numPartitions=count // _PAGES_PER_TASK + 1), write, "html string, text string")
+    seeds = spark.range(count, numPartitions=count // _PAGES_PER_TASK + 1)
+    return map_partitions(seeds, write, "html string, text string")
 
 
 def labelled_page(seed: int) -> tuple[str, str]:
@@ -78,7 +81,8 @@ class _PageWriter(random.Random):
         if self.story_lines and self._marked and self._odds(0.15):
             never_closed = self._furniture(self.choice(["menu", "advert", "header"]), "div").removesuffix("</div>")
             before += never_closed
-        return before + body + self._some(0.25, "comments teasers sidebar advert menu notice") + self._some(0.7, "footer")
+        after = self._some(0.25, "comments teasers sidebar advert menu notice")
+        return before + body + after + self._some(0.7, "footer")
 
     def _story(self) -> str:
         brief, level = self._odds(0.3 if self._marked else 0.1), self.choice("1111223")
@@ -178,7 +182,7 @@ class _PageWriter(random.Random):
 
     def _some(self, odds: float, kinds: str) -> str:
         pieces = (self._furniture(kind) for kind in kinds.split() if self._odds(odds))
-        return "".join(self._element("div", piece, self._plain_name()) if self._odds(0.15) else piece for piece in pieces)
+        return "".join(map(self._perhaps_boxed, pieces))
 
     def _insert(self, odds: float) -> str:
         """Perhaps some furniture that interrupts the story."""
@@ -189,8 +193,11 @@ class _PageWriter(random.Random):
             return self._element("p", self._words(1, self.choice([3, 25])), self._furniture_name(_FURNITURE[kind][1]))
         return self._furniture(kind)
 
-    def _plain_name(self) -> str:
-        return self.choice(["", "column", "column-left", "column-right", "container", "row", "wrapper", self._word()])
+    def _perhaps_boxed(self, piece: str) -> str:
+        if not self._odds(0.15):
+            return piece
+        names = ["", "column", "column-left", "column-right", "container", "row", "wrapper", self._word()]
+        return self._element("div", piece, self.choice(names))
 
     def _furniture(self, kind: str, tag: str | None = None) -> str:
         tags, names, captions = _FURNITURE[kind]
@@ -201,7 +208,8 @@ class _PageWriter(random.Random):
         if name and kind not in ("menu", "comments", "teasers") and self._odds(0.12):
             return self._element(self.choice(["p", "p", "span"]), self._words(1, 30), name)
         if kind == "footer" and self._odds(0.15):
-            notice = f"{self.choice(['© ', 'Copyright © '])}{self._words(1, 8)} {self._link(self._word()) * self._odds(0.5)}"
+            notice = f"{self.choice(['©', 'Copyright ©'])} {self._words(1, 8)} "
+            notice += self._link(self._word()) * self._odds(0.5)
             return self._element(self.choice(["p", tag]), notice, name)
         content = self._furniture_content(kind, is_plain=clue == "none")
         if self._odds(0.6 if kind == "comments" else 0.3):
@@ -238,7 +246,8 @@ class _PageWriter(random.Random):
             if kind == "teasers":
                 lead, text = self._link(self._words(2, 9)), self._words(4, 30) * (self._odds(0.7) or not is_signed)
             else:
-                lead, text = self.choice([str, self._link])(self._words(1, 4)), self._words(3, self.choice([30, 80, 300]))
+                lead = self.choice([str, self._link])(self._words(1, 4))
+                text = self._words(3, self.choice([30, 80, 300]))
             lead = self._element(head, lead) if head else lead
             text = f" {text}" if is_signed and self._odds(0.3) else f"<p>{text}</p>"
             entries.append(self._element(tag, lead * is_signed + text, name))

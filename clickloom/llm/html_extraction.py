@@ -76,7 +76,9 @@ def labelled_elements(html: str, text: str) -> Iterator[tuple[list[str], bool]]:
                 break
     for element in reversed(page.elements):
         holds[element.number] |= element.number == 0 or any(holds[child.number] for child in element.children)
-    return ((sorted(features), holds[child.number]) for parent, child, features in described(page) if holds[parent.number])
+    for parent, child, features in described(page):
+        if holds[parent.number]:
+            yield sorted(features), holds[child.number]
 
 
 def fit_weights(features: pa.Array, labels: np.ndarray) -> Weights:

@@ -63,7 +63,8 @@ def holdings_of(page: Page) -> list[Holdings]:
     for element in reversed(page.elements):
         own, kind = held[element.number], _kind(element)
         side_by_side, signed = own.prose, 0
-        own.paragraphs = sum(child.tag == "p" and held[child.number].prose > _CAPTION_WORDS for child in element.children)
+        paragraphs = (held[child.number] for child in element.children if child.tag == "p")
+        own.paragraphs = sum(paragraph.prose > _CAPTION_WORDS for paragraph in paragraphs)
         for child in element.children:
             inner = held[child.number]
             if not own.words:

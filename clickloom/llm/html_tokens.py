@@ -23,7 +23,7 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LINE_TAGS = _HEADINGS | frozenset("caption dt figcaption option p pre summary th".split())
 _BREAK_TAGS = frozenset(["br", "hr"])
 _UNNESTED_TAGS = frozenset("area base body col embed head html img input link meta param source track wbr".split())
-_CLOSED_BY = {"li": "li", "option": "option", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
+_CLOSES = {"li": "li", "option": "option", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
 
 # The tag of the root, and that of the element which stands for text between blocks.
 PAGE, LOOSE_TEXT = "#page", "#text"
@@ -140,7 +140,7 @@ class _Parser:
             self.leave("p")
         if self._stack[-1].tag == LOOSE_TEXT or self._stack[-1].tag in _HEADINGS:
             self.leave(self._stack[-1].tag)
-        while tag in _CLOSED_BY and self._stack[-1].tag in _CLOSED_BY[tag].split():
+        while self._stack[-1].tag in _CLOSES.get(tag, "").split():
             self.leave(self._stack[-1].tag)
 
     def _enter_line(self) -> None:

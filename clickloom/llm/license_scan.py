@@ -38,9 +38,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row: `doc_id`, `n_words`, and its `findings` in order: `start`, `length`, `template`, `label` and `score`.
 
-    Words are runs of anything but ASCII spaces, controls and punctuation. They are counted from 0 and compared with A to
-    Z in lower case. A template has a `name`, a `label`, a `text` and a `min_score`. A span's score is the number of its
-    words that agree with the template, over the length of the longer of the two.
+    Words are runs of anything but ASCII spaces, controls and punctuation. They are counted from 0 and compared with A
+    to Z in lower case. A template has a `name`, a `label`, a `text` and a `min_score`. A span's score is the number of
+    its words that agree with the template, over the length of the longer of the two.
 
     With a `min_score` of 1 or null, every place where the template stands word for word is found, overlaps included. A
     lower one admits that many edits, each of which may add or omit up to `max_drift` words. Where such templates

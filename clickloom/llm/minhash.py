@@ -8,9 +8,9 @@
    matches on the full sets (see `signatures.merged_classes`). Only links that connect something new leave the task.
 4. The connected components of the links are the groups.
 
-Lists that are too long for one task make a *crowd*, which is cut into blocks. Neighbouring blocks are joined first, which
-connects most of a flood of near copies in linear time. Exact bounds then show which documents of different classes could
-still be alike (see `overlap_bounds`), and only their blocks meet. Pages that merely share a template never do.
+Lists that are too long for one task make a *crowd*, which is cut into blocks. Neighbouring blocks are joined first,
+which connects most of a flood of near copies in linear time. Exact bounds then show which documents of different
+classes could still be alike (see `overlap_bounds`), and only their blocks meet. Pages of one template do not.
 """
 
 from collections.abc import Iterator
@@ -181,9 +181,9 @@ def _remaining_tiles(partners: DataFrame, block: BlockSize) -> DataFrame:
     bounds = {"smallest": "min(n_shingles)", "reach": "max(reach)"}
     blocks = aggregate(blocked, ["leader", "block", *sides], bounds)
     hosts = blocks.where("host").selectExpr("leader", "struct(*) AS a")
-    pairs = attach(blocks.selectExpr("leader", "struct(*) AS b"), hosts, ["leader"], "inner").where(
-        "(a.stray OR b.stray) AND (a.block <= b.block OR NOT b.host) AND a.smallest <= b.reach AND b.smallest <= a.reach"
-    )
+    pairs = attach(blocks.selectExpr("leader", "struct(*) AS b"), hosts, ["leader"], "inner")
+    pairs = pairs.where("(a.stray OR b.stray) AND (a.block <= b.block OR NOT b.host)")
+    pairs = pairs.where("a.smallest <= b.reach AND b.smallest <= a.reach")
     ends = "explode(array_distinct(array(a.block, b.block))) AS block"
     tiles = pairs.selectExpr("leader", ends, "shiftleft(a.block, 32) + b.block AS tile")
     return attach(blocked, tiles, ["leader", "block"], "inner")

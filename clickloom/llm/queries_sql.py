@@ -87,8 +87,8 @@ FROM texts LEFT JOIN found USING (number)
 PHRASE_COLLOCATIONS = rf"""
 WITH pieces AS (
     SELECT coalesce(lang, 'und') AS lang,
-           regexp_extract_all(unnest(regexp_split_to_array({_ASCII_LOWER}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
-    FROM documents
+           regexp_extract_all(unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM (SELECT lang, {_ASCII_LOWER} AS text FROM documents)
 ), occurrences AS (
     SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
     FROM (SELECT *, unnest(range(1, 6)) AS size FROM pieces)
@@ -99,14 +99,16 @@ WITH pieces AS (
 ), candidates AS (
     SELECT lang, words, array_to_string(words, ' ') AS phrase, f AS a FROM counts WHERE len(words) > 1 AND f >= 100
 ), cuts AS (
-    SELECT cut.lang, phrase, a, head.f AS l, tail.f AS r, n, (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    SELECT cut.lang, phrase, a, head.f AS l, tail.f AS r, n,
+           (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
     FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) cut
     JOIN counts head ON head.lang = cut.lang AND head.words = cut.words[:k]
     JOIN counts tail ON tail.lang = cut.lang AND tail.words = cut.words[k + 1:]
     JOIN totals ON totals.lang = cut.lang
     QUALIFY row_number() OVER (PARTITION BY cut.lang, phrase ORDER BY score, k) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM cuts
 WHERE NOT EXISTS (
     FROM candidates longer

@@ -13,7 +13,9 @@ STARTER_FINDINGS = 8_000
 
 # The names that values go by, by what they say about a value.
 _NAMES = {
-    "password": "password passwd DB_PASSWORD adminPassword mail_pass PWD passphrase client_secret SECRET_PROD password2",
+    "password": """
+        password passwd DB_PASSWORD adminPassword mail_pass PWD passphrase client_secret SECRET_PROD password2
+    """,
     "token": "token TOKEN api_key API_KEY apiKey access_token Bearer PAYMENT_KEY_LIVE aws_secret_access_key auth key",
     "identifier": """
         commit revision sha256 checksum md5 integrity request_id uuid ETag number public_key fingerprint cache_key
@@ -50,7 +52,8 @@ _PLACEHOLDERS = (
 )
 _REFERENCES = (
     "$DB_PASSWORD", "${token}", "$(cat", "{{vault.key}}", "%(password)s", "getenv(", "read_secret()", "config[",
-    "self.password", "process.env.API_KEY", "request.form[", "settings.SECRET_KEY2", "/etc/ssl/server.key", "./keys/id1",
+    "self.password", "process.env.API_KEY", "request.form[", "settings.SECRET_KEY2", "/etc/ssl/server.key",
+    "./keys/id1",
 )
 _MESSAGES = (
     "Enter your password", "The password is incorrect.", "Forgot it?", "Must have 8 or more characters", "Not set",
@@ -85,7 +88,8 @@ def starter_findings(spark: SparkSession, count: int = STARTER_FINDINGS) -> Data
 def _raw_material(spark: SparkSession, count: int) -> DataFrame:
     """Each row's `id`, its `digest` and its invented `syllables`."""
     syllable = f"split('{' '.join(_SYLLABLES)}', ' ')[int(pmod(xxhash64(id, place), {len(_SYLLABLES)}))]"
-    numbered = spark.range(count, numPartitions=4).selectExpr("id", f"{computed_once('sha2(string(id), 512)')} AS digest")
+    digest = computed_once("sha2(string(id), 512)")
+    numbered = spark.range(count, numPartitions=4).selectExpr("id", f"{digest} AS digest")
     syllables = f"transform(sequence(1, {_SYLLABLES_PER_ROW}), place -> {syllable})"
     return numbered.selectExpr("*", f"{computed_once(syllables)} AS syllables")
 

@@ -56,4 +56,6 @@ PROVIDER_PREFIX = (
     r"|^(?:[rs]k[-_]|hf_|npm_|pypi-).*[A-Za-z0-9]{16}"
 )
 # A value that only refers to another: a variable, a template's slot, a call, a path or a dotted name.
-REFERENCE = r"^(?:\$[{(]|\$[A-Z_]+\z|\$[a-z_]+\z|\{\{|%\(|<[\w -]+>\z|[~.]?/[a-z]+/|[a-z_]{2,}(?:\.[A-Za-z_]{2,}|[(\[]))"
+REFERENCE = (
+    r"^(?:\$[{(]|\$[A-Z_]+\z|\$[a-z_]+\z|\{\{|%\(|<[\w -]+>\z|[~.]?/[a-z]+/|[a-z_]{2,}(?:\.[A-Za-z_]{2,}|[(\[]))"
+)

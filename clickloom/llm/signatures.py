@@ -106,7 +106,8 @@ def merged_classes(
     classes, sizes = classes.copy(), sets.sizes
     reach = overlaps.shared_sizes() * (100 + resemblance.min_percent) // resemblance.min_percent - sizes
     for probe in range(1, len(signatures)):
-        strangers = (classes[:probe] != classes[probe]) & (sizes[:probe] <= reach[probe]) & (reach[:probe] >= sizes[probe])
+        within_reach = (sizes[:probe] <= reach[probe]) & (sizes[probe] <= reach[:probe])
+        strangers = within_reach & (classes[:probe] != classes[probe])
         if not strangers.any():
             continue
         collisions = index.merge(probe, in_prefix[probe])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.distributed.scratch import materialize
-from clickloom.session import configured
+from clickloom.session import SharedSettings
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -15,10 +15,9 @@ SCHEMAS = {
 # Tells apart rows that share an id, or have none. Rows that agree in both are copies and get the same result.
 TEXT_KEY = "xxhash64(coalesce(text, ''))"
 
-_STAGING_CONF = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+_STAGING = SharedSettings(
+    {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.parquet.compression.codec": "zstd"}
+)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -32,7 +31,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared checkpoint folder, free the shuffle files that made them, and read them back."""
-    with configured(rows.sparkSession, _STAGING_CONF):
+    with _STAGING.applied(rows.sparkSession):
         return materialize(rows)
 
 

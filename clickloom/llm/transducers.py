@@ -205,7 +205,7 @@ class _Builder:
         return states.data.view(ARC).copy(), states.offsets // ARC.itemsize
 
     def _close(self, sources: list[np.ndarray], open_depth: int) -> None:
-        """Register the states, known by the arcs in `sources` that enter them, but for the last down to `open_depth`."""
+        """Register the states, which `sources` name by their entering arcs, except the last down to `open_depth`."""
         for depth in range(len(sources) - 1, 0, -1):
             arcs, entering = self._open[depth], self._open[depth - 1]
             finished = sources[depth][: np.searchsorted(sources[depth], len(entering) - (depth <= open_depth))]

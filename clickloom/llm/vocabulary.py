@@ -134,7 +134,7 @@ class Vocabulary:
 
 
 class WordMemo:
-    """The ids of up to two million words in some 45 MB: a table with one slot per hash, pointing into a store of ids."""
+    """The ids of up to two million words in some 45 MB: a table of one slot per hash, pointing into a store of ids."""
 
     def __init__(self, id_type: np.dtype) -> None:
         self._slots = np.zeros(_MEMO_SLOTS, [("hash", np.uint64), ("start", np.int32), ("length", np.uint8)])

@@ -22,7 +22,7 @@ LAYOUTS = [
     "<form><div><h2>{title}</h2>{story}</div></form>",
     '<h1>{title}</h1><div class="content-sidebar-wrap"><article>{story}</article></div>',
     '<article><h1>{title}</h1>{first}<section id="side-effects">{rest}</section></article>',
-    '<article><h1>{title}</h1><section id="cookie-dough">{first}</section><section id=baking>{rest}</section></article>',
+    '<article><h1>{title}</h1><section id=cookie-dough>{first}</section><section id=baking>{rest}</section></article>',
     "<article><h1>{title}</h1>{story}<article><p>{remark}</p></article><article><p>{reply}</p></article></article>",
     """<article><h1>{title}</h1>{story}<section><h2>2 Comments</h2><article><footer>Kim</footer><p>{reply}</p></article>
        <article><footer>Sam</footer><p>{essay}</p></article></section></article>""",
@@ -39,8 +39,8 @@ LAYOUTS = [
     """<table width=100%><tr><td colspan=2><a href=/>Home</a> | <a href=/a>About</a><tr><td><ul>{menu}</ul>
        <td><h2>{title}</h2>{story}<tr><td colspan=2>&copy; 1999 A site</table>""",
     """<div class="x1f a9"><div class=k2><ul>{menu}</ul></div><div class=q7><div class=z3><h1>{title}</h1>{story}</div>
-       <div class=m4><div><b>Kim</b><p>{reply}</div><div><b>Sam</b><p>{remark}</div><div><b>Lee</b><p>{reply}</div></div>
-       </div><div class=p0>{remark}</div></div>""",
+       <div class=m4><div><b>Kim</b><p>{reply}</div><div><b>Sam</b><p>{remark}</div>
+       <div><b>Lee</b><p>{reply}</div></div></div><div class=p0>{remark}</div></div>""",
     """<div role=banner><h1>A site</h1></div><div role=navigation>{menu}</div>
        <div role=main><h2>{title}</h2>{story}</div><div role=complementary>{reply}</div>
        <div role=contentinfo>{remark}</div>""",

@@ -1,4 +1,4 @@
-"""Lines that were written and labelled by hand, apart from the starter findings. Every credential in them is made up."""
+"""Lines written and labelled by hand, apart from the starter findings. Every credential in them is made up."""
 
 # A line, and the secret that belongs in its gap.
 LEAKS = [

@@ -92,7 +92,8 @@ def test_union_sums_weights_and_composition_looks_them_up(shards, wanted, min_co
     ids=["one range", "rounds of unions"],
 )
 def test_collocations_match_brute_force(spark, sizing, percent):
-    chance, vocabulary = random.Random(0), ["New", "york", "É", "é", "of\t", "the,", "a.b", "x-y", "\x00", "🙂", "￿"]
+    chance = random.Random(0)
+    vocabulary = ["New", "york", "É", "é", "of\t", "the,", "a.b", "x-y", "\x00", "🙂", "\uffff"]
     languages = ["en", "de", None, "und", "", "of the"]
     rows = [
         *((lang, text) for text in ODD_TEXTS for lang in ("en", None, None, "und", "und")),

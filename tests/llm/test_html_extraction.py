@@ -38,7 +38,8 @@ def laid_out(layout: str, count: int = 4) -> tuple[str, str]:
     title, lines = "A headline of some length", paragraphs(3, count)
     first, rest = ("".join(f"<p>{line}</p>" for line in part) for part in (lines[:2], lines[2:]))
     furniture = {"menu": MENU, "essay": prose(4, 400), "reply": prose(5, 50), "remark": prose(6, 14)}
-    return layout.format(title=title, story=first + rest, first=first, rest=rest, **furniture), "\n".join([title, *lines])
+    html = layout.format(title=title, story=first + rest, first=first, rest=rest, **furniture)
+    return html, "\n".join([title, *lines])
 
 
 def region_by_brute_force(scores: list[float], openings: list[int]) -> list[int]:

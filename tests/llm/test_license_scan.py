@@ -53,7 +53,7 @@ def test_exact_templates_are_found_at_every_place(spark, broadcast_limit):
 
 
 def test_each_notice_gets_its_own_label_and_not_that_of_a_related_one(spark):
-    rows = [(number, f"{prose(number, 40)}\n{text}\n{prose(-number, 9)}") for number, text in enumerate(NOTICES.values())]
+    rows = list(enumerate(f"{prose(label, 40)}\n{text}\n{prose(text, 9)}" for label, text in NOTICES.items()))
     everything = " ".join([*NOTICES.values()] * 2)
     found = by_key(scan_licenses(documents(spark, [*rows, (99, everything)]), starter_templates(spark)))
     for number, (label, text) in enumerate(NOTICES.items()):
