@@ -14,7 +14,6 @@ import numpy as np
 from clickloom.llm.arrays import run_bounds
 
 PREFIX_TYPE = np.int16
-_SUFFIX_TUPLE = np.dtype([("rank", np.int64), ("position", np.int64), ("prefix", PREFIX_TYPE)])
 _CACHED_ITEMS = 2**16
 _RANKS_AT_ONCE = 2**14
 
@@ -80,6 +79,7 @@ class SuffixQueue(AbstractContextManager):
     def __init__(self, size: int, position_type: np.dtype, workspace: Workspace) -> None:
         self.served = 0
         self._size = size
+        self._tuple = np.dtype([("rank", position_type), ("position", position_type), ("prefix", PREFIX_TYPE)])
         self._span = min(size, workspace.capacity)
         self._base = 0
         self._positions = np.full(self._span, -1, position_type)
@@ -97,13 +97,13 @@ class SuffixQueue(AbstractContextManager):
         if not self._file:
             self._place(ranks, positions, prefixes)
             return
-        tuples = np.empty(len(ranks), _SUFFIX_TUPLE)
+        tuples = np.empty(len(ranks), self._tuple)
         tuples["rank"], tuples["position"], tuples["prefix"] = ranks, positions, prefixes
         due = ranks < self._base + self._span
         self._place_tuples(tuples[due])
         self._buffer.append(tuples[~due])
         self._buffered += len(self._buffer[-1]) + 1
-        if self._buffered * _SUFFIX_TUPLE.itemsize >= self._span:
+        if self._buffered * self._tuple.itemsize >= self._span:
             self._flush()
 
     def peek(self) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +125,7 @@ class SuffixQueue(AbstractContextManager):
         self._place(tuples["rank"] - self._base, tuples["position"], tuples["prefix"])
 
     def _flush(self) -> None:
-        tuples = np.concatenate([np.zeros(0, _SUFFIX_TUPLE), *self._buffer])
+        tuples = np.concatenate([np.zeros(0, self._tuple), *self._buffer])
         tuples = tuples[np.argsort(tuples["rank"])]
         self._buffer, self._buffered = [], 0
         segments = tuples["rank"] // self._span
@@ -141,7 +141,7 @@ class SuffixQueue(AbstractContextManager):
         self._positions[:], self._prefixes[:] = -1, 0
         for offset, length in self._runs.pop(self._base // self._span, ()):
             self._file.seek(offset)
-            self._place_tuples(np.frombuffer(self._file.read(length), _SUFFIX_TUPLE))
+            self._place_tuples(np.frombuffer(self._file.read(length), self._tuple))
 
 
 def _spill_folder() -> str | None:

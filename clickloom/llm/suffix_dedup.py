@@ -50,8 +50,8 @@ class Sizing:
 
     sift_bytes: int = 8 * 1024**2
     block_fragments: int = 400_000
-    shard_bytes: int = 4 * 1024**2
-    memory_items: int = 256 * 1024
+    shard_bytes: int = 2 * 1024**2
+    memory_items: int = 192 * 1024
     anchor_fragments: int = 50_000
 
 
