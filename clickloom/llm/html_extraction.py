@@ -36,9 +36,9 @@ SKIP_COST = 2.0
 _WORD_SHARES = (1e-9, 0.99)
 _TAG_SHARES = (1e-3, 1 - 1e-6)
 # Words only ever gain, so a long text would be taken on a slight chance. Log odds are stretched by this factor.
-_SHARPNESS = 3
+_SHARPNESS = 5
 _MIN_FEATURE_USES = 4
-_PENALTY = 0.2
+_PENALTY = 0.6
 _ITERATIONS = 150
 
 
