@@ -3,6 +3,10 @@
 A corpus folder holds the files (see `seekable`) and a Parquet `manifest` that lists them in order. Every task
 attempt writes under a name of its own, and Spark commits the manifest last. So files that a lost or speculative
 task left behind are never read.
+
+Readers need real seeks, so tasks open the files through Arrow rather than Hadoop. The folder must therefore lie on
+one of the `SCHEMES`, and an object store's credentials must be in the executors' environment: those in the
+session's Hadoop settings reach only the manifest.
 """
 
 from collections.abc import Iterator
@@ -27,6 +31,9 @@ from clickloom.llm.tasks import BATCH_BYTES, map_partitions, small_batches, with
 from clickloom.llm.texts import Texts
 from clickloom.llm.vocabulary import ID_TYPE, Vocabulary, id_lists, load_vocabulary, share_tokenizer
 
+# The file systems that both Hadoop and Arrow can open.
+SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "gs", "abfs", "abfss")
+
 _FILE_SCHEMA = "task int, sequence int, file string, min_doc_id long, max_doc_id long, n_documents long, n_tokens long"
 
 
@@ -49,9 +56,10 @@ def write_token_files(
     and a table without rows gives an empty manifest. Other columns are ignored. `folder` must not hold a corpus yet.
     """
     spark = documents.sparkSession
+    location = _location(spark, folder)
     if FileSystem(spark, folder).exists(f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
-    location, definition = _location(spark, folder), share_tokenizer(spark, tokenizer)
+    definition = share_tokenizer(spark, tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         vocabulary = load_vocabulary(definition.value)
@@ -102,7 +110,10 @@ def read_token_files(
 
 def _location(spark: SparkSession, folder: str) -> str:
     """The folder as a URI, so that a bare path means the same file system to the tasks as to Spark."""
-    return quote(FileSystem(spark, folder).qualified(folder).replace("s3a://", "s3://", 1), safe=":/@")
+    qualified = FileSystem(spark, folder).qualified(folder)
+    if qualified.partition(":")[0] not in SCHEMES:
+        raise ValueError(f"token files cannot lie at {qualified}; the supported schemes are {', '.join(SCHEMES)}")
+    return quote(qualified.replace("s3a://", "s3://", 1), safe=":/@")
 
 
 def _encoded_documents(

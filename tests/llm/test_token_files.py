@@ -84,6 +84,14 @@ def test_an_existing_corpus_is_refused_and_an_empty_one_reads_as_no_rows(spark,
     assert read_token_files(spark, str(tmp_path)).count() == 0
 
 
+def test_a_file_system_that_tasks_cannot_open_is_refused_before_any_work(spark):
+    folder = "https://files.invalid/tokens"
+    with pytest.raises(ValueError, match="supported schemes"):
+        write_token_files(documents(spark, ROWS), folder, tokenizer_file("byte_bpe_50k.json"), END)
+    with pytest.raises(ValueError, match="supported schemes"):
+        read_token_files(spark, folder)
+
+
 def test_one_document_costs_one_frame(random_ids):
     stream = CountingStream(token_file(random_ids))
     reader = TokenFileReader(stream)
