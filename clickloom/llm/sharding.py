@@ -17,6 +17,7 @@ from clickloom.functions.columns import aggregate
 from clickloom.llm.tables import staged
 
 MAX_SHARD_BYTES = 16 * 1024**2
+MIN_TASK_BYTES = 16 * 1024**2
 PAGE_BITS = 12
 HASH_BITS = 63
 
@@ -31,6 +32,23 @@ def assign_shards(documents: DataFrame, max_shard_bytes: int = MAX_SHARD_BYTES)
     not fit one shard they are scattered. Other columns pass through, unless they bear one of the three new names.
     An empty table has no shards.
     """
+    return _assigned(documents, max_shard_bytes)[0]
+
+
+def write_shards(documents: DataFrame, folder: str, max_shard_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
+    """Write the result of `assign_shards` to the new `folder`, one Parquet file per shard, and read it back.
+
+    There is a writing task for every full shard's worth of text, so a task's share does not grow with the corpus.
+    """
+    sharded, sizes = _assigned(documents, max_shard_bytes)
+    total_bytes = sizes.selectExpr("coalesce(sum(bytes), 0)").first()[0]
+    tasks = total_bytes // max(max_shard_bytes, MIN_TASK_BYTES) + 1
+    sharded.repartition(tasks, "shard").write.partitionBy("shard").parquet(folder, compression="zstd")
+    return documents.sparkSession.read.schema(sharded.schema).parquet(folder)
+
+
+def _assigned(documents: DataFrame, max_shard_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their shards, and a written table of each row's `hash` and `bytes`."""
     if max_shard_bytes < 1:
         raise ValueError("max_shard_bytes must be positive")
     rows = documents.select(
@@ -53,14 +71,7 @@ def assign_shards(documents: DataFrame, max_shard_bytes: int = MAX_SHARD_BYTES)
     entry, document = F.coalesce(*entries), F.col("document")
     for name in ("shard", "shard_depth", "shard_bytes"):
         document = document.withField(name, entry[name])
-    return rows.select(document.alias("document")).select("document.*")
-
-
-def write_shards(documents: DataFrame, folder: str, max_shard_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
-    """Write the result of `assign_shards` to the new `folder`, one Parquet file per shard, and read it back."""
-    sharded = assign_shards(documents, max_shard_bytes)
-    sharded.repartition("shard").write.partitionBy("shard").parquet(folder, compression="zstd")
-    return documents.sparkSession.read.schema(sharded.schema).parquet(folder)
+    return rows.select(document.alias("document")).select("document.*"), sizes
 
 
 def _scattered(rows: DataFrame, overfull: DataFrame) -> DataFrame:
