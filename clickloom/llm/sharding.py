@@ -38,12 +38,15 @@ def assign_shards(documents: DataFrame, max_shard_bytes: int = MAX_SHARD_BYTES)
 def write_shards(documents: DataFrame, folder: str, max_shard_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
     """Write the result of `assign_shards` to the new `folder`, one Parquet file per shard, and read it back.
 
-    There is a writing task for every full shard's worth of text, so a task's share does not grow with the corpus.
+    There is a writing task for every full shard's worth of text, and each takes the shards that start in an equal
+    range of hashes. So a task's share does not grow with the corpus.
     """
     sharded, sizes = _assigned(documents, max_shard_bytes)
     total_bytes = sizes.selectExpr("coalesce(sum(bytes), 0)").first()[0]
     tasks = total_bytes // max(max_shard_bytes, MIN_TASK_BYTES) + 1
-    sharded.repartition(tasks, "shard").write.partitionBy("shard").parquet(folder, compression="zstd")
+    range_start = "bigint(conv(replace(shard, 's', '0'), 2, 10)) / pow(2, shard_depth)"
+    dealt = sharded.repartitionById(tasks, F.expr(f"int({range_start} * {tasks})"))
+    dealt.write.partitionBy("shard").parquet(folder, compression="zstd")
     return documents.sparkSession.read.schema(sharded.schema).parquet(folder)
 
 

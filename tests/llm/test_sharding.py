@@ -53,13 +53,13 @@ def test_written_shards_fit_even_if_one_id_holds_most_rows(spark, tmp_path):
     assert len(list(Path(tmp_path).glob("shards/shard=*/*.parquet"))) == len(sizes)
 
 
-def test_the_amount_of_text_sets_the_number_of_writing_tasks(spark, tmp_path, monkeypatch):
+def test_writing_tasks_grow_with_the_text_and_take_neighbouring_shards(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sharding, "MIN_TASK_BYTES", 4 * LIMIT)
     table = documents(spark, [(doc_id, "a" * LIMIT) for doc_id in range(30)])
     with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
         write_shards(table, f"{tmp_path}/shards", LIMIT)
-    writers = [file.name.split("-")[1] for file in Path(tmp_path).glob("shards/shard=*/*.parquet")]
-    assert len(writers) == 30 and 5 < len(set(writers)) <= 8
+    writers = [file.name.split("-")[1] for file in sorted(Path(tmp_path).glob("shards/shard=*/*.parquet"))]
+    assert len(writers) == 30 and 5 < len(set(writers)) <= 8 and writers == sorted(writers)
 
 
 def test_a_small_table_is_one_shard_and_an_empty_one_none(spark, tmp_path):
