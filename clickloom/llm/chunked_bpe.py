@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import mixed, offsets_of, sums, window_hashes
 from clickloom.llm.tasks import map_partitions, small_batches, with_text_bytes
@@ -28,6 +29,10 @@ _BYTE_VALUES = mixed(np.arange(256)).astype(np.uint32)
 _CACHE_ENTRY_BYTES = 200
 # The word that a join splits, and one more to agree on.
 _FIRST_REACH = 2
+# A crowd is a group of about a thousand alike documents or more.
+_PROBED_SHARE = 0.01
+_CROWD_PROBES = 10
+_MAX_CROWDS = 1000
 
 
 def encode_documents(
@@ -44,12 +49,13 @@ def encode_documents(
     `packed` the bytes of little-endian unsigned 32-bit integers. With `decoded`, a last column of that name holds the
     text that they decode to.
 
-    With `gather`, documents are first ordered by their smallest chunk hash. That brings copies and near copies to
+    With `gather`, documents are first dealt out by their smallest chunk hash. That brings copies and near copies to
     the same task, side by side, while a very large group of them is still spread over several tasks. Without it
     nothing is shuffled, and only what recurs within an input partition is reused. The ids are the same either way.
 
-    Null and empty texts have no ids. Rows with a null or repeated `doc_id` are kept as they are, other columns are
-    ignored, and an empty table gives no rows.
+    Null and empty texts have no ids. A very long text is encoded whole by one task, with memory in proportion to its
+    length. Rows with a null or repeated `doc_id` are kept as they are, other columns are ignored, and an empty table
+    gives no rows.
     """
     definition = share_tokenizer(documents.sparkSession, tokenizer)
     rows = with_text_bytes(documents)
@@ -187,6 +193,22 @@ def _word_bounds(texts: Texts) -> np.ndarray:
 
 
 def _alike_together(rows: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The rows dealt by likeness. A crowd stays split by input partition, and Spark splits any other large task."""
+    crowds = _crowds(_with_likeness(rows.sample(_PROBED_SHARE, seed=0), chunk_bytes))
+    salt = F.when(F.col("likeness").isin(crowds), F.spark_partition_id())
+    dealt = _with_likeness(rows, chunk_bytes).withColumn("salt", salt).hint("rebalance", "likeness", "salt")
+    return dealt.sortWithinPartitions("likeness").select("doc_id", "text")
+
+
+def _crowds(probes: DataFrame) -> list[int]:
+    """The most frequent likenesses among the probed rows. They affect where rows are encoded, never their ids."""
+    counts = probes.groupBy("likeness").count().where(F.col("count") >= _CROWD_PROBES)
+    return [row.likeness for row in counts.orderBy(F.desc("count"), "likeness").take(_MAX_CROWDS)]
+
+
+def _with_likeness(rows: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Each row with its `likeness`: the smallest hash of its chunks, which copies and most near copies share."""
+
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in small_batches(batches, "text"):
             texts = Texts.of(batch["text"])
@@ -194,6 +216,4 @@ def _alike_together(rows: DataFrame, chunk_bytes: int) -> DataFrame:
             hashes = [xxhash.xxh3_64_intdigest(chunk) >> 1 for chunk in chunks.to_list()]
             yield [*batch.columns, [min(hashes[first:end], default=0) for first, end in zip(offsets, offsets[1:])]]
 
-    labelled = map_partitions(rows, label, "doc_id long, text binary, likeness long")
-    spread = labelled.selectExpr("*", "spark_partition_id() AS origin").repartitionByRange("likeness", "origin")
-    return spread.sortWithinPartitions("likeness").select("doc_id", "text")
+    return map_partitions(rows, label, "doc_id long, text binary, likeness long")

@@ -11,6 +11,7 @@ from clickloom.llm import vocabulary
 from clickloom.llm.chunked_bpe import ChunkEncoder, decode_documents, encode_documents
 from clickloom.llm.texts import Texts
 from clickloom.llm.vocabulary import Vocabulary, id_lists, tokenizer_file
+from clickloom.session import configured
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose
 from tests.support import frame, rows_of
 
@@ -82,6 +83,17 @@ def test_odd_rows_round_trip_on_spark(spark, gather):
     assert encode_documents(documents(spark, []), path, gather=gather).count() == 0
 
 
+def test_copies_meet_in_one_task_but_a_crowd_is_spread(spark):
+    text = "IF(id % 2 = 0, 'the text of half of all rows', 'one of four copies of text ' || id % 2000)"
+    table = spark.range(8000, numPartitions=8).selectExpr("id AS doc_id", f"{text} AS text")
+    eight_tasks = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, eight_tasks):
+        encoded = encode_documents(table, tokenizer_file("word_bpe_49k.json"))
+        task_of = dict(encoded.selectExpr("doc_id", "spark_partition_id()").collect())
+    assert len({task_of[doc_id] for doc_id in range(0, 8000, 2)}) > 3
+    assert all(task_of[doc_id] == task_of[doc_id % 2000] for doc_id in range(1, 8000, 2))
+
+
 def test_stored_ids_are_decoded_and_null_is_no_text(spark):
     path = tokenizer_file("byte_bpe_50k.json")
     table = frame(spark, "doc_id int, text string", [(1, "Grüße 🙂"), (2, "x")])
