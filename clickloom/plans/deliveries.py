@@ -44,9 +44,11 @@ def load_files(store: TableStore, lines: DataFrame, layout: CsvLayout) -> DataFr
         files = compared.where("known_digest IS NULL").drop("known_digest")
         lines = attach(lines, broadcast_if_small(files.drop("digest")), ["file_name"], "left_semi")
     if not loads or not files.isEmpty():
-        # The digests of a load count only once its lines are stored too.
-        store.save(digest_table, files, numbered_part(len(loads)))
-        store.save(layout.table, parse_lines(lines, layout), numbered_part(len(loads)), partition_by=["status"])
+        part = numbered_part(len(loads))
+        # The digests are taken while the headers are read. They count only once the load's lines are stored too.
+        preparations = [partial(store.save, digest_table, files, part), partial(parse_lines, lines, layout)]
+        _, parsed = side_by_side(store.spark, preparations)
+        store.save(layout.table, parsed, part, partition_by=["status"])
     return store.read_parts(layout.table).drop("part")
 
 
