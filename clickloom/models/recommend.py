@@ -4,16 +4,17 @@ The model is item-to-item similarity with a popularity prior. A product's score
 plus its similarity to each product that the user showed interest in, weighted by that interest.
 
 Every link between products counts. Yet a best seller's audience times its links is nearly all users times all
-products, so links are followed strongest first. What the unfollowed ones could add is bounded, and the search goes
-deeper only for the users whose picks that bound leaves in doubt.
+products, so a product's strongest links and those to its most popular neighbours are followed first. What the others
+could lead to is bounded, and the search goes deeper only for the users whose picks that bound leaves in doubt.
+A product without any link from a user's products has only its prior, so the first few by popularity stand for all.
 """
 
 from pyspark.sql import DataFrame
 
 from clickloom.distributed.joins import append_by_name, attach
-from clickloom.distributed.ordering import running_totals, top_per_key
+from clickloom.distributed.ordering import numbered, running_totals, top_per_key
 from clickloom.distributed.parallel import side_by_side
-from clickloom.distributed.scratch import materialize
+from clickloom.distributed.scratch import materialize, release
 from clickloom.functions.actions import BROWSE, PAIR, SKU, USER
 from clickloom.functions.columns import aggregate, project
 from clickloom.functions.times import decay_weight
@@ -29,6 +30,8 @@ PRIOR_INTEREST = 5
 
 _DEEPENING = 8
 _POSITIONS_PER_BLOCK = 4096
+# A user's candidates are scored together in one lane, or in more lanes for each so many products that they touched.
+_PRODUCTS_PER_LANE = 256
 # Scores are rounded, so that the order of additions cannot decide between equals. Bounds allow for that.
 _ROUNDING = 1e-9
 
@@ -57,6 +60,7 @@ def recommend(
     ranked, totals = running_totals(visits, ["visitors DESC", "sku_id"], {"position": "1", "visits": "visitors"})
     prior = f"{PRIOR_INTEREST} * visitors / {max(totals['visits'], 1)}"
     priors = materialize(project(ranked, [*SKU, "position"], {"prior": prior}))
+    links = _with_depths(links, priors)
 
     contenders, depth = [], first_depth
     while not contenders or not interests.isEmpty():
@@ -75,54 +79,101 @@ def similar_products(actions: DataFrame, catalog: DataFrame) -> DataFrame:
     return project(totalled, [*SKU, "neighbour"], {"similarity": f"movers / ({SHRINKAGE} + all_movers)"})
 
 
+def _with_depths(links: DataFrame, priors: DataFrame) -> DataFrame:
+    """The links with their neighbour's `prior`, and the `depth` of search from which they are followed.
+
+    Half of a depth goes to the most similar neighbours and half to the most popular. The former are ranked by a
+    histogram and the latter in balanced ranges, so that a best seller's links do not meet in one task.
+    """
+    links = attach(links, priors.selectExpr("sku_id AS neighbour", "prior"), ["neighbour"])
+    in_turn = materialize(numbered(links, [*SKU, "prior DESC", "neighbour"], "turn")[0])
+    level, place = [*SKU, "similarity"], {"place": "sum(equals) OVER (PARTITION BY sku_id ORDER BY similarity DESC)"}
+    placed = attach(in_turn, project(aggregate(in_turn, level, {"equals": "count(*)"}), level, place), level)
+    placed = attach(placed, aggregate(in_turn, SKU, {"first_turn": "min(turn)"}), SKU)
+    placed = materialize(project(placed, links.columns, {"depth": "2 * least(place, turn - first_turn + 1)"}))
+    release(in_turn)
+    return placed
+
+
+def _score(affinity: str, prior: str) -> str:
+    return f"(rint({affinity} / {_ROUNDING}) * {_ROUNDING} + {prior})"
+
+
+def _merit(score: str, sku: str) -> str:
+    """A value that is greater for the better pick: the higher `score`, and among equals the smaller id."""
+    return f"named_struct('score', {score}, 'precedence', ~{sku})"
+
+
 def _search(
     interests: DataFrame, links: DataFrame, priors: DataFrame, products: int, picks: int, depth: int
 ) -> tuple[DataFrame, DataFrame]:
     """The exact scores of all that could be picked, for the users whom `depth` settles; and the other users."""
-    is_strong = f"similarity * {depth} >= 1"
-    weak = links.where(f"NOT {is_strong}")
-    unfollowed = attach(interests, aggregate(weak, SKU, {"strongest": "max(similarity)"}), SKU, "inner")
-    popular = attach(_popular_positions(interests, picks + depth, products), priors, ["position"], "inner")
-    candidates = materialize(_partial_scores(interests, links.where(is_strong), popular, priors))
-
-    # A product that is no candidate has at most the least prior of the popular ones, plus the `slack` of weak links.
-    leading = top_per_key(candidates, USER, ["affinity + prior DESC"], picks, "place")
-    bounds = (
-        aggregate(popular, USER, {"outside": f"IF(max(position) = {products}, double('-Infinity'), min(prior))"})
-        .join(aggregate(unfollowed, USER, {"slack": f"sum(interest * strongest) + {_ROUNDING}"}), "user_id", "left")
-        .join(aggregate(leading, USER, {"entry": f"min(affinity + prior) - {2 * _ROUNDING}"}), "user_id")
-    )
-    bounds = materialize(project(bounds, ["*"], {"settled": "slack IS NULL OR outside + slack < entry"}))
+    weak = links.where(f"depth > {depth}")
+    extremes = {"strongest": "max(similarity)", "likeliest": f"max({_merit('prior', 'neighbour')})"}
+    interests = materialize(attach(interests, aggregate(weak, SKU, extremes), SKU))
+    # Weak links add at most `slack` to a score, and alone give no merit above `outside`. Without any, both are null.
+    ceiling = _score("sum(interest * strongest)", "max(likeliest).score")
+    limits = {
+        "touched": "count(*)",
+        "lanes": f"1 + count(*) div {_PRODUCTS_PER_LANE}",
+        "slack": f"sum(interest * strongest) + {_ROUNDING}",
+        "outside": _merit(ceiling, "(~max(likeliest).precedence)"),
+    }
+    users = materialize(aggregate(interests, USER, limits))
+    popular = attach(_popular_positions(users, picks, products), priors, ["position"], "inner")
+    followed = links.where(f"depth <= {depth}")
+    candidates = materialize(_partial_scores(attach(interests, users, USER), followed, popular, picks))
+
+    # Completing more scores than the search is deep costs more than going deeper, so the next must be out of reach.
+    most, score = picks + depth, _score("affinity", "prior")
+    leading = top_per_key(candidates, USER, [f"{score} DESC", "sku_id"], most + 1, "place")
+    standing = {
+        "entry": f"min(IF(place <= {picks}, affinity + prior, NULL)) - {2 * _ROUNDING}",
+        "last_pick": f"min(IF(place <= {picks}, {_merit(score, 'sku_id')}, NULL))",
+        "runner_up": f"max(IF(place > {most}, affinity + prior, NULL))",
+    }
+    settled = {"settled": "slack IS NULL OR (outside < last_pick AND coalesce(runner_up + slack < entry, true))"}
+    bounds = users.join(aggregate(leading, USER, standing), "user_id")
+    bounds = materialize(project(bounds, [*USER, "slack", "entry"], settled))
     contenders = attach(candidates, bounds.where("settled"), USER, "inner")
     contenders = contenders.where("affinity + prior + coalesce(slack, 0) >= entry").select(candidates.columns)
-    return _exact_scores(contenders, unfollowed, weak), bounds.where("NOT settled").select(*USER)
+    scores = _exact_scores(contenders, interests.where("strongest IS NOT NULL"), weak.drop("prior"))
+    return scores, bounds.where("NOT settled").select(*USER)
 
 
-def _partial_scores(interests: DataFrame, links: DataFrame, popular: DataFrame, priors: DataFrame) -> DataFrame:
-    """The `prior`, and the `affinity` through `links`, of the untouched products that are linked or `popular`."""
-    related = attach(interests, links, SKU, "inner")
+def _partial_scores(interests: DataFrame, links: DataFrame, popular: DataFrame, picks: int) -> DataFrame:
+    """The `prior`, and the `affinity` through `links`, of the untouched products that are linked or `popular`.
+
+    Those that trail `picks` others of their lane by more than the user's `slack` cannot be picked, and are left out.
+    """
+    related, user = attach(interests, links, SKU, "inner"), [*USER, "lanes", "slack"]
+    linked = {"sku_id": "neighbour", "affinity": "interest * similarity", "touched": "false"}
     evidence = append_by_name(
         [
-            project(related, USER, {"sku_id": "neighbour", "affinity": "interest * similarity", "touched": "false"}),
-            project(popular, PAIR, {"affinity": "0D", "touched": "false"}),
-            project(interests, PAIR, {"affinity": "0D", "touched": "true"}),
+            project(related, [*user, "prior"], linked),
+            project(popular, [*user, *SKU, "prior"], {"affinity": "0D", "touched": "false"}),
+            project(interests, [*user, *SKU], {"prior": "0D", "affinity": "0D", "touched": "true"}),
         ]
     )
-    candidates = aggregate(evidence, PAIR, {"affinity": "sum(affinity)", "touched": "max(touched)"})
-    return attach(candidates.where("NOT touched"), priors, SKU).selectExpr(*PAIR, "affinity", "prior")
+    dealt = project(evidence, ["* EXCEPT (lanes)"], {"lane": "pmod(xxhash64(sku_id), lanes)"})
+    sums = {"affinity": "sum(affinity)"} | {name: f"max({name})" for name in ("prior", "slack", "touched")}
+    candidates = aggregate(dealt.repartition(*USER, "lane"), [*PAIR, "lane"], sums).where("NOT touched")
+    ahead = "PARTITION BY user_id, lane ORDER BY affinity + prior DESC ROWS UNBOUNDED PRECEDING"
+    ranked = project(candidates, ["*"], {"entry": f"nth_value(affinity + prior, {picks}) OVER ({ahead})"})
+    hopeful = f"entry IS NULL OR affinity + prior + coalesce(slack, 0) >= entry - {2 * _ROUNDING}"
+    return ranked.where(hopeful).selectExpr(*PAIR, "affinity", "prior")
 
 
 def _exact_scores(contenders: DataFrame, interests: DataFrame, links: DataFrame) -> DataFrame:
     """Complete the partial scores by looking up just those of the `links` that lead to a contender."""
     wanted = contenders.selectExpr(*USER, "sku_id AS neighbour", "prior").join(interests, "user_id")
     found = wanted.join(links, [*SKU, "neighbour"]).selectExpr(*USER, "neighbour", "interest * similarity", "prior")
-    score = f"rint(sum(affinity) / {_ROUNDING}) * {_ROUNDING} + max(prior)"
-    return aggregate(contenders.union(found), PAIR, {"score": score})
+    return aggregate(contenders.union(found), PAIR, {"score": _score("sum(affinity)", "max(prior)")})
 
 
-def _popular_positions(interests: DataFrame, spare: int, products: int) -> DataFrame:
-    """Per user: each `position` by popularity, up to `spare` more than they touched. Long runs are split up."""
-    depths = aggregate(interests, USER, {"depth": f"least(count(*) + {spare}, {products})"})
-    blocks = project(depths, ["*"], {"block": f"explode(sequence(1L, depth, {_POSITIONS_PER_BLOCK}L))"})
-    run = f"sequence(block, least(block + {_POSITIONS_PER_BLOCK - 1}, depth))"
-    return project(blocks.repartition("user_id", "block"), USER, {"position": f"explode({run})"})
+def _popular_positions(users: DataFrame, spare: int, products: int) -> DataFrame:
+    """Per user: each `position` by popularity, up to `spare` more than they `touched`. Long runs are split up."""
+    last = f"least(touched + {spare}, {products})"
+    blocks = project(users, ["*"], {"block": f"explode(sequence(1L, {last}, {_POSITIONS_PER_BLOCK}L))"})
+    run = f"sequence(block, least(block + {_POSITIONS_PER_BLOCK - 1}, {last}))"
+    return project(blocks.repartition("user_id", "block"), users.columns, {"position": f"explode({run})"})

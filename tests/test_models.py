@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from clickloom import DateWindow, Settings
+from clickloom.distributed.scratch import materialize
 from clickloom.models import evaluation, prediction, selection
 from clickloom.models.classifier import PurchaseModel
 from clickloom.models.clusters import user_rhythm_clusters
@@ -214,6 +215,23 @@ def test_picks_equal_brute_force_over_all_links_of_a_hub(spark):
     assert rows_of(recommend(*tables, FEATURE_WINDOW, first_depth=8, settings=Settings(daily_decay=1))) == expected
 
 
+def test_few_candidates_are_kept_per_user_among_many_equally_popular_products(spark, monkeypatch):
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    users, sizes = 600, []
+    log = [action(user, sku, f"04-10 10:0{step}") for user in range(users) for step, sku in enumerate([-1, user])]
+    catalog = frame(spark, "product_catalog", [(sku, None) for sku in range(-1, users)])
+    monkeypatch.setattr("clickloom.models.recommend.materialize", counted)
+    picks = rows_of(recommend(frame(spark, "action_log", log), catalog, FEATURE_WINDOW).drop("score"))
+
+    first_others = {user: [sku for sku in range(11) if sku != user][:10] for user in range(users)}
+    assert picks == [(user, *pick) for user, skus in first_others.items() for pick in enumerate(skus, 1)]
+    assert max(sizes) < 100 * users, "all users times all products would be 600 each"
+
+
 def test_recommendations_are_untouched_complete_and_led_by_neighbours(spark):
     touched = {1: [1, 2, 3, 4, 5], 2: [1, 2, 3, 4], 3: [1, 2], 4: [1], 5: [4, 5], 6: [4, 5], 7: [5], 8: [99]}
     log = [action(user, sku, "04-10", 1 if user in (5, 6) else 6) for user, skus in touched.items() for sku in skus]
