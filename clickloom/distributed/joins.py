@@ -69,6 +69,11 @@ def screen(rows: DataFrame, lookup: DataFrame, key: str, name: str) -> DataFrame
     return BloomFilter(keys, "screened_key", filter_limit(spark)).test(rows, key, name)
 
 
+def narrowed(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The `rows` that `screen` lets pass: all whose id `key` is in `lookup`, null included, and perhaps a few more."""
+    return screen(rows, lookup, f"coalesce(bigint({key}), 0)", "may_match").where("may_match").drop("may_match")
+
+
 def append_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns in any order. Repeated rows stay."""
     return reduce(DataFrame.unionByName, tables)

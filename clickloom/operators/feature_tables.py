@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from clickloom.distributed.joins import attach
+from clickloom.distributed.joins import attach, broadcast_if_small, narrowed
 from clickloom.functions.actions import PAIR, SKU, USER, per_type
 from clickloom.functions.columns import Expressions, aggregate, only_if, project, unchanged
 from clickloom.operators import counts, decay, gaps, products, profiles, recency, relative, rhythm
@@ -52,9 +52,16 @@ def feature_catalog(settings: Settings = DEFAULTS) -> list[Feature]:
 def pair_measures(
     actions: DataFrame, purchases: DataFrame, window: DateWindow, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """One row per pair in a window's `actions`, with all that the three tables need to know about it."""
-    measures = _all_pair_families(window, settings).measure(actions)
-    return measures.join(counts.repeat_purchases(purchases.where(window.holds()), settings), list(PAIR), "left")
+    """One row per pair in a window's `actions`, with all that the three tables need to know about it.
+
+    The actions are shuffled as they are, being much narrower than their partial measures, and into ranges of pairs.
+    That splits a reseller but keeps any other user's pairs together, so that totals per user shrink before a shuffle.
+    """
+    # What a pair's actions have in common comes first, where it compresses as one run.
+    ordered = actions.select(sorted(actions.columns, key=lambda column: column not in (*PAIR, "cate", "brand")))
+    measures = _all_pair_families(window, settings).measure(ordered.repartitionByRange(*PAIR))
+    repeats = broadcast_if_small(counts.repeat_purchases(purchases.where(window.holds()), settings))
+    return measures.join(repeats, list(PAIR), "left")
 
 
 def pair_features(measures: DataFrame, window: DateWindow, settings: Settings = DEFAULTS) -> DataFrame:
@@ -67,13 +74,14 @@ def candidate_features(
 ) -> DataFrame:
     """The features of all three grains for the pairs whose product is in `skus`, and their `label` if they have one.
 
-    The pair rows are shuffled three times: for their rank, while they are narrowest, then once for all that comes from
-    their product, and once for all that comes from their user.
+    Only these pairs are shuffled, three times: for their rank, while they are narrowest, then once for all that comes
+    from their product, and once for all that comes from their user.
     """
     features = _all_pair_families(window, settings)
-    rows = relative.with_attention(measures, measures)
-    for keys, table, totals in ((SKU, skus, features.per_sku), (USER, users, features.per_user)):
-        rows = attach(rows, aggregate(measures, keys, totals).join(table, list(keys)), keys, "inner")
+    wanted = narrowed(measures, skus, "sku_id")
+    rows = relative.with_attention(wanted, measures)
+    rows = attach(rows, aggregate(wanted, SKU, features.per_sku).join(skus, "sku_id"), SKU, "inner")
+    rows = attach(rows, aggregate(measures, USER, features.per_user).join(users, "user_id"), USER, "inner")
     label = unchanged("label") if "label" in measures.columns else {}
     return project(rows, [*PAIR, *users.columns[1:], *skus.columns[1:]], features.columns | label)
 
@@ -113,6 +121,7 @@ def sku_features(
 ) -> DataFrame:
     """One row per catalogue product, active or not. Brand sales count all the `purchases`, in the window or not."""
     family = _sku_families(settings)
+    activity, measures = (narrowed(rows, catalog, "sku_id") for rows in (activity, measures))
     table = products.sku_brand_sales(purchases, catalog.distinct(), settings)
     for side in (
         aggregate(measures, SKU, _TOTALS | family["decay"] | family["audience"]),

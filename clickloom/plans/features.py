@@ -5,6 +5,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
+from clickloom.distributed.joins import broadcast_if_small
 from clickloom.distributed.parallel import side_by_side
 from clickloom.functions.actions import IS_PURCHASE, PAIR, USER
 from clickloom.operators import feature_tables
@@ -13,6 +14,7 @@ from clickloom.operators.labels import purchase_labels, with_labels
 from clickloom.operators.rhythm import hourly_activity
 from clickloom.plans.clean_log import stored_outliers
 from clickloom.plans.stamps import stamp_of
+from clickloom.session import WIDE_ROWS
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.shop import ACTION_COLUMNS, FEATURE_INPUTS, SchemaMismatch, ShopTables
 from clickloom.sources.store import TableStore
@@ -81,7 +83,8 @@ class WindowFeatures:
     def candidates(self, label_window: DateWindow | None = None) -> DataFrame:
         """The user, product and pair features of every candidate pair, and its `label` if given a window for it.
 
-        This scans the log four times: for outliers, for purchases, and the window twice.
+        This scans the log four times: for outliers, for purchases, and the window twice. Spark reads the window once
+        more to balance the ranges of pairs.
         """
         spark = self._store.spark
         side_by_side(spark, [lambda: self._actions, lambda: self._purchases])
@@ -109,18 +112,20 @@ class WindowFeatures:
         return self._activity, self._measures() if measures is None else measures, self._purchases
 
     def _stored_measures(self, label_window: DateWindow | None = None) -> DataFrame:
-        """Labels are joined here, while the rows are still partitioned by pair."""
+        """Labels are joined here, while the rows are narrow."""
         if label_window is None:
             return self._stored("pair_measures", self._measures)
-        return self._stored(
-            "labelled_pair_measures",
-            lambda: with_labels(self._measures(), stored_labels(self._shop, self._store, label_window)),
-            labels=label_window.label,
-        )
+
+        def build() -> DataFrame:
+            positives = broadcast_if_small(stored_labels(self._shop, self._store, label_window))
+            return with_labels(self._measures(), positives)
+
+        return self._stored("labelled_pair_measures", build, labels=label_window.label)
 
     def _stored(self, name: str, build: Callable[[], DataFrame], **arguments: str) -> DataFrame:
         stamp = stamp_of(self._shop, self._settings, _INPUTS[name], as_of=self._as_of, **arguments)
-        return self._store.ensure(name, build, self._window.label, stamp=stamp)
+        with WIDE_ROWS.applied(self._store.spark):
+            return self._store.ensure(name, build, self._window.label, stamp=stamp)
 
 
 def stored_purchases(shop: ShopTables, store: TableStore) -> DataFrame:
@@ -156,7 +161,8 @@ def pair_training_set(
         return table
 
     stamp = stamp_of(shop, settings, FEATURE_INPUTS, labels=label_window.label)
-    return store.ensure(PAIR_TRAINING_SET, build, window.label, stamp=stamp)
+    with WIDE_ROWS.applied(store.spark):
+        return store.ensure(PAIR_TRAINING_SET, build, window.label, stamp=stamp)
 
 
 def user_training_set(

@@ -71,6 +71,10 @@ class SharedSettings:
                     _apply(spark, self._before.pop(spark))
 
 
+# For jobs on rows of many features, in any session: their code must stay compilable, and their tables are large.
+WIDE_ROWS = SharedSettings({"spark.sql.codegen.hugeMethodLimit": "8000", "spark.sql.parquet.compression.codec": "zstd"})
+
+
 def _apply(spark: SparkSession, conf: Mapping[str, str | None]) -> None:
     for key, value in conf.items():
         if value is None:

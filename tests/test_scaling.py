@@ -145,6 +145,16 @@ def test_the_training_set_scans_the_log_four_times_and_moves_its_pairs_three_tim
     assert path_of_the_pairs.count("Exchange") == 3
 
 
+def test_pair_measures_keep_a_users_pairs_together_but_split_a_reseller(spark, skewed_actions):
+    actions = skewed_actions.withColumns({"user_id": F.expr("user_id % 400"), "sku_id": F.expr("user_id + sku_id")})
+    with configured(spark, KILOBYTES_ARE_LARGE):
+        measures = feature_tables.pair_measures(actions, actions, FEATURE_WINDOW)
+        placed = measures.selectExpr("user_id", "spark_partition_id() AS task").collect()
+    tasks = Counter(user for user, _ in set(placed))
+    assert len(placed) == 40_000 and tasks.pop(0) > 4
+    assert tasks.total() < len(tasks) + 16
+
+
 def test_the_windows_and_decays_of_model_inputs_share_one_tally_and_one_aggregate(spark, written_plans):
     observations = [Observation(window, decay) for window in FEATURE_WINDOW.series(2, 5) for decay in (0.7, 0.95)]
     tables = pair_examples(Shop(spark, data_dir("sf0.001")), observations)
