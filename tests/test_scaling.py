@@ -18,7 +18,7 @@ from clickloom.operators import feature_tables, gaps, recency, relative, rhythm
 from clickloom.operators.browsing import browse_moves
 from clickloom.operators.cleaning import clean_log
 from clickloom.plans.clean_log import CleanLog
-from clickloom.plans.features import pair_training_set
+from clickloom.plans.features import pair_scoring_set, pair_training_set
 from clickloom.queries import browsing, features
 from clickloom.queries.standard import FEATURE_WINDOW, LABEL_WINDOW
 from clickloom.session import configured
@@ -164,6 +164,14 @@ def test_the_windows_and_decays_of_model_inputs_share_one_tally_and_one_aggregat
     assert "EqualTo(action_type,4)" in labels
 
 
+def test_the_scoring_set_drops_other_products_before_it_moves_its_pairs(spark, store, written_plans):
+    with configured(spark, NOTHING_IS_SMALL):
+        stored = pair_scoring_set(Shop(spark, data_dir("sf0.001")), store, FEATURE_WINDOW)
+    before_any_shuffle = written_plans[-1].split("FileScan")[0].split("Exchange")[-1]
+    assert "screened_key" in before_any_shuffle
+    assert {file.split(".")[-2] for file in stored.inputFiles()} == {"zstd"}
+
+
 def test_the_browses_of_ordinary_users_are_shuffled_once(spark, skewed_actions):
     with configured(spark, KILOBYTES_ARE_LARGE):
         assert executed_plan(browse_moves(skewed_actions.where("user_id > 0"))).count("- Exchange") == 1
