@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from clickloom.distributed.matrices import packed, unpacked
+from clickloom.distributed.parallel import in_few_tasks
 from clickloom.distributed.workers import supply_library
 
 # A value is thinned at most once per level: in its batch, in runs of _FAN_IN summaries, and with all of its task.
@@ -36,13 +38,14 @@ def summarise_columns(rows: DataFrame, columns: Sequence[str], tolerance: float)
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketches = [_Sketch(tolerance / _LEVELS) for _ in columns]
         for batch in batches:
-            for sketch, column in zip(sketches, batch.columns):
-                sketch.add(column.to_numpy(zero_copy_only=False).astype(np.float64))
+            for sketch, values in zip(sketches, unpacked(batch["numbers"].flatten(), len(batch))):
+                sketch.add(values)
         tables = (sketch.to_arrow(place) for place, sketch in enumerate(sketches))
         yield from pa.concat_tables(tables).combine_chunks().to_batches()
 
     supply_library(rows.sparkSession)
-    return rows.select(*columns).mapInArrow(summarise, "place int, value double, weight long")
+    numbers = rows.selectExpr(f"{packed(columns)} AS numbers")
+    return in_few_tasks(numbers).mapInArrow(summarise, "place int, value double, weight long")
 
 
 class _Sketch:
@@ -52,9 +55,9 @@ class _Sketch:
         self._nulls = 0
 
     def add(self, values: np.ndarray) -> None:
-        numbers = values[~np.isnan(values)]
+        numbers = np.sort(values[~np.isnan(values)])
         self._nulls += len(values) - len(numbers)
-        self._levels[0].append(self._thinned([_Summary(numbers, np.ones(len(numbers), np.int64))]))
+        self._levels[0].append(self._thinned_run(numbers, np.arange(1, len(numbers) + 1)))
         for lower, upper in zip(self._levels, self._levels[1:]):
             if len(lower) == _FAN_IN:
                 upper.append(self._thinned(lower))
@@ -68,9 +71,11 @@ class _Sketch:
     def _thinned(self, summaries: Iterable[_Summary]) -> _Summary:
         values, weights = map(np.concatenate, zip(_Summary(np.zeros(0), np.zeros(0, np.int64)), *summaries))
         order = np.argsort(values)
-        values, running = values[order], np.cumsum(weights[order])
+        return self._thinned_run(values[order], np.cumsum(weights[order]))
+
+    def _thinned_run(self, values: np.ndarray, running: np.ndarray) -> _Summary:
         ends_tie = np.append(values[1:], np.nan) != values
         values, running = values[ends_tie], running[ends_tie]
-        kept = np.diff(running // max(int(self._error * weights.sum()), 1), prepend=0) > 0
+        kept = np.diff(running // max(int(self._error * running.max(initial=0)), 1), prepend=0) > 0
         kept[-1:] = True
         return _Summary(values[kept], np.diff(running[kept], prepend=0))

@@ -98,3 +98,10 @@ def test_drift_is_within_its_tolerance_and_summaries_do_not_grow_with_the_rows(s
         sides = [side[name] for side in columns]
         assert report[name][1:5] == (*map(len, sides), *(np.isnan(side).sum() for side in sides))
         assert report[name].drift == pytest.approx(distance(*sides), abs=0.002)
+
+
+def test_summaries_do_not_grow_with_the_number_of_partitions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    summaries = summarise_columns(spark.range(1000 * cores, numPartitions=10 * cores), ["id"], 0.4).collect()
+    assert sum(row.weight for row in summaries) == 1000 * cores
+    assert len(summaries) < 25 * cores
