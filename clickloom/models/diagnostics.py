@@ -1,16 +1,20 @@
 """What the features of a training set are worth: which tell most, which repeat others, and which have shifted."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickloom.distributed.joins import attach
+from clickloom.distributed.matrices import packed, unpacked
 from clickloom.distributed.ordering import running_totals
+from clickloom.distributed.parallel import in_few_tasks, side_by_side
 from clickloom.distributed.quantiles import summarise_columns
 from clickloom.distributed.scratch import materialize
+from clickloom.distributed.workers import supply_library
 from clickloom.functions.columns import aggregate, project, small_table
 from clickloom.functions.ratios import share
 from clickloom.models.inputs import feature_names
@@ -23,6 +27,8 @@ DRIFT_TOLERANCE = 0.002
 _PRIOR_PURCHASES = 2
 # A feature is flat where its standard deviation is below this part of one plus its absolute mean.
 _FLATNESS = 1e-5
+# For quantiles, Spark holds 50,000 boxed values per column in each task. Hundreds of columns would fill the heap.
+_COLUMNS_A_SCAN = 16
 
 
 def feature_importance(
@@ -124,25 +130,36 @@ def feature_drift(training_set: DataFrame, scoring_set: DataFrame, tolerance: fl
     return project(attach(listed, measured, ["place"]), ["feature"], counts | {"drift": "drift"})
 
 
-def _long_form(rows: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
-    """One row per row and feature, with the feature's `place` among the `features` and its `value`."""
-    values = ", ".join(f"double({feature})" for feature in features)
-    return rows.selectExpr(*kept, f"posexplode(array({values})) AS (place, value)")
+def _bin_edges(rows: DataFrame, features: Sequence[str], bins: int) -> np.ndarray:
+    """Per feature: the values that cut it into equal `bins`, to within a tenth of a bin; zeros if it has no value."""
+    steps = [step / bins for step in range(1, bins)]
+    scans = [partial(rows.approxQuantile, list(some), steps, 0.1 / bins) for some in batched(features, _COLUMNS_A_SCAN)]
+    quantiles = chain.from_iterable(side_by_side(rows.sparkSession, scans))
+    return np.array([found or [0.0] * (bins - 1) for found in quantiles])
 
 
 def _label_histograms(training_set: DataFrame, features: Sequence[str], bins: int, folds: int) -> np.ndarray:
     """The rows, and the purchases, by feature, fold and bin. Nulls are in the last bin."""
-    counts = np.zeros((2, len(features), folds, bins + 1))
-    quantiles = training_set.approxQuantile(list(features), [step / bins for step in range(1, bins)], 0.1 / bins)
-    edges = [(place, *(found or [0.0] * (bins - 1))) for place, found in enumerate(quantiles)]
-    schema = ", ".join(["place int", *(f"edge_{step} double" for step in range(1, bins))])
-    # There is one row of edges per feature.
-    edges = F.broadcast(small_table(training_set.sparkSession, edges, schema))
-
-    values = _long_form(training_set, features, "label", f"pmod(xxhash64(user_id), {folds}) AS fold")
-    # A value that is frequent enough to be several edges falls between them, and so gets a bin to itself.
-    passed = " + ".join(f"int(value > edge_{step}) + int(value >= edge_{step})" for step in range(1, bins))
-    binned = project(values.join(edges, "place"), ["*"], {"bin": f"coalesce(({passed}) div 2, {bins})"})
-    for row in aggregate(binned, ["place", "fold", "bin"], {"rows": "count(*)", "purchases": "sum(label)"}).collect():
-        counts[:, row.place, row.fold, row.bin] = row.rows, row.purchases
-    return counts
+    edges, cells = _bin_edges(training_set, features, bins), folds * (bins + 1)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, purchases = np.zeros((2, len(features), cells), np.int64)
+        for batch in batches:
+            bought, fold = (column.to_numpy(zero_copy_only=False) for column in batch.columns[:2])
+            numbers = batch["numbers"].flatten()
+            missing = unpacked(numbers.is_null(), len(batch))
+            for place, values in enumerate(unpacked(numbers, len(batch))):
+                # A value that is frequent enough to be several edges falls between them, and so gets a bin to itself.
+                passed = edges[place].searchsorted(values, "left") + edges[place].searchsorted(values, "right")
+                cell = fold * (bins + 1) + np.where(missing[place], bins, passed // 2)
+                rows[place] += np.bincount(cell, minlength=cells)
+                purchases[place] += np.bincount(cell[bought], minlength=cells)
+        yield pa.record_batch({"cell": np.arange(rows.size), "rows": rows.ravel(), "purchases": purchases.ravel()})
+
+    supply_library(training_set.sparkSession)
+    columns = {"bought": "label <=> 1", "fold": f"pmod(xxhash64(user_id), {folds})", "numbers": packed(features)}
+    tallies = in_few_tasks(project(training_set, [], columns)).mapInArrow(tally, "cell long, rows long, purchases long")
+    counts = np.zeros((2, len(features) * cells))
+    for row in aggregate(tallies, ["cell"], {"rows": "sum(rows)", "purchases": "sum(purchases)"}).collect():
+        counts[:, row.cell] = row.rows, row.purchases
+    return counts.reshape(2, len(features), folds, bins + 1)

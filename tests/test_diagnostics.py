@@ -33,6 +33,17 @@ def test_weak_signals_among_300_features_rank_above_all_noise(spark):
     assert np.mean([ranking[name].importance for name in columns]) < 0
 
 
+def test_importance_bins_by_quantiles_of_a_few_columns_at_a_time(spark, monkeypatch):
+    columns = "id div 5 AS user_id", "id AS rising", "id div 75 AS quarter", "IF(id < 225, NULL, 7) AS gappy"
+    others = [f"id % {number} AS other_{number}" for number in range(2, 32)]
+    table = spark.range(300, numPartitions=1).selectExpr(*others, *columns, "int(id >= 225) AS label")
+    widths, quantiles = [], type(table).approxQuantile
+    monkeypatch.setattr(type(table), "approxQuantile", lambda *args: widths.append(len(args[1])) or quantiles(*args))
+    scores = {row.feature: row.importance for row in feature_importance(table, bins=4).collect()}
+    assert sum(widths) == 33 and max(widths) <= 16
+    assert set(sorted(scores, key=scores.get)[-3:]) == {"gappy", "rising", "quarter"} and scores["gappy"] > 0.9
+
+
 def test_correlations_use_the_rows_that_two_features_share(spark):
     chance = np.random.default_rng(0)
     base = chance.normal(size=200)
