@@ -65,27 +65,34 @@ def feature_correlations(training_set: DataFrame) -> DataFrame:
     """Per two features: the `shared_rows` on which both are finite, and their Pearson `correlation` on those.
 
     It is null without two such rows, or if either feature is flat on them. Each task sums the products of its own rows
-    as matrices, so what is shuffled depends only on the number of features and tasks.
+    as matrices, so what is shuffled depends only on the number of features and cores.
     """
     features = sorted(feature_names(training_set))
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, sums, squares, products = np.zeros((4, len(features), len(features)))
         for batch in batches:
-            values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], np.float64)
+            values = unpacked(batch["numbers"].flatten(), len(batch))
             finite = np.isfinite(values)
-            values, present = np.where(finite, values, 0), finite.astype(np.float64)
-            counts += present @ present.T
-            sums += values @ present.T
-            squares += values**2 @ present.T
+            values[~finite] = 0
+            # The features of a family are missing on the same rows, so each pattern of gaps is multiplied once.
+            first_with: dict[bytes, int] = {}
+            firsts = [first_with.setdefault(gaps.tobytes(), place) for place, gaps in enumerate(finite)]
+            distinct, pattern = np.unique(firsts, return_inverse=True)
+            present = finite[distinct].astype(np.float64)
+            counts += (present @ present.T)[np.ix_(pattern, pattern)]
+            sums += (values @ present.T)[:, pattern]
             products += values @ values.T
+            squares += (np.square(values, out=values) @ present.T)[:, pattern]
         a, b = np.triu_indices(len(features), 1)
         columns = [a, b, counts[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b]]
         yield pa.record_batch(columns, names=["a", "b", *totals])
 
     totals = {name: f"sum({name})" for name in ("n", "x", "y", "xx", "yy", "xy")}
     schema = ", ".join(["a long", "b long", *(f"{name} double" for name in totals)])
-    summed = aggregate(training_set.select(features).mapInArrow(moments, schema), ["a", "b"], totals)
+    supply_library(training_set.sparkSession)
+    numbers = in_few_tasks(project(training_set, [], {"numbers": packed(features)}))
+    summed = aggregate(numbers.mapInArrow(moments, schema), ["a", "b"], totals)
 
     names = ", ".join(f"'{feature}'" for feature in features)
     spreads = {side: f"({side}{side} - {side} * {side} / n)" for side in "xy"}

@@ -70,6 +70,15 @@ def test_correlations_use_the_rows_that_two_features_share(spark):
             assert row.correlation == pytest.approx(finite[first].corr(finite[second]), abs=1e-6)
 
 
+def test_correlations_send_one_set_of_sums_per_task_of_a_few_per_core(spark, monkeypatch):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+    table = spark.range(3000, numPartitions=10 * cores).selectExpr("id AS a", "IF(id % 3 = 0, NULL, -id) AS b")
+    scan = type(table).mapInArrow
+    monkeypatch.setattr(type(table), "mapInArrow", lambda *args: tasks.append(args[0].rdd) or scan(*args))
+    assert rows_of(feature_correlations(table)) == [("a", "b", 2000, pytest.approx(-1))]
+    assert [rows.getNumPartitions() for rows in tasks] == [2 * cores]
+
+
 def test_drift_is_the_widest_gap_between_the_distributions_with_nulls_lowest(spark):
     schema = "user_id bigint, same double, moved int, emptied double"
     training = frame(spark, schema, [(1, 0.3, 1, 1.0), (1, 0.3, 2, 1.0), (1, 5.0, 3, 1.0), (1, 5.0, 4, None)])
