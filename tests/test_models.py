@@ -6,11 +6,14 @@ from itertools import pairwise
 
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import functions as F
 
 from clickloom import DateWindow, Settings
 from clickloom.distributed.scratch import materialize
 from clickloom.models import evaluation, prediction, selection
-from clickloom.models.classifier import PurchaseModel
+from clickloom.models.classifier import Lesson, PurchaseModel
 from clickloom.models.clusters import user_rhythm_clusters
 from clickloom.models.recommend import PRIOR_INTEREST, SHRINKAGE, recommend
 from clickloom.operators.rhythm import user_hour_profile
@@ -112,6 +115,18 @@ def test_a_model_copes_with_nulls_and_constants_and_survives_storage(spark, stor
     assert area_under_roc(model.score(examples).toPandas()) > 0.95
 
 
+def test_models_fitted_together_equal_sparks_own_fitted_one_by_one(spark):
+    examples = noisy_examples(spark).drop("constant")
+    lessons = [Lesson("user_id % 3 <> 0", 1.0), Lesson("user_id % 3 <> 1", 30.0)]
+    vector = array_to_vector(F.expr("array(asinh(coalesce(signal, 0)), asinh(noise))"))
+    for (condition, penalty), model in zip(lessons, PurchaseModel.fit_together(examples, lessons), strict=True):
+        vectors = examples.where(condition).select(vector.alias("features"), "label")
+        ridge = penalty / vectors.where("label = 1").count()
+        fitted = GeneralizedLinearRegression(family="binomial", regParam=ridge, tol=1e-2).fit(vectors)
+        expected = [fitted.intercept, *fitted.coefficients]
+        assert [model.intercept, *model.weights.values()] == pytest.approx(expected, abs=1e-9)
+
+
 def test_examples_of_one_class_give_a_constant_model(spark):
     negatives = noisy_examples(spark, 40).where("label = 0")
     scores = PurchaseModel.fit(negatives).score(negatives).toPandas().score
