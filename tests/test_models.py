@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickloom import DateWindow, Settings
 from clickloom.distributed.scratch import materialize
-from clickloom.models import evaluation, prediction, selection
+from clickloom.models import classifier, evaluation, prediction, selection
 from clickloom.models.classifier import Lesson, PurchaseModel
 from clickloom.models.clusters import user_rhythm_clusters
 from clickloom.models.recommend import PRIOR_INTEREST, SHRINKAGE, recommend
@@ -142,6 +142,17 @@ def test_a_folds_own_labels_do_not_reach_its_scores(spark):
     assert first_fold_scores("label") == pytest.approx(first_fold_scores("IF(fold = 0, 1 - label, label)"))
 
 
+def test_all_folds_and_penalties_share_their_passes(spark, monkeypatch):
+    passes, moments = [], classifier._moments
+    monkeypatch.setattr(classifier, "_moments", lambda *args: passes.append(len(args[1])) or moments(*args))
+    folded = noisy_examples(spark).selectExpr("*", "int(user_id % 3) AS fold")
+    together = prediction.out_of_fold_scores_by_penalty(folded, 3, [1.0, 30.0])
+    assert passes[0] == 6 and len(passes) < sum(passes) / 3
+
+    alone = prediction.out_of_fold_scores(folded, 3, 30.0)
+    assert rows_of(together[30.0]) == [(*row[:-1], pytest.approx(row[-1])) for row in rows_of(alone)]
+
+
 def test_the_pair_model_ranks_a_later_windows_purchases(trained, kept, labels):
     assert_scores_every_candidate(trained[prediction.score_pairs].result().toPandas(), labels)
     assert kept.parts("pair_model") == ["2016-03-05_2016-04-06"]
