@@ -45,13 +45,14 @@ def daily_volumes(log: DataFrame) -> DataFrame:
 def daily_reach(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per day, and per value of the `by` columns: the rows of a clean log and their distinct users and products."""
     dated = project(clean, [*by, *PAIR], {"action_date": "to_date(action_time)"})
-    pairs = aggregate(dated, [*by, "action_date", *PAIR], {"actions": "count(*)"})
+    both = dated.selectExpr("*", "stack(2, true, bigint(user_id), false, bigint(sku_id)) AS (is_user, id)")
+    active = aggregate(both, [*by, "action_date", "is_user", "id"], {"actions": "count(*)"})
     summary = {
-        "clean_rows": "sum(actions)",
-        "active_users": "count(DISTINCT user_id)",
-        "active_skus": "count(DISTINCT sku_id)",
+        "clean_rows": "sum(IF(is_user, actions, 0))",
+        "active_users": "count(IF(is_user, id, NULL))",
+        "active_skus": "count(IF(is_user, NULL, id))",
     }
-    return aggregate(pairs, [*by, "action_date"], summary)
+    return aggregate(active, [*by, "action_date"], summary)
 
 
 def click_model_vocabulary(actions: DataFrame, frequent_from: int = 5000) -> DataFrame:

@@ -162,3 +162,20 @@ def test_merges_remove_and_restore_history_by_rewriting_just_its_files(spark, st
             running.merge("march", frame(spark, "action_log", changed))
     with pytest.raises(StoreMismatch):
         RunningCleanLog(store, DEFAULTS)
+
+
+def test_a_merge_sorts_no_rows_and_its_digest_is_the_exact_sum_of_their_hashes(spark, store):
+    log = frame(spark, "action_log", LOG * 3)
+    running = RunningCleanLog(store, STRICT)
+    running.merge("april", log)
+
+    fields = ", ".join(f"{name}, {name} IS NULL" for name in sorted(log.columns))
+    total = sum(hashed for (hashed,) in log.selectExpr(f"xxhash64({fields})").collect())
+    [part] = store.parts(running.TABLE)
+    assert store.stamp(running.TABLE, part)["deliveries"] == {"april": f"{3 * len(LOG)} rows of digest {total}"}
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(5)
+    plans = [executions.apply(place).physicalPlanDescription() for place in range(executions.size())]
+    [write] = [plan for plan in plans if "WriteFiles" in plan and "withheld" in plan]
+    assert "Sort" not in write
