@@ -22,8 +22,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     more than e, every mass is within a factor e of its limit; the walk stops once that, plus the like error of the
     total, proves each score to be within the relative `tolerance`.
     """
-    steps = materialize(_walk_steps(links, damping))
-    masses = steps.where("passed_on IS NOT NULL").selectExpr("target", "1D AS mass", "0D AS last_mass", "passed_on")
+    flows, nodes = map(materialize, _flows_and_nodes(links, damping))
+    masses = nodes.selectExpr("target", "1D AS mass", "0D AS last_mass", "passed_on")
     summary = {
         "nodes": "count(*)",
         "total": "coalesce(sum(mass), 1)",
@@ -34,37 +34,41 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     while state.nodes and state.error > tolerance / (1 + tolerance):
         # In the limit as much mass is lost per step as is added. Scaling to that balance saves many steps.
         masses = project(masses, ["target"], {"mass": f"mass * {state.nodes / state.lost}D"})
-        for _ in range(STEPS_PER_CHECK):
-            masses = _walk(steps, masses)
-        masses = materialize(masses)
+        for _ in range(STEPS_PER_CHECK - 1):
+            masses = aggregate(_arrivals(flows, masses), ["target"], {"mass": "1 + sum(arrived)"})
+        masses = materialize(_checked_step(flows, nodes, masses))
         release(*stored)
         state, stored = aggregate(masses, [], summary).first(), [masses]
     return masses.selectExpr("target AS node", f"mass / {state.total}D AS score")
 
 
-def _walk_steps(links: DataFrame, damping: float) -> DataFrame:
-    """The links with the `flow`, or part of their source's mass, that they carry.
-
-    Every node also gets a link to itself without flow. It keeps the node in the walk and knows the part of its mass
-    that is `passed_on` at all.
-    """
+def _flows_and_nodes(links: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
+    """The links with their `flow`, a part of their source's mass; and the nodes with the part that is `passed_on`."""
     out_weights = aggregate(links, ["source"], {"out_weight": "sum(weight)"})
     flows = attach(links, out_weights, ["source"]).selectExpr(
-        "source", "target", f"{damping}D * weight / out_weight AS flow", "double(NULL) AS passed_on"
+        "source", "target", f"{damping}D * weight / out_weight AS flow"
     )
-    ends = links.selectExpr(f"stack(2, source, {damping}D, target, 0D) AS (node, passed_on)")
-    nodes = aggregate(ends, ["node"], {"passed_on": "max(passed_on)"})
-    return flows.union(nodes.selectExpr("node AS source", "node AS target", "0D AS flow", "passed_on"))
+    ends = links.selectExpr(f"stack(2, source, {damping}D, target, 0D) AS (target, passed_on)")
+    return flows, aggregate(ends, ["target"], {"passed_on": "max(passed_on)"})
+
+
+def _arrivals(flows: DataFrame, masses: DataFrame) -> DataFrame:
+    """What each link brings its target. A node that no link leads to has a mass of 1, and needs no row in `masses`."""
+    sources = attach(flows, masses.selectExpr("target AS source", "mass AS sent"), ["source"])
+    return sources.selectExpr("target", "flow * coalesce(sent, 1D) AS arrived")
 
 
-def _walk(steps: DataFrame, masses: DataFrame) -> DataFrame:
-    arrivals = attach(steps, masses.selectExpr("target AS source", "mass AS sent"), ["source"], "inner")
+def _checked_step(flows: DataFrame, nodes: DataFrame, masses: DataFrame) -> DataFrame:
+    """Every node with its `mass` after one more step, and its `last_mass` before it."""
+    rows = _arrivals(flows, masses)
+    for more in (masses, nodes):
+        rows = rows.unionByName(more, allowMissingColumns=True)
     moved = {
-        "mass": "1 + sum(flow * sent)",
-        "last_mass": "max(IF(source = target, sent, NULL))",
+        "mass": "1 + coalesce(sum(arrived), 0D)",
+        "last_mass": "coalesce(max(mass), 1D)",
         "passed_on": "max(passed_on)",
     }
-    return aggregate(arrivals, ["target"], moved)
+    return aggregate(rows, ["target"], moved)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from clickloom.operators import browsing
+from clickloom.operators import browsing, graph
 from clickloom.operators.graph import connected_components, page_rank
 from clickloom.queries.browsing import sku_browse_rank
 from clickloom.queries.browsing_sql import BROWSE_LINKS
@@ -38,6 +38,13 @@ def test_page_rank_with_a_hub_a_trap_a_chain_and_dead_ends(spark):
     assert scores == pytest.approx(solve_page_rank(links), rel=0.01)
 
 
+def test_a_step_of_the_walk_sends_one_row_per_link_and_none_per_node(spark):
+    links = frame(spark, "source bigint, target bigint, weight bigint", [(1, 2, 3), (1, 3, 1), (2, 3, 1)])
+    flows, _ = graph._flows_and_nodes(links, 0.5)
+    masses = frame(spark, "target bigint, mass double", [(2, 4.0), (3, 8.0)])
+    assert rows_of(graph._arrivals(flows, masses)) == [(2, 0.375), (3, 0.125), (3, 2.0)]
+
+
 def test_browse_rank_solves_the_walk_over_the_shops_moves(spark, awkward_shop):
     links = [tuple(link.values()) for link in run_sql(BROWSE_LINKS, awkward_shop).to_pylist()]
     scores = dict(sku_browse_rank(spark, awkward_shop).collect())
