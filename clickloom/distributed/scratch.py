@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.distributed.files import ScratchFolder
 
+SINGLE_TASK_BYTES = 2 * 1024**2
+_SINGLE_TASK_FILES = 8
+
 _application_folders: dict[tuple[str, str], ScratchFolder] = {}
 _block_folder: ContextVar[ScratchFolder | None] = ContextVar("block_folder", default=None)
 _written: WeakKeyDictionary[DataFrame, tuple[ScratchFolder, str]] = WeakKeyDictionary()
@@ -47,6 +50,22 @@ def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, folder.size(path)
 
 
+def materialize_ids(rows: DataFrame) -> DataFrame:
+    """Like `materialize` for narrow rows of numbers, which are one partition if they take `SINGLE_TASK_BYTES` or less.
+
+    Spark groups and joins such tables without a shuffle, whose many tasks would cost far more than their few rows.
+    """
+    stored, size = materialize_sized(rows)
+    if size > SINGLE_TASK_BYTES:
+        return stored
+    if len(stored.inputFiles()) > _SINGLE_TASK_FILES:
+        scattered, stored = stored, materialize(stored.repartition(1))
+        release(scattered)
+    gathered = stored.coalesce(1)
+    _written[gathered] = _written.pop(stored)
+    return gathered
+
+
 def release(*tables: DataFrame) -> None:
     """Remove the files of tables that `materialize` returned, once nothing that is still to be computed reads them."""
     for table in tables:

@@ -27,13 +27,16 @@ from clickloom.functions.columns import aggregate, project
 from clickloom.llm.arrays import offsets_of, owners, run_bounds
 from clickloom.llm.overlap_bounds import possible_partners
 from clickloom.llm.signatures import COORDINATE_MASK, Resemblance, ShingleSets, merged_classes
-from clickloom.llm.tables import TEXT_KEY, staged
+from clickloom.llm.tables import TEXT_KEY, staged, staged_ids
 from clickloom.llm.tasks import map_partitions, small_batches, with_text_bytes
 from clickloom.llm.texts import Texts
 from clickloom.operators.graph import connected_components
+from clickloom.session import SharedSettings
 
 _KEYS = ["doc_id", "text_key"]
 _SKETCH_SCHEMA = "doc_id long, text_key long, n_shingles long, fingerprint binary, signature array<long>"
+# Spark takes a join to be as large as the product of its sides, and would shuffle tables that were measured as small.
+_MEASURED_SIZES = SharedSettings({"spark.sql.maxSinglePartitionBytes": str(2**63 - 1)})
 
 
 @dataclass(frozen=True)
@@ -81,16 +84,17 @@ def _group(documents: DataFrame, resemblance: Resemblance, block: BlockSize) ->
     firsts = aggregate(linkable, ["fingerprint"], {"first": "min(struct(doc_id, text_key, n_shingles, signature))"})
     representatives = staged(firsts.select("fingerprint", "first.*"))
 
-    members = staged(_members(representatives, resemblance))
+    members = staged_ids(_members(representatives, resemblance))
     involved = broadcast_if_small(members.select(_KEYS).distinct())
     contents = texts.join(involved, _KEYS, "semi").dropDuplicates(_KEYS)
     contents = staged(contents.join(representatives.join(involved, _KEYS, "semi").select(*_KEYS, "signature"), _KEYS))
-    components = _components(members, contents, resemblance, block)
+    with _MEASURED_SIZES.applied(documents.sparkSession):
+        components = _components(members, contents, resemblance, block)
 
     groups = representatives.join(components, "doc_id", "left")
     groups = groups.selectExpr("fingerprint", "coalesce(component_id, doc_id) AS component_id")
     assigned = attach(linkable.select("doc_id", "fingerprint"), groups, ["fingerprint"])
-    return sketches, _one_component_per_id(staged(assigned.select("doc_id", "component_id").distinct()))
+    return sketches, _one_component_per_id(staged_ids(assigned.select("doc_id", "component_id").distinct()))
 
 
 def _sketches(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -116,7 +120,7 @@ def _members(representatives: DataFrame, resemblance: Resemblance) -> DataFrame:
     # The rest of a prefix are the pairs that no other document has.
     needed = resemblance.min_collisions
     prefix = f"explode(slice(ranked.posting, 1, greatest(size(ranked) - {needed} + 1, 0))) AS posting"
-    prefixes = staged(candidates.selectExpr(*_KEYS, prefix))
+    prefixes = staged_ids(candidates.selectExpr(*_KEYS, prefix))
     lists = aggregate(prefixes, ["posting"], {"leader": "min(doc_id)", "length": "count(*)"}).where("length > 1")
     coordinates = {"coordinates": f"collect_list(int(posting & {COORDINATE_MASK}))"}
     members = aggregate(attach(prefixes, lists, ["posting"], "inner"), ["leader", *_KEYS], coordinates)
@@ -125,23 +129,25 @@ def _members(representatives: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 def _components(members: DataFrame, contents: DataFrame, resemblance: Resemblance, block: BlockSize) -> DataFrame:
     """The `component_id` of every representative's `doc_id` that has a link."""
-    blocked = staged(_in_blocks(members, ["leader"], block))
+    blocked = staged_ids(_in_blocks(members, ["leader"], block))
     crowds, groups = blocked.where("blocks > 2"), blocked.where("blocks <= 2")
     if crowds.isEmpty():
         return _smallest_reachable(_join_tiles(_neighbour_tiles(groups), contents, resemblance))
 
     # A document is at home in one crowd. One block of each other crowd is enough to connect their large classes.
     homed = project(crowds, ["*"], {"home": f"min(leader) OVER (PARTITION BY {', '.join(_KEYS)})"})
-    present = _in_blocks(staged(homed.where("leader = home OR block = 0").select(members.columns)), ["leader"], block)
+    present = staged_ids(homed.where("leader = home OR block = 0").select(members.columns))
+    present = _in_blocks(present, ["leader"], block)
     components = _smallest_reachable(_join_tiles(_neighbour_tiles(groups.unionByName(present)), contents, resemblance))
 
-    undecided = staged(_undecided(crowds, components))
+    undecided = staged_ids(_undecided(crowds, components))
     if undecided.isEmpty():
         return components
-    partners = staged(possible_partners(undecided.join(contents, _KEYS), _KEYS, resemblance).join(undecided, _KEYS))
+    partners = possible_partners(undecided.join(contents, _KEYS), _KEYS, resemblance)
+    partners = staged_ids(partners.join(undecided, _KEYS))
     if partners.isEmpty():
         return components
-    bridges = staged(_join_tiles(_remaining_tiles(partners, block), contents, resemblance))
+    bridges = staged_ids(_join_tiles(_remaining_tiles(partners, block), contents, resemblance))
     return components if bridges.isEmpty() else _smallest_reachable(bridges.union(components))
 
 
@@ -176,7 +182,7 @@ def _remaining_tiles(partners: DataFrame, block: BlockSize) -> DataFrame:
     largest = aggregate(sizes, ["leader"], {"largest": "max(struct(size, class)).class", "is_crowd": is_crowd})
     sides = {"stray": "class <> largest OR NOT is_crowd", "host": "n_shingles <= reach OR NOT is_crowd"}
     blocked = _in_blocks(project(attach(partners, largest, ["leader"]), ["*"], sides), ["leader", *sides], block)
-    blocked = staged(blocked.withColumn("block", F.expr("4 * block + 2 * int(stray) + int(host)")))
+    blocked = staged_ids(blocked.withColumn("block", F.expr("4 * block + 2 * int(stray) + int(host)")))
 
     bounds = {"smallest": "min(n_shingles)", "reach": "max(reach)"}
     blocks = aggregate(blocked, ["leader", "block", *sides], bounds)
@@ -236,4 +242,4 @@ def _one_component_per_id(assigned: DataFrame) -> DataFrame:
 def _smallest_reachable(links: DataFrame) -> DataFrame:
     nodes = connected_components(links)
     smallest = aggregate(nodes, ["component"], {"component_id": "min(node)"})
-    return staged(attach(nodes, smallest, ["component"]).selectExpr("node AS doc_id", "component_id"))
+    return staged_ids(attach(nodes, smallest, ["component"]).selectExpr("node AS doc_id", "component_id"))

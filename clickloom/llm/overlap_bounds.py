@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from clickloom.distributed.joins import attach
 from clickloom.functions.columns import aggregate, project
 from clickloom.llm.signatures import Resemblance, ShingleSets
-from clickloom.llm.tables import staged
+from clickloom.llm.tables import staged, staged_ids
 from clickloom.llm.tasks import map_partitions, small_batches
 from clickloom.llm.texts import Texts
 
@@ -30,9 +30,9 @@ def possible_partners(documents: DataFrame, keys: Sequence[str], resemblance: Re
 
     Returns each member's `keys`, its group's `leader`, and as `reach` the size of its largest possible partner there.
     """
-    entries = staged(_within_reach(documents.select(*keys, "class", "text"), keys, resemblance))
+    entries = staged_ids(_within_reach(documents.select(*keys, "class", "text"), keys, resemblance))
     extremes = aggregate(entries, ["shingle"], {"smallest": "min(size)", "widest": "max(reach)"})
-    hopeful = staged(attach(entries, extremes, ["shingle"]).where("smallest <= reach AND size <= widest"))
+    hopeful = staged_ids(attach(entries, extremes, ["shingle"]).where("smallest <= reach AND size <= widest"))
     lists = aggregate(hopeful, ["shingle"], {"leader": f"min({keys[0]})"} | _SEVERAL_CLASSES).where("is_divided")
     return aggregate(attach(hopeful, lists, ["shingle"], "inner"), ["leader", *keys], {"reach": "max(reach)"})
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.distributed.scratch import materialize
+from clickloom.distributed.scratch import materialize, materialize_ids
 from clickloom.session import SharedSettings
 
 SCHEMAS = {
@@ -35,6 +35,12 @@ def staged(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def staged_ids(rows: DataFrame) -> DataFrame:
+    """Like `staged` for narrow rows of numbers, which need no more shuffles if they are few (see `materialize_ids`)."""
+    with _STAGING.applied(rows.sparkSession):
+        return materialize_ids(rows)
+
+
 def under_aliases(rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """The rows with column names that clash with nothing and need no quoting, and each column's new name."""
     aliases = [f"given_{place}" for place in range(len(rows.columns))]

@@ -7,7 +7,7 @@ to the shared checkpoint folder, so losing an executor costs at most the current
 from pyspark.sql import DataFrame
 
 from clickloom.distributed.joins import attach
-from clickloom.distributed.scratch import materialize, release
+from clickloom.distributed.scratch import materialize, materialize_ids, release
 from clickloom.functions.columns import aggregate, project
 
 STEPS_PER_CHECK = 8
@@ -79,14 +79,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shape. A chain of a million nodes thus takes some twenty passes, on ever fewer edges. The first passes go by the ids
     themselves, which collapses a star around its smallest node at once.
     """
-    edges = materialize(edges)
+    edges = materialize_ids(edges)
     components = edges.selectExpr("source AS node", "source AS component").where("false")
     renamings = []
     while not edges.isEmpty():
         neighbourhoods = edges.selectExpr("explode(array(source, target)) AS node", "source", "target")
         order = ("{}" if len(renamings) < PASSES_IN_ID_ORDER else f"xxhash64({len(renamings)}, {{}})").format
         first_end = f"IF({order('source')} < {order('target')}, source, target)"
-        names = materialize(aggregate(neighbourhoods, ["node"], {"name": f"min_by({first_end}, {order(first_end)})"}))
+        first = {"name": f"min_by({first_end}, {order(first_end)})"}
+        names = materialize_ids(aggregate(neighbourhoods, ["node"], first))
         renamings.append(names)
         renamed = edges
         for end in ("source", "target"):
@@ -94,10 +95,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contracted = renamed.where("source_name <> target_name").selectExpr(
             "least(source_name, target_name) AS source", "greatest(source_name, target_name) AS target"
         )
-        finished, edges = edges, materialize(contracted.distinct())
+        finished, edges = edges, materialize_ids(contracted.distinct())
         release(finished)
 
     for names in reversed(renamings):
         resolved = attach(names, components.withColumnRenamed("node", "name"), ["name"])
-        components = resolved.selectExpr("node", "coalesce(component, name) AS component")
+        components = materialize_ids(resolved.selectExpr("node", "coalesce(component, name) AS component"))
     return components

@@ -125,3 +125,20 @@ def test_near_copies_cost_about_one_confirmation_each(monkeypatch):
     values = sets.signatures(96)
     assert not merged_classes(values, np.ones(values.shape, bool), sets, np.arange(300), Resemblance()).any()
     assert len(confirmed) == 299
+
+
+def test_the_few_ids_of_a_crowd_are_not_dealt_over_all_partitions_again_and_again(spark):
+    rows = [(number, numbered_words("word", 3 * number, 3 * number + 60)) for number in range(60)]
+    context, partitions = spark.sparkContext, 13
+    wide = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    context.setLocalProperty("spark.jobGroup.id", "crowd")
+    try:
+        with configured(spark, wide | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            found = rows_of(near_duplicate_groups(documents(spark, rows), block=BlockSize(documents=2)))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("crowd") for stage in tracker.getJobInfo(job).stageIds}
+    tasks = [stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage]
+    assert found == group_by_brute_force(rows)
+    assert 0 < tasks.count(partitions) < 50
